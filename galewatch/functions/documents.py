@@ -23,14 +23,25 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
 
 def parse_whole(text: ColumnOrName, document_type: str) -> Column:
-    """Parse into ``struct<document, complete>``, telling broken text from an empty document.
+    """Parse into ``struct<document, complete, troubled>``, for `whole_document` to judge.
 
     ``from_json`` alone gives the same row of nulls for ``{}`` and for rubbish, and ignores
     whatever follows a document. Here the text is enclosed in an outer object, whose last field
-    the parser reaches only if the text was exactly one JSON value.
+    the parser reaches only after exactly one JSON value.
     """
     enclosed = F.concat(F.lit('{"document":'), column(text), F.lit(',"complete":true}'))
-    return parse_json(enclosed, f"document {document_type}, complete boolean")
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "troubled"}
+    return F.from_json(enclosed, f"document {document_type}, complete boolean, troubled string", options)
+
+
+def whole_document() -> Column:
+    """The ``document`` from the columns of `parse_whole`, or null if its text was not valid JSON.
+
+    The parser recovers from a field of the wrong type, and in doing so can step over broken
+    syntax too. Text that gave it any trouble is therefore checked again without reading fields.
+    """
+    sound = F.col("troubled").isNull() | parse_json("troubled", "complete boolean")["complete"]
+    return F.when(F.col("complete") & sound, F.col("document"))
 
 
 def last_entries(mapping: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,8 +20,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(
     app_name: str = "galewatch",
@@ -74,11 +78,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
-    open_choices = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_choices:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        open_choices = [key for key in settings if spark.conf.get(key, None) is None]
         for key in open_choices:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in open_choices:
+                spark.conf.unset(key)

@@ -21,10 +21,13 @@ from galewatch.streaming.job import StreamJob
 
 Handler = Callable[[DataFrame, int], None]
 
+CONSOLE_ROWS = 100
+
 
 def to_console(rows: DataFrame, batch_id: int) -> None:
-    """A handler that prints each batch."""
-    rows.write.format("console").option("truncate", False).save()
+    """A handler that prints the first rows of each batch. The table has all of them."""
+    print(f"Batch {batch_id}")
+    rows.show(CONSOLE_ROWS, truncate=False)
 
 
 def for_each_row(notify: Callable[[Row], None]) -> Handler:

@@ -74,7 +74,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = table_path(data_dir, table)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 # A feels-like value on a rounding tie may go either way. A root near zero magnifies rounding errors.

@@ -1,29 +1,33 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from galewatch.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
+
+# A zone that is far from UTC and has summer time, since neither may change a result.
+TIME_ZONE = "America/St_Johns"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone is far from UTC and has summer time, since neither may matter."""
-    session = build_session(
-        "galewatch-tests",
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": TIME_ZONE,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("galewatch-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -33,3 +37,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def sample_dir() -> str:
     """A few tens of thousands of rows of every input table."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(str(tmp_path_factory.mktemp("awkward")), awkward_tables(), files=3)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(str(tmp_path_factory.mktemp("empty")), {})
+
+
+@pytest.fixture(scope="session")
+def in_parallel(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Start ``check(session, *arguments)`` on a thread. Small jobs spend their time planning."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield lambda check, *arguments: pool.submit(check, spark.newSession(), *arguments)
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def cases(request: pytest.FixtureRequest) -> Callable[[Callable], list[dict]]:
+    """The parameters of those cases of a test function that were selected to run."""
+    return lambda test: [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
