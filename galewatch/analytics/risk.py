@@ -129,23 +129,22 @@ def rule_audit(observations: DataFrame) -> DataFrame:
     )
 
 
-def _daily_hazard_series(observations: DataFrame) -> DataFrame:
-    """One row per observation and hazard, multiplied only after the shuffle."""
-    return per_hazard(series.by_day(ranked_history(observations), "location"), "location", "slice", "observed_at")
+def _hazard_runs(observations: DataFrame, **options) -> DataFrame:
+    """Runs in each location's five hazards, with the ``hazard`` and its highest ``severity``."""
+    found = series.runs(ranked_history(observations), "location", rank_columns(), **options)
+    names = F.lit([hazard.name for hazard in HAZARDS])
+    return found.withColumns({"hazard": F.get(names, F.col("series")), "severity": F.col("highest")})
 
 
 def episodes(observations: DataFrame, max_pause: int = 6 * HOUR) -> DataFrame:
     """Runs of alerting observations, which a benign one or a longer pause ends."""
-    flagged = _daily_hazard_series(observations).withColumn("alerting", F.col("severity") > 0)
-    found = series.runs(flagged, ["location", "hazard"], "alerting", max_pause, severity=F.max)
-    return found.where("alerting").select(
-        "location", "hazard", "started_at", "ended_at", F.col("length").alias("observations"), level()
-    )
+    found = _hazard_runs(observations, kind=lambda rank: rank > 0, max_pause=max_pause, keep=F.col("highest") > 0)
+    return found.select("location", "hazard", "started_at", "ended_at", F.col("length").alias("observations"), level())
 
 
 def level_history(observations: DataFrame) -> DataFrame:
     """Each location's levels as validity periods. The current one has no ``valid_to``."""
-    return series.runs(_daily_hazard_series(observations), ["location", "hazard"], "severity").select(
+    return _hazard_runs(observations).select(
         "location",
         "hazard",
         F.col("started_at").alias("valid_from"),

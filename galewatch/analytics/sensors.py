@@ -37,10 +37,10 @@ def temperature_spikes(readings: DataFrame, jump: float = 10, within: int = 3 *
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 4, min_duration: int = 12 * HOUR) -> DataFrame:
     """Long runs in which a station keeps sending the very same temperature."""
-    found = series.runs(series.by_day(_reported_temperatures(readings), "station_id"), ["station_id"], "temperature")
     long_enough = (F.col("length") >= min_readings) & (seconds_between("started_at", "ended_at") >= min_duration)
-    return found.where(long_enough).select(
-        "station_id", "started_at", "ended_at", F.col("length").alias("readings"), "temperature"
+    found = series.runs(_reported_temperatures(readings), "station_id", ["temperature"], keep=long_enough)
+    return found.select(
+        "station_id", "started_at", "ended_at", F.col("length").alias("readings"), F.col("highest").alias("temperature")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from galewatch.functions import ColumnOrName
 from galewatch.functions.measures import HUMIDITY, PRESSURE, TEMPERATURE, WIND, plain_decimal
-from galewatch.functions.times import DAY, HOUR, on_the_hour, second_of_day, seconds_between, utc_day
+from galewatch.functions.times import DAY, HOUR, on_the_hour, period_number, second_of_day, seconds_between, utc_day
 from galewatch.operators import series
 from galewatch.operators.dedup import latest_observations, latest_readings, station_temperatures
 from galewatch.operators.joins import lookup
@@ -114,8 +114,12 @@ def smoothed_temperatures(readings: DataFrame, half_life: int = 3 * HOUR) -> Dat
         return (1 - decay(seconds_between(previous, time))) * F.col(temperature) / decay(second_of_day(time))
 
     in_day = Window.partitionBy("station_id", "slice").orderBy("observed_at")
-    shares = series.by_day(station_temperatures(readings), "station_id").withColumn(
-        "share", share("observed_at", "temperature", F.lag("observed_at").over(in_day))
+    shares = (
+        station_temperatures(readings)
+        .withColumn("slice", period_number("observed_at", DAY))
+        # The join below implies this for one of its sides. Stated for both, they share their shuffles.
+        .where(F.col("station_id").isNotNull() & F.col("slice").isNotNull())
+        .withColumn("share", share("observed_at", "temperature", F.lag("observed_at").over(in_day)))
     )
 
     over_days = Window.partitionBy("station_id").orderBy("slice")

@@ -21,17 +21,19 @@ def daily_departures(readings: DataFrame, directory: DataFrame, neighbours: int,
     """By how much each station reads warmer than its neighbours lead one to expect, per day.
 
     The normal difference to each of the nearest reporting stations, which absorbs elevation and
-    siting, is learnt from the pair's first days. Medians over hours and over neighbours then keep
-    out spikes and a neighbour's own faults. Two neighbours count only as far as they agree.
+    siting, is learnt from the pair's first days. Leaving out a day's two extreme hours keeps out
+    spikes, and the median over neighbours their own faults. Two count only as far as they agree.
     """
     hourly = materialize(station_temperatures(readings).where(on_the_hour("observed_at")))
     reporting = hourly.groupBy("station_id").count().where(F.col("count") >= MIN_SHARED_HOURS * learning_days)
     pairs = nearest_neighbours(Places.of_stations(of_stations(directory, reporting)), neighbours)
     theirs = hourly.withColumnsRenamed({"station_id": "neighbour_id", "temperature": "theirs"})
+    gap = F.col("temperature") - F.col("theirs")
+    trimmed_mean = F.try_divide(F.sum(gap) - F.min(gap) - F.max(gap), F.count("*") - 2)
     differences = (
         lookup(lookup(hourly, pairs.select("station_id", "neighbour_id"), "station_id"), theirs, ["neighbour_id", "observed_at"])
         .groupBy("station_id", "neighbour_id", utc_day("observed_at").alias("day"))
-        .agg(F.median(F.col("temperature") - F.col("theirs")).alias("difference"), F.count("*").alias("hours"))
+        .agg(trimmed_mean.alias("difference"), F.count("*").alias("hours"))
         .where(F.col("hours") >= MIN_SHARED_HOURS)
     )
     pair = Window.partitionBy("station_id", "neighbour_id")

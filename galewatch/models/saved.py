@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.session import cached
-from galewatch.sources.store import path_exists
+from galewatch.sources.files import path_exists
 
 CHANCE = "binomial"
 AMOUNT = "gaussian"

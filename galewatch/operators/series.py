@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galewatch.functions.times import DAY, HOUR, period_number, seconds_between
+from galewatch.operators.columns import rows_of
 from galewatch.operators.joins import lookup
 from galewatch.session import materialize
 
 Aggregate = Callable[[str], Column]
 
+ROWS_PER_SLICE = 2**17
+
 
 def overlapping_slices(rows: DataFrame, back: int = 0, ahead: int = 0, length: int = DAY) -> DataFrame:
     """Give each row its ``slice`` of time, and copy rows near a cut into the slice beyond it.
@@ -76,74 +79,78 @@ def on_hourly_grid(rows: DataFrame, key: str, measure: str, max_gap: int) -> Dat
     )
 
 
-def by_day(rows: DataFrame, key: str) -> DataFrame:
-    """Add each row's UTC day as its ``slice``, and shuffle by key and slice."""
-    return rows.withColumn("slice", period_number("observed_at", DAY)).repartition(key, "slice")
-
-
 def _numbered(starts: Column, window: WindowSpec) -> Column:
     return F.sum(starts.cast("bigint")).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def runs(
-    daily: DataFrame,
-    keys: Sequence[str],
-    value: str,
+    rows: DataFrame,
+    key: str,
+    values: Sequence[str],
+    kind: Callable[[Column], Column] = lambda value: value,
     max_pause: int | None = None,
-    **extremes: Aggregate,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Collapse consecutive rows with an equal, non-null ``value`` into one row per run.
+    """For each of the ``values`` columns, one row per run of consecutive values of the same ``kind``.
 
-    The input comes from `by_day`. A pause of more than ``max_pause`` seconds also ends a run.
-    Each run has its ``started_at``, ``ended_at``, ``length`` and the next run's ``next_start``.
-    ``extremes`` maps further columns to ``F.min`` or ``F.max``.
+    A pause of more than ``max_pause`` seconds also ends a run. Each run has ``series``, the place
+    of its column in ``values``, its ``started_at``, ``ended_at``, ``length`` and ``highest`` value,
+    and the next run's ``next_start``. ``keep`` is a filter on these. Values must not be null.
 
     Runs are found within each day first. Only a day's first and last can continue in another day,
     so a key's second pass sees two rows per day, and all others are spread out on their own.
     """
-    extremes = {value: F.min, **extremes}
-    folded = [aggregate(name).alias(name) for name, aggregate in extremes.items()]
+    keep = F.lit(True) if keep is None else keep
 
-    def continues(window: WindowSpec, start: str, previous_end: str) -> Column:
-        same = F.col(value) == F.lag(value).over(window)
+    def continues(window: WindowSpec, value: str, start: str, end: str) -> Column:
+        same = kind(F.col(value)) == kind(F.lag(value).over(window))
         if max_pause is not None:
-            same &= seconds_between(F.lag(previous_end).over(window), start) <= max_pause
+            same &= seconds_between(F.lag(end).over(window), start) <= max_pause
         return F.coalesce(same, F.lit(False))
 
-    in_day = Window.partitionBy(*keys, "slice").orderBy("observed_at")
-    day_pieces = Window.partitionBy(*keys, "slice").orderBy("piece")
+    in_day = Window.partitionBy(key, "slice").orderBy("observed_at")
+    starts = {f"piece_{name}": ~continues(in_day, name, "observed_at", "observed_at") for name in values}
+    records = (
+        {"series": F.lit(place), "piece": F.col(f"piece_{name}"), "value": F.col(name)}
+        for place, name in enumerate(values)
+    )
     pieces = (
-        daily.withColumn("starts", ~continues(in_day, "observed_at", "observed_at"))
-        .withColumn("piece", _numbered(F.col("starts"), in_day))
-        .groupBy(*keys, "slice", "piece")
+        rows.withColumn("slice", period_number("observed_at", DAY))
+        .withColumns({**starts, "next_at": F.lead("observed_at").over(in_day)})
+        .withColumns({name: _numbered(F.col(name), in_day) for name in starts})
+        .select(key, "slice", "observed_at", "next_at", rows_of(*records))
+        .groupBy(key, "slice", "series", "piece")
         .agg(
             F.min("observed_at").alias("started_at"),
             F.max("observed_at").alias("ended_at"),
             F.count("*").alias("length"),
-            *folded,
+            F.max("value").alias("highest"),
+            F.max_by("next_at", "observed_at").alias("next_start"),
         )
-        .withColumn("next_start", F.lead("started_at").over(day_pieces))
     )
 
-    opens_day, closes_day = F.col("piece") == 1, F.col("next_start").isNull()
-    across_days = Window.partitionBy(*keys, "alone").orderBy("started_at")
+    opens_day = F.col("piece") == 1
+    on_edge = opens_day | F.col("next_start").isNull()
+    across_days = Window.partitionBy(key, "series", "alone").orderBy("started_at")
     return (
-        pieces.withColumn("alone", F.when(~opens_day & ~closes_day, F.col("started_at")))
+        pieces.where(on_edge | keep)
+        .withColumn("alone", F.when(~on_edge, F.col("started_at")))
         .withColumns(
             {
-                "starts": ~(opens_day & continues(across_days, "started_at", "ended_at")),
+                "starts": ~(opens_day & continues(across_days, "highest", "started_at", "ended_at")),
                 "next_start": F.coalesce("next_start", F.lead("started_at").over(across_days)),
             }
         )
         .withColumn("run", _numbered(F.col("starts"), across_days))
-        .groupBy(*keys, "alone", "run")
+        .groupBy(key, "series", "alone", "run")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("length").alias("length"),
+            F.max("highest").alias("highest"),
             F.max_by("next_start", "started_at").alias("next_start"),
-            *folded,
         )
+        .where(keep)
         .drop("alone", "run")
     )
 
@@ -190,14 +197,14 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, within: int
     return matched.withColumn("event", F.when(fresh, F.col("event"))).drop("asked_at")
 
 
-def even_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def even_slices(rows: DataFrame, key: str, order: Sequence[str], size: int = ROWS_PER_SLICE) -> DataFrame:
     """Add a ``slice`` that never falls along ``order``, for series with no bound on rows per day.
 
-    The cuts follow the data, so that all slices are about the size of a shuffle partition. The
-    result is materialized, because another evaluation might cut elsewhere.
+    All rows are sorted across the cluster and cut into slices of at most ``size`` rows. The result
+    is materialized, because another evaluation might cut elsewhere.
     """
-    spread = rows.repartitionByRange(key, *order)
-    return materialize(spread.withColumn("slice", F.spark_partition_id()))
+    number = F.monotonically_increasing_id()
+    return materialize(rows.orderBy(key, *order).withColumn("slice", F.shiftright(number, size.bit_length() - 1)))
 
 
 def with_preceding(

@@ -9,15 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galewatch import schemas
+from galewatch.sources.files import few_file_sizes
+
+_DOCUMENT_IDS = {"topic_messages": "message_id", "city_responses": "response_id", "station_responses": "response_id"}
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Share out documents that lie in too few files to keep the cores busy with parsing.
+
+    Only an input that would not fill one wave of tasks is shuffled, so this is cheap or not done.
+    """
+    if name not in _DOCUMENT_IDS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = few_file_sizes(rows.sparkSession, path, cores // 2)
+    if sizes and sum(sizes) <= cores * _BYTES_PER_TASK:
+        return rows.repartition(cores, _DOCUMENT_IDS[name])
+    return rows
+
+
 def read_path(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read a file or folder that has the columns of the input table ``name``."""
-    return spark.read.schema(schemas.TABLES[name]).format(file_format).load(path)
+    return _spread(spark.read.schema(schemas.TABLES[name]).format(file_format).load(path), path, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +59,8 @@ def stream_files(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream."""
-    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
+    path = table_path(data_dir, name)
+    return _spread(stream_files(spark, path, schemas.TABLES[name]), path, name)
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:

@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galewatch.session import cached
+from galewatch.sources.files import path_exists
 
 BATCH_ID = "batch_id"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 def shard(key: str, shards: int) -> Column:
     """A partition column for tables that have no natural one."""
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")

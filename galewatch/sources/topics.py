@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch import schemas
+from galewatch.sources.files import path_exists
 from galewatch.sources.inputs import stream_files
-from galewatch.sources.store import path_exists
 
 _STORED_MESSAGE = f"{schemas.MESSAGE}, source_id bigint"
 _OFFSET_BITS = 44

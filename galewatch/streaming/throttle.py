@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,82 +17,82 @@ from galewatch.streaming.job import StreamJob
 
 KEYS = ["location", "hazard"]
 SENT_SCHEMA = "location string, hazard string, arrived_at timestamp, message_id bigint, severity int"
-MAX_ALERTS_PER_TASK = 100_000
-
+MAX_ALERTS_PER_TASK = 500_000
 
-def _reason(alert: Column, last: Column, quiet: int) -> Column:
-    waited = F.unix_micros(alert["arrived_at"]) - F.unix_micros(last["arrived_at"])
-    return (
-        F.when(last.isNull(), "first")
-        .when(alert["severity"] > last["severity"], "escalation")
-        .when(waited >= quiet * 1_000_000, "reminder")
-    )
+_ALERT_FIELDS = ("arrived_at", "message_id", "severity")
+_SENT_TYPE = "array<struct<alert: struct<arrived_at: timestamp, message_id: bigint, severity: int>, reason: string>>"
 
 
-def _alert() -> Column:
-    return F.struct("arrived_at", "message_id", "severity")
+def _is_due(alert: Column, last: Column, quiet: int) -> Column:
+    return F.unix_micros(alert["arrived_at"]) - F.unix_micros(last["arrived_at"]) >= quiet * 1_000_000
 
 
-def _previous(last_sent: DataFrame) -> DataFrame:
-    return last_sent.select(*KEYS, _alert().alias("previous"))
+def _last(sent: Column) -> Column:
+    return F.try_element_at(sent, F.lit(-1))["alert"]
 
 
-def _walk(alerts: DataFrame, last_sent: DataFrame, quiet: int) -> DataFrame:
-    """Go through each key's alerts in order. The caller makes sure that no key has very many."""
+def _walk(log: DataFrame, alerts: DataFrame, quiet: int) -> DataFrame:
+    """Extend each key's ``sent`` list by going through its alerts, of which there must be few."""
 
     def step(sent: Column, alert: Column) -> Column:
-        last = F.coalesce(F.try_element_at(sent, F.lit(-1))["alert"], F.col("previous"))
-        reason = _reason(alert, last, quiet)
+        last = _last(sent)
+        reason = (
+            F.when(last.isNull(), "first")
+            .when(alert["severity"] > last["severity"], "escalation")
+            .when(_is_due(alert, last, quiet), "reminder")
+        )
         entry = F.struct(alert.alias("alert"), reason.alias("reason"))
         return F.when(reason.isNull(), sent).otherwise(F.concat(sent, F.array(entry)))
 
-    nothing = F.array().cast(
-        "array<struct<alert: struct<arrived_at: timestamp, message_id: bigint, severity: int>, reason: string>>"
-    )
+    so_far = F.coalesce(F.first("sent", ignorenulls=True), F.array().cast(_SENT_TYPE))
     return (
-        alerts.groupBy(*KEYS)
-        .agg(F.sort_array(F.collect_list(_alert())).alias("alerts"))
-        .join(_previous(last_sent), KEYS, "left")
-        .select(*KEYS, F.inline(F.aggregate("alerts", nothing, step)))
-        .select(*KEYS, "alert.*", "reason")
+        log.unionByName(alerts.select(*KEYS, "alert"), allowMissingColumns=True)
+        .groupBy(*KEYS)
+        .agg(F.aggregate(F.sort_array(F.collect_list("alert")), so_far, step).alias("sent"))
     )
 
 
-def _walk_busy(alerts: DataFrame, last_sent: DataFrame, quiet: int) -> list[DataFrame]:
+def _walk_busy(log: DataFrame, alerts: DataFrame, quiet: int) -> DataFrame:
     """The same for keys with any number of alerts, one quiet period after the other.
 
     Within one such period, whatever is sent is the first alert of its level either before or
     after the reminder falls due. That is an aggregate, and leaves a handful of alerts per key.
+    A live batch spans one or two periods; only a backlog has more.
     """
-    alerts = alerts.withColumn("period", period_number("arrived_at", quiet))
-    due = F.unix_micros("arrived_at") - F.unix_micros("previous.arrived_at") >= quiet * 1_000_000
-    sent = []
+    alerts = alerts.withColumn("period", period_number("alert.arrived_at", quiet))
     for period in sorted(partition_values(alerts, "period")):
+        last = log.select(*KEYS, _last(F.col("sent")).alias("last"))
         candidates = (
-            lookup(alerts.where(F.col("period") == period), _previous(last_sent), KEYS, "left")
-            .groupBy(*KEYS, "severity", due)
-            .agg(F.min(_alert()).alias("alert"))
-            .select(*KEYS, "alert.*")
+            lookup(alerts.where(F.col("period") == period), last, KEYS, "left")
+            .groupBy(*KEYS, "alert.severity", _is_due(F.col("alert"), F.col("last"), quiet))
+            .agg(F.min("alert").alias("alert"))
         )
-        sent.append(materialize(_walk(candidates, last_sent, quiet)))
-        last_sent = materialize(remember(last_sent, sent[-1]))
-    return sent
-
-
-def remember(last_sent: DataFrame, sent: DataFrame) -> DataFrame:
-    """The last notification per location and hazard, once ``sent`` has gone out."""
-    both = last_sent.withColumn("new", F.lit(False)).unionByName(sent.select(*last_sent.columns, F.lit(True).alias("new")))
-    return latest_rows(both, KEYS, ["new", "arrived_at", "message_id"]).drop("new")
+        log = materialize(_walk(log, candidates, quiet))
+    return log
 
 
 def notifications(alerts: DataFrame, last_sent: DataFrame, quiet: int, per_task: int = MAX_ALERTS_PER_TASK) -> DataFrame:
     """The alerts to send, each with its ``reason``, given what was last sent for each key."""
-    busy = materialize(alerts.groupBy(*KEYS).count().where(F.col("count") > per_task).select(*KEYS))
+    alert = F.struct(*_ALERT_FIELDS).alias("alert")
+    earlier = F.struct(alert, F.lit(None).cast("string").alias("reason"))
+    log = last_sent.select(*KEYS, F.array(earlier).cast(_SENT_TYPE).alias("sent"))
+    alerts = alerts.select(*KEYS, alert)
+
+    busy = alerts.groupBy(*KEYS).count().where(F.col("count") > per_task).select(*KEYS)
     if busy.isEmpty():
-        return _walk(alerts, last_sent, quiet)
-    others = _walk(lookup(alerts, busy, KEYS, "left_anti"), last_sent, quiet)
-    busy_alerts = materialize(lookup(alerts, busy, KEYS, "left_semi"))
-    return reduce(DataFrame.unionByName, _walk_busy(busy_alerts, last_sent.join(busy, KEYS, "left_semi"), quiet), others)
+        log = _walk(log, alerts, quiet)
+    else:
+        busy = materialize(busy)
+        others = _walk(log, lookup(alerts, busy, KEYS, "left_anti"), quiet)
+        busy_log = _walk_busy(log.join(busy, KEYS, "left_semi"), lookup(alerts, busy, KEYS, "left_semi"), quiet)
+        log = others.unionByName(busy_log)
+    return log.select(*KEYS, F.inline("sent")).where(F.col("reason").isNotNull()).select(*KEYS, "alert.*", "reason")
+
+
+def remember(last_sent: DataFrame, sent: DataFrame) -> DataFrame:
+    """The last notification per location and hazard, once ``sent`` has gone out."""
+    old, new = last_sent.withColumn("new", F.lit(False)), sent.select(*last_sent.columns, F.lit(True).alias("new"))
+    return latest_rows(old.unionByName(new), KEYS, ["new", "arrived_at", "message_id"]).drop("new")
 
 
 class AlertThrottleStream(StreamJob):

@@ -14,7 +14,8 @@ from galewatch.operators.stations import Period
 from galewatch.operators.summary import alerts, summarize
 from galewatch.plans import named_queries
 from galewatch.schemas import RISK_FIELDS
-from galewatch.sources.inputs import read_table
+from galewatch.sources.inputs import read_table, table_path
+from tests.builders import message, write_tables
 
 QUERIES = named_queries()
 
@@ -34,7 +35,7 @@ def plan(rows) -> str:
 
 
 def test_messages_become_alerts_in_one_shuffle_without_python(unbroadcast, sample_dir):
-    messages = read_table(unbroadcast, sample_dir, "topic_messages")
+    messages = unbroadcast.read.parquet(table_path(sample_dir, "topic_messages"))
     text = plan(alerts(summarize(parse_messages(messages, RISK_FIELDS))))
     assert text.count("Exchange") == 1 and "partial_max" in text and "Python" not in text
     assert "ReadSchema: struct<value:binary>" in text
@@ -63,7 +64,6 @@ def test_deduplication_reads_few_columns_and_trims_before_the_shuffle(unbroadcas
     ("name", "shuffles"),
     [
         ("hazard_labels", 0),
-        ("station_response_flatten", 0),
         ("station_reading_dedup", 1),
         ("reporting_gaps", 2),
         ("hazard_exposure", 2),
@@ -76,6 +76,23 @@ def test_number_of_shuffles(unbroadcast, sample_dir, name, shuffles):
     assert plan(QUERIES[name](unbroadcast, sample_dir)).count("Exchange") == shuffles
 
 
+def test_only_documents_in_few_files_are_spread_before_parsing(unbroadcast, tmp_path):
+    cores = unbroadcast.sparkContext.defaultParallelism
+    tables = {"topic_messages": [message()] * cores}
+    one, many = (write_tables(str(tmp_path / str(files)), tables, files) for files in (1, cores + 1))
+    assert ("Exchange" in plan(read_table(unbroadcast, one, "topic_messages"))) == (cores > 1)
+    assert "Exchange" not in plan(read_table(unbroadcast, many, "topic_messages"))
+    assert "Exchange" not in plan(read_table(unbroadcast, one, "observations"))
+
+
+@pytest.mark.parametrize("name", ["smoothed_temperature", "temperature_anomalies"])
+def test_a_join_back_to_the_same_rows_scans_them_once(unbroadcast, sample_dir, name):
+    result = QUERIES[name](unbroadcast, sample_dir)
+    result.collect()
+    final_plan = plan(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_a_busy_station_is_split_when_the_directory_is_too_large_to_broadcast(unbroadcast):
     session = unbroadcast.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -65,8 +66,8 @@ def test_runs_are_joined_across_days(spark, max_pause):
                 expected.append(run)
             run.update(ended_at=time, length=run["length"] + 1)
 
-    daily = series.by_day(frame(spark, "key string, observed_at timestamp, value int", rows), "key")
-    assert_same(records(series.runs(daily, ["key"], "value", max_pause)), expected)
+    found = series.runs(frame(spark, "key string, observed_at timestamp, value int", rows), "key", ["value"], max_pause=max_pause)
+    assert_same(records(found.withColumnRenamed("highest", "value").drop("series")), expected)
 
 
 @pytest.mark.parametrize(("aggregate", "fold"), [(F.sum, sum), (F.max, max)])
@@ -75,10 +76,11 @@ def test_a_busy_key_is_cut_into_slices_and_carried_across_them(spark, aggregate,
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rng = random.Random(2)
     rows = [{"id": number, "key": rng.choice("aaab"), "value": rng.randrange(number + 1)} for number in range(400)]
-    sliced = series.even_slices(frame(session, "id bigint, key string, value bigint", rows), "key", ["id"])
+    sliced = series.even_slices(frame(session, "id bigint, key string, value bigint", rows), "key", ["id"], size=16)
     result = records(series.with_preceding(sliced, "key", ["id"], "before", "value", aggregate))
 
-    assert len({row["slice"] for row in result if row["key"] == "a"}) >= 5
+    assert len({row["slice"] for row in result if row["key"] == "a"}) >= 15
+    assert max(Counter(row["slice"] for row in result).values()) <= 16
     for row in result:
         earlier = [other["value"] for other in rows[: row["id"]] if other["key"] == row["key"]]
         assert row["before"] == (fold(earlier) if earlier else None)
