@@ -68,10 +68,10 @@ def _taken_by_join(observations: DataFrame, bands: DataFrame) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     above = low.isNull() | (value > low) | (F.col("low_closed") & (value == low))
     below = high.isNull() | (value < high) | (F.col("high_closed") & (value == high))
-    preference = F.struct(-F.col("severity").cast("bigint"), "band_id")
+    precedence = F.struct(-F.col("severity").cast("bigint"), "band_id")
     return (
         lookup(values.where(value.isNotNull()), bands, "measure")
         .where(above & below)
         .groupBy("obs_id", "location", "profile", "hazard")
-        .agg(F.min_by("band_id", preference).alias("band_id"))
+        .agg(F.min_by("band_id", precedence).alias("band_id"))
     )

@@ -65,7 +65,8 @@ def poll_failures(responses: DataFrame) -> DataFrame:
     order = ["fetched_at", "response_id"]
     parsed = parse_city_responses(responses, "main struct<humidity: string>")
     polls = materialize(parsed.select("city", *order, F.col("usable").cast("int").alias("success")))
-    numbered = series.with_preceding(series.even_slices(polls, "city", order), "city", order, "streak", "success", F.sum)
+    sliced = series.even_slices(polls, "city", order)
+    numbered = series.with_preceding(sliced, "city", order, "streak", "success", F.sum)
     succeeded = F.col("success") == 1
     return (
         numbered.groupBy("city", F.coalesce("streak", F.lit(0)))

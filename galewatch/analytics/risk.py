@@ -169,7 +169,7 @@ def exposure(observations: DataFrame, hold: int = 3 * HOUR) -> DataFrame:
         .where("severity > 0")
         .groupBy("location", "slice", "hazard", "severity")
         .agg(F.sum("seconds").alias("seconds"))
-        .select("location", F.date_from_unix_date(F.col("slice").cast("int")).alias("day"), "hazard", level(), "seconds")
+        .select("location", utc_day(F.timestamp_seconds(midnight)).alias("day"), "hazard", level(), "seconds")
     )
 
 

@@ -99,6 +99,7 @@ def _path(members: DataFrame, min_hours: int, min_stations: int, lead_hours: int
 def _next_in_line(path: DataFrame, members: DataFrame, stations: Places, radius_km: float, warned: int) -> DataFrame:
     targets = Places.of(path.where(F.col("position").isNotNull()).select("point", "step", "position"), "point")
     nearest = spatial.nearest_stations(targets, stations, radius_km, warned).withColumnRenamed("origin", "site")
-    calm = lookup(lookup(targets.points, nearest, "site"), members.select("step", "station_id"), ["step", "station_id"], "left_anti")
+    ahead = lookup(targets.points, nearest, "site")
+    calm = lookup(ahead, members.select("step", "station_id"), ["step", "station_id"], "left_anti")
     by_distance = F.sort_array(F.collect_list(F.struct("rank", "station_id")))
     return calm.groupBy("point").agg(by_distance["station_id"].alias("next_stations"))

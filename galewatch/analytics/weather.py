@@ -41,7 +41,8 @@ def temperature_anomalies(observations: DataFrame, limit: float = 2.5, min_obser
     slots = (
         latest_observations(observations)
         .where(TEMPERATURE.holds("temperature"))
-        .select("location", "observed_at", "temperature", F.floor(second_of_day("observed_at") / (3 * HOUR)).alias("slot"))
+        .select("location", "observed_at", "temperature")
+        .withColumn("slot", F.floor(second_of_day("observed_at") / (3 * HOUR)))
     )
     varied = (F.count("*") >= min_observations) & (F.min("temperature") < F.max("temperature"))
     normals = (
@@ -124,6 +125,7 @@ def smoothed_temperatures(readings: DataFrame, half_life: int = 3 * HOUR) -> Dat
 
     over_days = Window.partitionBy("station_id").orderBy("slice")
     remembered = over_days.rangeBetween(-math.ceil(_HALVINGS_TO_NOTHING * half_life / DAY) - 1, -1)
+    after_earlier_day = share("first_at", "first_temperature", F.lag("last_at").over(over_days))
     very_first = F.col("first_temperature") / decay(second_of_day("first_at"))
     left_over = F.aggregate(
         F.collect_list(F.struct("slice", "total")).over(remembered),
@@ -138,9 +140,7 @@ def smoothed_temperatures(readings: DataFrame, half_life: int = 3 * HOUR) -> Dat
             F.min_by("temperature", "observed_at").alias("first_temperature"),
             F.coalesce(F.sum("share"), F.lit(0.0)).alias("later_shares"),
         )
-        .withColumn(
-            "first_share", F.coalesce(share("first_at", "first_temperature", F.lag("last_at").over(over_days)), very_first)
-        )
+        .withColumn("first_share", F.coalesce(after_earlier_day, very_first))
         .withColumn("total", F.col("first_share") + F.col("later_shares"))
         .select("station_id", "slice", (F.col("first_share") + left_over).alias("opening"))
     )

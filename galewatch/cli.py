@@ -21,13 +21,15 @@ from galewatch.session import build_session
 from galewatch.sources.inputs import listed, read_lines, read_path, stream_files
 from galewatch.sources.store import write_table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, Topic
-from galewatch.streaming import windows
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
+from galewatch.streaming.conditions import LatestConditionsStream, SilentLocationStream
 from galewatch.streaming.expiry import ExpiringRiskStream
 from galewatch.streaming.feeds import CityFeedStream
+from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.job import DEFAULT_INTERVAL, StreamJob
 from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, to_console
 from galewatch.streaming.throttle import AlertThrottleStream
+from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -39,12 +41,12 @@ TOPIC_STREAMS = {
         DedupStream,
         AlertThrottleStream,
         ExpiringRiskStream,
-        windows.HourlyRiskStream,
-        windows.SlidingGustStream,
-        windows.FrostSessionStream,
-        windows.FrostAfterRainStream,
-        windows.LatestConditionsStream,
-        windows.SilentLocationStream,
+        HourlyRiskStream,
+        SlidingGustStream,
+        FrostSessionStream,
+        FrostAfterRainStream,
+        LatestConditionsStream,
+        SilentLocationStream,
     )
 }
 MERGE_TARGETS = {"archive": merges.ObservationArchive, "summary": merges.StoredSummary}
@@ -190,7 +192,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder, and store or show its result."""
     result = named_queries()[args.query](spark, args.data)
     if args.output:
-        write_table(result, args.output)
+        write_table(result, args.output, args.query)
     else:
         result.show(truncate=False)
 
@@ -224,7 +226,7 @@ def _city_options(parser: argparse.ArgumentParser) -> None:
 
 def _station_options(parser: argparse.ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group(required=True)
-    choice.add_argument("--catalogue", metavar="PATH", help="a text file of stations[]=<id>& lines, or a .parquet table")
+    choice.add_argument("--catalogue", metavar="PATH", help="a file of stations[]=<id>& lines, or a .parquet table")
     choice.add_argument("--station", nargs="+", metavar="ID")
 
 
@@ -272,7 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--until", type=datetime.fromisoformat, help="ignore rows that arrived from then on")
     sub = add(query, "--data")
     sub.add_argument("query", choices=named_queries(), metavar="NAME", help="see the command `queries`")
-    sub.add_argument("--output", metavar="PATH")
+    sub.add_argument("--output", metavar="PATH", help="store the result in a table of its name in this folder")
     commands.add_parser("queries", help="List the named queries.").set_defaults(command=None)
     return parser
 

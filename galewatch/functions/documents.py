@@ -23,7 +23,7 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
 
 def parse_whole(text: ColumnOrName, document_type: str) -> Column:
-    """Parse into ``struct<document, complete, troubled>``, for `whole_document` to judge.
+    """Parse into ``struct<document, complete, troubled>``, for `whole_document` to read.
 
     ``from_json`` alone gives the same row of nulls for ``{}`` and for rubbish, and ignores
     whatever follows a document. Here the text is enclosed in an outer object, whose last field

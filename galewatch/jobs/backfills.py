@@ -31,8 +31,8 @@ class Sorted(NamedTuple):
 
 def backfill_risk(observations: DataFrame, folder: str, rules: SummaryRules = SummaryRules()) -> RiskTables:
     """Apply the risk stream's rules to an archive, and store the summary and its alerts."""
-    summary = write_table(summarize(observations, rules), f"{folder}/summary")
-    return RiskTables(summary, write_table(alerts(summary, rules.hazards), f"{folder}/alerts"))
+    summary = write_table(summarize(observations, rules), folder, "summary")
+    return RiskTables(summary, write_table(alerts(summary, rules.hazards), folder, "alerts"))
 
 
 def backfill_station_history(readings: DataFrame, directory: DataFrame, folder: str) -> Sorted:
@@ -45,16 +45,16 @@ def backfill_station_history(readings: DataFrame, directory: DataFrame, folder:
     history = observations.select("reading_id", "station_id", utc_day("observed_at").alias("day"), *fields)
     set_aside = named.where(reason.isNotNull()).select(*readings.columns, reason.alias("reason"))
     return Sorted(
-        write_table(history, f"{folder}/observations", "day"),
-        write_table(set_aside, f"{folder}/set_aside"),
+        write_table(history, folder, "observations", "day"),
+        write_table(set_aside, folder, "set_aside"),
     )
 
 
 def validate_messages(messages: DataFrame, folder: str) -> Sorted:
     """Store sound messages parsed, and quarantine the others raw with their verdict."""
     sound = F.col("verdict") == OK
-    judged = with_verdict(parse_messages(messages)).withColumn("value", F.when(~sound, F.col("value")))
-    with cached(judged):
-        valid = judged.where(sound).select("message_id", "arrived_at", *OBSERVATION_FIELDS)
-        quarantined = judged.where(~sound).select(*messages.columns, "verdict")
-        return Sorted(write_table(valid, f"{folder}/valid"), write_table(quarantined, f"{folder}/quarantine"))
+    checked = with_verdict(parse_messages(messages)).withColumn("value", F.when(~sound, F.col("value")))
+    with cached(checked):
+        valid = checked.where(sound).select("message_id", "arrived_at", *OBSERVATION_FIELDS)
+        quarantined = checked.where(~sound).select(*messages.columns, "verdict")
+        return Sorted(write_table(valid, folder, "valid"), write_table(quarantined, folder, "quarantine"))

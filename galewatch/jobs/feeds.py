@@ -18,16 +18,16 @@ REJECTED_CITY_SCHEMA = "response_id bigint, city string, fetched_at timestamp, b
 
 
 def rejected_cities_table(folder: str) -> Table:
-    return Table(f"{folder}/rejected_city_responses", REJECTED_CITY_SCHEMA)
+    return Table(folder, "rejected_city_responses", REJECTED_CITY_SCHEMA)
 
 
 def unreadable_stations_table(folder: str) -> Table:
-    return Table(f"{folder}/unreadable_station_responses", "response_id bigint, fetched_at timestamp, body string")
+    return Table(folder, "unreadable_station_responses", "response_id bigint, fetched_at timestamp, body string")
 
 
 def unknown_stations_table(folder: str) -> Table:
     schema = "response_id bigint, fetched_at timestamp, station_id string, position int, reading string"
-    return Table(f"{folder}/unknown_station_readings", schema)
+    return Table(folder, "unknown_station_readings", schema)
 
 
 def publish_cities(responses: DataFrame, watchlist: DataFrame, topic: Topic, folder: str) -> None:

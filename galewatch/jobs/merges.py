@@ -12,7 +12,8 @@ from galewatch.analytics.risk import daily_risk
 from galewatch.functions.times import instant, utc_day
 from galewatch.operators import stations
 from galewatch.operators.dedup import latest_observations, latest_readings, latest_rows, typed_readings
-from galewatch.operators.messages import parse_messages, placed_in_time
+from galewatch.operators.labels import label_schema
+from galewatch.operators.messages import parse_messages, placed_in_time, timed_observations
 from galewatch.operators.summary import SummaryRules, combine_summary_rows, summarize
 from galewatch.operators.upserts import KeyedTable, newest_by
 from galewatch.schemas import OBSERVATION_FIELDS, RISK_FIELDS, observation_schema
@@ -29,9 +30,10 @@ def _with_day(rows: DataFrame) -> DataFrame:
 class ObservationArchive:
     """One observation per location and time, by day. Only a later arrival replaces a row."""
 
-    def __init__(self, path: str):
+    def __init__(self, folder: str):
         self.table = KeyedTable(
-            path,
+            folder,
+            "observations",
             f"{observation_schema(_ARCHIVED_FIELDS)}, observed_at timestamp, arrived_at timestamp, day date",
             keys=("location", "observed_at"),
             partition="day",
@@ -42,7 +44,7 @@ class ObservationArchive:
         self.table.load(_with_day(latest_observations(observations)))
 
     def merge(self, messages: DataFrame, merge_name: str) -> None:
-        incoming = placed_in_time(parse_messages(messages))
+        incoming = timed_observations(messages, OBSERVATION_FIELDS)
         incoming = incoming.select(*_ARCHIVED_FIELDS, "observed_at", "arrived_at", "message_id")
         candidates = latest_rows(incoming, self.table.keys, ["arrived_at", "message_id"])
         self.table.upsert(_with_day(candidates), merge_name)
@@ -51,10 +53,11 @@ class ObservationArchive:
 class ReadingArchive:
     """One typed reading per station and time, by day. Only a later fetch replaces a row."""
 
-    def __init__(self, path: str):
+    def __init__(self, folder: str):
         measures = ", ".join(f"{name} double" for name in STORED_MEASURES)
         self.table = KeyedTable(
-            path,
+            folder,
+            "readings",
             f"station_id string, observed_at timestamp, {measures}, received_at timestamp, day date",
             keys=("station_id", "observed_at"),
             partition="day",
@@ -75,10 +78,11 @@ class ReadingArchive:
 class StoredSummary:
     """A risk summary that new messages update without the archive being read again."""
 
-    def __init__(self, path: str, rules: SummaryRules = SummaryRules(), shards: int = 8):
+    def __init__(self, folder: str, rules: SummaryRules = SummaryRules(), shards: int = 8):
         self.rules, self.shards = rules, shards
         self.table = KeyedTable(
-            path,
+            folder,
+            "summary",
             f"{rules.schema}, shard int",
             keys=("location",),
             partition="shard",
@@ -95,13 +99,12 @@ class StoredSummary:
         return summarize(observations, self.rules).withColumn("shard", shard("location", self.shards))
 
 
-def daily_risk_table(path: str) -> Table:
-    labels = "risque_pluie string, risque_chaleur string, risque_gel string, risque_rafale string, risque_humidite string"
-    return Table(path, f"location string, day date, observations bigint, {labels}", ("day",))
+def daily_risk_table(folder: str) -> Table:
+    return Table(folder, "daily_risk", f"location string, day date, observations bigint, {label_schema()}", ("day",))
 
 
 def refresh_daily_risk(
-    observations: DataFrame, path: str, since: datetime | None = None, until: datetime | None = None
+    observations: DataFrame, folder: str, since: datetime | None = None, until: datetime | None = None
 ) -> list[date]:
     """Recompute the days that received observations from ``since`` on, and return those days.
 
@@ -116,5 +119,5 @@ def refresh_daily_risk(
         texts = [day.isoformat() for day in days]
         time = F.col("timestamp")
         touched = time.between(texts[0], f"{texts[-1]} 23:59:59") & F.left(time, F.lit(10)).isin(texts)
-        daily_risk_table(path).replace_partitions(daily_risk(observations.where(touched)))
+        daily_risk_table(folder).replace_partitions(daily_risk(observations.where(touched)))
     return days

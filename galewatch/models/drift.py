@@ -28,10 +28,11 @@ def daily_departures(readings: DataFrame, directory: DataFrame, neighbours: int,
     reporting = hourly.groupBy("station_id").count().where(F.col("count") >= MIN_SHARED_HOURS * learning_days)
     pairs = nearest_neighbours(Places.of_stations(of_stations(directory, reporting)), neighbours)
     theirs = hourly.withColumnsRenamed({"station_id": "neighbour_id", "temperature": "theirs"})
+    asked = lookup(hourly, pairs.select("station_id", "neighbour_id"), "station_id")
     gap = F.col("temperature") - F.col("theirs")
     trimmed_mean = F.try_divide(F.sum(gap) - F.min(gap) - F.max(gap), F.count("*") - 2)
     differences = (
-        lookup(lookup(hourly, pairs.select("station_id", "neighbour_id"), "station_id"), theirs, ["neighbour_id", "observed_at"])
+        lookup(asked, theirs, ["neighbour_id", "observed_at"])
         .groupBy("station_id", "neighbour_id", utc_day("observed_at").alias("day"))
         .agg(trimmed_mean.alias("difference"), F.count("*").alias("hours"))
         .where(F.col("hours") >= MIN_SHARED_HOURS)

@@ -51,7 +51,7 @@ class RainModel:
     """The chance that a station measures rain, from its other measures at that time."""
 
     def __init__(self, folder: str):
-        self.model = SavedModel(f"{folder}/model", CHANCE)
+        self.model = SavedModel(folder, CHANCE)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         latest = station_temperatures(readings, "humidite", "pression", "vent_moyen", "pluie_1h")
@@ -82,7 +82,7 @@ class FrostForecast:
     """The chance of frost on the next day, from a station's day and the week up to it."""
 
     def __init__(self, folder: str):
-        self.model = SavedModel(f"{folder}/model", CHANCE)
+        self.model = SavedModel(folder, CHANCE)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         days = (
@@ -130,8 +130,8 @@ class TemperatureForecast:
     lead = 3 * HOUR
 
     def __init__(self, folder: str):
-        self.model = SavedModel(f"{folder}/model", AMOUNT)
-        self.cycles = Table(f"{folder}/cycles", "station_id string, cosine double, sine double")
+        self.model = SavedModel(folder, AMOUNT)
+        self.cycles = Table(folder, "cycles", "station_id string, cosine double, sine double")
 
     def prepare(self, readings: DataFrame, directory: DataFrame) -> DataFrame:
         def history(window: WindowSpec) -> dict[str, Column]:
@@ -146,8 +146,9 @@ class TemperatureForecast:
             }
 
         hourly = station_temperatures(readings).where(on_the_hour("observed_at"))
+        with_history = series.with_nearby(hourly, ["station_id"], history, back=DAY, ahead=self.lead)
         longitudes = placed_stations(directory).select("station_id", "position.longitude")
-        return lookup(series.with_nearby(hourly, ["station_id"], history, DAY, self.lead), longitudes, "station_id", "left")
+        return lookup(with_history, longitudes, "station_id", "left")
 
     def train(self, prepared: DataFrame, before: datetime) -> None:
         past = _before(prepared, before)
@@ -176,7 +177,8 @@ class TemperatureForecast:
             clipped(departure - cycle(0), 15),
             clipped(F.col("last_change") - (cycle(0) - cycle(-self.lead)), 15),
         ]
-        without = [F.cos(sun), F.sin(sun), *(clipped(x, 15) for x in (departure, F.col("last_change"), F.col("change_yesterday")))]
+        recent = (departure, F.col("last_change"), F.col("change_yesterday"))
+        without = [F.cos(sun), F.sin(sun), *(clipped(change, 15) for change in recent)]
         return [*with_cycle, *(F.when(F.col("cosine").isNull(), feature) for feature in without)]
 
 
@@ -188,9 +190,10 @@ class HumidityEstimate:
     """
 
     def __init__(self, folder: str):
-        self.model = SavedModel(f"{folder}/model", AMOUNT)
+        self.model = SavedModel(folder, AMOUNT)
         self.usual = Table(
-            f"{folder}/usual",
+            folder,
+            "usual",
             "station_id string, usual_measured double, usual_temperature double, usual_pression double",
         )
 
@@ -214,8 +217,8 @@ class HumidityEstimate:
     def score(self, prepared: DataFrame, since: datetime) -> DataFrame:
         scored = self.model.predict(self._with_usual(_since(prepared, since)), self._features(), untrained=F.lit(50))
         estimate = 50 + clipped(F.col("prediction") - 50, 50)
-        label = DAMP.level_of(humidite=F.coalesce("measured", estimate))
-        return scored.select("station_id", "observed_at", "measured", estimate.alias("estimate"), label.alias(DAMP.label_column))
+        label = DAMP.level_of(humidite=F.coalesce("measured", estimate)).alias(DAMP.label_column)
+        return scored.select("station_id", "observed_at", "measured", estimate.alias("estimate"), label)
 
     def _with_usual(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.usual.read(rows.sparkSession), "station_id", "left")

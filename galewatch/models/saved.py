@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.session import cached
-from galewatch.sources.files import path_exists
+from galewatch.sources.files import claim, path_exists
 
 CHANCE = "binomial"
 AMOUNT = "gaussian"
 
+_NAME = "model"
+
 
 def clipped(value: Column, limit: float) -> Column:
     """The value within ±``limit``, so that one faulty reading cannot dominate a fit."""
@@ -34,15 +36,20 @@ class SavedModel:
     Fitting sums a small matrix on the executors: once for an amount, a few times for a chance.
     """
 
-    path: str
+    folder: str
     family: str
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{_NAME}"
+
     def train(self, rows: DataFrame, features: Sequence[Column], label: Column) -> None:
         """Learn from the rows that have a label. Without any, nothing is saved."""
         labelled = rows.withColumn("label", label.cast("double")).where(F.col("label").isNotNull())
         with cached(_with_features(labelled, features).select("features", "label")) as examples:
             if not examples.isEmpty():
                 regression = GeneralizedLinearRegression(family=self.family, regParam=1e-4, maxIter=12, tol=1e-3)
+                claim(rows.sparkSession, self.folder, _NAME)
                 regression.fit(examples).write().overwrite().save(self.path)
 
     def predict(self, rows: DataFrame, features: Sequence[Column], untrained: Column) -> DataFrame:

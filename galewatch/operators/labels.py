@@ -49,6 +49,10 @@ def label_columns(hazards: Sequence[Hazard] = HAZARDS) -> list[str]:
     return [hazard.label_column for hazard in hazards]
 
 
+def label_schema(hazards: Sequence[Hazard] = HAZARDS) -> str:
+    return ", ".join(f"{name} string" for name in label_columns(hazards))
+
+
 def per_hazard(ranked: DataFrame, *keep: str, hazards: Sequence[Hazard] = HAZARDS) -> DataFrame:
     """One row per input row and hazard: the kept columns, ``hazard`` and ``severity``.
 

@@ -37,6 +37,11 @@ def placed_in_time(observations: DataFrame) -> DataFrame:
     return with_observed_at(located).where(F.col("observed_at").isNotNull())
 
 
+def timed_observations(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The messages that have a location and a valid time, with the given fields parsed as well."""
+    return placed_in_time(parse_messages(messages, list(dict.fromkeys(["location", "timestamp", *fields]))))
+
+
 def to_messages(observations: DataFrame, source_id: str | None = None) -> DataFrame:
     """One ``key, value, source_id`` row per observation, under a fresh random key.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from galewatch.functions.hazards import HAZARDS, Hazard, Order
 from galewatch.operators.columns import rows_of
-from galewatch.operators.labels import highest_ranks, label_columns, ranks_to_labels, with_ranks
+from galewatch.operators.labels import highest_ranks, label_schema, ranks_to_labels, with_ranks
 
 ALERT_SCHEMA = "location string, timestamp string, hazard string, level string, title string, message string"
 
@@ -35,8 +35,7 @@ class SummaryRules:
 
     @property
     def schema(self) -> str:
-        names = ["location", "timestamp", *label_columns(self.hazards)]
-        return ", ".join(f"{name} string" for name in names)
+        return f"location string, timestamp string, {label_schema(self.hazards)}"
 
 
 def summarize(observations: DataFrame, rules: SummaryRules = SummaryRules(), *extra: Column) -> DataFrame:

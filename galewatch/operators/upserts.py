@@ -38,7 +38,8 @@ class KeyedTable:
     rewrites only the partitions that it has rows for.
     """
 
-    path: str
+    folder: str
+    name: str
     schema: str
     keys: Sequence[str]
     partition: str
@@ -46,7 +47,7 @@ class KeyedTable:
 
     @property
     def table(self) -> Table:
-        return Table(self.path, f"{self.schema}, change string, changed_in string", (self.partition,))
+        return Table(self.folder, self.name, f"{self.schema}, change string, changed_in string", (self.partition,))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)

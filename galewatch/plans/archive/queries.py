@@ -57,7 +57,7 @@ def risk_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_risk_refresh(spark: SparkSession, data_dir: str, second_from: datetime = SECOND_REFRESH_FROM) -> DataFrame:
     """Build the table of daily worst levels in two runs, the second redoing only what it must."""
-    observations, path = read_table(spark, data_dir, "observations"), run_folder(spark, "daily_risk")
-    merges.refresh_daily_risk(observations, path, until=second_from)
-    merges.refresh_daily_risk(observations, path, since=second_from)
-    return merges.daily_risk_table(path).read(spark)
+    observations, folder = read_table(spark, data_dir, "observations"), run_folder(spark, "daily_risk")
+    merges.refresh_daily_risk(observations, folder, until=second_from)
+    merges.refresh_daily_risk(observations, folder, since=second_from)
+    return merges.daily_risk_table(folder).read(spark)

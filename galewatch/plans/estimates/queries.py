@@ -33,7 +33,7 @@ def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_alerting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many locations each hazard reached per day and week, from stored daily sketches."""
     daily = sketches.alerting_location_sketches(read_table(spark, data_dir, "observations"))
-    return sketches.alerting_locations(write_table(daily, run_folder(spark, "location_sketches")))
+    return sketches.alerting_locations(write_table(daily, run_folder(spark, "alerting_locations"), "sketches"))
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:

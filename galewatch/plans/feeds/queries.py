@@ -16,13 +16,14 @@ from galewatch.operators.messages import merge_feeds, parse_messages
 from galewatch.operators.stations import Period
 from galewatch.schemas import OBSERVATION_FIELDS, READING_FIELDS
 from galewatch.session import run_folder
-from galewatch.sources.inputs import listed, read_table
+from galewatch.sources.inputs import listed, read_table, read_tables
 from galewatch.sources.topics import FolderTopic
 
 LOOKBACK_RUN_TIME = datetime(2024, 3, 5, 14, 20, tzinfo=timezone.utc)
 KMH_PER_METRE_PER_SECOND = 3.6
 
 _TEMPERATURES = ("temperature", "temperature_ressentie", "temperature_min", "temperature_max")
+_BOTH_FEEDS = (*_TEMPERATURES, "pression", "humidite", "vent")
 _CLEANED = ("temperature", "temperature_ressentie", "pression", "humidite", "vent", "pluie_3h", "pluie_1h")
 
 
@@ -35,7 +36,7 @@ def _catalogued(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _watched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.parse_watched(read_table(spark, data_dir, "city_responses"), read_table(spark, data_dir, "city_watchlist"))
+    return feeds.parse_watched(*read_tables(spark, data_dir, "city_responses", "city_watchlist"))
 
 
 def _catalogued_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def city_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the watched cities' polls as observation messages."""
     folder = run_folder(spark, "city_feed")
     topic = FolderTopic(f"{folder}/topic")
-    feeds.publish_cities(read_table(spark, data_dir, "city_responses"), read_table(spark, data_dir, "city_watchlist"), topic, folder)
-    return _published(spark, topic, "location", *_TEMPERATURES, "pression", "humidite", "vent", "description", "timestamp")
+    feeds.publish_cities(*read_tables(spark, data_dir, "city_responses", "city_watchlist"), topic, folder)
+    return _published(spark, topic, "location", *_BOTH_FEEDS, "description", "timestamp")
 
 
 def city_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,9 @@ def station_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalogued stations' readings, named and cleaned, as observation messages."""
     folder = run_folder(spark, "station_feed")
     topic = FolderTopic(f"{folder}/topic")
-    feeds.publish_stations(read_table(spark, data_dir, "station_responses"), _catalogued(spark, data_dir), topic, folder)
-    return _published(spark, topic, "location", "timestamp", *_TEMPERATURES, "pression", "humidite", "vent", "pluie_3h", "pluie_1h")
+    responses = read_table(spark, data_dir, "station_responses")
+    feeds.publish_stations(responses, _catalogued(spark, data_dir), topic, folder)
+    return _published(spark, topic, "location", "timestamp", *_BOTH_FEEDS, "pluie_3h", "pluie_1h")
 
 
 def station_feed_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,20 +81,20 @@ def station_lookback_load(
 ) -> DataFrame:
     """Publish the readings from two hours before a run to the end of its day."""
     published = feeds.publish_period(
-        read_table(spark, data_dir, "station_readings"),
-        read_table(spark, data_dir, "station_directory"),
+        *read_tables(spark, data_dir, "station_readings", "station_directory"),
         _catalogued(spark, data_dir) if station_ids is None else listed(spark, "station_id", station_ids),
         period or Period.looking_back(run_time),
         FolderTopic(f"{run_folder(spark, 'station_load')}/topic"),
     )
-    return published.select("reading_id", "station_id", "location", "timestamp", "temperature", "vent", "temperature_ressentie")
+    return published.select(
+        "reading_id", "station_id", "location", "timestamp", "temperature", "vent", "temperature_ressentie"
+    )
 
 
 def station_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole flat export as named, cleaned observations by day."""
     stored = backfills.backfill_station_history(
-        read_table(spark, data_dir, "station_readings"),
-        read_table(spark, data_dir, "station_directory"),
+        *read_tables(spark, data_dir, "station_readings", "station_directory"),
         run_folder(spark, "station_history"),
     )
     return stored.accepted.select("reading_id", "day", "location", "timestamp", *_CLEANED)
@@ -102,9 +104,7 @@ def feeds_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both feeds to one topic, and stream that topic into alerts."""
     folder = run_folder(spark, "feeds_to_alerts")
     return alerts_from_feeds(
-        read_table(spark, data_dir, "city_responses"),
-        read_table(spark, data_dir, "city_watchlist"),
-        read_table(spark, data_dir, "station_responses"),
+        *read_tables(spark, data_dir, "city_responses", "city_watchlist", "station_responses"),
         _catalogued(spark, data_dir),
         FolderTopic(f"{folder}/topic"),
         folder,
@@ -148,7 +148,5 @@ def station_reading_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose station is missing from the directory, untouched."""
-    unmatched = stations.unmatched_readings(
-        read_table(spark, data_dir, "station_readings"), read_table(spark, data_dir, "station_directory")
-    )
+    unmatched = stations.unmatched_readings(*read_tables(spark, data_dir, "station_readings", "station_directory"))
     return unmatched.select("reading_id", "station_id", "dh_utc", "temperature", "vent_moyen", "loaded_at")

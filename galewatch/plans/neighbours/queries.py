@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galewatch.analytics import neighbours, storms
+from galewatch.analytics import city_matching, neighbours, storms
 from galewatch.operators.spatial import Neighbourhoods, Places
 from galewatch.sources.inputs import read_table
 
@@ -23,7 +23,7 @@ def _neighbourhoods(spark: SparkSession, data_dir: str) -> Neighbourhoods:
 
 def _city_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "city_responses")
-    return neighbours.city_station_pairs(responses, _readings(spark, data_dir), _stations(spark, data_dir))
+    return city_matching.city_station_pairs(responses, _readings(spark, data_dir), _stations(spark, data_dir))
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def city_station_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain rule checked, per city, against rain measured at the nearest station."""
-    return neighbours.rain_rule_scores(_city_pairs(spark, data_dir))
+    return city_matching.rain_rule_scores(_city_pairs(spark, data_dir))
 
 
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

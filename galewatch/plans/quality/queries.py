@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galewatch.analytics import quality, sensors
 from galewatch.jobs.backfills import validate_messages
 from galewatch.session import run_folder
-from galewatch.sources.inputs import read_table
+from galewatch.sources.inputs import read_table, read_tables
 
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +30,13 @@ def city_poll_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities that are watched but never polled, polled but not watched, or both."""
-    return quality.watchlist_coverage(read_table(spark, data_dir, "city_watchlist"), read_table(spark, data_dir, "city_responses"))
+    return quality.watchlist_coverage(*read_tables(spark, data_dir, "city_watchlist", "city_responses"))
 
 
 def station_catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalogued stations are in the directory and deliver readings."""
-    return quality.catalogue_coverage(
-        read_table(spark, data_dir, "station_catalogue"),
-        read_table(spark, data_dir, "station_directory"),
-        read_table(spark, data_dir, "station_readings"),
-    )
+    tables = read_tables(spark, data_dir, "station_catalogue", "station_directory", "station_readings")
+    return quality.catalogue_coverage(*tables)
 
 
 def observation_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

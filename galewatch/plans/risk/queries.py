@@ -69,7 +69,8 @@ def risk_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each location's levels as validity periods, to look up the level at any moment."""
-    return write_table(risk.level_history(_observations(spark, data_dir)), run_folder(spark, "level_history"))
+    history = risk.level_history(_observations(spark, data_dir))
+    return write_table(history, run_folder(spark, "level_history"), "level_history")
 
 
 def hazard_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ from galewatch.session import run_folder
 from galewatch.sources.inputs import read_table, stream_files, stream_table
 from galewatch.sources.store import BATCH_ID
 from galewatch.sources.topics import FolderTopic, land
-from galewatch.streaming import windows
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
+from galewatch.streaming.conditions import LatestConditionsStream, SilentLocationStream
 from galewatch.streaming.expiry import ExpiringRiskStream
 from galewatch.streaming.feeds import CityFeedStream
+from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.job import StreamJob
 from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, StationRiskStream, UnknownStationStream
 from galewatch.streaming.throttle import AlertThrottleStream
+from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
 
 STOP_AT = datetime(2024, 3, 11, tzinfo=timezone.utc)
 
@@ -58,16 +61,16 @@ def risk_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_summary_restart(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
     """The running summary after a stop, resumed from its saved progress and state."""
     folder, messages = run_folder(spark, "risk_restart"), read_table(spark, data_dir, "topic_messages")
-    job = _run_with_stop(messages, "arrived_at", stop_at, f"{folder}/topic", lambda: RiskSummaryStream(f"{folder}/job"))
-    return job.table.read(spark)
+    new_job = partial(RiskSummaryStream, f"{folder}/job")
+    return _run_with_stop(messages, "arrived_at", stop_at, f"{folder}/topic", new_job).table.read(spark)
 
 
 def city_feed_stream_resume(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
     """What the endless city feed has published after a stop and a restart: each poll once."""
     folder, watchlist = run_folder(spark, "city_stream"), read_table(spark, data_dir, "city_watchlist")
     topic = FolderTopic(f"{folder}/topic")
-    responses = read_table(spark, data_dir, "city_responses")
-    _run_with_stop(responses, "fetched_at", stop_at, f"{folder}/landing", lambda: CityFeedStream(f"{folder}/job", watchlist, topic))
+    new_job = partial(CityFeedStream, f"{folder}/job", watchlist, topic)
+    _run_with_stop(read_table(spark, data_dir, "city_responses"), "fetched_at", stop_at, f"{folder}/landing", new_job)
     fields = ("location", "timestamp", "temperature", "vent", "humidite", "description")
     return parse_messages(topic.read(spark), fields, "double").select(F.col("source_id").alias("response_id"), *fields)
 
@@ -89,35 +92,35 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's worst levels per hour of observation time."""
-    hours = _run_on_topic(spark, data_dir, windows.HourlyRiskStream).table.read(spark)
+    hours = _run_on_topic(spark, data_dir, HourlyRiskStream).table.read(spark)
     return hours.select("location", "window_start", "messages", *label_columns())
 
 
 def stream_sliding_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong wind over overlapping three-hour windows."""
-    windy = _run_on_topic(spark, data_dir, windows.SlidingGustStream).table.read(spark)
+    windy = _run_on_topic(spark, data_dir, SlidingGustStream).table.read(spark)
     return windy.select("location", "window_start", "messages", "vent_high", "level")
 
 
 def stream_frost_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of frost, joined when a late message bridges them."""
-    return _run_on_topic(spark, data_dir, windows.FrostSessionStream).table.read(spark)
+    return _run_on_topic(spark, data_dir, FrostSessionStream).table.read(spark)
 
 
 def stream_frost_after_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ice warnings: frost within six hours after rain, whichever message arrives first."""
-    return _run_on_topic(spark, data_dir, windows.FrostAfterRainStream).table.read(spark).drop("day")
+    return _run_on_topic(spark, data_dir, FrostAfterRainStream).table.read(spark).drop("day")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's current weather and levels, which late messages cannot roll back."""
-    job = _run_on_topic(spark, data_dir, windows.LatestConditionsStream)
+    job = _run_on_topic(spark, data_dir, LatestConditionsStream)
     return job.table.read(spark).select("location", "message_id", "observed_at", *job.measures, *label_columns())
 
 
 def stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations that have stopped reporting, whose silence would pass for safety."""
-    return _run_on_topic(spark, data_dir, windows.SilentLocationStream).table.read(spark)
+    return _run_on_topic(spark, data_dir, SilentLocationStream).table.read(spark)
 
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:

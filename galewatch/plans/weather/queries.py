@@ -14,7 +14,7 @@ from galewatch.sources.store import write_table
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each location's daily extremes and means, laid out by day."""
     summary = weather.daily_summary(read_table(spark, data_dir, "observations"))
-    return write_table(summary, run_folder(spark, "daily_weather"), "day")
+    return write_table(summary, run_folder(spark, "daily_weather"), "daily_weather", "day")
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

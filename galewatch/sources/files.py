@@ -1,4 +1,4 @@
-"""Questions to the file system, asked through Hadoop so that they work wherever Spark reads."""
+"""File system calls, made through Hadoop so that they work wherever Spark reads."""
 
 from __future__ import annotations
 
@@ -15,6 +15,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> None:
+    """Record that ``<folder>/<name>`` is this library's to write, and refuse if it is someone else's.
+
+    Replacing a table must never cost the caller data that just happens to lie under that name.
+    """
+    file_system, record = _locate(spark, f"{folder}/_tables/{name}")
+    if file_system.exists(record):
+        return
+    if path_exists(spark, f"{folder}/{name}"):
+        raise FileExistsError(f"{folder}/{name} was not written by galewatch; choose another folder")
+    file_system.mkdirs(record)
+
+
 def few_file_sizes(spark: SparkSession, path: str, at_most: int) -> list[int]:
     """The sizes of the data files at ``path``, or nothing if there are more than ``at_most``."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galewatch.session import cached
-from galewatch.sources.files import path_exists
+from galewatch.sources.files import claim, path_exists
 
 BATCH_ID = "batch_id"
 
@@ -22,12 +22,17 @@ def shard(key: str, shards: int) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared schema, which includes the partition columns."""
+    """Parquet files in ``<folder>/<name>``. The declared schema includes the partition columns."""
 
-    path: str
+    folder: str
+    name: str
     schema: str | StructType
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.name}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, of which there are none before the first write."""
         if not self.exists(spark):
@@ -69,6 +74,7 @@ class Table:
         return declared.names
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        claim(rows.sparkSession, self.folder, self.name)
         rows = rows.select(self._columns())
         layout = [name for name in self.partition_by if name != BATCH_ID]
         if layout:
@@ -83,27 +89,28 @@ def partition_values(rows: DataFrame, partition: str) -> list:
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the table at ``path`` and return what it now holds."""
-    table = Table(path, rows.schema, partition_by)
+def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Replace a table and return what it now holds."""
+    table = Table(folder, name, rows.schema, partition_by)
     table.replace(rows)
     return table.read(rows.sparkSession)
 
 
-def batch_table(path: str, schema: str, *partition_by: str) -> Table:
+def batch_table(folder: str, name: str, schema: str, *partition_by: str) -> Table:
     """An append-only table for `Table.write_batch`."""
-    return Table(path, f"{schema}, {BATCH_ID} bigint", (*partition_by, BATCH_ID))
+    return Table(folder, name, f"{schema}, {BATCH_ID} bigint", (*partition_by, BATCH_ID))
 
 
 @dataclass(frozen=True)
 class CarriedState:
     """Rows that one micro-batch hands to the next.
 
-    Even and odd batches write to different folders, and a stream starts a batch only after the
+    Even and odd batches write to different tables, and a stream starts a batch only after the
     one before is complete. A batch that is replayed therefore finds the state it first saw.
     """
 
-    path: str
+    folder: str
+    name: str
     schema: str
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -114,4 +121,4 @@ class CarriedState:
         self._slot(batch_id).replace(rows)
 
     def _slot(self, batch_id: int) -> Table:
-        return Table(f"{self.path}/{'odd' if batch_id % 2 else 'even'}", self.schema)
+        return Table(self.folder, f"{self.name}_{'odd' if batch_id % 2 else 'even'}", self.schema)

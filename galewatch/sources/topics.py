@@ -62,7 +62,7 @@ class FolderTopic:
 
 def land(rows: DataFrame, folder: str, delivery: str) -> None:
     """Add rows, as they are, to a folder that streams follow, unless they are there already."""
-    target = f"{folder}/{delivery}"
+    target = f"{folder}/delivery-{delivery}"
     if not path_exists(rows.sparkSession, f"{target}/_SUCCESS"):
         rows.write.mode("overwrite").parquet(target)
 

@@ -22,8 +22,8 @@ class TopicArchiveStream(StreamJob):
     def __init__(self, folder: str):
         super().__init__(folder)
         fields = f"message_id bigint, {schemas.observation_schema()}, observed_at timestamp, arrived_at timestamp"
-        self.archive = batch_table(f"{folder}/archive", f"{fields}, day date", "day")
-        self.quarantine = batch_table(f"{folder}/quarantine", f"{schemas.MESSAGE}, reason string")
+        self.archive = batch_table(folder, "archive", f"{fields}, day date", "day")
+        self.quarantine = batch_table(folder, "quarantine", f"{schemas.MESSAGE}, reason string")
 
     def transform(self, source: DataFrame) -> DataFrame:
         reason = (
@@ -55,7 +55,7 @@ class DedupStream(StreamJob):
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.table = batch_table(f"{folder}/messages", f"{schemas.MESSAGE}, supersedes boolean")
+        self.table = batch_table(folder, "messages", f"{schemas.MESSAGE}, supersedes boolean")
 
     def transform(self, source: DataFrame) -> DataFrame:
         arrival = F.struct("arrived_at", "message_id")

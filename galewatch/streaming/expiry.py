@@ -41,10 +41,10 @@ class ExpiringRiskStream(StreamJob):
     def __init__(self, folder: str, max_idle: int = 12 * HOUR, max_delay: int = 6 * HOUR):
         super().__init__(folder)
         self.max_idle, self.max_delay = max_idle, max_delay
-        self.state = CarriedState(f"{folder}/state", _SPELL)
-        self.live = Table(f"{folder}/live", _SPELL)
-        self.expired = batch_table(f"{folder}/expired", _SPELL)
-        self.late = batch_table(f"{folder}/late", f"{schemas.MESSAGE}, delay_seconds bigint")
+        self.state = CarriedState(folder, "state", _SPELL)
+        self.live = Table(folder, "live", _SPELL)
+        self.expired = batch_table(folder, "expired", _SPELL)
+        self.late = batch_table(folder, "late", f"{schemas.MESSAGE}, delay_seconds bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
         delay = seconds_between("observed_at", "arrived_at")
@@ -73,10 +73,12 @@ class ExpiringRiskStream(StreamJob):
     def _spells(self, messages: DataFrame, live: DataFrame) -> DataFrame:
         """No spell ends within a block of ``max_idle`` seconds, so each block is reduced first."""
         blocks = messages.groupBy("location", period_number("arrived_at", self.max_idle).alias("block")).agg(
-            F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival"), *_totals(F.count("*"))
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            *_totals(F.count("*")),
         )
-        spans = live.unionByName(blocks.drop("block"))
-        return series.join_spans(spans, "location", "first_arrival", "last_arrival", self.max_idle, *_totals(F.sum("messages")))
+        spans, totals = live.unionByName(blocks.drop("block")), _totals(F.sum("messages"))
+        return series.join_spans(spans, "location", "first_arrival", "last_arrival", self.max_idle, *totals)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All spells with their labels, and whether each is still ``live``."""

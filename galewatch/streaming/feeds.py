@@ -27,7 +27,7 @@ class CityFeedStream(StreamJob):
     def __init__(self, folder: str, watchlist: DataFrame, topic: Topic):
         super().__init__(folder)
         self.watchlist, self.topic = watchlist, topic
-        self.rejected = batch_table(f"{folder}/rejected_city_responses", REJECTED_CITY_SCHEMA)
+        self.rejected = batch_table(folder, "rejected_city_responses", REJECTED_CITY_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)

@@ -50,15 +50,16 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame, name: str | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self._start(source, name, {"availableNow": True}).awaitTermination()
+        self._start(source, name or f"{self.name} in {self.folder}", {"availableNow": True}).awaitTermination()
 
-    def _start(self, source: DataFrame, name: str | None, trigger: Mapping[str, object]) -> StreamingQuery:
+    def _start(self, source: DataFrame, name: str, trigger: Mapping[str, object]) -> StreamingQuery:
         writer = (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
+            .queryName(name)
         )
         with preferred_settings(source.sparkSession, self.settings):
-            return (writer.queryName(name) if name else writer).start()
+            return writer.start()

@@ -11,7 +11,7 @@ from galewatch.functions.hazards import DAMP, FROST, GUST, HEAT
 from galewatch.functions.measures import plain_decimal
 from galewatch.functions.times import valid_time
 from galewatch.operators import stations
-from galewatch.operators.labels import highest_ranks, label_columns, ranks_to_labels, with_ranks
+from galewatch.operators.labels import highest_ranks, label_schema, ranks_to_labels, with_ranks
 from galewatch.operators.messages import parse_messages
 from galewatch.operators.summary import ALERT_SCHEMA, SummaryRules, alerts, summarize
 from galewatch.schemas import RISK_FIELDS, TABLES
@@ -51,7 +51,7 @@ class RiskSummaryStream(StreamJob):
 
     @property
     def table(self) -> Table:
-        return Table(f"{self.folder}/summary", f"{self.rules.schema}, messages bigint")
+        return Table(self.folder, "summary", f"{self.rules.schema}, messages bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return summarize(parse_messages(source, RISK_FIELDS), self.rules, F.count("*").alias("messages"))
@@ -69,7 +69,7 @@ class RiskAlertStream(RiskSummaryStream):
 
     @property
     def table(self) -> Table:
-        return Table(f"{self.folder}/alerts", ALERT_SCHEMA)
+        return Table(self.folder, "alerts", ALERT_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return alerts(super().transform(source), self.rules.hazards)
@@ -91,9 +91,9 @@ class StationRiskStream(StreamJob):
     def __init__(self, folder: str, directory: DataFrame):
         super().__init__(folder)
         self.directory = directory
-        labels = ", ".join(f"{name} string" for name in label_columns(STATION_HAZARDS))
+        labels = label_schema(STATION_HAZARDS)
         schema = f"station_id string, name string, readings bigint, last_reading timestamp, {labels}"
-        self.table = Table(f"{folder}/stations", schema)
+        self.table = Table(folder, "stations", schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         measures = {"temperature": plain_decimal("temperature"), "vent": plain_decimal("vent_moyen")}
@@ -121,7 +121,7 @@ class UnknownStationStream(StreamJob):
     def __init__(self, folder: str, directory: DataFrame):
         super().__init__(folder)
         self.directory = directory
-        self.table = batch_table(f"{folder}/readings", TABLES["station_readings"])
+        self.table = batch_table(folder, "readings", TABLES["station_readings"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write_batch(stations.unmatched_readings(batch, self.directory), batch_id)

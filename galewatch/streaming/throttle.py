@@ -71,7 +71,9 @@ def _walk_busy(log: DataFrame, alerts: DataFrame, quiet: int) -> DataFrame:
     return log
 
 
-def notifications(alerts: DataFrame, last_sent: DataFrame, quiet: int, per_task: int = MAX_ALERTS_PER_TASK) -> DataFrame:
+def notifications(
+    alerts: DataFrame, last_sent: DataFrame, quiet: int, per_task: int = MAX_ALERTS_PER_TASK
+) -> DataFrame:
     """The alerts to send, each with its ``reason``, given what was last sent for each key."""
     alert = F.struct(*_ALERT_FIELDS).alias("alert")
     earlier = F.struct(alert, F.lit(None).cast("string").alias("reason"))
@@ -107,8 +109,8 @@ class AlertThrottleStream(StreamJob):
         super().__init__(folder)
         self.quiet, self.per_task = quiet, per_task
         schema = "message_id bigint, hazard string, location string, level string, arrived_at timestamp, reason string"
-        self.outbox = batch_table(f"{folder}/outbox", schema)
-        self.last_sent = CarriedState(f"{folder}/last_sent", SENT_SCHEMA)
+        self.outbox = batch_table(folder, "outbox", schema)
+        self.last_sent = CarriedState(folder, "last_sent", SENT_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         located = parse_messages(source, RISK_FIELDS).where(F.col("location").isNotNull())

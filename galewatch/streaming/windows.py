@@ -1,32 +1,20 @@
-"""Streams that follow each location through observation time."""
+"""Streams that aggregate each location's messages over windows of observation time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galewatch.functions.hazards import FROST, GUST, RAIN
+from galewatch.functions.hazards import FROST, GUST
 from galewatch.functions.measures import FREEZING, WIND
-from galewatch.functions.times import HOUR, plus_seconds, seconds_between, utc_day
-from galewatch.operators import series
-from galewatch.operators.dedup import latest_rows
-from galewatch.operators.labels import classify, highest_ranks, label_columns, ranks_to_labels, with_ranks
-from galewatch.operators.messages import parse_messages, placed_in_time
-from galewatch.operators.upserts import KeyedTable, newest_by
-from galewatch.schemas import RISK_FIELDS, observation_schema
-from galewatch.session import cached
-from galewatch.sources.store import Table, batch_table, partition_values, shard
+from galewatch.functions.times import utc_day
+from galewatch.operators.labels import highest_ranks, label_schema, ranks_to_labels, with_ranks
+from galewatch.operators.messages import timed_observations
+from galewatch.operators.upserts import KeyedTable
+from galewatch.schemas import RISK_FIELDS
+from galewatch.sources.store import Table
 from galewatch.streaming.job import STATE_ON_DISK, StreamJob
 
-_LABELS = ", ".join(f"{name} string" for name in label_columns())
-
-
-def _observations(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """The messages that have a location and a valid time, with the given fields parsed."""
-    return placed_in_time(parse_messages(messages, list(dict.fromkeys(["location", "timestamp", *fields]))))
-
 
 class _WindowedStream(StreamJob):
     """Upserts one row per location and window into a table by day.
@@ -42,7 +30,7 @@ class _WindowedStream(StreamJob):
         super().__init__(folder)
         self.max_delay = max_delay
         schema = f"location string, window_start timestamp, messages bigint, {values}, day date"
-        self.table = KeyedTable(f"{folder}/windows", schema, keys=("location", "window_start"), partition="day")
+        self.table = KeyedTable(folder, "windows", schema, keys=("location", "window_start"), partition="day")
 
     def _aggregate(self, observations: DataFrame, window: Column, *aggregates: Column) -> DataFrame:
         if self.max_delay:
@@ -61,10 +49,10 @@ class HourlyRiskStream(_WindowedStream):
     name = "hourly_risk"
 
     def __init__(self, folder: str, max_delay: str | None = None):
-        super().__init__(folder, _LABELS, max_delay)
+        super().__init__(folder, label_schema(), max_delay)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        ranked = with_ranks(_observations(source, RISK_FIELDS))
+        ranked = with_ranks(timed_observations(source, RISK_FIELDS))
         return ranks_to_labels(self._aggregate(ranked, F.window("observed_at", "1 hour"), *highest_ranks()))
 
 
@@ -77,7 +65,7 @@ class SlidingGustStream(_WindowedStream):
         super().__init__(folder, "vent_high float, level string", max_delay)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        winds = _observations(source, ["vent"]).where(WIND.holds("vent"))
+        winds = timed_observations(source, ["vent"]).where(WIND.holds("vent"))
         windows = self._aggregate(winds, F.window("observed_at", "3 hours", "1 hour"), F.max("vent").alias("vent_high"))
         return windows.withColumn("level", GUST.level_of(vent=F.col("vent_high"))).where(F.col("level") != GUST.benign)
 
@@ -93,12 +81,12 @@ class FrostSessionStream(StreamJob):
     def __init__(self, folder: str, max_pause: str = "4 hours"):
         super().__init__(folder)
         self.max_pause = max_pause
-        schema = "location string, started_at timestamp, ended_at timestamp, messages bigint, lowest float, level string"
-        self.table = Table(f"{folder}/sessions", schema)
+        span = "location string, started_at timestamp, ended_at timestamp"
+        self.table = Table(folder, "sessions", f"{span}, messages bigint, lowest float, level string")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
-            _observations(source, ["temperature"])
+            timed_observations(source, ["temperature"])
             .where(FREEZING.holds("temperature"))
             .groupBy("location", F.session_window("observed_at", self.max_pause))
             .agg(
@@ -112,99 +100,3 @@ class FrostSessionStream(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.replace(batch)
-
-
-class LatestConditionsStream(StreamJob):
-    """Each location's newest observation and its levels. The table itself is the only state."""
-
-    name = "latest_conditions"
-    newest = ("observed_at", "arrived_at", "message_id")
-    measures = ("temperature", "vent", "humidite", "description")
-
-    def __init__(self, folder: str, shards: int = 8):
-        super().__init__(folder)
-        self.shards = shards
-        schema = (
-            "location string, message_id bigint, observed_at timestamp, arrived_at timestamp,"
-            f" {observation_schema(self.measures)}, {_LABELS}, shard int"
-        )
-        self.table = KeyedTable(f"{folder}/conditions", schema, ("location",), "shard", newest_by(*self.newest))
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        return _observations(source, self.measures).select("location", *self.newest, *self.measures)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        latest = classify(latest_rows(batch, ["location"], self.newest))
-        self.table.upsert(latest.withColumn("shard", shard("location", self.shards)), f"batch {batch_id}")
-
-
-class SilentLocationStream(StreamJob):
-    """The locations whose last observation is over ``patience`` seconds behind the newest of all.
-
-    Observations dated after their arrival are ignored, so that a fast clock cannot make every
-    other location look silent.
-    """
-
-    name = "silent_locations"
-    output_mode = "complete"
-
-    def __init__(self, folder: str, patience: int = 12 * HOUR):
-        super().__init__(folder)
-        self.patience = patience
-        self.table = Table(f"{folder}/silent", "location string, last_seen timestamp, silent_seconds bigint")
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        credible = _observations(source).where(F.col("observed_at") <= F.col("arrived_at"))
-        return credible.groupBy("location").agg(F.max("observed_at").alias("last_seen"))
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            now = batch.agg(F.unix_seconds(F.max("last_seen"))).first()[0]
-            silent = batch.withColumn("silent_seconds", seconds_between("last_seen", F.timestamp_seconds(F.lit(now))))
-            self.table.replace(silent.where(F.col("silent_seconds") > self.patience))
-
-
-class FrostAfterRainStream(StreamJob):
-    """Frost messages with a wet one at the same location at most ``within`` seconds before.
-
-    Either may arrive first and any time later, which a stream-to-stream join could only allow by
-    keeping both sides in memory and pairing all of a busy location's messages. Instead, frosty and
-    wet messages are filed by day, and a batch redoes the days that it can have changed.
-    """
-
-    name = "frost_after_rain"
-
-    def __init__(self, folder: str, within: int = 6 * HOUR):
-        super().__init__(folder)
-        if within > 24 * HOUR:
-            raise ValueError("rain can be matched for at most a day")
-        self.within = within
-        fields = "message_id bigint, location string, observed_at timestamp, temperature float"
-        self.evidence = batch_table(f"{folder}/evidence", f"{fields}, wet boolean, frosty boolean, day date", "day")
-        self.table = Table(f"{folder}/warnings", f"{fields}, wet_at timestamp, day date", ("day",))
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        ranked = with_ranks(_observations(source, ["temperature", "humidite", "description", "pluie_1h"]), [RAIN])
-        return ranked.select(
-            "message_id",
-            "location",
-            "observed_at",
-            "temperature",
-            ((F.col("pluie_1h") > 0) | (F.col(RAIN.rank_column) > 0)).alias("wet"),
-            FREEZING.holds("temperature").alias("frosty"),
-            utc_day("observed_at").alias("day"),
-        ).where("wet or frosty")
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.evidence.write_batch(batch, batch_id)
-            reach = F.array("day", F.when(F.col("wet"), utc_day(plus_seconds("observed_at", self.within))))
-            touched = batch.select(F.explode(F.array_compact(reach)).alias("day"))
-            days = partition_values(touched.select(F.unix_date("day").alias("day")), "day")
-        if not days:
-            return
-        evidence, day = self.evidence.read(batch.sparkSession), F.unix_date("day")
-        frosts = evidence.where(F.col("frosty") & day.isin(days))
-        rains = evidence.where(F.col("wet") & day.isin([*days, *(number - 1 for number in days)]))
-        matched = series.as_of(frosts, rains.select("location", "observed_at").distinct(), "location", "observed_at", self.within)
-        self.table.replace_partitions(matched.withColumn("wet_at", F.col("event.observed_at")).where("wet_at is not null"))

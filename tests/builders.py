@@ -56,7 +56,8 @@ def write_tables(folder: str, tables: Mapping[str, Sequence[Mapping]], files: in
         table, path = arrow_table(schema, tables.get(name, ())), table_path(folder, name)
         os.makedirs(path)
         for part in range(files):
-            pq.write_table(table.take(pa.array(range(part, table.num_rows, files), pa.int64())), f"{path}/{part}.parquet")
+            share = pa.array(range(part, table.num_rows, files), pa.int64())
+            pq.write_table(table.take(share), f"{path}/{part}.parquet")
     return folder
 
 

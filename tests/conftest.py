@@ -60,4 +60,5 @@ def in_parallel(spark: SparkSession) -> Iterator[Callable[..., Future]]:
 @pytest.fixture(scope="module")
 def cases(request: pytest.FixtureRequest) -> Callable[[Callable], list[dict]]:
     """The parameters of those cases of a test function that were selected to run."""
-    return lambda test: [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
+    selected = request.session.items
+    return lambda test: [item.callspec.params for item in selected if getattr(item, "function", None) is test]

@@ -24,9 +24,11 @@ def run(spark, awkward_dir, tmp_path):
 
 
 def test_both_feeds_and_the_risk_job_meet_on_a_topic(spark, run, awkward_dir, tmp_path, capsys):
-    run("city-stream --city-responses @city_responses --watchlist @city_watchlist --topic ~topic --output ~city --once")
+    cities = "--city-responses @city_responses --watchlist @city_watchlist"
+    stations = "--station-responses @station_responses --catalogue @station_catalogue"
+    run(f"city-stream {cities} --topic ~topic --output ~city --once")
     run("risk --topic ~topic --output ~risk --once")
-    run("station-feed --station-responses @station_responses --catalogue @station_catalogue --topic ~topic --output ~station")
+    run(f"station-feed {stations} --topic ~topic --output ~station")
     run("risk --topic ~topic --output ~risk --once --console")
     assert_matches_statement(spark.read.parquet(str(tmp_path / "risk/alerts")), "feeds_to_alerts", awkward_dir)
     assert "Risque de chaleur" in capsys.readouterr().out
@@ -48,8 +50,8 @@ def test_backfill_by_severity(spark, run, awkward_dir, tmp_path):
 
 
 def test_a_named_query_is_stored(spark, run, awkward_dir, tmp_path):
-    run(f"query heat_waves --data {awkward_dir} --output ~waves")
-    assert_matches_statement(spark.read.parquet(str(tmp_path / "waves")), "heat_waves", awkward_dir)
+    run(f"query heat_waves --data {awkward_dir} --output ~reports")
+    assert_matches_statement(spark.read.parquet(str(tmp_path / "reports/heat_waves")), "heat_waves", awkward_dir)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -64,4 +66,5 @@ def test_kafka_settings_come_from_a_file(tmp_path):
     (tmp_path / "client.properties").write_text("# login\nsecurity.protocol = SASL_SSL\n\nsasl.jaas.config=a b=c;\n")
     line = f"risk --output out --topic weather --kafka broker:9093 --kafka-properties {tmp_path}/client.properties"
     topic = cli.topic_from(cli.build_parser().parse_args(line.split()))
-    assert topic == KafkaTopic("broker:9093", "weather", {"security.protocol": "SASL_SSL", "sasl.jaas.config": "a b=c;"})
+    client = {"security.protocol": "SASL_SSL", "sasl.jaas.config": "a b=c;"}
+    assert topic == KafkaTopic("broker:9093", "weather", client)

@@ -118,10 +118,12 @@ def test_frost_forecast_beats_persistence(spark, sample_dir, temperatures):
         for (key, day), frost in frosty.items()
         if day >= SPLIT.date()
     ]
-    assert_same([{name: row[name] for name in expected[0]} for row in scored], pd.DataFrame(expected).to_dict("records"))
+    facts = [{name: row[name] for name in expected[0]} for row in scored]
+    assert_same(facts, pd.DataFrame(expected).to_dict("records"))
 
     known = pd.DataFrame(scored).dropna().astype({"frost_today": float, "frost_next": float})
-    assert ((known.probability - known.frost_next) ** 2).mean() <= 0.9 * ((known.frost_today - known.frost_next) ** 2).mean()
+    persistence_error = ((known.frost_today - known.frost_next) ** 2).mean()
+    assert ((known.probability - known.frost_next) ** 2).mean() <= 0.9 * persistence_error
 
 
 def test_temperature_forecast_beats_no_change(spark, sample_dir, temperatures):
@@ -138,7 +140,8 @@ def test_humidity_estimate_beats_the_mean(spark, sample_dir, temperatures):
     scored = table(queries.humidity_imputation(spark, sample_dir))
     assert len(scored) == (temperatures.observed_at >= SPLIT).sum() and scored.estimate.between(0, 100).all()
     assert (scored.estimate - scored.measured).abs().mean() <= 0.5 * (mean - scored.measured).abs().mean()
-    labels = pd.cut(scored.measured.fillna(scored.estimate), [0, 40, 70, 101], right=False, labels=["bas", "modéré", "élevé"])
+    best_known = scored.measured.fillna(scored.estimate)
+    labels = pd.cut(best_known, [0, 40, 70, 101], right=False, labels=["bas", "modéré", "élevé"])
     assert list(scored.risque_humidite) == list(labels)
 
 
@@ -157,7 +160,8 @@ def test_models_do_not_look_ahead(spark, sample_dir, tmp_path, model_class, hidd
     directory = [read_table(spark, sample_dir, "station_directory")] * (model_class is forecasts.TemperatureForecast)
 
     def blanked_from(moment):
-        return readings.withColumns({name: F.when(F.col("dh_utc") < moment_text(moment), F.col(name)) for name in hidden})
+        earlier = F.col("dh_utc") < moment_text(moment)
+        return readings.withColumns({name: F.when(earlier, F.col(name)) for name in hidden})
 
     def predictions(folder: str, training, scoring) -> dict:
         model_class(folder).train(model_class(folder).prepare(training, *directory), SPLIT)
@@ -166,7 +170,8 @@ def test_models_do_not_look_ahead(spark, sample_dir, tmp_path, model_class, hidd
         return {tuple(row.values())[:2]: row[result] for row in rows}
 
     seeing = predictions(str(tmp_path / "seeing"), readings, readings)
-    blind = predictions(str(tmp_path / "blind"), blanked_from(SPLIT), blanked_from(SPLIT + timedelta(hidden_after_days)))
+    horizon = SPLIT + timedelta(hidden_after_days)
+    blind = predictions(str(tmp_path / "blind"), blanked_from(SPLIT), blanked_from(horizon))
     assert len(blind) > 50
     assert blind == pytest.approx({key: seeing[key] for key in blind}, abs=1e-6)
 
@@ -180,7 +185,8 @@ def test_a_model_without_history_falls_back(spark, tmp_path):
 
 def test_climates_are_compact(spark, sample_dir):
     used = stated(sample_dir, "latest_observations").query("-90 <= temperature <= 60 and 0 <= humidity <= 100")
-    groups = used.astype({"temperature": float}).groupby("location").filter(lambda rows: len(rows) >= 24).groupby("location")
+    enough = used.groupby("location").filter(lambda rows: len(rows) >= 24)
+    groups = enough.astype({"temperature": float}).groupby("location")
     expected = pd.concat([groups.temperature.mean(), groups.temperature.std(ddof=0), groups.humidity.mean()], axis=1)
     clustered = table(queries.climate_clusters(spark, sample_dir)).set_index("location").sort_index()
     features = clustered[list(climates.FEATURES)]

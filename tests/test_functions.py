@@ -120,7 +120,8 @@ def test_distance_and_bearing(spark):
     schema, start, end = "a double, b double, c double, d double", geo.position("a", "b"), geo.position("c", "d")
     trips = [(0, 179.5, 0, -179.5), (89.5, 0, 89.5, 180), (0, 0, 0, 180), (1, 0, 0, 0)]
     degree = math.radians(geo.EARTH_RADIUS_KM)
-    assert evaluate(spark, schema, trips, geo.distance_km(start, end)) == pytest.approx([degree, degree, 180 * degree, degree])
+    distances = evaluate(spark, schema, trips, geo.distance_km(start, end))
+    assert distances == pytest.approx([degree, degree, 180 * degree, degree])
     assert evaluate(spark, schema, trips[::3], geo.bearing(start, end)) == pytest.approx([90, 180])
 
 

@@ -53,7 +53,8 @@ def test_no_cut_off_or_punctured_document_passes_for_a_whole_one(spark):
         '"main":{"temp":"n/a","pressure":1018,"humidity":true},"wind":{"speed":3.25},"cod":200}'
     )
     texts = [whole[:end] for end in range(len(whole) + 1)] + [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
-    rows = with_document(frame(spark, "text string", [{"text": text} for text in texts]), "text", f"struct<{CITY_DOCUMENT}>")
+    bodies = frame(spark, "text string", [{"text": text} for text in texts])
+    rows = with_document(bodies, "text", f"struct<{CITY_DOCUMENT}>")
 
     def is_json(text: str) -> bool:
         try:
@@ -64,11 +65,9 @@ def test_no_cut_off_or_punctured_document_passes_for_a_whole_one(spark):
     assert [row["text"] for row in records(rows) if (row["document"] is not None) != is_json(row["text"])] == []
 
 
+MEASURES = st.floats(width=32, allow_nan=False, allow_infinity=False)
 OBSERVATIONS = st.fixed_dictionaries(
-    {
-        name: st.none() | (st.floats(width=32, allow_nan=False, allow_infinity=False) if name in FLOAT_FIELDS else st.text())
-        for name in OBSERVATION_FIELDS
-    }
+    {name: st.none() | (MEASURES if name in FLOAT_FIELDS else st.text()) for name in OBSERVATION_FIELDS}
 )
 
 

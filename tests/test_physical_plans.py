@@ -98,11 +98,11 @@ def test_a_busy_station_is_split_when_the_directory_is_too_large_to_broadcast(un
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    number = F.col("id")
+    number, as_text = F.col("id"), F.col("id").cast("string")
     readings = session.range(60_000, numPartitions=8).select(
-        F.when(number % 3 > 0, 0).otherwise(number).cast("string").alias("station_id"), F.xxhash64(number).alias("noise")
+        F.when(number % 3 > 0, "0").otherwise(as_text).alias("station_id"), F.xxhash64(number).alias("noise")
     )
-    directory = session.range(500).select(number.alias("entry_id"), *(number.cast("string").alias(c) for c in ("station_id", "name")))
+    directory = session.range(500).select(number.alias("entry_id"), as_text.alias("station_id"), as_text.alias("name"))
     totals = stations.with_station_name(readings, directory).groupBy("station_id").agg(F.max("name"), F.max("noise"))
     totals.collect()
     assert "SortMergeJoin(skew=true)" in plan(totals)

@@ -30,7 +30,8 @@ def smoothed_by_recursion(temperatures: list[dict], half_life: int) -> list[dict
 
 
 @pytest.mark.parametrize(
-    ("folder", "half_life"), [("sample_dir", 10800), ("awkward_dir", 10800), ("awkward_dir", 600), ("awkward_dir", 500000)]
+    ("folder", "half_life"),
+    [("sample_dir", 10800), ("awkward_dir", 10800), ("awkward_dir", 600), ("awkward_dir", 500000)],
 )
 def test_smoothing_equals_the_recursion(spark, request, folder, half_life):
     readings = read_table(spark, request.getfixturevalue(folder), "station_readings")
@@ -66,7 +67,8 @@ def test_runs_are_joined_across_days(spark, max_pause):
                 expected.append(run)
             run.update(ended_at=time, length=run["length"] + 1)
 
-    found = series.runs(frame(spark, "key string, observed_at timestamp, value int", rows), "key", ["value"], max_pause=max_pause)
+    values = frame(spark, "key string, observed_at timestamp, value int", rows)
+    found = series.runs(values, "key", ["value"], max_pause=max_pause)
     assert_same(records(found.withColumnRenamed("highest", "value").drop("series")), expected)
 
 

@@ -21,7 +21,13 @@ from tests.compare import records, tuples
 
 
 def files(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+    found = set(folder.rglob("*.parquet"))
+    assert found
+    return found
+
+
+def observation(hour: int, temperature: float, arrival: int) -> dict:
+    return {"location": "A", "timestamp": text(at(hour)), "temperature": temperature, "arrived_at": at(arrival)}
 
 
 def test_a_named_delivery_is_published_once(spark, tmp_path):
@@ -33,7 +39,7 @@ def test_a_named_delivery_is_published_once(spark, tmp_path):
 
 def test_an_interrupted_delivery_is_made_good(spark, tmp_path):
     topic, messages = FolderTopic(str(tmp_path)), to_messages(frame(spark, "observations", [{"location": "A"}] * 2))
-    (tmp_path / "monday" / "_temporary").mkdir(parents=True)
+    (tmp_path / "delivery-monday" / "_temporary").mkdir(parents=True)
     topic.publish(messages, "monday")
     assert topic.read(spark).count() == 2
 
@@ -60,19 +66,27 @@ def test_kafka_records_carry_the_source_id_in_a_header(spark):
     sent = to_kafka_records(frame(spark, "source_id bigint, key binary, value binary", rows))
     assert sent.dtypes[-1] == ("headers", "array<struct<key:string,value:binary>>")
     partition = F.when(F.col("key") == b"k", 0).otherwise(1)
-    received = sent.withColumns({"partition": partition, "offset": F.lit(5), "timestamp": F.timestamp_seconds(F.lit(0))})
+    received = sent.withColumns({"partition": partition, "offset": F.lit(5), "timestamp": F.current_timestamp()})
     back = records(from_kafka_records(received).orderBy("key"))
     assert [row["source_id"] for row in back] == [42, None]
     assert back[0]["message_id"] != back[1]["message_id"]
 
 
 def test_an_unwritten_table_is_empty(spark, tmp_path):
-    rows = Table(str(tmp_path / "none"), "a int, day date", ("day",)).read(spark)
+    rows = Table(str(tmp_path), "unwritten", "a int, day date", ("day",)).read(spark)
     assert rows.dtypes == [("a", "int"), ("day", "date")] and rows.isEmpty()
 
 
+def test_a_table_never_replaces_a_folder_that_it_did_not_make(spark, tmp_path):
+    (tmp_path / "summary").mkdir()
+    (tmp_path / "summary" / "notes.txt").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        Table(str(tmp_path), "summary", "id bigint").replace(spark.range(1))
+    assert (tmp_path / "summary" / "notes.txt").exists()
+
+
 def test_a_replayed_batch_finds_the_state_that_it_first_saw(spark, tmp_path):
-    state = CarriedState(str(tmp_path), "id bigint")
+    state = CarriedState(str(tmp_path), "state", "id bigint")
     for batch_id in (0, 0, 1, 2, 2):
         before = state.before(spark, batch_id)
         assert before.count() == batch_id
@@ -80,16 +94,18 @@ def test_a_replayed_batch_finds_the_state_that_it_first_saw(spark, tmp_path):
 
 
 def test_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
-    stored = [{"location": "A", "timestamp": text(at(hour)), "temperature": 1, "arrived_at": at(50)} for hour in (0, 24, 25)]
+    stored = [observation(hour, temperature=1, arrival=50) for hour in (0, 24, 25)]
     archive = merges.ObservationArchive(str(tmp_path))
     archive.load(frame(spark, "observations", stored))
-    first_day = files(tmp_path / "day=2024-03-01")
+    first_day = files(tmp_path / "observations/day=2024-03-01")
 
-    incoming = [message(at(arrival), location="A", timestamp=text(at(hour))) for hour, arrival in ((24, 50), (25, 51), (26, 0))]
+    arrivals = {24: 50, 25: 51, 26: 0}
+    incoming = [message(at(arrival), location="A", timestamp=text(at(hour))) for hour, arrival in arrivals.items()]
     archive.merge(frame(spark, "topic_messages", incoming), "night")
     report = records(archive.table.report(spark, "night", "kept").orderBy("observed_at"))
-    assert [(row["action"], row["temperature"]) for row in report] == [("kept", 1), ("kept", 1), ("updated", None), ("inserted", None)]
-    assert first_day == files(tmp_path / "day=2024-03-01")
+    assert [row["action"] for row in report] == ["kept", "kept", "updated", "inserted"]
+    assert [row["temperature"] for row in report] == [1, 1, None, None]
+    assert first_day == files(tmp_path / "observations/day=2024-03-01")
 
 
 @pytest.mark.parametrize(
@@ -119,17 +135,15 @@ def test_a_stored_summary_merges_by_its_own_order(spark, tmp_path):
 
 
 def test_daily_refresh_redoes_only_days_with_new_rows(spark, tmp_path):
-    def observation(hour: int, temperature: float, arrival: int) -> dict:
-        return {"location": "A", "timestamp": text(at(hour)), "temperature": temperature, "arrived_at": at(arrival)}
-
-    observations = frame(spark, "observations", [observation(1, 41, 2), observation(25, 41, 26), observation(1, 28, 99)])
+    rows = [observation(1, 41, arrival=2), observation(25, 41, arrival=26), observation(1, 28, arrival=99)]
+    observations = frame(spark, "observations", rows)
     assert merges.refresh_daily_risk(observations, str(tmp_path), until=at(48)) == [START.date(), date(2024, 3, 2)]
-    second_day = files(tmp_path / "day=2024-03-02")
+    second_day = files(tmp_path / "daily_risk/day=2024-03-02")
     for _ in range(2):
         assert merges.refresh_daily_risk(observations, str(tmp_path), since=at(48)) == [START.date()]
     days = records(merges.daily_risk_table(str(tmp_path)).read(spark).orderBy("day"))
     assert [(row["observations"], row["risque_chaleur"]) for row in days] == [(1, "modéré"), (1, "extrême")]
-    assert second_day == files(tmp_path / "day=2024-03-02")
+    assert second_day == files(tmp_path / "daily_risk/day=2024-03-02")
 
 
 def test_run_folders_lie_in_the_configured_folder(spark):

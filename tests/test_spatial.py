@@ -53,7 +53,8 @@ def crowded_dir(tmp_path_factory, directory) -> str:
         for entry in directory
         if rng.random() < share
     ]
-    return write_tables(str(tmp_path_factory.mktemp("crowded")), {"station_directory": directory, "station_readings": readings})
+    tables = {"station_directory": directory, "station_readings": readings}
+    return write_tables(str(tmp_path_factory.mktemp("crowded")), tables)
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,8 @@ def near(places) -> Neighbourhoods:
 
 
 def test_patches_hold_each_neighbour_once_without_listing_all_pairs(directory, near):
-    pairs = near.stations.select(F.col("station_id").alias("origin"), "site").join(near.cover, "site").join(near.members, "patch")
+    origins = near.stations.select(F.col("station_id").alias("origin"), "site")
+    pairs = origins.join(near.cover, "site").join(near.members, "patch")
     expected = sorted((a["station_id"], b["station_id"]) for a in directory for b in directory if distance(a, b) <= 30)
     assert tuples(pairs, "origin", "station_id") == expected
     assert near.cover.count() < len(expected) / 4

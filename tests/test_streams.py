@@ -106,12 +106,19 @@ SECOND_BATCH = [
     ("rules", "finally_alerting"),
     [
         (SummaryRules(), [("Alpha", "chaleur", "modéré"), ("Alpha", "rafale", "modéré"), (None, "humidite", "élevé")]),
-        (SummaryRules(Order.SEVERITY, drop_unlocated=True), [("Alpha", "chaleur", "extrême"), ("Alpha", "rafale", "fort")]),
+        (
+            SummaryRules(Order.SEVERITY, drop_unlocated=True),
+            [("Alpha", "chaleur", "extrême"), ("Alpha", "rafale", "fort")],
+        ),
     ],
 )
 def test_the_handler_gets_all_current_alerts_after_each_batch(spark, tmp_path, rules, finally_alerting):
     seen = []
-    job = RiskAlertStream(str(tmp_path / "job"), rules, lambda rows, _: seen.append(tuples(rows, "location", "hazard", "level")))
+
+    def handler(rows, batch_id):
+        seen.append(tuples(rows, "location", "hazard", "level"))
+
+    job = RiskAlertStream(str(tmp_path / "job"), rules, handler)
     for batch in (FIRST_BATCH, SECOND_BATCH):
         deliver(spark, job, batch)
     assert seen == [[("Alpha", "chaleur", "extrême"), ("Alpha", "rafale", "fort")], finally_alerting]
@@ -172,7 +179,7 @@ def test_a_retry_in_a_later_batch_adds_no_row(spark, tmp_path):
 def test_a_late_message_joins_two_frost_sessions(spark, tmp_path):
     job = FrostSessionStream(str(tmp_path / "job"))
     frost = partial(message, location="A", temperature=-1)
-    deliver(spark, job, [frost(timestamp=text(at(0))), frost(timestamp=text(at(8))), frost(timestamp=text(at(12, seconds=1)))])
+    deliver(spark, job, [frost(timestamp=text(time)) for time in (at(0), at(8), at(12, seconds=1))])
     assert job.table.read(spark).count() == 3
     deliver(spark, job, [frost(timestamp=text(at(4)), temperature=-6)])
     assert tuples(job.table.read(spark), "started_at", "messages", "level") == [
@@ -218,7 +225,8 @@ def test_throttling_a_busy_location_in_steps_equals_walking_through_it(spark):
         }
         for _ in range(500)
     ]
-    alerts = frame(spark, "message_id bigint, location string, hazard string, arrived_at timestamp, severity int", alerts)
+    schema = "message_id bigint, location string, hazard string, arrived_at timestamp, severity int"
+    alerts = frame(spark, schema, alerts)
     earlier = [{"location": "Busy", "hazard": "gel", "arrived_at": at(-2), "message_id": -1, "severity": 2}]
     last_sent = frame(spark, throttle.SENT_SCHEMA, earlier)
     walked, stepped = (tuples(throttle.notifications(alerts, last_sent, 6 * 3600, limit)) for limit in (1000, 100))
