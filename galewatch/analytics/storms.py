@@ -12,7 +12,7 @@ from galewatch.functions.times import HOUR, period_number, utc_text
 from galewatch.operators import series, spatial
 from galewatch.operators.dedup import latest_readings
 from galewatch.operators.joins import lookup
-from galewatch.operators.spatial import Neighbourhoods, Places
+from galewatch.operators.spatial import Places
 from galewatch.operators.zones import with_tracks
 from galewatch.session import materialize
 
@@ -24,7 +24,7 @@ def storm_tracks(
     readings: DataFrame,
     stations: Places,
     wind: float = STRONG_WIND,
-    link_km: float = 50,
+    cell_km: float = 40,
     min_hours: int = 3,
     min_stations: int = 2,
     lead_hours: int = 3,
@@ -33,8 +33,8 @@ def storm_tracks(
     """One row per storm and hour: its centre, extent, motion and the stations next in line.
 
     Winds are first put on an hourly grid, so that a station that reports every few hours does not
-    flicker in and out. Stations at or above ``wind`` belong to one storm if they are within
-    ``link_km`` of each other in the same or the next hour. A storm must last ``min_hours`` and
+    flicker in and out. Stations at or above ``wind`` belong to one storm if their grid cells
+    of ``cell_km`` touch in the same or the next hour. A storm must last ``min_hours`` and
     at some time cover ``min_stations``, which rules out a single faulty anemometer.
 
     Motion is that of the wind-weighted centre over the last three hours. ``next_stations`` are
@@ -45,9 +45,10 @@ def storm_tracks(
     windy = hourly.where(F.col("vent_moyen") >= wind).select(
         "station_id", period_number("hour", HOUR).alias("step"), "vent_moyen"
     )
-    members = materialize(with_tracks(windy, Neighbourhoods.within(stations, link_km), "step"))
+    placed = lookup(windy, stations.points.select("station_id", "position"), "station_id")
+    members = materialize(with_tracks(placed, "step", cell_km))
     path = materialize(_path(members, min_hours, min_stations, lead_hours))
-    return path.join(_next_in_line(path, members, stations, link_km, warned), "point", "left").select(
+    return path.join(_next_in_line(path, members, stations, cell_km, warned), "point", "left").select(
         "track_id",
         F.timestamp_seconds(F.col("step") * HOUR).alias("hour"),
         "centre.latitude",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from galewatch import schemas
@@ -52,11 +53,15 @@ TOPIC_STREAMS = {
 MERGE_TARGETS = {"archive": merges.ObservationArchive, "summary": merges.StoredSummary}
 
 
+def _key_values(lines: Iterable[str]) -> dict[str, str]:
+    pairs = (line.partition("=") for line in lines)
+    return {key.strip(): value.strip() for key, _, value in pairs}
+
+
 def read_properties(path: str) -> dict[str, str]:
     """Read ``key=value`` lines. Credentials belong in such a file, not on the command line."""
     lines = (line.strip() for line in Path(path).read_text(encoding="utf-8").splitlines())
-    pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
-    return {key.strip(): value.strip() for key, _, value in pairs}
+    return _key_values(line for line in lines if line and not line.startswith("#"))
 
 
 def topic_from(args: Arguments) -> Topic:
@@ -90,8 +95,6 @@ def _wanted_stations(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _period(args: Arguments) -> Period | None:
-    if bool(args.start) != bool(args.end):
-        raise SystemExit("--start and --end go together")
     if args.start:
         return Period(args.start, args.end)
     return Period.looking_back(args.run_time) if args.run_time else None
@@ -100,8 +103,13 @@ def _period(args: Arguments) -> Period | None:
 def _run_stream(job: StreamJob, source: DataFrame, args: Arguments) -> None:
     if args.once:
         job.catch_up(source, args.name or job.name)
-    else:
-        job.start(source, args.interval, args.name).awaitTermination()
+        return
+    running = job.start(source, args.interval, args.name)
+    try:
+        running.awaitTermination()
+    except KeyboardInterrupt:
+        running.stop()
+        print(f"Stopped. The next run resumes from {job.folder}.")
 
 
 def city_feed(spark: SparkSession, args: Arguments) -> None:
@@ -241,6 +249,7 @@ def _period_options(parser: argparse.ArgumentParser) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="galewatch", description="Weather feeds, hazard labels and alerts on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command_name", required=True, metavar="command")
 
     def add(command: Command, paths: str, *options: Callable[[argparse.ArgumentParser], None]):
@@ -280,10 +289,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "start" in args and bool(args.start) != bool(args.end):
+        parser.error("--start and --end go together")
     if args.command is None:
         for name, function in named_queries().items():
             print(f"{name:30}{inspect.getdoc(function)}")
         return
-    spark = SparkSession.getActiveSession() or build_session(f"galewatch {args.command_name}", args.master)
-    args.command(spark, args)
+    settings = _key_values(args.conf)
+    spark = SparkSession.getActiveSession() or build_session(f"galewatch {args.command_name}", args.master, settings)
+    try:
+        args.command(spark, args)
+    except (FileExistsError, AnalysisException) as problem:
+        parser.exit(1, f"galewatch: {problem}\n")

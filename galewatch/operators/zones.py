@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galewatch.functions.geo import chord, unit_vector
 from galewatch.operators.joins import lookup
 from galewatch.operators.spatial import Neighbourhoods
-from galewatch.session import materialize
+from galewatch.session import materialize, staged
+
+_CELLS_PER_AXIS = 2**12
 
 
 def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*scope, *ends).distinct())
+    return staged(edges.where(F.col("node") != F.col("other")).select(*scope, *ends).distinct())
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -53,33 +58,40 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str
     return _renamed(labelled, "component", final, scope)
 
 
-def _reach(nodes: DataFrame, near: Neighbourhoods, time: str) -> tuple[DataFrame, DataFrame]:
-    """The patches that each node is in or near, and one delegate for each patch's active members.
+def with_zones(active: DataFrame, near: Neighbourhoods, time: str) -> DataFrame:
+    """Add a ``zone`` to placed stations: equal for those that chains of active neighbours link.
 
-    A link to the delegate is enough, because a patch's members are all neighbours of each other.
+    ``active`` has one row per ``time`` and ``station_id``, and each time has zones of its own. A
+    station is linked to one delegate of each patch that it is in or near, which is enough because
+    a patch's members are all neighbours of each other.
     """
+    nodes = materialize(lookup(active, near.stations.withColumnRenamed("entry_id", "node"), "station_id"))
     memberships = lookup(nodes.select(time, "station_id", "node"), near.members, "station_id").drop("station_id")
     surroundings = lookup(nodes.select(time, "site", "node"), near.cover, "site").drop("site")
     delegates = memberships.groupBy(time, "patch").agg(F.min("node").alias("other"))
-    return memberships.unionByName(surroundings), delegates
+    edges = lookup(memberships.unionByName(surroundings), delegates, [time, "patch"])
+    return connected_components(nodes, edges, [time]).withColumnRenamed("component", "zone").drop("node", "site")
 
 
-def with_zones(active: DataFrame, near: Neighbourhoods, time: str) -> DataFrame:
-    """Add a ``zone`` to placed stations: equal for those that chains of active neighbours link.
+def with_tracks(active: DataFrame, step: str, cell_km: float) -> DataFrame:
+    """Add a ``track`` to rows with a ``position``: equal for those in one chain of active grid cells.
 
-    ``active`` has one row per ``time`` and ``station_id``, and each time has zones of its own.
+    Cells are linked if they touch and are active at the same or the next ``step`` number. A cell
+    has a fixed number of neighbours, however many stations stand in it.
     """
-    nodes = materialize(lookup(active, near.stations.withColumnRenamed("entry_id", "node"), "station_id"))
-    patches, delegates = _reach(nodes, near, time)
-    edges = lookup(patches, delegates, [time, "patch"])
-    return connected_components(nodes, edges, [time]).withColumnRenamed("component", "zone").drop("node", "site")
-
-
-def with_tracks(active: DataFrame, near: Neighbourhoods, step: str) -> DataFrame:
-    """Like `with_zones`, but a ``track`` also links neighbours active at consecutive ``step`` numbers."""
-    placed = lookup(active, near.stations, "station_id")
-    nodes = materialize(placed.withColumn("node", F.struct(step, "entry_id")).drop("entry_id"))
-    patches, delegates = _reach(nodes, near, step)
-    now_and_before = delegates.withColumn(step, F.explode(F.array(F.col(step), F.col(step) - 1)))
-    edges = lookup(patches, now_and_before, [step, "patch"])
-    return connected_components(nodes, edges).withColumnRenamed("component", "track").drop("node", "site")
+    size = chord(cell_km)
+    if 1 / size > _CELLS_PER_AXIS / 2 - 2:
+        raise ValueError("grid cells must be at least 4 km wide")
+
+    def number(*indexes):
+        return reduce(lambda packed, index: packed * _CELLS_PER_AXIS + index, indexes)
+
+    cell = number(F.col(step), *(F.floor(part / size) for part in unit_vector("position")))
+    located = materialize(active.withColumn("node", cell))
+    cells = located.select("node").distinct()
+    moves = [move for move in starmap(number, product((0, 1), *[(-1, 0, 1)] * 3)) if move > 0]
+    touching = cells.select("node", F.explode(F.lit(moves).cast("array<bigint>")).alias("move"))
+    edges = touching.select("node", (F.col("node") + F.col("move")).alias("other")).join(
+        cells.withColumnRenamed("node", "other"), "other"
+    )
+    return connected_components(located, edges).withColumnRenamed("component", "track").drop("node")

@@ -35,7 +35,22 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in single_machine_settings(spark).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core. A stream would otherwise keep 200 state stores on one machine."""
+    if not _is_single_machine(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="galewatch-")
     if not context.getCheckpointDir():
@@ -65,6 +80,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table, from which Spark learns the real size of the rows.
+
+    A checkpoint inherits the estimate of the plan behind it, and that of a join is the product of
+    its sides. In a loop of joins the number grows until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block that runs several actions on them."""

@@ -15,17 +15,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+
+
 def claim(spark: SparkSession, folder: str, name: str) -> None:
     """Record that ``<folder>/<name>`` is this library's to write, and refuse if it is someone else's.
 
     Replacing a table must never cost the caller data that just happens to lie under that name.
     """
-    file_system, record = _locate(spark, f"{folder}/_tables/{name}")
-    if file_system.exists(record):
+    record = f"{folder}/_tables/{name}"
+    if path_exists(spark, record):
         return
     if path_exists(spark, f"{folder}/{name}"):
         raise FileExistsError(f"{folder}/{name} was not written by galewatch; choose another folder")
-    file_system.mkdirs(record)
+    ensure_folder(spark, record)
 
 
 def few_file_sizes(spark: SparkSession, path: str, at_most: int) -> list[int]:

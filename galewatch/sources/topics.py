@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch import schemas
-from galewatch.sources.files import path_exists
+from galewatch.sources.files import ensure_folder, path_exists
 from galewatch.sources.inputs import stream_files
 
 _STORED_MESSAGE = f"{schemas.MESSAGE}, source_id bigint"
@@ -57,6 +57,8 @@ class FolderTopic:
         return spark.read.schema(_STORED_MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """A consumer may start before the first producer."""
+        ensure_folder(spark, self.path)
         return stream_files(spark, self.path, _STORED_MESSAGE, self.files_per_batch)
 
 

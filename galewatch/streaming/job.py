@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from galewatch.session import preferred_settings
+from galewatch.session import preferred_settings, single_machine_settings
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -61,5 +61,6 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .queryName(name)
         )
-        with preferred_settings(source.sparkSession, self.settings):
+        spark = source.sparkSession
+        with preferred_settings(spark, {**single_machine_settings(spark), **self.settings}):
             return writer.start()

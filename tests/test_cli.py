@@ -26,6 +26,7 @@ def run(spark, awkward_dir, tmp_path):
 def test_both_feeds_and_the_risk_job_meet_on_a_topic(spark, run, awkward_dir, tmp_path, capsys):
     cities = "--city-responses @city_responses --watchlist @city_watchlist"
     stations = "--station-responses @station_responses --catalogue @station_catalogue"
+    run("risk --topic ~topic --output ~risk --once")
     run(f"city-stream {cities} --topic ~topic --output ~city --once")
     run("risk --topic ~topic --output ~risk --once")
     run(f"station-feed {stations} --topic ~topic --output ~station")
@@ -54,6 +55,19 @@ def test_a_named_query_is_stored(spark, run, awkward_dir, tmp_path):
     assert_matches_statement(spark.read.parquet(str(tmp_path / "reports/heat_waves")), "heat_waves", awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("station-load --readings a --directory b --station A --topic c --start 2024-03-05", "go together"),
+        ("risk-backfill --observations ~missing --output ~risk", "Path does not exist"),
+    ],
+)
+def test_a_mistake_gets_a_short_message(run, capsys, line, complaint):
+    with pytest.raises(SystemExit):
+        run(line)
+    assert complaint in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     lines = capsys.readouterr().out.splitlines()

@@ -110,9 +110,14 @@ def test_reports_over_crowded_patches(spark, crowded_dir, near, report, name):
 def test_long_chains_are_one_component_each(spark):
     nodes = spark.range(600).select(F.col("id").alias("node"))
     edges = nodes.select("node", (F.col("node") + 1).alias("other")).where("other not in (500, 599, 600)")
-    sizes = connected_components(nodes, edges).groupBy("component").agg(F.min("node"), F.count("*"))
+    components = connected_components(nodes, edges)
+    sizes = components.groupBy("component").agg(F.min("node"), F.count("*"))
     assert sorted(tuples(sizes.drop("component"))) == [(0, 500), (500, 99), (599, 1)]
 
+    # An estimate that multiplied itself at every step would have thousands of digits by now.
+    estimate = components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 10**200
+
 
 def test_a_storm_is_followed_across_the_date_line(spark):
     """Stations stand every 20 km along the equator, and a storm three wide moves east at 20 km/h."""
