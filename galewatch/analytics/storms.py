@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.functions.geo import bearing, distance_km, unit_vector, vector_position
+from galewatch.functions.geo import bearing, destination, distance_km, unit_vector, vector_position
 from galewatch.functions.hazards import GUST
 from galewatch.functions.measures import WIND
 from galewatch.functions.times import HOUR, period_number, utc_text
@@ -14,10 +14,14 @@ from galewatch.operators.dedup import latest_readings
 from galewatch.operators.joins import lookup
 from galewatch.operators.spatial import Places
 from galewatch.operators.zones import with_tracks
-from galewatch.session import materialize
+from galewatch.session import materialize, staged
 
 STRONG_WIND = GUST.threshold("fort")
 MOTION_HOURS = 3
+# A front that seems faster than this (km/h) reached all stations at once as far as they can tell.
+FASTEST_FRONT = 150
+# Added to the stations' spread (km²), so that stations in a line give no motion across that line.
+_SPREAD_FLOOR = 20
 
 
 def storm_tracks(
@@ -33,39 +37,49 @@ def storm_tracks(
     """One row per storm and hour: its centre, extent, motion and the stations next in line.
 
     Winds are first put on an hourly grid, so that a station that reports every few hours does not
-    flicker in and out. Stations at or above ``wind`` belong to one storm if their grid cells
-    of ``cell_km`` touch in the same or the next hour. A storm must last ``min_hours`` and
-    at some time cover ``min_stations``, which rules out a single faulty anemometer.
+    flicker in and out. Stations at or above ``wind`` belong to one storm if their grid cells of
+    ``cell_km`` touch in the same or the next hour. A storm must last ``min_hours`` and at some
+    time cover ``min_stations``, which rules out a single faulty anemometer.
 
-    Motion is that of the wind-weighted centre over the last three hours. ``next_stations`` are
-    those of the ``warned`` stations nearest to where it leads in ``lead_hours`` that are still calm.
+    ``motion`` tells where speed and heading come from. It is ``centre`` for the last three hours'
+    travel of the wind-weighted centre. A storm that covers most of its stations at once leaves that
+    centre nowhere to go; it is timed as a ``front`` instead, over its whole life.
+
+    ``next_stations`` are the ``warned`` stations nearest to where the motion leads in
+    ``lead_hours``, less those that the storm has reached already.
     """
-    winds = latest_readings(readings, "vent_moyen").where(WIND.holds("vent_moyen"))
-    hourly = series.on_hourly_grid(winds, "station_id", "vent_moyen", 6 * HOUR)
-    windy = hourly.where(F.col("vent_moyen") >= wind).select(
-        "station_id", period_number("hour", HOUR).alias("step"), "vent_moyen"
-    )
+    latest = latest_readings(readings, "vent_moyen").where(WIND.holds("vent_moyen"))
+    hourly = series.on_hourly_grid(latest, "station_id", "vent_moyen", 6 * HOUR)
+    winds = materialize(hourly.select("station_id", period_number("hour", HOUR).alias("step"), "vent_moyen"))
+    windy = winds.where(F.col("vent_moyen") >= wind)
     placed = lookup(windy, stations.points.select("station_id", "position"), "station_id")
-    members = materialize(with_tracks(placed, "step", cell_km))
-    path = materialize(_path(members, min_hours, min_stations, lead_hours))
-    return path.join(_next_in_line(path, members, stations, cell_km, warned), "point", "left").select(
+    members = staged(with_tracks(placed, "step", cell_km))
+
+    path = _with_motion(_path(members, min_hours, min_stations), _front_motion(members, winds))
+    ahead = destination("centre", F.col("heading"), F.col("speed_kmh") * lead_hours)
+    path = staged(path.withColumns({"position": ahead, "point": F.monotonically_increasing_id()}))
+    return path.join(_next_in_line(path, members, stations, 2 * cell_km, warned), "point", "left").select(
         "track_id",
         F.timestamp_seconds(F.col("step") * HOUR).alias("hour"),
         "centre.latitude",
         "centre.longitude",
         "stations",
         "wind_high",
+        "motion",
         "speed_kmh",
         "heading",
         F.coalesce("next_stations", F.array().cast("array<string>")).alias("next_stations"),
     )
 
 
-def _path(members: DataFrame, min_hours: int, min_stations: int, lead_hours: int) -> DataFrame:
-    """Each storm's hours, of which there is one row for every hour that it lasts."""
-    pulls = (F.sum(part * F.col("vent_moyen")) for part in unit_vector("position"))
+def _centre() -> Column:
+    return vector_position(*(F.sum(part * F.col("vent_moyen")) for part in unit_vector("position"))).alias("centre")
+
+
+def _path(members: DataFrame, min_hours: int, min_stations: int) -> DataFrame:
+    """One row for every hour of every storm, with where its centre was a little ``earlier``."""
     hours = members.groupBy("track", "step").agg(
-        vector_position(*pulls).alias("centre"),
+        _centre(),
         F.count("*").alias("stations"),
         F.max("vent_moyen").alias("wind_high"),
         F.min("station_id").alias("first_station"),
@@ -74,25 +88,71 @@ def _path(members: DataFrame, min_hours: int, min_stations: int, lead_hours: int
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     recent = in_order.rowsBetween(-MOTION_HOURS, -1)
     birth = F.concat_ws(" ", utc_text(F.timestamp_seconds(F.col("step") * HOUR)), "first_station")
-    traced = hours.withColumns(
+    return hours.withColumns(
         {
             "track_id": F.first(birth).over(whole),
-            "is_storm": (F.count("*").over(whole) >= min_hours) & (F.max("stations").over(whole) >= min_stations),
+            "hours": F.count("*").over(whole),
+            "widest": F.max("stations").over(whole),
             "earlier": F.first("centre").over(recent),
             "elapsed": F.col("step") - F.first("step").over(recent),
         }
-    ).where("is_storm")
+    ).where((F.col("hours") >= min_hours) & (F.col("widest") >= min_stations))
+
+
+def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
+    """Per storm, by how many hours per km the wind's changes lag towards the east and the north.
+
+    While the wind rises, stations that the front reaches later are calmer than the others, and
+    while it falls they are windier. The lag is the least-squares fit of that pattern. Winds count
+    relative to each station's own mean, so that an exposed site does not pass for an early one.
+    """
+    lives = members.groupBy("track").agg(_centre(), F.min("step").alias("first"), F.max("step").alias("last"))
+    away, direction = distance_km("centre", "position"), F.radians(bearing("centre", "position"))
+    watched = lookup(members.select("track", "station_id", "position").distinct(), lives, "track").select(
+        "track",
+        "station_id",
+        (away * F.sin(direction)).alias("e"),
+        (away * F.cos(direction)).alias("n"),
+        F.explode(F.sequence(F.col("first") - 2 * MOTION_HOURS, F.col("last") + 2 * MOTION_HOURS)).alias("step"),
+    )
+    strength = F.log1p("vent_moyen")
+    relative = strength - F.avg(strength).over(Window.partitionBy("track", "station_id"))
+    products = ("ee", "en", "nn", "ew", "nw")
+    hours = (
+        watched.join(winds, ["station_id", "step"])
+        .withColumn("w", relative)
+        .groupBy("track", "step")
+        .agg(F.count("*").alias("count"), F.avg("w").alias("w"), *(F.covar_pop(*pair).alias(pair) for pair in products))
+    )
+
+    in_order = Window.partitionBy("track").orderBy("step")
+    before, after = (F.max("w").over(in_order.rangeBetween(at, at)) for at in (-MOTION_HOURS, MOTION_HOURS))
+    trend, count = F.col("trend"), F.col("count")
+    ee, nn = (F.sum(count * trend * trend * (F.col(pair) + _SPREAD_FLOOR)) for pair in ("ee", "nn"))
+    en = F.sum(count * trend * trend * F.col("en"))
+    east, north = (-F.sum(count * trend * F.col(pair)) for pair in ("ew", "nw"))
+    determinant = ee * nn - en * en
+    return (
+        hours.withColumn("trend", (after - before) / (2 * MOTION_HOURS))
+        .groupBy("track")
+        .agg(
+            F.try_divide(east * nn - north * en, determinant).alias("lag_east"),
+            F.try_divide(north * ee - east * en, determinant).alias("lag_north"),
+            F.max("count").alias("crossed"),
+        )
+    )
+
 
-    speed = distance_km("earlier", "centre") / F.col("elapsed")
-    moving = speed > 0.01
-    lead = lead_hours / F.col("elapsed")
-    ahead = (now + (now - then) * lead for now, then in zip(unit_vector("centre"), unit_vector("earlier")))
-    return traced.withColumns(
+def _with_motion(path: DataFrame, fronts: DataFrame) -> DataFrame:
+    lag = F.hypot("lag_east", "lag_north")
+    is_front = (F.col("crossed") >= 3) & (F.col("widest") * 2 >= F.col("crossed")) & (lag > 1 / FASTEST_FRONT)
+    front_heading = (F.degrees(F.atan2("lag_east", "lag_north")) + 360) % 360
+    travelled = distance_km("earlier", "centre")
+    return path.join(fronts, "track", "left").withColumns(
         {
-            "speed_kmh": speed,
-            "heading": F.when(moving, bearing("earlier", "centre")),
-            "position": F.when(moving, vector_position(*ahead)),
-            "point": F.monotonically_increasing_id(),
+            "motion": F.when(is_front, "front").when(travelled.isNotNull(), "centre"),
+            "speed_kmh": F.when(is_front, F.try_divide(F.lit(1), lag)).otherwise(travelled / F.col("elapsed")),
+            "heading": F.when(is_front, front_heading).when(travelled > 0.01, bearing("earlier", "centre")),
         }
     )
 

@@ -15,10 +15,12 @@ from galewatch import schemas
 from galewatch.functions.hazards import CORRECTED_HAZARDS, HAZARDS, Order
 from galewatch.jobs import backfills, feeds, merges
 from galewatch.jobs.end_to_end import alerts_from_feeds
+from galewatch.models import forecasts
 from galewatch.operators.stations import Period, catalogue_entries
 from galewatch.operators.summary import SummaryRules
 from galewatch.plans import named_queries
-from galewatch.session import build_session
+from galewatch.session import build_session, materialize
+from galewatch.sources.files import path_exists
 from galewatch.sources.inputs import listed, read_lines, read_path, stream_files
 from galewatch.sources.store import write_table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -28,13 +30,15 @@ from galewatch.streaming.expiry import ExpiringRiskStream
 from galewatch.streaming.feeds import CityFeedStream
 from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.job import DEFAULT_INTERVAL, StreamJob
-from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, to_console
+from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, station_risk_jobs, to_console
 from galewatch.streaming.throttle import AlertThrottleStream
 from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+_MOMENT = {"type": datetime.fromisoformat, "metavar": "TIME"}
+
 TOPIC_STREAMS = {
     job.name: job
     for job in (
@@ -51,6 +55,12 @@ TOPIC_STREAMS = {
     )
 }
 MERGE_TARGETS = {"archive": merges.ObservationArchive, "summary": merges.StoredSummary}
+MODELS = {
+    "rain": forecasts.RainModel,
+    "frost": forecasts.FrostForecast,
+    "temperature": forecasts.TemperatureForecast,
+    "humidity": forecasts.HumidityEstimate,
+}
 
 
 def _key_values(lines: Iterable[str]) -> dict[str, str]:
@@ -71,6 +81,10 @@ def topic_from(args: Arguments) -> Topic:
     return KafkaTopic(args.kafka, args.topic, client, args.batch_limit)
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def _rules(args: Arguments) -> SummaryRules:
     hazards = CORRECTED_HAZARDS if args.corrected_bands else HAZARDS
     return SummaryRules(Order(args.order), hazards, args.drop_unlocated)
@@ -100,16 +114,21 @@ def _period(args: Arguments) -> Period | None:
     return Period.looking_back(args.run_time) if args.run_time else None
 
 
-def _run_stream(job: StreamJob, source: DataFrame, args: Arguments) -> None:
+def _run_streams(jobs: Sequence[StreamJob], source: DataFrame, args: Arguments) -> None:
+    """Run jobs on one source until they have caught up, or else until one fails or is interrupted."""
+    names = [args.name or jobs[0].name, *(job.name for job in jobs[1:])]
     if args.once:
-        job.catch_up(source, args.name or job.name)
+        for job, name in zip(jobs, names):
+            job.catch_up(source, name)
         return
-    running = job.start(source, args.interval, args.name)
+    running = [job.start(source, args.interval, name) for job, name in zip(jobs, names)]
     try:
-        running.awaitTermination()
+        source.sparkSession.streams.awaitAnyTermination()
     except KeyboardInterrupt:
-        running.stop()
-        print(f"Stopped. The next run resumes from {job.folder}.")
+        print(f"Stopping. The next run resumes from {args.output}.")
+    finally:
+        for each in running:
+            each.stop()
 
 
 def city_feed(spark: SparkSession, args: Arguments) -> None:
@@ -121,7 +140,7 @@ def city_feed(spark: SparkSession, args: Arguments) -> None:
 def city_stream(spark: SparkSession, args: Arguments) -> None:
     """Publish polls of the watched cities as they land."""
     responses = stream_files(spark, args.city_responses, schemas.TABLES["city_responses"])
-    _run_stream(CityFeedStream(args.output, _watchlist(spark, args), topic_from(args)), responses, args)
+    _run_streams([CityFeedStream(args.output, _watchlist(spark, args), topic_from(args))], responses, args)
 
 
 def station_feed(spark: SparkSession, args: Arguments) -> None:
@@ -136,7 +155,7 @@ def station_load(spark: SparkSession, args: Arguments) -> None:
         read_path(spark, args.readings, "station_readings"),
         read_path(spark, args.directory, "station_directory"),
         _wanted_stations(spark, args),
-        _period(args) or Period.looking_back(datetime.now(timezone.utc)),
+        _period(args) or Period.looking_back(_now()),
         topic_from(args),
     )
 
@@ -151,7 +170,13 @@ def risk(spark: SparkSession, args: Arguments) -> None:
     """Follow the topic, and keep a table of the current alerts or of the summary behind them."""
     job_class = RiskSummaryStream if args.summary else RiskAlertStream
     job = job_class(args.output, _rules(args), to_console if args.console else None)
-    _run_stream(job, topic_from(args).stream(spark), args)
+    _run_streams([job], topic_from(args).stream(spark), args)
+
+
+def station_risk(spark: SparkSession, args: Arguments) -> None:
+    """Follow the flat export, keep the worst levels per listed station and set other readings aside."""
+    jobs = station_risk_jobs(args.output, read_path(spark, args.directory, "station_directory"))
+    _run_streams(jobs, stream_files(spark, args.readings, schemas.TABLES["station_readings"]), args)
 
 
 def risk_backfill(spark: SparkSession, args: Arguments) -> None:
@@ -174,7 +199,12 @@ def feeds_to_alerts(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the topic with one of the other streaming jobs."""
-    _run_stream(TOPIC_STREAMS[args.job](args.output), topic_from(args).stream(spark), args)
+    _run_streams([TOPIC_STREAMS[args.job](args.output)], topic_from(args).stream(spark), args)
+
+
+def validate(spark: SparkSession, args: Arguments) -> None:
+    """Store the topic's sound messages, and quarantine the others with a verdict."""
+    backfills.validate_messages(topic_from(args).read(spark), args.output)
 
 
 def republish(spark: SparkSession, args: Arguments) -> None:
@@ -187,7 +217,15 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     target = MERGE_TARGETS[args.target](args.output)
     if args.observations:
         target.load(read_path(spark, args.observations, "observations"))
-    target.merge(topic_from(args).read(spark), datetime.now(timezone.utc).isoformat())
+    target.merge(topic_from(args).read(spark), _now().isoformat())
+
+
+def merge_readings(spark: SparkSession, args: Arguments) -> None:
+    """Merge station responses into the stored readings, which --readings loads first."""
+    archive = merges.ReadingArchive(args.output)
+    if args.readings:
+        archive.load(read_path(spark, args.readings, "station_readings"))
+    archive.merge(read_path(spark, args.station_responses, "station_responses"), _now().isoformat())
 
 
 def daily_refresh(spark: SparkSession, args: Arguments) -> None:
@@ -196,6 +234,28 @@ def daily_refresh(spark: SparkSession, args: Arguments) -> None:
     print(*merges.refresh_daily_risk(observations, args.output, args.since, args.until), sep="\n")
 
 
+def _model(spark: SparkSession, args: Arguments) -> forecasts.StationModel:
+    if args.kind != "temperature":
+        return MODELS[args.kind](args.model)
+    return forecasts.TemperatureForecast(args.model, read_path(spark, args.directory, "station_directory"))
+
+
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Learn a model from the readings before a moment, and save it."""
+    model = _model(spark, args)
+    prepared = model.prepare(read_path(spark, args.readings, "station_readings"))
+    model.train(materialize(prepared), args.before or _now())
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Apply a saved model to the readings from a moment on, and store its estimates."""
+    if not path_exists(spark, args.model):
+        raise FileNotFoundError(f"no model has been trained into {args.model}")
+    model = _model(spark, args)
+    prepared = model.prepare(read_path(spark, args.readings, "station_readings"))
+    write_table(model.score(prepared, args.since), args.output, args.kind)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a data folder, and store or show its result."""
     result = named_queries()[args.query](spark, args.data)
@@ -239,11 +299,15 @@ def _station_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _period_options(parser: argparse.ArgumentParser) -> None:
-    moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
     choice = parser.add_mutually_exclusive_group()
-    choice.add_argument("--run-time", **moment, help="from two hours before this to the end of its day, in UTC")
-    choice.add_argument("--start", **moment, help="included")
-    parser.add_argument("--end", **moment, help="excluded")
+    choice.add_argument("--run-time", **_MOMENT, help="from two hours before this to the end of its day, in UTC")
+    choice.add_argument("--start", **_MOMENT, help="included")
+    parser.add_argument("--end", **_MOMENT, help="excluded")
+
+
+def _model_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("kind", choices=MODELS)
+    parser.add_argument("--directory", metavar="PATH", help="the station directory, needed for temperature")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -271,16 +335,21 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(risk, "--output", _topic_options, _stream_options, _rule_options)
     sub.add_argument("--summary", action="store_true", help="deliver the summary instead of the alerts")
     sub.add_argument("--console", action="store_true", help="also print each batch")
+    add(station_risk, "--readings --directory --output", _stream_options)
     add(risk_backfill, "--observations --output", _rule_options)
     add(feeds_to_alerts, "--station-responses --output", _city_options, _station_options, _topic_options, _rule_options)
     add(stream, "--output", _topic_options, _stream_options).add_argument("job", choices=TOPIC_STREAMS)
+    add(validate, "--output", _topic_options)
     add(republish, "--observations", _topic_options)
     sub = add(merge, "--output", _topic_options)
     sub.add_argument("target", choices=MERGE_TARGETS)
     sub.add_argument("--observations", metavar="PATH")
+    add(merge_readings, "--station-responses --output").add_argument("--readings", metavar="PATH")
     sub = add(daily_refresh, "--observations --output")
-    sub.add_argument("--since", type=datetime.fromisoformat, help="the --until of the previous run")
-    sub.add_argument("--until", type=datetime.fromisoformat, help="ignore rows that arrived from then on")
+    sub.add_argument("--since", **_MOMENT, help="the --until of the previous run")
+    sub.add_argument("--until", **_MOMENT, help="ignore rows that arrived from then on")
+    add(train, "--readings --model", _model_options).add_argument("--before", **_MOMENT, help="by default now")
+    add(score, "--readings --model --output", _model_options).add_argument("--since", **_MOMENT, required=True)
     sub = add(query, "--data")
     sub.add_argument("query", choices=named_queries(), metavar="NAME", help="see the command `queries`")
     sub.add_argument("--output", metavar="PATH", help="store the result in a table of its name in this folder")
@@ -293,6 +362,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "start" in args and bool(args.start) != bool(args.end):
         parser.error("--start and --end go together")
+    if getattr(args, "kind", None) == "temperature" and not args.directory:
+        parser.error("the temperature model needs --directory")
     if args.command is None:
         for name, function in named_queries().items():
             print(f"{name:30}{inspect.getdoc(function)}")
@@ -301,5 +372,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"galewatch {args.command_name}", args.master, settings)
     try:
         args.command(spark, args)
-    except (FileExistsError, AnalysisException) as problem:
+    except (FileExistsError, FileNotFoundError, AnalysisException) as problem:
         parser.exit(1, f"galewatch: {problem}\n")

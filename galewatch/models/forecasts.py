@@ -28,6 +28,8 @@ STANDARD_PRESSURE = 1013
 
 
 class StationModel(Protocol):
+    def prepare(self, readings: DataFrame) -> DataFrame: ...
+
     def train(self, prepared: DataFrame, before: datetime) -> None: ...
 
     def score(self, prepared: DataFrame, since: datetime) -> DataFrame: ...
@@ -129,11 +131,12 @@ class TemperatureForecast:
 
     lead = 3 * HOUR
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, directory: DataFrame):
+        self.directory = directory
         self.model = SavedModel(folder, AMOUNT)
         self.cycles = Table(folder, "cycles", "station_id string, cosine double, sine double")
 
-    def prepare(self, readings: DataFrame, directory: DataFrame) -> DataFrame:
+    def prepare(self, readings: DataFrame) -> DataFrame:
         def history(window: WindowSpec) -> dict[str, Column]:
             def at(seconds: int) -> Column:
                 return F.max("temperature").over(window.rangeBetween(seconds, seconds))
@@ -147,7 +150,7 @@ class TemperatureForecast:
 
         hourly = station_temperatures(readings).where(on_the_hour("observed_at"))
         with_history = series.with_nearby(hourly, ["station_id"], history, back=DAY, ahead=self.lead)
-        longitudes = placed_stations(directory).select("station_id", "position.longitude")
+        longitudes = placed_stations(self.directory).select("station_id", "position.longitude")
         return lookup(with_history, longitudes, "station_id", "left")
 
     def train(self, prepared: DataFrame, before: datetime) -> None:

@@ -19,8 +19,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_readings")
 
 
-def _train_and_score(model: forecasts.StationModel, prepared: DataFrame, split: datetime) -> DataFrame:
-    prepared = materialize(prepared)
+def _train_and_score(model: forecasts.StationModel, readings: DataFrame, split: datetime) -> DataFrame:
+    prepared = materialize(model.prepare(readings))
     model.train(prepared, before=split)
     return model.score(prepared, since=split)
 
@@ -44,26 +44,26 @@ def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_model(spark: SparkSession, data_dir: str, split: datetime = TRAIN_BEFORE) -> DataFrame:
     """The chance of measured rain for each reading after the training period."""
     model = forecasts.RainModel(run_folder(spark, "rain_model"))
-    return _train_and_score(model, model.prepare(_readings(spark, data_dir)), split)
+    return _train_and_score(model, _readings(spark, data_dir), split)
 
 
 def frost_forecast(spark: SparkSession, data_dir: str, split: datetime = TRAIN_BEFORE) -> DataFrame:
     """Each station's chance of frost on the next day."""
     model = forecasts.FrostForecast(run_folder(spark, "frost_forecast"))
-    return _train_and_score(model, model.prepare(_readings(spark, data_dir)), split)
+    return _train_and_score(model, _readings(spark, data_dir), split)
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str, split: datetime = TRAIN_BEFORE) -> DataFrame:
     """Each station's temperature three hours ahead."""
-    model = forecasts.TemperatureForecast(run_folder(spark, "temperature_forecast"))
-    prepared = model.prepare(_readings(spark, data_dir), read_table(spark, data_dir, "station_directory"))
-    return _train_and_score(model, prepared, split)
+    directory = read_table(spark, data_dir, "station_directory")
+    model = forecasts.TemperatureForecast(run_folder(spark, "temperature_forecast"), directory)
+    return _train_and_score(model, _readings(spark, data_dir), split)
 
 
 def humidity_imputation(spark: SparkSession, data_dir: str, split: datetime = TRAIN_BEFORE) -> DataFrame:
     """Humidity estimated from other measures, so that a missing value need not count as high."""
     model = forecasts.HumidityEstimate(run_folder(spark, "humidity_estimate"))
-    return _train_and_score(model, model.prepare(_readings(spark, data_dir)), split)
+    return _train_and_score(model, _readings(spark, data_dir), split)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

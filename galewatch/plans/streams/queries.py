@@ -23,7 +23,7 @@ from galewatch.streaming.expiry import ExpiringRiskStream
 from galewatch.streaming.feeds import CityFeedStream
 from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.job import StreamJob
-from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, StationRiskStream, UnknownStationStream
+from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, station_risk_jobs
 from galewatch.streaming.throttle import AlertThrottleStream
 from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
 
@@ -135,8 +135,8 @@ def stream_expiring_risk_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst levels per listed station, with the readings of others in a side output."""
-    folder, directory = run_folder(spark, "station_risk"), read_table(spark, data_dir, "station_directory")
-    job = StationRiskStream(f"{folder}/risk", directory)
-    for each in (job, UnknownStationStream(f"{folder}/unknown", directory)):
-        each.catch_up(stream_table(spark, data_dir, "station_readings"))
-    return job.table.read(spark)
+    directory = read_table(spark, data_dir, "station_directory")
+    listed, unknown = station_risk_jobs(run_folder(spark, "station_risk"), directory)
+    for job in (listed, unknown):
+        job.catch_up(stream_table(spark, data_dir, "station_readings"))
+    return listed.table.read(spark)

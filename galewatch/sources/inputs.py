@@ -12,6 +12,7 @@ from galewatch import schemas
 from galewatch.sources.files import few_file_sizes
 
 _DOCUMENT_IDS = {"topic_messages": "message_id", "city_responses": "response_id", "station_responses": "response_id"}
+_FEW_FILES = 64
 _BYTES_PER_TASK = 128 * 2**20
 
 
@@ -27,7 +28,7 @@ def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
     if name not in _DOCUMENT_IDS:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = few_file_sizes(rows.sparkSession, path, cores // 2)
+    sizes = few_file_sizes(rows.sparkSession, path, min(cores // 2, _FEW_FILES))
     if sizes and sum(sizes) <= cores * _BYTES_PER_TASK:
         return rows.repartition(cores, _DOCUMENT_IDS[name])
     return rows

@@ -125,3 +125,8 @@ class UnknownStationStream(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write_batch(stations.unmatched_readings(batch, self.directory), batch_id)
+
+
+def station_risk_jobs(folder: str, directory: DataFrame) -> tuple[StationRiskStream, UnknownStationStream]:
+    """The two jobs that together account for every reading. Run both on the same source."""
+    return StationRiskStream(f"{folder}/listed", directory), UnknownStationStream(f"{folder}/unknown", directory)

@@ -50,6 +50,28 @@ def test_backfill_by_severity(spark, run, awkward_dir, tmp_path):
     assert_matches_statement(spark.read.parquet(str(tmp_path / "risk/summary")), "risk_summary_severity", awkward_dir)
 
 
+def test_station_risk_accounts_for_every_reading(spark, run, awkward_dir, tmp_path):
+    run("station-risk --readings @station_readings --directory @station_directory --output ~job --once")
+    listed = spark.read.parquet(str(tmp_path / "job/listed/stations"))
+    unknown = spark.read.parquet(str(tmp_path / "job/unknown/readings"))
+    everything = spark.read.parquet(table_path(awkward_dir, "station_readings"))
+    assert sum(count for (count,) in tuples(listed, "readings")) + unknown.count() == everything.count()
+
+
+def test_a_republished_archive_adds_nothing_to_its_own_summary(spark, run, tmp_path):
+    run("republish --observations @observations --topic ~topic")
+    run("merge summary --observations @observations --topic ~topic --output ~stored")
+    assert set(tuples(spark.read.parquet(str(tmp_path / "stored/summary")), "changed_in")) == {("initial load",)}
+
+
+def test_a_model_is_trained_once_and_scored_later(spark, run, tmp_path):
+    common = "temperature --readings @station_readings --directory @station_directory --model ~model"
+    run(f"train {common} --before 2024-03-10")
+    run(f"score {common} --since 2024-03-10 --output ~scores")
+    scores = spark.read.parquet(str(tmp_path / "scores/temperature"))
+    assert not scores.where("forecast != temperature").isEmpty()
+
+
 def test_a_named_query_is_stored(spark, run, awkward_dir, tmp_path):
     run(f"query heat_waves --data {awkward_dir} --output ~reports")
     assert_matches_statement(spark.read.parquet(str(tmp_path / "reports/heat_waves")), "heat_waves", awkward_dir)
@@ -60,6 +82,7 @@ def test_a_named_query_is_stored(spark, run, awkward_dir, tmp_path):
     [
         ("station-load --readings a --directory b --station A --topic c --start 2024-03-05", "go together"),
         ("risk-backfill --observations ~missing --output ~risk", "Path does not exist"),
+        ("score rain --readings @station_readings --model ~none --since 2024-03-10 --output ~scores", "no model"),
     ],
 )
 def test_a_mistake_gets_a_short_message(run, capsys, line, complaint):

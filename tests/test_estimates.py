@@ -164,9 +164,9 @@ def test_models_do_not_look_ahead(spark, sample_dir, tmp_path, model_class, hidd
         return readings.withColumns({name: F.when(earlier, F.col(name)) for name in hidden})
 
     def predictions(folder: str, training, scoring) -> dict:
-        model_class(folder).train(model_class(folder).prepare(training, *directory), SPLIT)
-        saved = model_class(folder)
-        rows = records(saved.score(saved.prepare(scoring, *directory), SPLIT))
+        trained, reloaded = (model_class(folder, *directory) for _ in range(2))
+        trained.train(trained.prepare(training), SPLIT)
+        rows = records(reloaded.score(reloaded.prepare(scoring), SPLIT))
         return {tuple(row.values())[:2]: row[result] for row in rows}
 
     seeing = predictions(str(tmp_path / "seeing"), readings, readings)

@@ -125,6 +125,13 @@ def test_distance_and_bearing(spark):
     assert evaluate(spark, schema, trips[::3], geo.bearing(start, end)) == pytest.approx([90, 180])
 
 
+def test_destination_undoes_distance_and_bearing(spark):
+    schema, start, end = "a double, b double, c double, d double", geo.position("a", "b"), geo.position("c", "d")
+    arrival = geo.destination(start, geo.bearing(start, end), geo.distance_km(start, end))
+    trips = [(48, 2, -33, 151), (60, 179, 61, -178), (89, 0, 89, 170)]
+    assert evaluate(spark, schema, trips, geo.distance_km(arrival, end)) == pytest.approx([0, 0, 0], abs=1e-6)
+
+
 def test_position_is_null_out_of_range_and_has_one_spelling(spark):
     spots = [(90, 33), (10, -180), (-999, 0), (0, 180.5), (NAN, 0), (None, 0)]
     longitudes = evaluate(spark, "a double, b double", spots, geo.position("a", "b")["longitude"])

@@ -138,6 +138,24 @@ def test_a_storm_is_followed_across_the_date_line(spark):
     assert [row["longitude"] for row in path] == pytest.approx(longitudes[1:9])
     assert (path[0]["speed_kmh"], path[0]["next_stations"]) == (None, ())
     for hour, row in enumerate(path[1:], 1):
-        assert (row["speed_kmh"], row["heading"]) == pytest.approx((20, 90))
+        assert (row["motion"], row["speed_kmh"], row["heading"]) == ("centre", pytest.approx(20), pytest.approx(90))
         assert row["next_stations"][0] == f"S{hour + 4:02}"
         assert set(row["next_stations"]) == {f"S{hour + ahead:02}" for ahead in (3, 4, 5, 6)}
+
+
+def test_a_storm_wider_than_the_network_is_timed_as_a_front(spark):
+    """A day-long gale moves north-east at 40 km/h over 60 km of stations that differ in exposure."""
+    rng = random.Random(6)
+    stations, readings = [], []
+    for number in range(25):
+        east, north, exposure = rng.uniform(-30, 30), rng.uniform(-30, 30), rng.uniform(0.7, 1.3)
+        stations.append(station(f"S{number}", north / KM_PER_DEGREE, east / KM_PER_DEGREE))
+        delay = (east + north) / math.sqrt(2) / 40
+        for hour in range(60):
+            wind = exposure * 20 * 5 ** math.exp(-(((hour - 30 - delay) / 14) ** 2))
+            readings.append(reading(f"S{number}", at(hour), vent_moyen=round(wind * rng.uniform(0.98, 1.02), 1)))
+    places = Places.of_stations(frame(spark, "station_directory", stations))
+    tracks = storm_tracks(frame(spark, "station_readings", readings), places)
+
+    [(_, motion, speed, heading)] = set(tuples(tracks, "track_id", "motion", "speed_kmh", "heading"))
+    assert (motion, speed, heading) == ("front", pytest.approx(40, rel=0.2), pytest.approx(45, abs=10))
