@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -105,7 +105,7 @@ def daily_risk_table(folder: str) -> Table:
 
 def refresh_daily_risk(
     observations: DataFrame, folder: str, since: datetime | None = None, until: datetime | None = None
-) -> list[date]:
+) -> list[str]:
     """Recompute the days that received observations from ``since`` on, and return those days.
 
     Only rows that arrived before ``until`` are seen. A late correction can lower a day's level,
@@ -114,10 +114,9 @@ def refresh_daily_risk(
     if until:
         observations = observations.where(F.col("arrived_at") < instant(until))
     arrivals = observations.where(F.col("arrived_at") >= instant(since)) if since else observations
-    days = sorted(partition_values(_with_day(placed_in_time(arrivals)), "day"))
+    days = partition_values(_with_day(placed_in_time(arrivals)), "day")
     if days:
-        texts = [day.isoformat() for day in days]
         time = F.col("timestamp")
-        touched = time.between(texts[0], f"{texts[-1]} 23:59:59") & F.left(time, F.lit(10)).isin(texts)
+        touched = time.between(days[0], f"{days[-1]} 23:59:59") & F.left(time, F.lit(10)).isin(days)
         daily_risk_table(folder).replace_partitions(daily_risk(observations.where(touched)))
     return days

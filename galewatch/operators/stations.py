@@ -21,6 +21,7 @@ CATALOGUE_LINE = r"^[ \t\r\n]*stations\[\]=([A-Za-z0-9]+)&?[ \t\r\n]*\z"
 LOOKBACK = timedelta(hours=2)
 
 _HANDLED_FIELDS = sorted({"id_station", *schemas.READING_FIELDS, *schemas.OBSERVATION_FIELDS})
+_MAYBE_UNKNOWN_FIELD = rf'[{{,]\s*"(?!(?:{"|".join(_HANDLED_FIELDS)})")'
 
 
 def parse_station_responses(responses: DataFrame) -> DataFrame:
@@ -77,14 +78,17 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 
 def unknown_fields(reading: str = "reading") -> Column:
-    """A JSON object of the fields in a raw reading that the feed has no rule for."""
+    """A JSON object of the fields in a raw reading that the feed has no rule for, if there are any.
+
+    Most readings have none, which a look at their text shows without parsing it again.
+    """
 
     def rest(value_type: str) -> Column:
         fields = parse_json(reading, f"map<string, {value_type}>")
         return F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(_HANDLED_FIELDS)))
 
     # Variants keep the JSON types, but cannot hold a nested object in which a name repeats.
-    return F.coalesce(rest("variant"), rest("string"))
+    return F.when(F.col(reading).rlike(_MAYBE_UNKNOWN_FIELD), F.coalesce(rest("variant"), rest("string")))
 
 
 def filled_rain(coupled: bool = True) -> dict[str, Column]:

@@ -66,7 +66,7 @@ class Table:
         with cached(changes):
             touched = partition_values(changes, partition)
             if touched:
-                stored = self.read(changes.sparkSession).where(F.col(partition).isin(touched))
+                stored = self.read(changes.sparkSession).where(in_partitions(F.col(partition), touched))
                 self.replace_partitions(combine(stored, changes))
 
     def _columns(self) -> list[str]:
@@ -84,9 +84,17 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
-def partition_values(rows: DataFrame, partition: str) -> list:
-    """The partitions that rows fall in: at most one value per calendar day or per shard."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def partition_values(rows: DataFrame, partition: str) -> list[str]:
+    """The partitions that rows fall in: at most one value per calendar day or per shard.
+
+    They are text, because a date from a broken clock may not survive the trip through Python.
+    """
+    distinct = rows.select(partition).distinct()
+    return sorted(row[0] for row in distinct.select(F.col(partition).cast("string")).collect())
+
+
+def in_partitions(partition: Column, values: list[str]) -> Column:
+    return partition.cast("string").isin(values)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from galewatch.operators import series
 from galewatch.operators.labels import with_ranks
 from galewatch.operators.messages import timed_observations
 from galewatch.session import cached
-from galewatch.sources.store import Table, batch_table, partition_values
+from galewatch.sources.store import Table, batch_table, in_partitions, partition_values
 from galewatch.streaming.job import StreamJob
 
 
@@ -57,9 +55,9 @@ class FrostAfterRainStream(StreamJob):
         if days:
             self.table.replace_partitions(self._warnings(self.evidence.read(batch.sparkSession), days))
 
-    def _warnings(self, evidence: DataFrame, days: list[date]) -> DataFrame:
-        frosts = evidence.where(F.col("frosty") & F.col("day").isin(days))
-        in_reach = F.col("day").isin(days) | F.date_add("day", 1).isin(days)
-        rains = evidence.where(F.col("wet") & in_reach).select("location", "observed_at").distinct()
+    def _warnings(self, evidence: DataFrame, days: list[str]) -> DataFrame:
+        touched, day_before = in_partitions(F.col("day"), days), in_partitions(F.date_add("day", 1), days)
+        frosts = evidence.where(F.col("frosty") & touched)
+        rains = evidence.where(F.col("wet") & (touched | day_before)).select("location", "observed_at").distinct()
         matched = series.as_of(frosts, rains, "location", "observed_at", self.within)
         return matched.withColumn("wet_at", F.col("event.observed_at")).where(F.col("wet_at").isNotNull())

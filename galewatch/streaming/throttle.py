@@ -60,7 +60,7 @@ def _walk_busy(log: DataFrame, alerts: DataFrame, quiet: int) -> DataFrame:
     A live batch spans one or two periods; only a backlog has more.
     """
     alerts = alerts.withColumn("period", period_number("alert.arrived_at", quiet))
-    for period in sorted(partition_values(alerts, "period")):
+    for period in sorted(map(int, partition_values(alerts, "period"))):
         last = log.select(*KEYS, _last(F.col("sent")).alias("last"))
         candidates = (
             lookup(alerts.where(F.col("period") == period), last, KEYS, "left")

@@ -21,7 +21,8 @@ WINDS = [-1, 0, 4.5, 29.5, 30, 49.5, 50, 80, 400, 400.5, None]
 HUMIDITIES = ["0", "39.9", "40", " 69.9 ", "+70", "100", "255", "74%", "7,5", "1e2", "NaN", "70\n", ".5", "", None]
 SKIES = ["rain", "Rain", "terrain", "clouds", "clear", "", None]
 BAD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-03-05 24:00:00", "2024-03-05T10:00:00", "2024-03-05 10:00:00\n"]
-STRAY_TIMES = ["1969-12-31 23:30:00", "1970-01-01 00:30:00", "2000-01-01 00:00:00", "2999-01-01 00:00:00"]
+STRAY_TIMES = ["1969-12-31 23:30:00", "1970-01-01 00:30:00", "2000-01-01 00:00:00"]
+STRAY_TIMES += ["0001-01-10 05:00:00", "1582-10-10 12:00:00", "9999-12-31 20:00:00"]
 STEPS = [1, 600, 3600, 3600, 3600, 10800, 10800, 10801, 14400, 14401, 21600, 21601, 90000]
 
 DIRECTORY = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +15,7 @@ from galewatch.operators.summary import SummaryRules, summarize
 from galewatch.sources.inputs import read_table
 from galewatch.sources.store import CarriedState, Table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, scram_login, to_kafka_records
-from tests.builders import START, at, frame, message, text
+from tests.builders import at, frame, message, text
 from tests.compare import records, tuples
 
 
@@ -137,10 +136,10 @@ def test_a_stored_summary_merges_by_its_own_order(spark, tmp_path):
 def test_daily_refresh_redoes_only_days_with_new_rows(spark, tmp_path):
     rows = [observation(1, 41, arrival=2), observation(25, 41, arrival=26), observation(1, 28, arrival=99)]
     observations = frame(spark, "observations", rows)
-    assert merges.refresh_daily_risk(observations, str(tmp_path), until=at(48)) == [START.date(), date(2024, 3, 2)]
+    assert merges.refresh_daily_risk(observations, str(tmp_path), until=at(48)) == ["2024-03-01", "2024-03-02"]
     second_day = files(tmp_path / "daily_risk/day=2024-03-02")
     for _ in range(2):
-        assert merges.refresh_daily_risk(observations, str(tmp_path), since=at(48)) == [START.date()]
+        assert merges.refresh_daily_risk(observations, str(tmp_path), since=at(48)) == ["2024-03-01"]
     days = records(merges.daily_risk_table(str(tmp_path)).read(spark).orderBy("day"))
     assert [(row["observations"], row["risque_chaleur"]) for row in days] == [(1, "modéré"), (1, "extrême")]
     assert second_day == files(tmp_path / "daily_risk/day=2024-03-02")
