@@ -21,7 +21,7 @@ from galewatch.operators.summary import SummaryRules
 from galewatch.plans import named_queries
 from galewatch.session import build_session, materialize
 from galewatch.sources.files import path_exists
-from galewatch.sources.inputs import listed, read_lines, read_path, stream_files
+from galewatch.sources.inputs import listed, read_lines, read_path, read_response_files, stream_files
 from galewatch.sources.store import write_table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
@@ -90,6 +90,11 @@ def _rules(args: Arguments) -> SummaryRules:
     return SummaryRules(Order(args.order), hazards, args.drop_unlocated)
 
 
+def _responses(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
+    path = getattr(args, table)
+    return read_response_files(spark.read, path, table) if args.json_files else read_path(spark, path, table)
+
+
 def _read_list(spark: SparkSession, path: str, table: str, column: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return read_path(spark, path, table)
@@ -133,19 +138,22 @@ def _run_streams(jobs: Sequence[StreamJob], source: DataFrame, args: Arguments)
 
 def city_feed(spark: SparkSession, args: Arguments) -> None:
     """Publish the stored polls of the watched cities."""
-    responses = read_path(spark, args.city_responses, "city_responses")
+    responses = _responses(spark, args, "city_responses")
     feeds.publish_cities(responses, _watchlist(spark, args), topic_from(args), args.output)
 
 
 def city_stream(spark: SparkSession, args: Arguments) -> None:
     """Publish polls of the watched cities as they land."""
-    responses = stream_files(spark, args.city_responses, schemas.TABLES["city_responses"])
+    if args.json_files:
+        responses = read_response_files(spark.readStream, args.city_responses, "city_responses")
+    else:
+        responses = stream_files(spark, args.city_responses, schemas.TABLES["city_responses"])
     _run_streams([CityFeedStream(args.output, _watchlist(spark, args), topic_from(args))], responses, args)
 
 
 def station_feed(spark: SparkSession, args: Arguments) -> None:
     """Publish the readings in stored multi-station responses."""
-    responses, wanted = read_path(spark, args.station_responses, "station_responses"), _wanted_stations(spark, args)
+    responses, wanted = _responses(spark, args, "station_responses"), _wanted_stations(spark, args)
     feeds.publish_stations(responses, wanted, topic_from(args), args.output, _period(args), not args.separate_rain)
 
 
@@ -187,9 +195,9 @@ def risk_backfill(spark: SparkSession, args: Arguments) -> None:
 def feeds_to_alerts(spark: SparkSession, args: Arguments) -> None:
     """Publish both feeds and turn the topic into alerts, in one run."""
     alerts_from_feeds(
-        read_path(spark, args.city_responses, "city_responses"),
+        _responses(spark, args, "city_responses"),
         _watchlist(spark, args),
-        read_path(spark, args.station_responses, "station_responses"),
+        _responses(spark, args, "station_responses"),
         _wanted_stations(spark, args),
         topic_from(args),
         args.output,
@@ -225,7 +233,7 @@ def merge_readings(spark: SparkSession, args: Arguments) -> None:
     archive = merges.ReadingArchive(args.output)
     if args.readings:
         archive.load(read_path(spark, args.readings, "station_readings"))
-    archive.merge(read_path(spark, args.station_responses, "station_responses"), _now().isoformat())
+    archive.merge(_responses(spark, args, "station_responses"), _now().isoformat())
 
 
 def daily_refresh(spark: SparkSession, args: Arguments) -> None:
@@ -285,6 +293,10 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--corrected-bands", action="store_true", help="close heat gaps, skip unknown humidity")
 
 
+def _response_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--json-files", action="store_true", help="responses are one file each, not a Parquet table")
+
+
 def _city_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--city-responses", required=True, metavar="PATH")
     choice = parser.add_mutually_exclusive_group(required=True)
@@ -326,9 +338,10 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    add(city_feed, "--output", _city_options, _topic_options)
-    add(city_stream, "--output", _city_options, _topic_options, _stream_options)
-    sub = add(station_feed, "--station-responses --output", _station_options, _period_options, _topic_options)
+    publishing = (_response_options, _topic_options)
+    add(city_feed, "--output", _city_options, *publishing)
+    add(city_stream, "--output", _city_options, *publishing, _stream_options)
+    sub = add(station_feed, "--station-responses --output", _station_options, _period_options, *publishing)
     sub.add_argument("--separate-rain", action="store_true", help="a missing rain field does not zero the other")
     add(station_load, "--readings --directory", _station_options, _period_options, _topic_options)
     add(station_backfill, "--readings --directory --output")
@@ -337,14 +350,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--console", action="store_true", help="also print each batch")
     add(station_risk, "--readings --directory --output", _stream_options)
     add(risk_backfill, "--observations --output", _rule_options)
-    add(feeds_to_alerts, "--station-responses --output", _city_options, _station_options, _topic_options, _rule_options)
+    add(feeds_to_alerts, "--station-responses --output", _city_options, _station_options, *publishing, _rule_options)
     add(stream, "--output", _topic_options, _stream_options).add_argument("job", choices=TOPIC_STREAMS)
     add(validate, "--output", _topic_options)
     add(republish, "--observations", _topic_options)
     sub = add(merge, "--output", _topic_options)
     sub.add_argument("target", choices=MERGE_TARGETS)
     sub.add_argument("--observations", metavar="PATH")
-    add(merge_readings, "--station-responses --output").add_argument("--readings", metavar="PATH")
+    add(merge_readings, "--station-responses --output", _response_options).add_argument("--readings", metavar="PATH")
     sub = add(daily_refresh, "--observations --output")
     sub.add_argument("--since", **_MOMENT, help="the --until of the previous run")
     sub.add_argument("--until", **_MOMENT, help="ignore rows that arrived from then on")

@@ -34,14 +34,23 @@ def claim(spark: SparkSession, folder: str, name: str) -> None:
     ensure_folder(spark, record)
 
 
-def few_file_sizes(spark: SparkSession, path: str, at_most: int) -> list[int]:
-    """The sizes of the data files at ``path``, or nothing if there are more than ``at_most``."""
+def is_small_and_unsplittable(spark: SparkSession, path: str, row_groups: int, size: int) -> bool:
+    """Whether the Parquet data at ``path`` has at most so many row groups and bytes.
+
+    A row group is read by a single task. The search ends as soon as either limit is passed.
+    """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return []
-    sizes, files = [], file_system.listFiles(location, True)
-    while len(sizes) <= at_most and files.hasNext():
+        return False
+    parquet, files = spark._jvm.org.apache.parquet.hadoop, file_system.listFiles(location, True)
+    while row_groups >= 0 and size >= 0 and files.hasNext():
         status = files.next()
-        if not status.getPath().getName().startswith(("_", ".")):
-            sizes.append(status.getLen())
-    return sizes if len(sizes) <= at_most else []
+        if status.getPath().getName().endswith(".parquet"):
+            file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
+            reader = parquet.ParquetFileReader.open(file)
+            try:
+                row_groups -= max(1, reader.getRowGroups().size())
+            finally:
+                reader.close()
+            size -= status.getLen()
+    return row_groups >= 0 and size >= 0

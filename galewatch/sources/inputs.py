@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from galewatch import schemas
-from galewatch.sources.files import few_file_sizes
+from galewatch.sources.files import is_small_and_unsplittable
 
 _DOCUMENT_IDS = {"topic_messages": "message_id", "city_responses": "response_id", "station_responses": "response_id"}
-_FEW_FILES = 64
+_FEW_ROW_GROUPS = 16
 _BYTES_PER_TASK = 128 * 2**20
 
 
@@ -21,22 +22,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share out documents that lie in too few files to keep the cores busy with parsing.
+    """Share out documents that lie in too few row groups to keep the cores busy with parsing.
 
-    Only an input that would not fill one wave of tasks is shuffled, so this is cheap or not done.
+    Only an input that would not fill one wave of tasks is shuffled. A large one never is.
     """
-    if name not in _DOCUMENT_IDS:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = few_file_sizes(rows.sparkSession, path, min(cores // 2, _FEW_FILES))
-    if sizes and sum(sizes) <= cores * _BYTES_PER_TASK:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    few = min(cores // 2, _FEW_ROW_GROUPS)
+    if name in _DOCUMENT_IDS and is_small_and_unsplittable(spark, path, few, cores * _BYTES_PER_TASK):
         return rows.repartition(cores, _DOCUMENT_IDS[name])
     return rows
 
 
-def read_path(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read a file or folder that has the columns of the input table ``name``."""
-    return _spread(spark.read.schema(schemas.TABLES[name]).format(file_format).load(path), path, name)
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder that has the columns of the input table ``name``."""
+    return _spread(spark.read.schema(schemas.TABLES[name]).parquet(path), path, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,17 +49,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: str | StructType,
-    files_per_batch: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the files that land anywhere under ``path``, oldest first."""
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
+    """Follow the Parquet files that land anywhere under ``path``, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +64,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread(stream_files(spark, path, schemas.TABLES[name]), path, name)
 
 
+def read_response_files(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Read ``city_responses`` or ``station_responses`` saved as one file per response.
+
+    A file's modification time is the time of the request. A city's files lie in a folder that has
+    the name which was asked for. Pass ``spark.read``, or ``spark.readStream`` to follow new files.
+    """
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    location = F.col("_metadata.file_path")
+    folder = F.url_decode(F.replace(F.split_part(location, F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B")))
+    responses = files.select(
+        F.xxhash64(location).alias("response_id"),
+        folder.alias("city"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+    return responses.select(StructType.fromDDL(schemas.TABLES[name]).names)
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """Read a hand-kept text file, such as the station catalogue, one row per line."""
     return spark.read.text(path).toDF(column)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 import pytest
 
 from galewatch import cli
@@ -35,6 +38,30 @@ def test_both_feeds_and_the_risk_job_meet_on_a_topic(spark, run, awkward_dir, tm
     assert "Risque de chaleur" in capsys.readouterr().out
 
 
+def test_responses_saved_as_files(spark, run, tmp_path):
+    # The documents are made up for the test.
+    city = "São Paulo + 100%"
+    documents = {
+        f"cities/{city}/1.json": {"main": {"temp": 41, "humidity": 10}},
+        "cities/Unwatched/1.json": {"main": {"temp": 41}},
+        "stations/1.json": {"stations": [{"id": "A", "name": "Col"}], "hourly": {"A": [{"humidite": "50"}]}},
+    }
+    for name, document in documents.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(json.dumps(document, indent=2))
+        os.utime(tmp_path / name, (86400, 86400))
+    (tmp_path / "cities.txt").write_text(city, encoding="utf-8")
+
+    common = "--city-responses ~cities --watchlist ~cities.txt --json-files --topic ~topic"
+    run(f"city-stream {common} --output ~city --once")
+    run(f"feeds-to-alerts {common} --station-responses ~stations --station A --output ~all")
+    assert FolderTopic(str(tmp_path / "topic")).read(spark).count() == 3
+    assert tuples(spark.read.parquet(str(tmp_path / "all/risk/alerts")), "location", "timestamp", "level") == [
+        ("Col", None, "modéré"),
+        (city, "1970-01-02 00:00:00", "extrême"),
+    ]
+
+
 def test_station_load_takes_a_catalogue_file_or_ids_and_a_period(spark, run, tmp_path):
     (tmp_path / "stations.txt").write_text("stations[]=A1&\nstations[]=B&\n")
     inputs = "station-load --readings @station_readings --directory @station_directory"

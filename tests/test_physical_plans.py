@@ -76,7 +76,7 @@ def test_number_of_shuffles(unbroadcast, sample_dir, name, shuffles):
     assert plan(QUERIES[name](unbroadcast, sample_dir)).count("Exchange") == shuffles
 
 
-def test_only_documents_in_few_files_are_spread_before_parsing(unbroadcast, tmp_path):
+def test_only_documents_in_few_row_groups_are_spread_before_parsing(unbroadcast, tmp_path):
     cores = unbroadcast.sparkContext.defaultParallelism
     tables = {"topic_messages": [message()] * cores}
     one, many = (write_tables(str(tmp_path / str(files)), tables, files) for files in (1, cores + 1))
