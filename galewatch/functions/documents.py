@@ -19,6 +19,7 @@ def utf8_text(payload: ColumnOrName) -> Column:
 
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
+    """``from_json`` without its tolerance for single quotes and bare NaN."""
     return F.from_json(text, schema, STRICT_JSON)
 
 
@@ -60,6 +61,7 @@ def mark_strings(text: ColumnOrName) -> Column:
 
 
 def unmarked(text: ColumnOrName) -> Column:
+    """A name or string that was parsed from the output of `mark_strings`, as it was before."""
     return F.substr(text, F.lit(2))
 
 

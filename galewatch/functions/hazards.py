@@ -67,6 +67,7 @@ class Hazard(ABC):
         return self.levels[0]
 
     def ordered(self, order: Order) -> tuple[str, ...]:
+        """The levels from rank 0 upwards."""
         if Order(order) is Order.SEVERITY:
             return self.levels
         return tuple(sorted(self.levels, key=str.encode))
@@ -77,6 +78,7 @@ class Hazard(ABC):
         return self._rule(ranks, measures)
 
     def label(self, rank: ColumnOrName, order: Order = Order.SEVERITY) -> Column:
+        """The label for a rank that was given in the same ``order``."""
         return F.get(F.lit(list(self.ordered(order))), column(rank))
 
     def level_of(self, **measures: Column) -> Column:

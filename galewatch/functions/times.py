@@ -61,6 +61,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A moment as a literal, read as UTC if it has no time zone."""
     return F.lit(as_utc(moment))
 
 

@@ -18,6 +18,8 @@ from galewatch.sources.store import write_table
 
 
 class RiskTables(NamedTuple):
+    """The two stored tables of the risk job."""
+
     summary: DataFrame
     alerts: DataFrame
 

@@ -18,14 +18,17 @@ REJECTED_CITY_SCHEMA = "response_id bigint, city string, fetched_at timestamp, b
 
 
 def rejected_cities_table(folder: str) -> Table:
+    """The watched cities' polls that held no measures."""
     return Table(folder, "rejected_city_responses", REJECTED_CITY_SCHEMA)
 
 
 def unreadable_stations_table(folder: str) -> Table:
+    """The station responses that held no readings."""
     return Table(folder, "unreadable_station_responses", "response_id bigint, fetched_at timestamp, body string")
 
 
 def unknown_stations_table(folder: str) -> Table:
+    """The raw readings of stations that their own response did not name."""
     schema = "response_id bigint, fetched_at timestamp, station_id string, position int, reading string"
     return Table(folder, "unknown_station_readings", schema)
 

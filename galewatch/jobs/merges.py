@@ -44,6 +44,7 @@ class ObservationArchive:
         self.table.load(_with_day(latest_observations(observations)))
 
     def merge(self, messages: DataFrame, merge_name: str) -> None:
+        """Merge each location and time's last message, recording ``merge_name`` on the rows it changes."""
         incoming = timed_observations(messages, OBSERVATION_FIELDS)
         incoming = incoming.select(*_ARCHIVED_FIELDS, "observed_at", "arrived_at", "message_id")
         candidates = latest_rows(incoming, self.table.keys, ["arrived_at", "message_id"])
@@ -69,6 +70,7 @@ class ReadingArchive:
         self.table.load(_with_day(latest.withColumnRenamed("loaded_at", "received_at")))
 
     def merge(self, responses: DataFrame, merge_name: str) -> None:
+        """Merge each station and time's last fetched reading, whether or not the station is named."""
         order = ["fetched_at", "response_id", "position"]
         incoming = typed_readings(stations.flatten_responses(responses), STORED_MEASURES)
         candidates = latest_rows(incoming.select(*self.table.keys, *STORED_MEASURES, *order), self.table.keys, order)
@@ -100,6 +102,7 @@ class StoredSummary:
 
 
 def daily_risk_table(folder: str) -> Table:
+    """The table that `refresh_daily_risk` maintains."""
     return Table(folder, "daily_risk", f"location string, day date, observations bigint, {label_schema()}", ("day",))
 
 

@@ -28,6 +28,8 @@ STANDARD_PRESSURE = 1013
 
 
 class StationModel(Protocol):
+    """The three steps that every model here has."""
+
     def prepare(self, readings: DataFrame) -> DataFrame: ...
 
     def train(self, prepared: DataFrame, before: datetime) -> None: ...

@@ -16,6 +16,7 @@ INITIAL_LOAD = "initial load"
 
 
 def take_incoming(stored: Column, incoming: Column) -> Column:
+    """The incoming row always wins."""
     return incoming
 
 

@@ -13,6 +13,7 @@ from galewatch.session import cached
 from galewatch.sources.files import claim, path_exists
 
 BATCH_ID = "batch_id"
+_SNAPSHOT = "snapshot"
 
 
 def shard(key: str, shards: int) -> Column:
@@ -76,7 +77,7 @@ class Table:
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         claim(rows.sparkSession, self.folder, self.name)
         rows = rows.select(self._columns())
-        layout = [name for name in self.partition_by if name != BATCH_ID]
+        layout = [name for name in self.partition_by if name not in (BATCH_ID, _SNAPSHOT)]
         if layout:
             # Few files per partition, while a busy partition is still split between tasks.
             rows = rows.hint("rebalance", *layout)
@@ -94,6 +95,7 @@ def partition_values(rows: DataFrame, partition: str) -> list[str]:
 
 
 def in_partitions(partition: Column, values: list[str]) -> Column:
+    """A filter for the result of `partition_values`, with which Spark skips all other folders."""
     return partition.cast("string").isin(values)
 
 
@@ -109,6 +111,34 @@ def batch_table(folder: str, name: str, schema: str, *partition_by: str) -> Tabl
     return Table(folder, name, f"{schema}, {BATCH_ID} bigint", (*partition_by, BATCH_ID))
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A table that is replaced whole after every micro-batch, while others are reading it.
+
+    A plain overwrite would leave it empty for as long as the batch takes, which for a table of
+    alerts reads as all clear. Its rows therefore form one partition, ``snapshot=current``, that
+    stays in place until its successor is complete.
+    """
+
+    folder: str
+    name: str
+    schema: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark).drop(_SNAPSHOT)
+
+    def replace(self, rows: DataFrame) -> None:
+        with cached(rows):
+            current = rows.withColumn(_SNAPSHOT, F.lit("current"))
+            self._table.replace_partitions(current)
+            if rows.isEmpty():
+                self._table.replace(current)
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.folder, self.name, f"{self.schema}, {_SNAPSHOT} string", (_SNAPSHOT,))
+
+
 @dataclass(frozen=True)
 class CarriedState:
     """Rows that one micro-batch hands to the next.
@@ -122,6 +152,7 @@ class CarriedState:
     schema: str
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the previous batch saved, and nothing for the first."""
         rows = self._slot(batch_id - 1).read(spark)
         return rows if batch_id > 0 else rows.limit(0)
 

@@ -23,6 +23,8 @@ _OFFSET_BITS = 44
 
 
 class Topic(Protocol):
+    """What producers and consumers need from a topic."""
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append rows of ``key, value, source_id``. ``delivery`` names this set of messages."""
 
@@ -123,6 +125,7 @@ def scram_login(username: str, password: str) -> dict[str, str]:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that Spark's Kafka sink takes, with ``source_id`` as a header."""
     source = F.col("source_id").cast("string").cast("binary")
     header = F.struct(F.lit("source_id").alias("key"), source.alias("value"))
     return messages.select("key", "value", F.when(source.isNotNull(), F.array(header)).alias("headers"))

@@ -12,7 +12,7 @@ from galewatch.operators.messages import timed_observations
 from galewatch.operators.upserts import KeyedTable, newest_by
 from galewatch.schemas import observation_schema
 from galewatch.session import cached
-from galewatch.sources.store import Table, shard
+from galewatch.sources.store import Snapshot, shard
 from galewatch.streaming.job import StreamJob
 
 
@@ -53,7 +53,7 @@ class SilentLocationStream(StreamJob):
     def __init__(self, folder: str, patience: int = 12 * HOUR):
         super().__init__(folder)
         self.patience = patience
-        self.table = Table(folder, "silent", "location string, last_seen timestamp, silent_seconds bigint")
+        self.table = Snapshot(folder, "silent", "location string, last_seen timestamp, silent_seconds bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
         credible = timed_observations(source).where(F.col("observed_at") <= F.col("arrived_at"))

@@ -11,7 +11,7 @@ from galewatch.operators import series
 from galewatch.operators.labels import highest_ranks, rank_columns, ranks_to_labels, with_ranks
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached, materialize
-from galewatch.sources.store import BATCH_ID, CarriedState, Table, batch_table
+from galewatch.sources.store import BATCH_ID, CarriedState, Snapshot, batch_table
 from galewatch.streaming.job import StreamJob
 
 _SPELL = ", ".join(
@@ -42,7 +42,7 @@ class ExpiringRiskStream(StreamJob):
         super().__init__(folder)
         self.max_idle, self.max_delay = max_idle, max_delay
         self.state = CarriedState(folder, "state", _SPELL)
-        self.live = Table(folder, "live", _SPELL)
+        self.live = Snapshot(folder, "live", _SPELL)
         self.expired = batch_table(folder, "expired", _SPELL)
         self.late = batch_table(folder, "late", f"{schemas.MESSAGE}, delay_seconds bigint")
 

@@ -16,7 +16,7 @@ from galewatch.operators.messages import parse_messages
 from galewatch.operators.summary import ALERT_SCHEMA, SummaryRules, alerts, summarize
 from galewatch.schemas import RISK_FIELDS, TABLES
 from galewatch.session import materialize
-from galewatch.sources.store import Table, batch_table
+from galewatch.sources.store import Snapshot, batch_table
 from galewatch.streaming.job import StreamJob
 
 Handler = Callable[[DataFrame, int], None]
@@ -50,8 +50,8 @@ class RiskSummaryStream(StreamJob):
         self.rules, self.handler = rules, handler
 
     @property
-    def table(self) -> Table:
-        return Table(self.folder, "summary", f"{self.rules.schema}, messages bigint")
+    def table(self) -> Snapshot:
+        return Snapshot(self.folder, "summary", f"{self.rules.schema}, messages bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return summarize(parse_messages(source, RISK_FIELDS), self.rules, F.count("*").alias("messages"))
@@ -68,8 +68,8 @@ class RiskAlertStream(RiskSummaryStream):
     name = "risk_alerts"
 
     @property
-    def table(self) -> Table:
-        return Table(self.folder, "alerts", ALERT_SCHEMA)
+    def table(self) -> Snapshot:
+        return Snapshot(self.folder, "alerts", ALERT_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return alerts(super().transform(source), self.rules.hazards)
@@ -93,7 +93,7 @@ class StationRiskStream(StreamJob):
         self.directory = directory
         labels = label_schema(STATION_HAZARDS)
         schema = f"station_id string, name string, readings bigint, last_reading timestamp, {labels}"
-        self.table = Table(folder, "stations", schema)
+        self.table = Snapshot(folder, "stations", schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         measures = {"temperature": plain_decimal("temperature"), "vent": plain_decimal("vent_moyen")}

@@ -12,7 +12,7 @@ from galewatch.operators.labels import highest_ranks, label_schema, ranks_to_lab
 from galewatch.operators.messages import timed_observations
 from galewatch.operators.upserts import KeyedTable
 from galewatch.schemas import RISK_FIELDS
-from galewatch.sources.store import Table
+from galewatch.sources.store import Snapshot
 from galewatch.streaming.job import STATE_ON_DISK, StreamJob
 
 
@@ -82,7 +82,7 @@ class FrostSessionStream(StreamJob):
         super().__init__(folder)
         self.max_pause = max_pause
         span = "location string, started_at timestamp, ended_at timestamp"
-        self.table = Table(folder, "sessions", f"{span}, messages bigint, lowest float, level string")
+        self.table = Snapshot(folder, "sessions", f"{span}, messages bigint, lowest float, level string")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (

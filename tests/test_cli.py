@@ -34,7 +34,8 @@ def test_both_feeds_and_the_risk_job_meet_on_a_topic(spark, run, awkward_dir, tm
     run("risk --topic ~topic --output ~risk --once")
     run(f"station-feed {stations} --topic ~topic --output ~station")
     run("risk --topic ~topic --output ~risk --once --console")
-    assert_matches_statement(spark.read.parquet(str(tmp_path / "risk/alerts")), "feeds_to_alerts", awkward_dir)
+    alerts = spark.read.parquet(str(tmp_path / "risk/alerts/snapshot=current"))
+    assert_matches_statement(alerts, "feeds_to_alerts", awkward_dir)
     assert "Risque de chaleur" in capsys.readouterr().out
 
 

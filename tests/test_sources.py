@@ -13,7 +13,7 @@ from galewatch.jobs import merges
 from galewatch.operators.messages import to_messages
 from galewatch.operators.summary import SummaryRules, summarize
 from galewatch.sources.inputs import read_table
-from galewatch.sources.store import CarriedState, Table
+from galewatch.sources.store import CarriedState, Snapshot, Table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, scram_login, to_kafka_records
 from tests.builders import at, frame, message, text
 from tests.compare import records, tuples
@@ -84,6 +84,16 @@ def test_a_table_never_replaces_a_folder_that_it_did_not_make(spark, tmp_path):
     assert (tmp_path / "summary" / "notes.txt").exists()
 
 
+def test_a_snapshot_outlasts_a_failed_replacement_and_can_become_empty(spark, tmp_path):
+    table = Snapshot(str(tmp_path), "alerts", "id bigint")
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="failed on purpose"):
+        table.replace(spark.range(1).where(F.assert_true(F.col("id") < 0, "failed on purpose").isNull()))
+    assert tuples(table.read(spark)) == [(0,), (1,)]
+    table.replace(spark.range(0))
+    assert tuples(table.read(spark)) == []
+
+
 def test_a_replayed_batch_finds_the_state_that_it_first_saw(spark, tmp_path):
     state = CarriedState(str(tmp_path), "state", "id bigint")
     for batch_id in (0, 0, 1, 2, 2):
