@@ -14,7 +14,7 @@ from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.operators.summary import SummaryRules, alerts, summarize
 from galewatch.schemas import OBSERVATION_FIELDS
 from galewatch.session import cached
-from galewatch.sources.store import write_table
+from galewatch.sources.store import gathered, write_table
 
 
 class RiskTables(NamedTuple):
@@ -48,7 +48,7 @@ def backfill_station_history(readings: DataFrame, directory: DataFrame, folder:
     set_aside = named.where(reason.isNotNull()).select(*readings.columns, reason.alias("reason"))
     return Sorted(
         write_table(history, folder, "observations", "day"),
-        write_table(set_aside, folder, "set_aside"),
+        write_table(gathered(set_aside), folder, "set_aside"),
     )
 
 
@@ -58,5 +58,5 @@ def validate_messages(messages: DataFrame, folder: str) -> Sorted:
     checked = with_verdict(parse_messages(messages)).withColumn("value", F.when(~sound, F.col("value")))
     with cached(checked):
         valid = checked.where(sound).select("message_id", "arrived_at", *OBSERVATION_FIELDS)
-        quarantined = checked.where(~sound).select(*messages.columns, "verdict")
+        quarantined = gathered(checked.where(~sound).select(*messages.columns, "verdict"))
         return Sorted(write_table(valid, folder, "valid"), write_table(quarantined, folder, "quarantine"))

@@ -10,8 +10,8 @@ from galewatch.operators.dedup import distinct_deliveries
 from galewatch.operators.messages import to_messages
 from galewatch.operators.stations import Period
 from galewatch.schemas import OBSERVATION_FIELDS
-from galewatch.session import cached
-from galewatch.sources.store import Table
+from galewatch.session import cached, materialize
+from galewatch.sources.store import Table, gathered
 from galewatch.sources.topics import Topic
 
 REJECTED_CITY_SCHEMA = "response_id bigint, city string, fetched_at timestamp, body string, reason string"
@@ -37,7 +37,7 @@ def publish_cities(responses: DataFrame, watchlist: DataFrame, topic: Topic, fol
     """Publish one message per usable poll of a watched city, and set the other polls aside."""
     with cached(parse_watched(responses, watchlist)) as parsed:
         topic.publish(to_messages(cities.city_observations(parsed), "response_id"))
-        rejected_cities_table(folder).replace(cities.rejected_city_responses(parsed))
+        rejected_cities_table(folder).replace(gathered(cities.rejected_city_responses(parsed)))
 
 
 def parse_watched(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def publish_stations(
         if period:
             observations = observations.where(period.holds("timestamp"))
         topic.publish(to_messages(observations, "response_id"))
-        unknown_stations_table(folder).replace(stations.raw_readings(lists.where(~F.col("known"))))
-        unreadable_stations_table(folder).replace(stations.unreadable_station_responses(parsed))
+        unknown_stations_table(folder).replace(gathered(stations.raw_readings(lists.where(~F.col("known")))))
+        unreadable_stations_table(folder).replace(gathered(stations.unreadable_station_responses(parsed)))
 
 
 def publish_period(
@@ -85,7 +85,7 @@ def publish_period(
     named = stations.with_station_name(
         readings.where(period.holds("dh_utc")), stations.of_stations(directory, wanted)
     )
-    observations = stations.station_observations(named)
+    observations = materialize(stations.station_observations(named))
     topic.publish(to_messages(observations, "reading_id"))
     return observations
 

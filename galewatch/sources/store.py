@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +36,14 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, of which there are none before the first write."""
-        if not self.exists(spark):
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(self.path).select(self._columns())
+        return self._read_folders(spark, [self.path])
+
+    def read_partitions(self, spark: SparkSession, values: Iterable[str]) -> DataFrame:
+        """The rows for some `partition_values` of the first partition column.
+
+        Unlike a filter on `read`, this does not even list the files of the other partitions.
+        """
+        return self._read_folders(spark, [f"{self.path}/{self.partition_by[0]}={value}" for value in values])
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
@@ -67,8 +72,13 @@ class Table:
         with cached(changes):
             touched = partition_values(changes, partition)
             if touched:
-                stored = self.read(changes.sparkSession).where(in_partitions(F.col(partition), touched))
-                self.replace_partitions(combine(stored, changes))
+                self.replace_partitions(combine(self.read_partitions(changes.sparkSession, touched), changes))
+
+    def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        present = [folder for folder in folders if path_exists(spark, folder)]
+        if not present:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*present).select(self._columns())
 
     def _columns(self) -> list[str]:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -85,6 +95,11 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """For a side output: each task finds only a few such rows, and would write a tiny file of them."""
+    return rows.hint("rebalance")
+
+
 def partition_values(rows: DataFrame, partition: str) -> list[str]:
     """The partitions that rows fall in: at most one value per calendar day or per shard.
 
@@ -94,11 +109,6 @@ def partition_values(rows: DataFrame, partition: str) -> list[str]:
     return sorted(row[0] for row in distinct.select(F.col(partition).cast("string")).collect())
 
 
-def in_partitions(partition: Column, values: list[str]) -> Column:
-    """A filter for the result of `partition_values`, with which Spark skips all other folders."""
-    return partition.cast("string").isin(values)
-
-
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Replace a table and return what it now holds."""
     table = Table(folder, name, rows.schema, partition_by)

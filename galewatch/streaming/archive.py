@@ -10,7 +10,7 @@ from galewatch.functions.times import utc_day
 from galewatch.operators.joins import lookup
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached
-from galewatch.sources.store import BATCH_ID, batch_table
+from galewatch.sources.store import BATCH_ID, batch_table, gathered
 from galewatch.streaming.job import STATE_ON_DISK, StreamJob
 
 
@@ -38,7 +38,7 @@ class TopicArchiveStream(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.archive.write_batch(batch.where(F.col("reason").isNull()), batch_id)
-            self.quarantine.write_batch(batch.where(F.col("reason").isNotNull()), batch_id)
+            self.quarantine.write_batch(gathered(batch.where(F.col("reason").isNotNull())), batch_id)
 
 
 class DedupStream(StreamJob):

@@ -11,7 +11,7 @@ from galewatch.operators import series
 from galewatch.operators.labels import highest_ranks, rank_columns, ranks_to_labels, with_ranks
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached, materialize
-from galewatch.sources.store import BATCH_ID, CarriedState, Snapshot, batch_table
+from galewatch.sources.store import BATCH_ID, CarriedState, Snapshot, batch_table, gathered
 from galewatch.streaming.job import StreamJob
 
 _SPELL = ", ".join(
@@ -62,7 +62,7 @@ class ExpiringRiskStream(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.late.write_batch(batch.where("late"), batch_id)
+            self.late.write_batch(gathered(batch.where("late")), batch_id)
             spells = materialize(self._spells(batch.where("not late"), self.state.before(batch.sparkSession, batch_id)))
         now = spells.agg(F.unix_micros(F.max("last_arrival"))).first()[0]
         idle = F.lit(now).cast("bigint") - F.unix_micros("last_arrival") > self.max_idle * 1_000_000

@@ -8,7 +8,7 @@ from galewatch.jobs.feeds import REJECTED_CITY_SCHEMA, parse_watched
 from galewatch.operators import cities
 from galewatch.operators.messages import to_messages
 from galewatch.session import cached
-from galewatch.sources.store import batch_table
+from galewatch.sources.store import batch_table, gathered
 from galewatch.sources.topics import Topic
 from galewatch.streaming.job import StreamJob
 
@@ -34,4 +34,4 @@ class CityFeedStream(StreamJob):
         with cached(parse_watched(batch, self.watchlist)) as parsed:
             messages = to_messages(cities.city_observations(parsed), "response_id")
             self.topic.publish(messages, f"{self.name}-{query_id}-{batch_id}")
-            self.rejected.write_batch(cities.rejected_city_responses(parsed), batch_id)
+            self.rejected.write_batch(gathered(cities.rejected_city_responses(parsed)), batch_id)

@@ -12,7 +12,7 @@ from galewatch.operators import series
 from galewatch.operators.labels import with_ranks
 from galewatch.operators.messages import timed_observations
 from galewatch.session import cached
-from galewatch.sources.store import Table, batch_table, in_partitions, partition_values
+from galewatch.sources.store import Table, batch_table, partition_values
 from galewatch.streaming.job import StreamJob
 
 
@@ -51,13 +51,14 @@ class FrostAfterRainStream(StreamJob):
         with cached(batch):
             self.evidence.write_batch(batch, batch_id)
             reach = F.array("day", F.when(F.col("wet"), utc_day(plus_seconds("observed_at", self.within))))
-            days = partition_values(batch.select(F.explode(F.array_compact(reach)).alias("day")), "day")
-        if days:
-            self.table.replace_partitions(self._warnings(self.evidence.read(batch.sparkSession), days))
-
-    def _warnings(self, evidence: DataFrame, days: list[str]) -> DataFrame:
-        touched, day_before = in_partitions(F.col("day"), days), in_partitions(F.date_add("day", 1), days)
-        frosts = evidence.where(F.col("frosty") & touched)
-        rains = evidence.where(F.col("wet") & (touched | day_before)).select("location", "observed_at").distinct()
-        matched = series.as_of(frosts, rains, "location", "observed_at", self.within)
-        return matched.withColumn("wet_at", F.col("event.observed_at")).where(F.col("wet_at").isNotNull())
+            touched = batch.select(F.explode(F.array_compact(reach)).alias("day"))
+            days = partition_values(touched, "day")
+            eves = partition_values(touched.select(F.date_sub("day", 1).alias("day")), "day")
+        if not days:
+            return
+        frosts = self.evidence.read_partitions(batch.sparkSession, days).where("frosty")
+        rains = self.evidence.read_partitions(batch.sparkSession, {*days, *eves}).where("wet")
+        wet_times = rains.select("location", "observed_at").distinct()
+        matched = series.as_of(frosts, wet_times, "location", "observed_at", self.within)
+        warnings = matched.withColumn("wet_at", F.col("event.observed_at")).where(F.col("wet_at").isNotNull())
+        self.table.replace_partitions(warnings)

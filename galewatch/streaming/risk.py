@@ -16,7 +16,7 @@ from galewatch.operators.messages import parse_messages
 from galewatch.operators.summary import ALERT_SCHEMA, SummaryRules, alerts, summarize
 from galewatch.schemas import RISK_FIELDS, TABLES
 from galewatch.session import materialize
-from galewatch.sources.store import Snapshot, batch_table
+from galewatch.sources.store import Snapshot, batch_table, gathered
 from galewatch.streaming.job import StreamJob
 
 Handler = Callable[[DataFrame, int], None]
@@ -124,7 +124,7 @@ class UnknownStationStream(StreamJob):
         self.table = batch_table(folder, "readings", TABLES["station_readings"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write_batch(stations.unmatched_readings(batch, self.directory), batch_id)
+        self.table.write_batch(gathered(stations.unmatched_readings(batch, self.directory)), batch_id)
 
 
 def station_risk_jobs(folder: str, directory: DataFrame) -> tuple[StationRiskStream, UnknownStationStream]:
