@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ DEFAULT_SETTINGS = {
 }
 
 _settings_lock = threading.RLock()
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
@@ -80,16 +82,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """Like `materialize`, but as a table, from which Spark learns the real size of the rows.
 
     A checkpoint inherits the estimate of the plan behind it, and that of a join is the product of
     its sides. In a loop of joins the number grows until planning takes longer than the work.
+    A loop names its previous step in ``replaces``, so that it holds two steps at most.
     """
     spark = rows.sparkSession
     path = run_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[step] = path
+    if replaces is not None:
+        discard(replaces)
+    return step
+
+
+def discard(step: DataFrame) -> None:
+    """Remove the table that `staged` wrote for ``step``. Any other DataFrame is left alone."""
+    if path := _step_folders.pop(step, None):
+        context = step.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
