@@ -2,16 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.llm import repeats
+from galewatch.llm import (
+    embedding_dedup,
+    minhash,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    reply_trees,
+    token_counts,
+    token_files,
+)
+from galewatch.llm.chat_template import read_chats
+from galewatch.llm.encoding import tokenizer_path
+from galewatch.llm.frames import labelled_sample
+from galewatch.session import run_folder
+
+BYTE_BPE = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+SEQUENCE_TOKENS = 2048
+QUALITY_THRESHOLD = 0.3
+DOMAIN_TARGETS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+DOMAIN_SAMPLE_ROWS = 10_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """The fifth of the ids whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.QualityModel:
+    labels = table(spark, data_dir, "labels").where(~held_out())
+    return quality_classifier.fit_classifier(table(spark, data_dir, "documents"), labels)
+
+
+def domain_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to `DOMAIN_SAMPLE_ROWS` of the documents listed in ``labels``, with their language as domain."""
+    ids = labelled_sample(table(spark, data_dir, "labels").select("doc_id"), DOMAIN_SAMPLE_ROWS)
+    listed = table(spark, data_dir, "documents").join(ids, "doc_id", "left_semi")
+    return listed.select("text", F.col("lang").alias("domain"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality, and whether that is enough to keep it."""
+    docs = table(spark, data_dir, "documents")
+    score = quality_classifier.quality_score(docs, quality_model(spark, data_dir))
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, read it back, and digest its turns and the text under its loss mask."""
+    chats = reply_trees.conversations(reply_trees.messages_of_turns(turns))
+    read = chats.select("conv_id", "text", read_chats(F.col("text"), F.col("loss_spans")).alias("read"))
+    lines = F.transform("read.turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("read.turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("read.loss_text").cast("long").alias("loss_chars"),
+        F.sha2("read.loss_text", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.93 within its label, and the component that they form."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), embedding_dedup.SubspaceJoin(0.93))
+
+
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as coded token ids; per document, what reading the files gives back."""
+    path = run_folder(spark, "tokens")
+    token_files.write_tokens(table(spark, data_dir, "documents"), path, tokenizer_path(BYTE_BPE), end_id=2)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, a digest of its ids and its place in a sequence of 2048 tokens at most."""
+    pieces = packing.cut_pieces(table(spark, data_dir, "documents"), tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component among those that share 80 % of their word pairs."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=2, percent=80))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the measures that the quality rules vote on, and their joint verdict."""
+    judged, _ = quality_rules.judge(table(spark, data_dir, "documents"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*base, "p_good")
+
+
+def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its tokens in the likeliest segmentation over the SentencePiece vocabulary."""
+    log_probs = token_counts.piece_log_probs(tokenizer_path(PIECE_MODEL))
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), log_probs)
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what goes and a digest of what stays when repeats of 100 bytes are removed."""
     cut = repeats.find_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=100)
@@ -23,3 +121,10 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its domain posterior, and how often a mix to `DOMAIN_TARGETS` draws it."""
+    plan = mixing.plan_mix(table(spark, data_dir, "documents"), domain_examples(spark, data_dir), DOMAIN_TARGETS)
+    row = F.struct("identity.doc_id", "n_tokens", "domain", "posterior", "rate", "copies")
+    return plan.select(F.inline(F.array_repeat(row, F.col("rows").cast("int"))))
