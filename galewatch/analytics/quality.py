@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     declared = field.isin(*OBSERVATION_FIELDS)
     mistyped = field.isin(*FLOAT_FIELDS) & (kind != "number")
     return (
-        documents.select("arrived_at", F.inline(last_entries("document")))
+        documents.select("arrived_at", F.inline(last_entries(F.map_keys("document"), F.map_values("document"))))
         .groupBy(unmarked("key").alias("field"), marked_kind("value").alias("kind"))
         .agg(
             F.count("*").alias("messages"),
@@ -163,16 +163,18 @@ def reporting_gaps(observations: DataFrame, longer_than: int = 6 * HOUR) -> Data
 def name_variants(observations: DataFrame) -> DataFrame:
     """Spellings that differ only in case, spacing or composed accents, mapped to the commonest."""
 
-    # Spark has no Unicode composition. This runs once per distinct spelling, not per observation.
-    @F.udf("string", useArrow=True)
-    def folded(spelling: str) -> str:
-        return re.sub(" +", " ", unicodedata.normalize("NFC", spelling).lower()).strip(" ")
+    # Spark has no Unicode composition. This only gets the distinct spellings that are not ASCII.
+    @F.arrow_udf("string")
+    def composed(names: pa.Array) -> pa.Array:
+        return pa.array([name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()], pa.string())
 
+    location = F.col("location")
+    lowered = F.coalesce(composed(F.when(F.octet_length(location) > F.length(location), location)), F.lower(location))
     spellings = materialize(
-        distinct_deliveries(observations.where(F.col("location").isNotNull()), "location")
+        distinct_deliveries(observations.where(location.isNotNull()), "location")
         .groupBy("location")
         .agg(F.count("*").alias("observations"))
-        .withColumn("folded", folded("location"))
+        .withColumn("folded", F.trim(F.regexp_replace(lowered, " +", " ")))
     )
     usual = (
         spellings.where(F.col("folded") != "")

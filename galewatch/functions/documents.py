@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from galewatch.functions import ColumnOrName, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEALED = "array<struct<seal: string>>"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# The opening quote of a string that, read as JSON text, might pass for a list or an object.
+_QUOTED_CONTAINER = r'"(?<!\\")(?=(?: |\\[tnr])*+(?:[\[{]|\\u00(?i:[57]b|20|0[9ad])))'
 _KIND_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
@@ -23,32 +28,34 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
 
-def parse_whole(text: ColumnOrName, document_type: str) -> Column:
-    """Parse into ``struct<document, complete, troubled>``, for `whole_document` to read.
+def is_one_object(text: ColumnOrName) -> Column:
+    """Whether ``text`` is exactly one JSON object.
 
-    ``from_json`` alone gives the same row of nulls for ``{}`` and for rubbish, and ignores
-    whatever follows a document. Here the text is enclosed in an outer object, whose last field
-    the parser reaches only after exactly one JSON value.
+    ``from_json`` alone gives the same row of nulls for ``{}`` and for rubbish, ignores whatever follows
+    a document, and can step over broken syntax when it recovers from a field of the wrong type. Here
+    no field is read. The text is put in a list, ahead of a seal that it cannot forge, since the seal
+    is its own hash; the seal is the second of two entries only after one whole value.
     """
-    enclosed = F.concat(F.lit('{"document":'), column(text), F.lit(',"complete":true}'))
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "troubled"}
-    return F.from_json(enclosed, f"document {document_type}, complete boolean, troubled string", options)
+    seal = F.xxhash64(text).cast("string")
+    listed = parse_json(F.concat(F.lit("["), column(text), F.lit(',{"seal":"'), seal, F.lit('"}]')), _SEALED)
+    sealed = F.transform(listed, lambda entry, at: entry.isNotNull() & ((entry["seal"] == seal) | (at == 0)))
+    return F.coalesce(sealed == F.array(F.lit(True), F.lit(True)), F.lit(False))
 
 
-def whole_document() -> Column:
-    """The ``document`` from the columns of `parse_whole`, or null if its text was not valid JSON.
+def without_quoted(entries: Column, text: ColumnOrName, read: Callable[[Column], Column]) -> Column:
+    """``entries``, with null for those that only look like a list or an object but are strings.
 
-    The parser recovers from a field of the wrong type, and in doing so can step over broken
-    syntax too. Text that gave it any trouble is therefore checked again without reading fields.
+    Entries that are read as text lose their JSON type. ``read`` gives the same entries as text from
+    the JSON ``text``, and is only applied if that holds such a string at all.
     """
-    sound = F.col("troubled").isNull() | parse_json("troubled", "complete boolean")["complete"]
-    return F.when(F.col("complete") & sound, F.col("document"))
+    marked = read(F.regexp_replace(text, _QUOTED_CONTAINER, r'"\\"'))
+    sifted = F.zip_with(entries, marked, lambda entry, twin: F.when(~twin.startswith('"'), entry))
+    return F.when(column(text).rlike(_QUOTED_CONTAINER), sifted).otherwise(entries)
 
 
-def last_entries(mapping: ColumnOrName) -> Column:
-    """The entries of a parsed JSON object. Of a name that repeats, only the last counts."""
-    names, entries = F.map_keys(mapping), F.map_entries(mapping)
-    count = F.size(names)
+def last_entries(names: Column, values: Column) -> Column:
+    """The ``key`` and ``value`` of a parsed JSON object's entries. Of a repeated name, only the last counts."""
+    entries, count = F.arrays_zip(names.alias("key"), values.alias("value")), F.size(names)
     last_only = F.filter(
         entries, lambda entry, at: F.array_position(F.reverse(names), entry["key"]) == count - at
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galewatch.operators import cities, stations
 from galewatch.operators.dedup import distinct_deliveries
+from galewatch.operators.joins import lookup
 from galewatch.operators.messages import to_messages
 from galewatch.operators.stations import Period
 from galewatch.schemas import OBSERVATION_FIELDS
@@ -53,6 +54,17 @@ def catalogued_observations(lists: DataFrame, coupled_rain: bool = True) -> Data
     return observations.withColumn("extra_fields", stations.unknown_fields())
 
 
+def sorted_lists(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In one pass: each wanted station's list, ``known`` or not, and each response that is not ``readable``."""
+    readable = F.col("lists").isNotNull()
+    lists = stations.parse_station_responses(responses).select(
+        "response_id", "fetched_at", readable.alias("readable"), F.when(~readable, F.col("body")).alias("body"), "lists"
+    )
+    lists = lists.select("*", F.inline_outer("lists")).drop("lists")
+    marked = lookup(lists, wanted.select("station_id", F.lit(True).alias("wanted")).distinct(), "station_id", "left")
+    return marked.where(F.col("wanted") | ~F.col("readable")).drop("wanted")
+
+
 def publish_stations(
     responses: DataFrame,
     wanted: DataFrame,
@@ -66,16 +78,13 @@ def publish_stations(
     Responses without readings are set aside. So are the readings of a station that its response
     does not name: published without a location, they would raise alerts for nowhere.
     """
-    parsed = stations.parse_station_responses(responses)
-    parsed = parsed.withColumn("body", F.when(F.col("lists").isNull(), F.col("body")))
-    with cached(parsed):
-        lists = stations.of_stations(stations.station_lists(parsed), wanted)
-        observations = catalogued_observations(lists, coupled_rain)
+    with cached(sorted_lists(responses, wanted)) as lists:
+        observations = catalogued_observations(lists.drop("body", "readable"), coupled_rain)
         if period:
             observations = observations.where(period.holds("timestamp"))
         topic.publish(to_messages(observations, "response_id"))
         unknown_stations_table(folder).replace(gathered(stations.raw_readings(lists.where(~F.col("known")))))
-        unreadable_stations_table(folder).replace(gathered(stations.unreadable_station_responses(parsed)))
+        unreadable_stations_table(folder).replace(gathered(lists.where(~F.col("readable"))))
 
 
 def publish_period(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.functions import ColumnOrName
-from galewatch.functions.documents import parse_whole, whole_document
+from galewatch.functions.documents import is_one_object, parse_json
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,8 +23,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_document(rows: DataFrame, text: ColumnOrName, document_type: str) -> DataFrame:
     """Add ``document``: the parsed text, or null unless it is exactly one JSON object."""
-    parsed = rows.select("*", F.inline(F.array(parse_whole(text, document_type))))
-    return computed_once(parsed, document=whole_document()).drop("complete", "troubled")
+    return computed_once(rows, document=F.when(is_one_object(text), parse_json(text, document_type)))
 
 
 def struct_of(schema: str) -> str:

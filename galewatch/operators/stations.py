@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch import schemas
-from galewatch.functions.documents import last_entries, parse_json
+from galewatch.functions.documents import last_entries, parse_json, without_quoted
 from galewatch.functions.measures import feels_like, plain_decimal
 from galewatch.functions.times import as_utc, moment_text, valid_time
 from galewatch.operators.columns import computed_once, struct_of, with_document
@@ -30,10 +31,15 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
     Names come from the response's own station list, in which the last entry for an id wins, so
     no join is needed. ``lists`` is null if the body has no object ``hourly``.
     """
-    listing = F.transform("document.stations", lambda entry: parse_json(entry, "id string, name string"))
+
+    def reread(body: Column) -> Column:
+        return parse_json(body, schemas.STATION_DOCUMENT)
+
+    listed = without_quoted(F.col("document.stations"), "body", lambda body: reread(body)["stations"])
     parsed = computed_once(
         with_document(responses, "body", struct_of(schemas.STATION_DOCUMENT)),
-        newest_first=F.reverse(listing),
+        newest_first=F.reverse(F.transform(listed, lambda entry: parse_json(entry, "id string, name string"))),
+        readings=without_quoted(F.map_values("document.hourly"), "body", lambda body: F.map_values(reread(body)["hourly"])),
     )
     parsed = computed_once(parsed, listed_ids=F.col("newest_first.id"))
 
@@ -46,15 +52,11 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
             entry["value"].alias("readings"),
         )
 
-    entries = F.filter(last_entries("document.hourly"), lambda entry: entry["key"] != PARAMETERS_ENTRY)
+    hourly = last_entries(F.map_keys("document.hourly"), F.col("readings"))
+    entries = F.filter(hourly, lambda entry: entry["key"] != PARAMETERS_ENTRY)
     return parsed.select(*responses.columns, F.transform(entries, station_list).alias("lists"))
 
 
-def unreadable_station_responses(parsed: DataFrame) -> DataFrame:
-    """Refusals, cut-off bodies and other responses without readings, as they were stored."""
-    return parsed.where(F.col("lists").isNull()).select("response_id", "fetched_at", "body")
-
-
 def station_lists(parsed: DataFrame) -> DataFrame:
     """One row per response and station. Filter here, before the readings are unpacked."""
     return parsed.select("response_id", "fetched_at", F.inline("lists"))
@@ -63,7 +65,8 @@ def station_lists(parsed: DataFrame) -> DataFrame:
 def raw_readings(lists: DataFrame) -> DataFrame:
     """One row per reading, with its ``position`` in the list and its JSON text as ``reading``."""
     kept = [name for name in lists.columns if name != "readings"]
-    unpacked = F.posexplode(parse_json("readings", "array<string>")).alias("position", "reading")
+    entries = partial(parse_json, schema="array<string>")
+    unpacked = F.posexplode(without_quoted(entries("readings"), "readings", entries)).alias("position", "reading")
     return lists.select(*kept, unpacked).where(F.col("reading").startswith("{"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import product
 import uuid
 
 from hypothesis import HealthCheck, given, settings
@@ -47,12 +48,16 @@ def test_anything_but_one_utf8_object_is_unreadable(spark):
     assert parsed(spark, *values) == [None] * len(values)
 
 
-def test_no_cut_off_or_punctured_document_passes_for_a_whole_one(spark):
+def test_no_cut_off_spliced_or_extended_document_passes_for_a_whole_one(spark):
     whole = (
         '{"coord":{"lon":-42.5,"lat":4e1},"weather":[{"description":"a \\"b\\" \\u00e9"},null],'
         '"main":{"temp":"n/a","pressure":1018,"humidity":true},"wind":{"speed":3.25},"cod":200}'
     )
     texts = [whole[:end] for end in range(len(whole) + 1)] + [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
+    glue = [",", "}", "]", " ", '"', "{", "[", "null", '"pression":1000', ',"complete":true}', ',{"seal":"0"}', whole]
+    texts += ["".join(parts) for count in (1, 2, 3) for tail in product(glue, repeat=count) for parts in ((whole, *tail), (*tail, "{}"))]
+    texts += ['{"location":"A"},"document":{"location":"B"}', '{"main":{"temp":1}},"wind":{"speed":3}']
+    texts += [whole[:at] + whole[start:] for at in range(0, len(whole), 3) for start in range(0, len(whole), 5)]
     bodies = frame(spark, "text string", [{"text": text} for text in texts])
     rows = with_document(bodies, "text", f"struct<{CITY_DOCUMENT}>")
 
