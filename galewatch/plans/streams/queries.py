@@ -15,7 +15,7 @@ from galewatch.operators.labels import label_columns
 from galewatch.operators.messages import parse_messages
 from galewatch.session import run_folder
 from galewatch.sources.inputs import read_table, stream_files, stream_table
-from galewatch.sources.store import BATCH_ID
+from galewatch.sources.log import BATCH_ID
 from galewatch.sources.topics import FolderTopic, land
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
 from galewatch.streaming.conditions import LatestConditionsStream, SilentLocationStream
@@ -109,7 +109,7 @@ def stream_frost_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_frost_after_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ice warnings: frost within six hours after rain, whichever message arrives first."""
-    return _run_on_topic(spark, data_dir, FrostAfterRainStream).table.read(spark).drop("day")
+    return _run_on_topic(spark, data_dir, FrostAfterRainStream).table.read(spark)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

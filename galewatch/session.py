@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galewatch.sources.files import OwnFolders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # No result depends on these settings. They only suit the shape of the work.
@@ -25,6 +26,7 @@ DEFAULT_SETTINGS = {
 }
 
 _settings_lock = threading.RLock()
+_run_folders = OwnFolders()
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -73,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/galewatch/{name}-{uuid.uuid4().hex}"
+    return _run_folders.new(f"{shared_folder(spark)}/galewatch/{name}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -102,9 +104,7 @@ def staged(rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
 def discard(step: DataFrame) -> None:
     """Remove the table that `staged` wrote for ``step``. Any other DataFrame is left alone."""
     if path := _step_folders.pop(step, None):
-        context = step.sparkSession.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        _run_folders.remove(step.sparkSession, path)
 
 
 @contextmanager

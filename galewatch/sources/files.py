@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,23 +36,30 @@ def claim(spark: SparkSession, folder: str, name: str) -> None:
     ensure_folder(spark, record)
 
 
-def is_small_and_unsplittable(spark: SparkSession, path: str, row_groups: int, size: int) -> bool:
-    """Whether the Parquet data at ``path`` has at most so many row groups and bytes.
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in a folder, which need not exist."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
 
-    A row group is read by a single task. The search ends as soon as either limit is passed.
-    """
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return False
-    parquet, files = spark._jvm.org.apache.parquet.hadoop, file_system.listFiles(location, True)
-    while row_groups >= 0 and size >= 0 and files.hasNext():
-        status = files.next()
-        if status.getPath().getName().endswith(".parquet"):
-            file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
-            reader = parquet.ParquetFileReader.open(file)
-            try:
-                row_groups -= max(1, reader.getRowGroups().size())
-            finally:
-                reader.close()
-            size -= status.getLen()
-    return row_groups >= 0 and size >= 0
+
+class OwnFolders:
+    """Hands out new, unique paths, and removes none but those."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        return self.add(f"{prefix}-{uuid.uuid4().hex}")
+
+    def add(self, path: str) -> str:
+        """Take in a path that is about to be made, and is named after one from `new`."""
+        self._made.add(path)
+        return path
+
+    def remove(self, spark: SparkSession, path: str) -> None:
+        """Remove a folder that was named here. Any other path is left alone."""
+        if path in self._made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            self._made.discard(path)

@@ -10,33 +10,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from galewatch import schemas
-from galewatch.sources.files import is_small_and_unsplittable
-
-_DOCUMENT_IDS = {"topic_messages": "message_id", "city_responses": "response_id", "station_responses": "response_id"}
-_FEW_ROW_GROUPS = 16
-_BYTES_PER_TASK = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share out documents that lie in too few row groups to keep the cores busy with parsing.
-
-    Only an input that would not fill one wave of tasks is shuffled. A large one never is.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    few = min(cores // 2, _FEW_ROW_GROUPS)
-    if name in _DOCUMENT_IDS and is_small_and_unsplittable(spark, path, few, cores * _BYTES_PER_TASK):
-        return rows.repartition(cores, _DOCUMENT_IDS[name])
-    return rows
-
-
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder that has the columns of the input table ``name``."""
-    return _spread(spark.read.schema(schemas.TABLES[name]).parquet(path), path, name)
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,8 +42,7 @@ def stream_files(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream."""
-    path = table_path(data_dir, name)
-    return _spread(stream_files(spark, path, schemas.TABLES[name]), path, name)
+    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_response_files(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galewatch.session import cached
-from galewatch.sources.files import claim, path_exists
+from galewatch.sources.files import OwnFolders, claim, ensure_folder, names_in, path_exists
 
-BATCH_ID = "batch_id"
 _SNAPSHOT = "snapshot"
 
 
@@ -51,6 +50,8 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._overwrite(rows, "static")
+        for draft in self._unfinished(rows.sparkSession):
+            ensure_folder(rows.sparkSession, f"{draft}/_done")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions that ``rows`` fall in.
@@ -62,17 +63,37 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
         self._overwrite(rows, "dynamic")
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch to a table partitioned by ``batch_id``. A replay replaces itself."""
-        self.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
-
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``."""
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
+
+        The new version is stored in full before it is swapped in. Should the application die during the
+        swap, the next merge finishes it first, so nothing is lost.
+        """
         (partition,) = self.partition_by
+        spark, drafts = changes.sparkSession, OwnFolders()
+        for draft in self._unfinished(spark):
+            self._swap_in(spark, draft)
         with cached(changes):
             touched = partition_values(changes, partition)
             if touched:
-                self.replace_partitions(combine(self.read_partitions(changes.sparkSession, touched), changes))
+                draft = drafts.new(f"{self._drafts}/merge")
+                combine(self.read_partitions(spark, touched), changes).select(self._columns()).write.parquet(draft)
+                ensure_folder(spark, f"{draft}/_ready")
+                self._swap_in(spark, draft)
+                drafts.remove(spark, drafts.add(f"{draft}/_ready"))
+                drafts.remove(spark, draft)
+
+    @property
+    def _drafts(self) -> str:
+        return f"{self.folder}/_drafts/{self.name}"
+
+    def _unfinished(self, spark: SparkSession) -> list[str]:
+        drafts = [f"{self._drafts}/{name}" for name in names_in(spark, self._drafts)]
+        return [one for one in drafts if path_exists(spark, f"{one}/_ready") and not path_exists(spark, f"{one}/_done")]
+
+    def _swap_in(self, spark: SparkSession, draft: str) -> None:
+        self.replace_partitions(spark.read.schema(self.schema).parquet(draft))
+        ensure_folder(spark, f"{draft}/_done")
 
     def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         present = [folder for folder in folders if path_exists(spark, folder)]
@@ -87,7 +108,7 @@ class Table:
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         claim(rows.sparkSession, self.folder, self.name)
         rows = rows.select(self._columns())
-        layout = [name for name in self.partition_by if name not in (BATCH_ID, _SNAPSHOT)]
+        layout = [name for name in self.partition_by if name != _SNAPSHOT]
         if layout:
             # Few files per partition, while a busy partition is still split between tasks.
             rows = rows.hint("rebalance", *layout)
@@ -116,11 +137,6 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     return table.read(rows.sparkSession)
 
 
-def batch_table(folder: str, name: str, schema: str, *partition_by: str) -> Table:
-    """An append-only table for `Table.write_batch`."""
-    return Table(folder, name, f"{schema}, {BATCH_ID} bigint", (*partition_by, BATCH_ID))
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A table that is replaced whole after every micro-batch, while others are reading it.

@@ -10,7 +10,8 @@ from galewatch.functions.times import utc_day
 from galewatch.operators.joins import lookup
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached
-from galewatch.sources.store import BATCH_ID, batch_table, gathered
+from galewatch.sources.log import BATCH_ID, BatchLog
+from galewatch.sources.store import gathered
 from galewatch.streaming.job import STATE_ON_DISK, StreamJob
 
 
@@ -22,8 +23,8 @@ class TopicArchiveStream(StreamJob):
     def __init__(self, folder: str):
         super().__init__(folder)
         fields = f"message_id bigint, {schemas.observation_schema()}, observed_at timestamp, arrived_at timestamp"
-        self.archive = batch_table(folder, "archive", f"{fields}, day date", "day")
-        self.quarantine = batch_table(folder, "quarantine", f"{schemas.MESSAGE}, reason string")
+        self.archive = BatchLog(folder, "archive", f"{fields}, day date", partition_by=["day"])
+        self.quarantine = BatchLog(folder, "quarantine", f"{schemas.MESSAGE}, reason string")
 
     def transform(self, source: DataFrame) -> DataFrame:
         reason = (
@@ -55,7 +56,7 @@ class DedupStream(StreamJob):
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        self.table = batch_table(folder, "messages", f"{schemas.MESSAGE}, supersedes boolean")
+        self.table = BatchLog(folder, "messages", f"{schemas.MESSAGE}, supersedes boolean")
 
     def transform(self, source: DataFrame) -> DataFrame:
         arrival = F.struct("arrived_at", "message_id")

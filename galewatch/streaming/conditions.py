@@ -7,37 +7,35 @@ from pyspark.sql import functions as F
 
 from galewatch.functions.times import HOUR, seconds_between
 from galewatch.operators.dedup import latest_rows
-from galewatch.operators.labels import classify, label_schema
+from galewatch.operators.labels import classify
 from galewatch.operators.messages import timed_observations
-from galewatch.operators.upserts import KeyedTable, newest_by
 from galewatch.schemas import observation_schema
 from galewatch.session import cached
-from galewatch.sources.store import Snapshot, shard
+from galewatch.sources.log import BatchLog
+from galewatch.sources.store import Snapshot
 from galewatch.streaming.job import StreamJob
 
 
 class LatestConditionsStream(StreamJob):
-    """Each location's newest observation and its levels. The table itself is the only state."""
+    """Each location's newest observation and its levels. A batch adds a row per location that it holds."""
 
     name = "latest_conditions"
     newest = ("observed_at", "arrived_at", "message_id")
     measures = ("temperature", "vent", "humidite", "description")
 
-    def __init__(self, folder: str, shards: int = 8):
+    def __init__(self, folder: str):
         super().__init__(folder)
-        self.shards = shards
-        schema = (
-            "location string, message_id bigint, observed_at timestamp, arrived_at timestamp,"
-            f" {observation_schema(self.measures)}, {label_schema()}, shard int"
-        )
-        self.table = KeyedTable(folder, "conditions", schema, ("location",), "shard", newest_by(*self.newest))
+        schema = "location string, message_id bigint, observed_at timestamp, arrived_at timestamp"
+        self.table = BatchLog(folder, "conditions", f"{schema}, {observation_schema(self.measures)}", self._latest, classify)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, ["location"], self.newest)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return timed_observations(source, self.measures).select("location", *self.newest, *self.measures)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        latest = classify(latest_rows(batch, ["location"], self.newest))
-        self.table.upsert(latest.withColumn("shard", shard("location", self.shards)), f"batch {batch_id}")
+        self.table.write_batch(self._latest(batch), batch_id)
 
 
 class SilentLocationStream(StreamJob):

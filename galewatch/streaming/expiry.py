@@ -11,7 +11,8 @@ from galewatch.operators import series
 from galewatch.operators.labels import highest_ranks, rank_columns, ranks_to_labels, with_ranks
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached, materialize
-from galewatch.sources.store import BATCH_ID, CarriedState, Snapshot, batch_table, gathered
+from galewatch.sources.log import BATCH_ID, BatchLog
+from galewatch.sources.store import CarriedState, Snapshot, gathered
 from galewatch.streaming.job import StreamJob
 
 _SPELL = ", ".join(
@@ -43,8 +44,8 @@ class ExpiringRiskStream(StreamJob):
         self.max_idle, self.max_delay = max_idle, max_delay
         self.state = CarriedState(folder, "state", _SPELL)
         self.live = Snapshot(folder, "live", _SPELL)
-        self.expired = batch_table(folder, "expired", _SPELL)
-        self.late = batch_table(folder, "late", f"{schemas.MESSAGE}, delay_seconds bigint")
+        self.expired = BatchLog(folder, "expired", _SPELL)
+        self.late = BatchLog(folder, "late", f"{schemas.MESSAGE}, delay_seconds bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
         delay = seconds_between("observed_at", "arrived_at")

@@ -8,7 +8,8 @@ from galewatch.jobs.feeds import REJECTED_CITY_SCHEMA, parse_watched
 from galewatch.operators import cities
 from galewatch.operators.messages import to_messages
 from galewatch.session import cached
-from galewatch.sources.store import batch_table, gathered
+from galewatch.sources.log import BatchLog
+from galewatch.sources.store import gathered
 from galewatch.sources.topics import Topic
 from galewatch.streaming.job import StreamJob
 
@@ -27,7 +28,7 @@ class CityFeedStream(StreamJob):
     def __init__(self, folder: str, watchlist: DataFrame, topic: Topic):
         super().__init__(folder)
         self.watchlist, self.topic = watchlist, topic
-        self.rejected = batch_table(folder, "rejected_city_responses", REJECTED_CITY_SCHEMA)
+        self.rejected = BatchLog(folder, "rejected_city_responses", REJECTED_CITY_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)

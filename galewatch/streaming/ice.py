@@ -9,10 +9,12 @@ from galewatch.functions.hazards import RAIN
 from galewatch.functions.measures import FREEZING
 from galewatch.functions.times import DAY, HOUR, plus_seconds, utc_day
 from galewatch.operators import series
+from galewatch.operators.joins import lookup
 from galewatch.operators.labels import with_ranks
 from galewatch.operators.messages import timed_observations
-from galewatch.session import cached
-from galewatch.sources.store import Table, batch_table, partition_values
+from galewatch.session import cached, materialize
+from galewatch.sources.log import BATCH_ID, BatchLog
+from galewatch.sources.store import partition_values
 from galewatch.streaming.job import StreamJob
 
 
@@ -21,7 +23,8 @@ class FrostAfterRainStream(StreamJob):
 
     Either may arrive first and any time later, which a stream-to-stream join could only allow by
     keeping both sides in memory and pairing all of a busy location's messages. Instead, frosty and
-    wet messages are filed by day, and a batch redoes the days that it can have changed.
+    wet messages are filed by day, and a batch matches those of its own locations and days. It writes
+    only the warnings that one of its messages takes part in.
     """
 
     name = "frost_after_rain"
@@ -32,8 +35,14 @@ class FrostAfterRainStream(StreamJob):
             raise ValueError("rain can be matched for at most a day")
         self.within = within
         fields = "message_id bigint, location string, observed_at timestamp, temperature float"
-        self.evidence = batch_table(folder, "evidence", f"{fields}, wet boolean, frosty boolean, day date", "day")
-        self.table = Table(folder, "warnings", f"{fields}, wet_at timestamp, day date", ("day",))
+        evidence = f"{fields}, wet boolean, frosty boolean, day date"
+        self.evidence = BatchLog(folder, "evidence", evidence, partition_by=["day"])
+        self.table = BatchLog(folder, "warnings", f"{fields}, wet_at timestamp", self._latest_rain)
+
+    @staticmethod
+    def _latest_rain(warnings: DataFrame) -> DataFrame:
+        frost = ("message_id", "location", "observed_at", "temperature")
+        return warnings.groupBy(*frost).agg(F.max("wet_at").alias("wet_at"))
 
     def transform(self, source: DataFrame) -> DataFrame:
         observations = timed_observations(source, ["temperature", "humidite", "description", "pluie_1h"])
@@ -50,15 +59,12 @@ class FrostAfterRainStream(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.evidence.write_batch(batch, batch_id)
-            reach = F.array("day", F.when(F.col("wet"), utc_day(plus_seconds("observed_at", self.within))))
-            touched = batch.select(F.explode(F.array_compact(reach)).alias("day"))
-            days = partition_values(touched, "day")
-            eves = partition_values(touched.select(F.date_sub("day", 1).alias("day")), "day")
-        if not days:
-            return
-        frosts = self.evidence.read_partitions(batch.sparkSession, days).where("frosty")
-        rains = self.evidence.read_partitions(batch.sparkSession, {*days, *eves}).where("wet")
-        wet_times = rains.select("location", "observed_at").distinct()
-        matched = series.as_of(frosts, wet_times, "location", "observed_at", self.within)
-        warnings = matched.withColumn("wet_at", F.col("event.observed_at")).where(F.col("wet_at").isNotNull())
-        self.table.replace_partitions(warnings)
+        evidence = self.evidence.read(batch.sparkSession).withColumn("new", F.col(BATCH_ID) == batch_id)
+        reach = (utc_day(plus_seconds("observed_at", seconds)) for seconds in (-self.within, 0, self.within))
+        touched = materialize(evidence.where("new").select("location", F.explode(F.array(*reach)).alias("day")).distinct())
+        days = evidence.where(F.col("day").cast("string").isin(partition_values(touched, "day")))
+        nearby = lookup(days, touched, ["location", "day"], "left_semi")
+        wet_times = nearby.where("wet").groupBy("location", "observed_at").agg(F.max("new").alias("new"))
+        matched = series.as_of(nearby.where("frosty"), wet_times, "location", "observed_at", self.within)
+        changed = matched.where(F.col("event").isNotNull() & (F.col("new") | F.col("event.new")))
+        self.table.write_batch(changed.withColumn("wet_at", F.col("event.observed_at")), batch_id)

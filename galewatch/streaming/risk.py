@@ -16,7 +16,8 @@ from galewatch.operators.messages import parse_messages
 from galewatch.operators.summary import ALERT_SCHEMA, SummaryRules, alerts, summarize
 from galewatch.schemas import RISK_FIELDS, TABLES
 from galewatch.session import materialize
-from galewatch.sources.store import Snapshot, batch_table, gathered
+from galewatch.sources.log import BatchLog
+from galewatch.sources.store import Snapshot, gathered
 from galewatch.streaming.job import StreamJob
 
 Handler = Callable[[DataFrame, int], None]
@@ -121,7 +122,7 @@ class UnknownStationStream(StreamJob):
     def __init__(self, folder: str, directory: DataFrame):
         super().__init__(folder)
         self.directory = directory
-        self.table = batch_table(folder, "readings", TABLES["station_readings"])
+        self.table = BatchLog(folder, "readings", TABLES["station_readings"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write_batch(gathered(stations.unmatched_readings(batch, self.directory)), batch_id)

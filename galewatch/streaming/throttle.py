@@ -1,124 +1,127 @@
-"""Notifying on a new or worse hazard, and after that only now and then."""
+"""Notifying on a new or worse hazard, and after that only now and then.
+
+What follows a notification depends on that one alone: it is the next alert that is more severe or
+falls after the quiet period. So every alert's successor is found at once, in even slices of the
+timeline, and the notifications are the chain of successors from a key's start. The chain is followed
+by doubling, in a number of joins that grows with the logarithm of its length.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.functions.times import HOUR, period_number
+from galewatch.functions.hazards import HAZARDS
+from galewatch.functions.times import HOUR
+from galewatch.operators import series
+from galewatch.operators.columns import rows_of
 from galewatch.operators.dedup import latest_rows
 from galewatch.operators.joins import lookup
 from galewatch.operators.labels import level, per_hazard, with_ranks
 from galewatch.operators.messages import parse_messages
 from galewatch.schemas import RISK_FIELDS
-from galewatch.session import cached, materialize
-from galewatch.sources.store import CarriedState, batch_table, partition_values
+from galewatch.session import cached, discard, materialize, staged
+from galewatch.sources.log import BatchLog
+from galewatch.sources.store import gathered
 from galewatch.streaming.job import StreamJob
 
 KEYS = ["location", "hazard"]
 SENT_SCHEMA = "location string, hazard string, arrived_at timestamp, message_id bigint, severity int"
-MAX_ALERTS_PER_TASK = 500_000
+SEVERITIES = range(max(len(hazard.levels) for hazard in HAZARDS) - 1)
 
 _ALERT_FIELDS = ("arrived_at", "message_id", "severity")
-_SENT_TYPE = "array<struct<alert: struct<arrived_at: timestamp, message_id: bigint, severity: int>, reason: string>>"
-
 
-def _is_due(alert: Column, last: Column, quiet: int) -> Column:
-    return F.unix_micros(alert["arrived_at"]) - F.unix_micros(last["arrived_at"]) >= quiet * 1_000_000
 
+def _nodes(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct(*KEYS).alias("key"), F.struct(*_ALERT_FIELDS).alias("alert"))
 
-def _last(sent: Column) -> Column:
-    return F.try_element_at(sent, F.lit(-1))["alert"]
 
+def _successors(nodes: DataFrame, quiet: int, slice_rows: int) -> DataFrame:
+    """Each ``alert`` with the ``next`` one to be sent if it was, for those that have one."""
+    at = F.unix_micros("alert.arrived_at")
+    marks = ({"at": at, "due": F.lit(False)}, {"at": at + quiet * 1_000_000, "due": F.lit(True)})
+    timeline = nodes.select("key", "alert", rows_of(*marks)).withColumn("real", ~F.col("due"))
+    sliced = series.even_slices(timeline, "key", ["at", "real", "alert"], slice_rows)
 
-def _walk(log: DataFrame, alerts: DataFrame, quiet: int) -> DataFrame:
-    """Extend each key's ``sent`` list by going through its alerts, of which there must be few."""
-
-    def step(sent: Column, alert: Column) -> Column:
-        last = _last(sent)
-        reason = (
-            F.when(last.isNull(), "first")
-            .when(alert["severity"] > last["severity"], "escalation")
-            .when(_is_due(alert, last, quiet), "reminder")
-        )
-        entry = F.struct(alert.alias("alert"), reason.alias("reason"))
-        return F.when(reason.isNull(), sent).otherwise(F.concat(sent, F.array(entry)))
-
-    so_far = F.coalesce(F.first("sent", ignorenulls=True), F.array().cast(_SENT_TYPE))
-    return (
-        log.unionByName(alerts.select(*KEYS, "alert"), allowMissingColumns=True)
-        .groupBy(*KEYS)
-        .agg(F.aggregate(F.sort_array(F.collect_list("alert")), so_far, step).alias("sent"))
+    above = {f"above_{k}": F.when(F.col("real") & (F.col("alert.severity") > k), F.col("alert")) for k in SEVERITIES}
+    later = (Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("key").orderBy(F.desc("slice")).rowsBetween(*later)
+    carried = (
+        sliced.groupBy("key", "slice")
+        .agg(*(F.min(value).alias(name) for name, value in above.items()))
+        .select("key", "slice", *(F.min(name).over(slices).alias(name) for name in above))
     )
-
-
-def _walk_busy(log: DataFrame, alerts: DataFrame, quiet: int) -> DataFrame:
-    """The same for keys with any number of alerts, one quiet period after the other.
-
-    Within one such period, whatever is sent is the first alert of its level either before or
-    after the reminder falls due. That is an aggregate, and leaves a handful of alerts per key.
-    A live batch spans one or two periods; only a backlog has more.
-    """
-    alerts = alerts.withColumn("period", period_number("alert.arrived_at", quiet))
-    for period in sorted(map(int, partition_values(alerts, "period"))):
-        last = log.select(*KEYS, _last(F.col("sent")).alias("last"))
-        candidates = (
-            lookup(alerts.where(F.col("period") == period), last, KEYS, "left")
-            .groupBy(*KEYS, "alert.severity", _is_due(F.col("alert"), F.col("last"), quiet))
-            .agg(F.min("alert").alias("alert"))
-        )
-        log = materialize(_walk(log, candidates, quiet))
-    return log
+    inside = Window.partitionBy("key", "slice").orderBy(*map(F.desc, ("at", "real", "alert"))).rowsBetween(*later)
+    firsts = F.array(*(F.coalesce(F.min(value).over(inside), name) for name, value in above.items()))
+    offered = F.get(firsts, F.when(F.col("due"), 0).otherwise(F.col("alert.severity")))
+    offers = sliced.join(carried, ["key", "slice"]).select("key", "alert", offered.alias("next"))
+    return offers.where(F.col("next").isNotNull()).groupBy("key", "alert").agg(F.min("next").alias("next"))
 
 
 def notifications(
-    alerts: DataFrame, last_sent: DataFrame, quiet: int, per_task: int = MAX_ALERTS_PER_TASK
+    alerts: DataFrame, last_sent: DataFrame, quiet: int, slice_rows: int = series.ROWS_PER_SLICE
 ) -> DataFrame:
-    """The alerts to send, each with its ``reason``, given what was last sent for each key."""
-    alert = F.struct(*_ALERT_FIELDS).alias("alert")
-    earlier = F.struct(alert, F.lit(None).cast("string").alias("reason"))
-    log = last_sent.select(*KEYS, F.array(earlier).cast(_SENT_TYPE).alias("sent"))
-    alerts = alerts.select(*KEYS, alert)
-
-    busy = alerts.groupBy(*KEYS).count().where(F.col("count") > per_task).select(*KEYS)
-    if busy.isEmpty():
-        log = _walk(log, alerts, quiet)
-    else:
-        busy = materialize(busy)
-        others = _walk(log, lookup(alerts, busy, KEYS, "left_anti"), quiet)
-        busy_log = _walk_busy(log.join(busy, KEYS, "left_semi"), lookup(alerts, busy, KEYS, "left_semi"), quiet)
-        log = others.unionByName(busy_log)
-    return log.select(*KEYS, F.inline("sent")).where(F.col("reason").isNotNull()).select(*KEYS, "alert.*", "reason")
-
+    """The alerts to send, each with its ``reason``, given what was last sent before them for each key."""
+    if quiet <= 0:
+        raise ValueError("the quiet period must be positive")
+    known = _nodes(last_sent).withColumn("old", F.lit(True))
+    nodes = _nodes(alerts).withColumn("old", F.lit(False)).unionByName(known)
+    starts = nodes.groupBy("key").agg(F.min("alert").alias("alert"), F.max("old").alias("old"))
+    steps = staged(_successors(nodes, quiet, slice_rows))
+
+    # A row is on the chain once reached, and points as far ahead as the chain is known.
+    marked = starts.select("key", "alert", F.lit(True).alias("reached"))
+    jumps = staged(steps.join(marked, ["key", "alert"], "left"))
+    while not (ahead := jumps.where(F.col("reached") & F.col("next").isNotNull())).isEmpty():
+        arrivals = ahead.select("key", F.col("next").alias("alert"), F.lit(True).alias("arrived"))
+        onward = jumps.where(F.col("next").isNotNull()).select("key", F.col("alert").alias("next"), F.col("next").alias("beyond"))
+        doubled = lookup(jumps.join(arrivals, ["key", "alert"], "left"), onward, ["key", "next"], "left").select(
+            "key", "alert", F.col("beyond").alias("next"), F.coalesce("reached", "arrived").alias("reached")
+        )
+        jumps = staged(doubled, replaces=jumps)
 
-def remember(last_sent: DataFrame, sent: DataFrame) -> DataFrame:
-    """The last notification per location and hazard, once ``sent`` has gone out."""
-    old, new = last_sent.withColumn("new", F.lit(False)), sent.select(*last_sent.columns, F.lit(True).alias("new"))
-    return latest_rows(old.unionByName(new), KEYS, ["new", "arrived_at", "message_id"]).drop("new")
+    reason = F.when(F.col("next.severity") > F.col("alert.severity"), "escalation").otherwise("reminder")
+    followers = steps.join(jumps.where("reached"), ["key", "alert"], "left_semi").select("key.*", "next.*", reason.alias("reason"))
+    sent = materialize(followers.union(starts.where(~F.col("old")).select("key.*", "alert.*", F.lit("first"))))
+    discard(steps)
+    discard(jumps)
+    return sent
 
 
 class AlertThrottleStream(StreamJob):
     """Appends to an outbox the first alert, each escalation, and a reminder after ``quiet`` seconds.
 
-    Messages are taken in order of arrival, so batches must not overtake each other.
+    Messages are taken in order of arrival. An alert that is delivered only after a later one of its
+    location and hazard was sent can no longer take its place, and goes to the table ``overtaken``.
+    While that table is empty, batch boundaries and the order of delivery have changed nothing.
     """
 
     name = "alert_throttle"
 
-    def __init__(self, folder: str, quiet: int = 6 * HOUR, per_task: int = MAX_ALERTS_PER_TASK):
+    def __init__(self, folder: str, quiet: int = 6 * HOUR):
         super().__init__(folder)
-        self.quiet, self.per_task = quiet, per_task
-        schema = "message_id bigint, hazard string, location string, level string, arrived_at timestamp, reason string"
-        self.outbox = batch_table(folder, "outbox", schema)
-        self.last_sent = CarriedState(folder, "last_sent", SENT_SCHEMA)
+        self.quiet = quiet
+        schema = "message_id bigint, hazard string, location string, level string, arrived_at timestamp"
+        self.outbox = BatchLog(folder, "outbox", f"{schema}, reason string")
+        self.overtaken = BatchLog(folder, "overtaken", schema)
+        self.last_sent = BatchLog(folder, "last_sent", SENT_SCHEMA, self._latest)
+
+    @staticmethod
+    def _latest(sent: DataFrame) -> DataFrame:
+        return latest_rows(sent, KEYS, ["arrived_at", "message_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         located = parse_messages(source, RISK_FIELDS).where(F.col("location").isNotNull())
         return per_hazard(with_ranks(located), "location", "arrived_at", "message_id").where("severity > 0")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        last_sent = self.last_sent.before(batch.sparkSession, batch_id)
         with cached(batch):
-            sent = materialize(notifications(batch, last_sent, self.quiet, self.per_task))
+            stored = self.last_sent.read(batch.sparkSession, before=batch_id)
+            last_sent = materialize(stored.join(batch.select(*KEYS).distinct(), KEYS, "left_semi"))
+            alert = F.struct(*_ALERT_FIELDS)
+            placed = lookup(batch, last_sent.select(*KEYS, alert.alias("last")), KEYS, "left")
+            in_time = F.coalesce(alert > F.col("last"), F.lit(True))
+            sent = notifications(placed.where(in_time), last_sent, self.quiet)
+            self.overtaken.write_batch(gathered(placed.where(~in_time).select("*", level())), batch_id)
         self.outbox.write_batch(sent.select("*", level()), batch_id)
-        self.last_sent.save(remember(last_sent, sent), batch_id)
+        self.last_sent.write_batch(self._latest(sent), batch_id)

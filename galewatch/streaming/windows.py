@@ -1,46 +1,40 @@
-"""Streams that aggregate each location's messages over windows of observation time."""
+"""Streams that aggregate each location's messages over windows of observation time.
+
+They hold no state and need no watermark. A batch appends the aggregates of its own messages to a
+`BatchLog`, which combines them on reading, so every message counts whatever its clock says.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.functions.hazards import FROST, GUST
 from galewatch.functions.measures import FREEZING, WIND
-from galewatch.functions.times import utc_day
-from galewatch.operators.labels import highest_ranks, label_schema, ranks_to_labels, with_ranks
+from galewatch.functions.times import HOUR, period_number, seconds_between
+from galewatch.operators.labels import highest_ranks, rank_columns, ranks_to_labels, with_ranks
 from galewatch.operators.messages import timed_observations
-from galewatch.operators.upserts import KeyedTable
 from galewatch.schemas import RISK_FIELDS
-from galewatch.sources.store import Snapshot
-from galewatch.streaming.job import STATE_ON_DISK, StreamJob
+from galewatch.sources.log import BatchLog, Step
+from galewatch.streaming.job import StreamJob
 
 
 class _WindowedStream(StreamJob):
-    """Upserts one row per location and window into a table by day.
-
-    Without ``max_delay`` every message counts however late, and the state keeps every window. With
-    one, such as ``"5 days"``, older windows leave the state and later messages for them are lost.
-    """
-
-    output_mode = "update"
-    settings = STATE_ON_DISK
+    """One row per location and window. `transform` gives each message's ``window_start``."""
 
-    def __init__(self, folder: str, values: str, max_delay: str | None):
+    def __init__(self, folder: str, values: str, present: Step):
         super().__init__(folder)
-        self.max_delay = max_delay
-        schema = f"location string, window_start timestamp, messages bigint, {values}, day date"
-        self.table = KeyedTable(folder, "windows", schema, keys=("location", "window_start"), partition="day")
+        schema = f"location string, window_start timestamp, messages bigint, {values}"
+        self.table = BatchLog(folder, "windows", schema, self._combined, present)
 
-    def _aggregate(self, observations: DataFrame, window: Column, *aggregates: Column) -> DataFrame:
-        if self.max_delay:
-            observations = observations.withWatermark("observed_at", self.max_delay)
-        windows = observations.groupBy("location", window).agg(F.count("*").alias("messages"), *aggregates)
-        start = F.col("window.start")
-        return windows.withColumns({"window_start": start, "day": utc_day(start)}).drop("window")
+    def aggregates(self) -> list[Column]:
+        return highest_ranks()
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("location", "window_start").agg(F.sum("messages").alias("messages"), *self.aggregates())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, f"batch {batch_id}")
+        self.table.write_batch(self._combined(batch.withColumn("messages", F.lit(1))), batch_id)
 
 
 class HourlyRiskStream(_WindowedStream):
@@ -48,12 +42,12 @@ class HourlyRiskStream(_WindowedStream):
 
     name = "hourly_risk"
 
-    def __init__(self, folder: str, max_delay: str | None = None):
-        super().__init__(folder, label_schema(), max_delay)
+    def __init__(self, folder: str):
+        super().__init__(folder, ", ".join(f"{name} int" for name in rank_columns()), ranks_to_labels)
 
     def transform(self, source: DataFrame) -> DataFrame:
         ranked = with_ranks(timed_observations(source, RISK_FIELDS))
-        return ranks_to_labels(self._aggregate(ranked, F.window("observed_at", "1 hour"), *highest_ranks()))
+        return ranked.select("location", F.window("observed_at", "1 hour").start.alias("window_start"), *rank_columns())
 
 
 class SlidingGustStream(_WindowedStream):
@@ -61,42 +55,59 @@ class SlidingGustStream(_WindowedStream):
 
     name = "sliding_gusts"
 
-    def __init__(self, folder: str, max_delay: str | None = None):
-        super().__init__(folder, "vent_high float, level string", max_delay)
+    def __init__(self, folder: str):
+        super().__init__(folder, "vent_high float", self._alerting)
+
+    def aggregates(self) -> list[Column]:
+        return [F.max("vent_high").alias("vent_high")]
+
+    @staticmethod
+    def _alerting(windows: DataFrame) -> DataFrame:
+        return windows.withColumn("level", GUST.level_of(vent=F.col("vent_high"))).where(F.col("level") != GUST.benign)
 
     def transform(self, source: DataFrame) -> DataFrame:
         winds = timed_observations(source, ["vent"]).where(WIND.holds("vent"))
-        windows = self._aggregate(winds, F.window("observed_at", "3 hours", "1 hour"), F.max("vent").alias("vent_high"))
-        return windows.withColumn("level", GUST.level_of(vent=F.col("vent_high"))).where(F.col("level") != GUST.benign)
+        start = F.window("observed_at", "3 hours", "1 hour").start
+        return winds.select("location", start.alias("window_start"), F.col("vent").alias("vent_high"))
 
 
 class FrostSessionStream(StreamJob):
-    """Spells of frost with pauses of at most ``max_pause``. A late message may join two of them."""
+    """Spells of frost with pauses of at most ``max_pause`` seconds. A late message may join two of them."""
 
     name = "frost_sessions"
-    output_mode = "complete"
-    # Sessions are formed before the shuffle too, so a busy location sends sessions, not messages.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, folder: str, max_pause: str = "4 hours"):
+    def __init__(self, folder: str, max_pause: int = 4 * HOUR):
         super().__init__(folder)
         self.max_pause = max_pause
-        span = "location string, started_at timestamp, ended_at timestamp"
-        self.table = Snapshot(folder, "sessions", f"{span}, messages bigint, lowest float, level string")
+        schema = "location string, started_at timestamp, ended_at timestamp, messages bigint, lowest float"
+        self.table = BatchLog(folder, "sessions", schema, self._joined, self._with_level)
+
+    @staticmethod
+    def _united(spells: DataFrame, by: Column) -> DataFrame:
+        united = spells.groupBy("location", by.alias("spell")).agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("messages").alias("messages"),
+            F.min("lowest").alias("lowest"),
+        )
+        return united.drop("spell")
+
+    def _joined(self, spells: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("location").orderBy("started_at", "ended_at")
+        reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(seconds_between(reached, "started_at") > self.max_pause, F.lit(True))
+        numbered = spells.withColumn("opens", opens).withColumn("number", F.count_if("opens").over(in_order))
+        return self._united(numbered, F.col("number"))
+
+    @staticmethod
+    def _with_level(spells: DataFrame) -> DataFrame:
+        return spells.withColumn("level", FROST.level_of(temperature=F.col("lowest")))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return (
-            timed_observations(source, ["temperature"])
-            .where(FREEZING.holds("temperature"))
-            .groupBy("location", F.session_window("observed_at", self.max_pause))
-            .agg(
-                F.min("observed_at").alias("started_at"),
-                F.max("observed_at").alias("ended_at"),
-                F.count("*").alias("messages"),
-                F.min("temperature").alias("lowest"),
-            )
-            .withColumn("level", FROST.level_of(temperature=F.col("lowest")))
-        )
+        frosts = timed_observations(source, ["temperature"]).where(FREEZING.holds("temperature"))
+        times = (F.col("observed_at").alias(name) for name in ("started_at", "ended_at"))
+        return frosts.select("location", *times, F.lit(1).alias("messages"), F.col("temperature").alias("lowest"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch)
+        # Messages within one pause's length are one spell, so a busy location leaves a few rows.
+        self.table.write_batch(self._united(batch, period_number("started_at", self.max_pause)), batch_id)

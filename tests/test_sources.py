@@ -13,6 +13,7 @@ from galewatch.jobs import merges
 from galewatch.operators.messages import to_messages
 from galewatch.operators.summary import SummaryRules, summarize
 from galewatch.sources.inputs import read_table
+from galewatch.sources.log import BatchLog
 from galewatch.sources.store import CarriedState, Snapshot, Table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, scram_login, to_kafka_records
 from tests.builders import at, frame, message, text
@@ -102,6 +103,51 @@ def test_a_replayed_batch_finds_the_state_that_it_first_saw(spark, tmp_path):
         state.save(before.union(spark.range(1)), batch_id)
 
 
+def test_a_log_is_compacted_and_outlasts_failures_and_replays(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("id").agg(F.sum("count").alias("count"))
+
+    sums = BatchLog(str(tmp_path), "sums", "id bigint, count bigint", total)
+    batch = spark.range(2, numPartitions=1).withColumn("count", F.lit(1).cast("bigint"))
+    for batch_id in [*range(17), 16]:
+        sums.write_batch(batch, batch_id)
+    with pytest.raises(Exception, match="failed on purpose"):
+        sums.write_batch(batch.where(F.assert_true(F.col("id") < 0, "failed on purpose").isNull()), 17)
+    reopened = BatchLog(str(tmp_path), "sums", "id bigint, count bigint", total)
+    assert tuples(reopened.read(spark)) == [(0, 17), (1, 17)]
+    assert tuples(reopened.read(spark, before=16)) == [(0, 16), (1, 16)]
+    assert len({file.rpartition("/")[0] for file in reopened.read(spark).inputFiles()}) == 3
+    assert not list(tmp_path.glob("sums/segment=3-3-*"))
+    with pytest.raises(ValueError, match="later batches"):
+        reopened.write_batch(batch, 0)
+
+
+def test_a_crash_while_a_merge_is_swapped_in_loses_nothing(spark, tmp_path, monkeypatch):
+    table = Table(str(tmp_path), "rows", "id bigint, part int", ("part",))
+    table.replace(frame(spark, "id bigint, part int", [{"id": 1, "part": 0}]))
+
+    def die_after_emptying_the_partition(self, rows):
+        for file in tmp_path.glob("rows/part=0/*.parquet"):
+            file.unlink()
+        raise SystemError("died on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(Table, "replace_partitions", die_after_emptying_the_partition)
+        table.merge(frame(spark, "id bigint, part int", [{"id": 2, "part": 0}]), lambda stored, new: stored.union(new))
+    for number in (3, 4):
+        table.merge(frame(spark, "id bigint, part int", [{"id": number, "part": 0}]), lambda stored, new: stored.union(new))
+    assert tuples(table.read(spark), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_loop_keeps_only_its_newest_step(spark):
+    first = session.staged(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    session.discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    assert session.staged(first.where("id > 0"), replaces=first).count() == 2
+    assert not folder.exists()
+
+
 def test_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     stored = [observation(hour, temperature=1, arrival=50) for hour in (0, 24, 25)]
     archive = merges.ObservationArchive(str(tmp_path))

@@ -8,6 +8,7 @@ import time
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from galewatch import schemas
@@ -19,10 +20,12 @@ from galewatch.sources.inputs import listed, read_table, stream_files
 from galewatch.sources.topics import FolderTopic, land
 from galewatch.streaming import throttle
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
+from galewatch.streaming.conditions import LatestConditionsStream
 from galewatch.streaming.expiry import ExpiringRiskStream
 from galewatch.streaming.feeds import CityFeedStream
+from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, UnknownStationStream, for_each_row
-from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream
+from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
 from tests.builders import at, frame, message, reading, station, text
 from tests.compare import assert_matches_statement, records, tuples
 
@@ -188,11 +191,30 @@ def test_a_late_message_joins_two_frost_sessions(spark, tmp_path):
     ]
 
 
-def test_max_delay_closes_old_windows(spark, tmp_path):
-    job = HourlyRiskStream(str(tmp_path / "job"), max_delay="2 hours")
-    for hours in ([0, 10], [0, 9]):
-        deliver(spark, job, [message(location="A", timestamp=text(at(hour))) for hour in hours])
-    assert sorted(tuples(job.table.read(spark), "window_start", "messages")) == [(at(0), 1), (at(9), 1), (at(10), 1)]
+def test_a_fast_clock_costs_no_later_message(spark, tmp_path):
+    job = HourlyRiskStream(str(tmp_path / "job"))
+    deliver(spark, job, [message(location="A", timestamp=time) for time in ("2031-01-01 00:00:00", text(at(0)))])
+    deliver(spark, job, [message(location="A", timestamp=text(at(0.5)), temperature=45)])
+    first, _ = records(job.table.read(spark).orderBy("window_start"))
+    assert (first["window_start"], first["messages"], first["risque_chaleur"]) == (at(0), 2, "extrême")
+
+
+def check_batch_cost(spark, job_class, folder: Path) -> None:
+    def written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet") if file not in before)
+
+    weather = partial(message, temperature=-1, vent=60, pluie_1h=1)
+    job = job_class(str(folder))
+    deliver(spark, job, [weather(at(n % 4), location=f"P{n // 4}", timestamp=text(at(5 * (n % 4)))) for n in range(2000)])
+    before = set(folder.rglob("*.parquet"))
+    deliver(spark, job, [weather(at(30), location="P7", timestamp=text(at(16)))])
+    assert 0 < written() <= 6 and all(file.exists() for file in before)
+
+
+def test_a_batch_writes_what_it_holds_however_much_is_stored(in_parallel, tmp_path):
+    jobs = [HourlyRiskStream, SlidingGustStream, FrostSessionStream, FrostAfterRainStream, LatestConditionsStream]
+    for check in [in_parallel(check_batch_cost, job, tmp_path / job.name) for job in [*jobs, throttle.AlertThrottleStream]]:
+        check.result()
 
 
 def test_idle_locations_leave_the_state_and_late_messages_are_kept_aside(spark, tmp_path):
@@ -214,7 +236,8 @@ def test_readings_of_unknown_stations_go_to_the_side_output(spark, tmp_path):
     assert tuples(job.table.read(spark), "station_id", "temperature") == [("a", "7,5")]
 
 
-def test_throttling_a_busy_location_in_steps_equals_walking_through_it(spark):
+@pytest.mark.parametrize("slice_rows", [16, 4096])
+def test_throttling_equals_walking_through_the_alerts(spark, slice_rows):
     rng = random.Random(3)
     alerts = [
         {
@@ -225,10 +248,26 @@ def test_throttling_a_busy_location_in_steps_equals_walking_through_it(spark):
         }
         for _ in range(500)
     ]
+    earlier = {"location": "Busy", "hazard": "gel", "arrived_at": at(-2), "message_id": -1, "severity": 2}
+    last, walked = {("Busy", "gel"): earlier}, []
+    for number, alert in sorted(enumerate(alerts), key=lambda pair: (pair[1]["arrived_at"], pair[0])):
+        before = last.get(key := (alert["location"], alert["hazard"]))
+        if not before or alert["severity"] > before["severity"] or alert["arrived_at"] - before["arrived_at"] >= at(6) - at(0):
+            reason = "first" if not before else "escalation" if alert["severity"] > before["severity"] else "reminder"
+            walked.append((number, reason))
+            last[key] = alert
+
     schema = "message_id bigint, location string, hazard string, arrived_at timestamp, severity int"
-    alerts = frame(spark, schema, alerts)
-    earlier = [{"location": "Busy", "hazard": "gel", "arrived_at": at(-2), "message_id": -1, "severity": 2}]
-    last_sent = frame(spark, throttle.SENT_SCHEMA, earlier)
-    walked, stepped = (tuples(throttle.notifications(alerts, last_sent, 6 * 3600, limit)) for limit in (1000, 100))
-    assert stepped == walked
-    assert {row[-1] for row in walked} == {"first", "escalation", "reminder"}
+    last_sent = frame(spark, throttle.SENT_SCHEMA, [earlier])
+    sent = throttle.notifications(frame(spark, schema, alerts), last_sent, 6 * 3600, slice_rows)
+    assert sorted(tuples(sent, "message_id", "reason")) == sorted(walked)
+    assert {reason for _, reason in walked} == {"first", "escalation", "reminder"}
+
+
+def test_an_overtaken_alert_is_reported(spark, tmp_path):
+    job = throttle.AlertThrottleStream(str(tmp_path / "job"))
+    windy = partial(message, location="A", humidite=10)
+    deliver(spark, job, [{**windy(at(1), vent=90), "message_id": 2}, {**windy(at(3), vent=90), "message_id": 4}])
+    deliver(spark, job, [{**windy(at(0), vent=35), "message_id": 1}, {**windy(at(2), vent=35), "message_id": 3}])
+    assert tuples(job.outbox.read(spark), "message_id", "reason") == [(2, "first")]
+    assert tuples(job.overtaken.read(spark), "message_id", "level") == [(1, "modéré")]
