@@ -18,6 +18,7 @@ from galewatch.session import materialize, staged
 
 STRONG_WIND = GUST.threshold("fort")
 MOTION_HOURS = 3
+FRONT_HOURS = 24
 # A front that seems faster than this (km/h) reached all stations at once as far as they can tell.
 FASTEST_FRONT = 150
 # Added to the stations' spread (km²), so that stations in a line give no motion across that line.
@@ -43,10 +44,11 @@ def storm_tracks(
 
     ``motion`` tells where speed and heading come from. It is ``centre`` for the last three hours'
     travel of the wind-weighted centre. A storm that covers most of its stations at once leaves that
-    centre nowhere to go; it is timed as a ``front`` instead, over its whole life.
+    centre nowhere to go; it is timed as a ``front`` instead, from the last day's winds. Both look
+    back only, but for the next reading of a station that an hour on the grid is interpolated towards.
 
     ``next_stations`` are the ``warned`` stations nearest to where the motion leads in
-    ``lead_hours``, less those that the storm has reached already.
+    ``lead_hours``, among those that are in no storm at that hour.
     """
     latest = latest_readings(readings, "vent_moyen").where(WIND.holds("vent_moyen"))
     hourly = series.on_hourly_grid(latest, "station_id", "vent_moyen", 6 * HOUR)
@@ -78,8 +80,10 @@ def _centre() -> Column:
 
 def _path(members: DataFrame, min_hours: int, min_stations: int) -> DataFrame:
     """One row for every hour of every storm, with where its centre was a little ``earlier``."""
-    hours = members.groupBy("track", "step").agg(
+    joined_at = F.min("step").over(Window.partitionBy("track", "station_id"))
+    hours = members.withColumn("joined_at", joined_at).groupBy("track", "step").agg(
         _centre(),
+        F.count_if(F.col("joined_at") == F.col("step")).alias("newcomers"),
         F.count("*").alias("stations"),
         F.max("vent_moyen").alias("wind_high"),
         F.min("station_id").alias("first_station"),
@@ -93,6 +97,7 @@ def _path(members: DataFrame, min_hours: int, min_stations: int) -> DataFrame:
             "track_id": F.first(birth).over(whole),
             "hours": F.count("*").over(whole),
             "widest": F.max("stations").over(whole),
+            "crossed": F.sum("newcomers").over(in_order),
             "earlier": F.first("centre").over(recent),
             "elapsed": F.col("step") - F.first("step").over(recent),
         }
@@ -100,32 +105,34 @@ def _path(members: DataFrame, min_hours: int, min_stations: int) -> DataFrame:
 
 
 def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
-    """Per storm, by how many hours per km the wind's changes lag towards the east and the north.
+    """Per storm and hour, by how many hours per km the wind's changes lag towards the east and the north.
 
     While the wind rises, stations that the front reaches later are calmer than the others, and
     while it falls they are windier. The lag is the least-squares fit of that pattern. Winds count
     relative to each station's own mean, so that an exposed site does not pass for an early one.
     """
-    lives = members.groupBy("track").agg(_centre(), F.min("step").alias("first"), F.max("step").alias("last"))
+    centres = members.groupBy("track", "step").agg(_centre())
     away, direction = distance_km("centre", "position"), F.radians(bearing("centre", "position"))
-    watched = lookup(members.select("track", "station_id", "position").distinct(), lives, "track").select(
+    watched = lookup(members.select("track", "step", "station_id", "position"), centres, ["track", "step"]).select(
         "track",
         "station_id",
+        F.col("step").alias("now"),
         (away * F.sin(direction)).alias("e"),
         (away * F.cos(direction)).alias("n"),
-        F.explode(F.sequence(F.col("first") - 2 * MOTION_HOURS, F.col("last") + 2 * MOTION_HOURS)).alias("step"),
     )
+    watched = watched.withColumn("step", F.explode(F.sequence(F.col("now") - FRONT_HOURS, "now")))
     strength = F.log1p("vent_moyen")
-    relative = strength - F.avg(strength).over(Window.partitionBy("track", "station_id"))
+    relative = strength - F.avg(strength).over(Window.partitionBy("track", "now", "station_id"))
     products = ("ee", "en", "nn", "ew", "nw")
     hours = (
         watched.join(winds, ["station_id", "step"])
         .withColumn("w", relative)
-        .groupBy("track", "step")
+        .groupBy("track", "now", "step")
         .agg(F.count("*").alias("count"), F.avg("w").alias("w"), *(F.covar_pop(*pair).alias(pair) for pair in products))
     )
 
-    in_order = Window.partitionBy("track").orderBy("step")
+    past = Window.partitionBy("track", "now")
+    in_order = past.orderBy("step")
     before, after = (F.max("w").over(in_order.rangeBetween(at, at)) for at in (-MOTION_HOURS, MOTION_HOURS))
     trend, count = F.col("trend"), F.col("count")
     ee, nn = (F.sum(count * trend * trend * (F.col(pair) + _SPREAD_FLOOR)) for pair in ("ee", "nn"))
@@ -134,21 +141,24 @@ def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
     determinant = ee * nn - en * en
     return (
         hours.withColumn("trend", (after - before) / (2 * MOTION_HOURS))
-        .groupBy("track")
+        # A constant trend cannot be told from the stations' own levels, so only its changes count.
+        .withColumn("trend", trend - F.avg(trend).over(past))
+        .groupBy("track", F.col("now").alias("step"))
         .agg(
             F.try_divide(east * nn - north * en, determinant).alias("lag_east"),
             F.try_divide(north * ee - east * en, determinant).alias("lag_north"),
-            F.max("count").alias("crossed"),
+            F.count("trend").alias("timed_hours"),
         )
+        .where(F.col("timed_hours") >= 2 * MOTION_HOURS)
     )
 
 
 def _with_motion(path: DataFrame, fronts: DataFrame) -> DataFrame:
     lag = F.hypot("lag_east", "lag_north")
-    is_front = (F.col("crossed") >= 3) & (F.col("widest") * 2 >= F.col("crossed")) & (lag > 1 / FASTEST_FRONT)
+    is_front = (F.col("stations") >= 3) & (F.col("stations") * 2 >= F.col("crossed")) & (lag > 1 / FASTEST_FRONT)
     front_heading = (F.degrees(F.atan2("lag_east", "lag_north")) + 360) % 360
     travelled = distance_km("earlier", "centre")
-    return path.join(fronts, "track", "left").withColumns(
+    return path.join(fronts, ["track", "step"], "left").withColumns(
         {
             "motion": F.when(is_front, "front").when(travelled.isNotNull(), "centre"),
             "speed_kmh": F.when(is_front, F.try_divide(F.lit(1), lag)).otherwise(travelled / F.col("elapsed")),
@@ -158,9 +168,12 @@ def _with_motion(path: DataFrame, fronts: DataFrame) -> DataFrame:
 
 
 def _next_in_line(path: DataFrame, members: DataFrame, stations: Places, radius_km: float, warned: int) -> DataFrame:
-    targets = Places.of(path.where(F.col("position").isNotNull()).select("point", "step", "position"), "point")
-    nearest = spatial.nearest_stations(targets, stations, radius_km, warned).withColumnRenamed("origin", "site")
-    ahead = lookup(targets.points, nearest, "site")
-    calm = lookup(ahead, members.select("step", "station_id"), ["step", "station_id"], "left_anti")
+    aims = path.where(F.col("position").isNotNull()).select("point", F.col("step").cast("string"), "position")
+    reached = members.select(F.col("step").cast("string"), "station_id")
+    calm = spatial.stations_around(aims, stations, radius_km, "step").join(reached, ["step", "station_id"], "left_anti")
+    calm = materialize(calm.withColumn("number", F.monotonically_increasing_id()))
+    targets = Places.of(aims, "point", "step")
+    nearest = spatial.nearest_stations(targets, Places.of(calm, "number", "step"), radius_km, warned)
+    ahead = lookup(targets.points, nearest.withColumnRenamed("origin", "site"), "site")
     by_distance = F.sort_array(F.collect_list(F.struct("rank", "station_id")))
-    return calm.groupBy("point").agg(by_distance["station_id"].alias("next_stations"))
+    return ahead.groupBy("point").agg(by_distance["station_id"].alias("next_stations"))

@@ -6,35 +6,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.analytics.neighbours import nearest_neighbours
-from galewatch.functions.times import on_the_hour, utc_day
+from galewatch.functions.times import HOUR, utc_day
+from galewatch.operators import series
 from galewatch.operators.dedup import station_temperatures
 from galewatch.operators.joins import lookup
-from galewatch.operators.spatial import Places
+from galewatch.operators.spatial import Places, placed_stations
 from galewatch.operators.stations import of_stations
 from galewatch.session import materialize
 
 MIN_SHARED_HOURS = 3
 MIN_WITNESSES = 2
+LONGEST_GAP = 6 * HOUR
+# An offset counts if it is this many times the usual change from one day to the next.
+OFFSET_OVER_NOISE = 6
 
 
 def daily_departures(readings: DataFrame, directory: DataFrame, neighbours: int, learning_days: int) -> DataFrame:
     """By how much each station reads warmer than its neighbours lead one to expect, per day.
 
     The normal difference to each of the nearest reporting stations, which absorbs elevation and
-    siting, is learnt from the pair's first days. Leaving out a day's two extreme hours keeps out
-    spikes, and the median over neighbours their own faults. Two count only as far as they agree.
+    siting, is learnt from the pair's first days. Readings at any minute are put on an hourly grid.
+    The median over a day keeps out spikes, and that over neighbours their own faults. Two neighbours
+    count only as far as they agree.
     """
-    hourly = materialize(station_temperatures(readings).where(on_the_hour("observed_at")))
+    grid = series.on_hourly_grid(station_temperatures(readings), "station_id", "temperature", LONGEST_GAP)
+    hourly = materialize(grid.select("station_id", F.col("hour").alias("observed_at"), "temperature"))
     reporting = hourly.groupBy("station_id").count().where(F.col("count") >= MIN_SHARED_HOURS * learning_days)
     pairs = nearest_neighbours(Places.of_stations(of_stations(directory, reporting)), neighbours)
     theirs = hourly.withColumnsRenamed({"station_id": "neighbour_id", "temperature": "theirs"})
     asked = lookup(hourly, pairs.select("station_id", "neighbour_id"), "station_id")
     gap = F.col("temperature") - F.col("theirs")
-    trimmed_mean = F.try_divide(F.sum(gap) - F.min(gap) - F.max(gap), F.count("*") - 2)
     differences = (
         lookup(asked, theirs, ["neighbour_id", "observed_at"])
         .groupBy("station_id", "neighbour_id", utc_day("observed_at").alias("day"))
-        .agg(trimmed_mean.alias("difference"), F.count("*").alias("hours"))
+        .agg(F.median(gap).alias("difference"), F.count("*").alias("hours"))
         .where(F.col("hours") >= MIN_SHARED_HOURS)
     )
     pair = Window.partitionBy("station_id", "neighbour_id")
@@ -58,24 +63,26 @@ def sensor_drift(
     directory: DataFrame,
     neighbours: int = 6,
     learning_days: int = 7,
-    recent_days: int = 30,
     min_drift: float = 1.5,
     min_steadiness: float = 0.75,
 ) -> DataFrame:
-    """One row per station that has neighbours and more days than it takes to learn from.
+    """One row per placed station, over its whole history, with the ``reason`` for its verdict.
 
-    Over the station's last ``recent_days`` days, ``drift_per_day`` is the slope between the medians
-    of the earlier and the later half, and ``steadiness`` the rank correlation with time.
-    ``current_offset`` is the median departure of the last three. A station is ``drifting`` if it
-    has moved ``min_drift`` degrees steadily, which a stuck or misplaced sensor does not do.
+    ``drift_per_day`` is the slope between the medians of the earlier and the later half of its days,
+    and ``steadiness`` the rank correlation with time. ``current_offset`` is the median departure of
+    the last three. A station is ``drifting`` by ``trend`` if it has moved ``min_drift`` degrees
+    steadily, or by ``offset`` if it now stands that far from its normal, and well clear of its own
+    day-to-day changes. A stuck or misplaced sensor does neither. Other reasons are ``sound``,
+    ``too_few_days`` and ``not_comparable``, for a station without readings or reporting neighbours.
     """
     station = Window.partitionBy("station_id")
-    recent = (
+    newest_first = station.orderBy(F.desc("day"))
+    history = (
         daily_departures(readings, directory, neighbours, learning_days)
-        .withColumn("age", F.row_number().over(station.orderBy(F.desc("day"))))
-        .where(F.col("age") <= recent_days)
+        .withColumn("age", F.row_number().over(newest_first))
         .withColumns(
             {
+                "change": F.abs(F.col("departure") - F.lag("departure").over(newest_first)),
                 "warmth": F.rank().over(station.orderBy("departure")),
                 "later": F.col("age") * 2 <= F.count("*").over(station),
             }
@@ -86,18 +93,23 @@ def sensor_drift(
         return F.median(F.when(F.col("later"), value)) - F.median(F.when(~F.col("later"), value))
 
     agreement = F.try_divide(F.covar_pop(-F.col("age"), "warmth"), F.stddev_pop("age") * F.stddev_pop("warmth"))
+    trends = history.groupBy("station_id").agg(
+        F.max("neighbours").cast("int").alias("neighbours"),
+        F.count("*").cast("int").alias("days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.try_divide(rise(F.col("departure")), rise(F.unix_date("day"))).alias("drift_per_day"),
+        F.median(F.when(F.col("age") <= 3, F.col("departure"))).alias("current_offset"),
+        F.coalesce(agreement, F.lit(0.0)).alias("steadiness"),
+        F.median("change").alias("noise"),
+    )
     moved = F.col("drift_per_day") * F.date_diff("last_day", "first_day")
-    return (
-        recent.groupBy("station_id")
-        .agg(
-            F.max("neighbours").cast("int").alias("neighbours"),
-            F.count("*").cast("int").alias("days"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.try_divide(rise(F.col("departure")), rise(F.unix_date("day"))).alias("drift_per_day"),
-            F.median(F.when(F.col("age") <= 3, F.col("departure"))).alias("current_offset"),
-            F.coalesce(agreement, F.lit(0.0)).alias("steadiness"),
-        )
-        .where(F.col("days") > learning_days)
-        .withColumn("drifting", (F.abs(moved) >= min_drift) & (F.signum(moved) * F.col("steadiness") >= min_steadiness))
+    reason = (
+        F.when(F.col("days").isNull(), "not_comparable")
+        .when(F.col("days") <= learning_days, "too_few_days")
+        .when((F.abs(moved) >= min_drift) & (F.signum(moved) * F.col("steadiness") >= min_steadiness), "trend")
+        .when(F.abs("current_offset") >= F.greatest(F.lit(min_drift), OFFSET_OVER_NOISE * F.col("noise")), "offset")
+        .otherwise("sound")
     )
+    placed = placed_stations(directory).select("station_id").join(trends, "station_id", "left")
+    return placed.withColumns({"drifting": reason.isin("trend", "offset"), "reason": reason}).drop("noise")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from galewatch.functions.geo import chord, unit_vector
 from galewatch.operators.joins import lookup
 from galewatch.operators.spatial import Neighbourhoods
-from galewatch.session import materialize, staged
+from galewatch.session import discard, materialize, staged
 
 _CELLS_PER_AXIS = 2**12
 
 
-def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _undirected(edges: DataFrame, scope: Sequence[str], replaces: DataFrame | None = None) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return staged(edges.where(F.col("node") != F.col("other")).select(*scope, *ends).distinct())
+    return staged(edges.where(F.col("node") != F.col("other")).select(*scope, *ends).distinct(), replaces)
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -44,8 +44,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str
         lucky = F.when(luck["node"] <= luck["other"], F.col("node")).otherwise(F.col("other"))
         offers = edges.select(*scope, lucky.alias("lucky"), F.explode(F.array("node", "other")).alias("node"))
         leaders = materialize(offers.groupBy(*scope, "node").agg(F.min_by("lucky", luck["lucky"]).alias("leader")))
-        edges = _undirected(_renamed(_renamed(edges, "node", leaders, scope), "other", leaders, scope), scope)
+        edges = _undirected(_renamed(_renamed(edges, "node", leaders, scope), "other", leaders, scope), scope, edges)
         steps.append(leaders)
+    discard(edges)
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not steps:
@@ -62,14 +63,19 @@ def with_zones(active: DataFrame, near: Neighbourhoods, time: str) -> DataFrame:
     """Add a ``zone`` to placed stations: equal for those that chains of active neighbours link.
 
     ``active`` has one row per ``time`` and ``station_id``, and each time has zones of its own. A
-    station is linked to one delegate of each patch that it is in or near, which is enough because
-    a patch's members are all neighbours of each other.
+    patch's members are all neighbours of each other, so the stations of the largest patches are merged
+    into one node at once, and only one link is kept between two such nodes.
     """
     nodes = materialize(lookup(active, near.stations.withColumnRenamed("entry_id", "node"), "station_id"))
-    memberships = lookup(nodes.select(time, "station_id", "node"), near.members, "station_id").drop("station_id")
-    surroundings = lookup(nodes.select(time, "site", "node"), near.cover, "site").drop("site")
-    delegates = memberships.groupBy(time, "patch").agg(F.min("node").alias("other"))
-    edges = lookup(memberships.unionByName(surroundings), delegates, [time, "patch"])
+    memberships = lookup(nodes.select(time, "station_id", "node"), near.members, "station_id")
+    delegates = memberships.groupBy(time, "patch").agg(F.min("node").alias("delegate"))
+    # Patches nest, so the smallest delegate of a station is that of its largest patch.
+    cliques = lookup(memberships, delegates, [time, "patch"]).groupBy(time, "node").agg(F.min("delegate").alias("leader"))
+    nodes = materialize(_renamed(nodes, "node", cliques, [time]))
+    ends = lookup(nodes.select(time, "station_id", "node"), near.members, "station_id")
+    ends = ends.select(time, "patch", F.col("node").alias("other")).distinct()
+    surroundings = lookup(nodes.select(time, "site", "node"), near.cover, "site").drop("site").distinct()
+    edges = lookup(surroundings, ends, [time, "patch"])
     return connected_components(nodes, edges, [time]).withColumnRenamed("component", "zone").drop("node", "site")
 
 

@@ -140,7 +140,7 @@ def test_a_storm_is_followed_across_the_date_line(spark):
     for hour, row in enumerate(path[1:], 1):
         assert (row["motion"], row["speed_kmh"], row["heading"]) == ("centre", pytest.approx(20), pytest.approx(90))
         assert row["next_stations"][0] == f"S{hour + 4:02}"
-        assert set(row["next_stations"]) == {f"S{hour + ahead:02}" for ahead in (3, 4, 5, 6)}
+        assert set(row["next_stations"]) == {f"S{hour + ahead:02}" for ahead in (3, 4, 5, 6, 7)}
 
 
 def test_a_storm_wider_than_the_network_is_timed_as_a_front(spark):
@@ -155,7 +155,37 @@ def test_a_storm_wider_than_the_network_is_timed_as_a_front(spark):
             wind = exposure * 20 * 5 ** math.exp(-(((hour - 30 - delay) / 14) ** 2))
             readings.append(reading(f"S{number}", at(hour), vent_moyen=round(wind * rng.uniform(0.98, 1.02), 1)))
     places = Places.of_stations(frame(spark, "station_directory", stations))
-    tracks = storm_tracks(frame(spark, "station_readings", readings), places)
+    tracks = records(storm_tracks(frame(spark, "station_readings", readings), places).orderBy("hour"))
 
-    [(_, motion, speed, heading)] = set(tuples(tracks, "track_id", "motion", "speed_kmh", "heading"))
-    assert (motion, speed, heading) == ("front", pytest.approx(40, rel=0.2), pytest.approx(45, abs=10))
+    assert len({row["track_id"] for row in tracks}) == 1
+    for row in (row for row in tracks if row["hour"] >= at(30) and row["stations"] >= 20):
+        assert (row["motion"], row["speed_kmh"]) == ("front", pytest.approx(40, rel=0.2))
+        assert row["heading"] == pytest.approx(45, abs=10)
+
+    so_far = [one for one in readings if one["loaded_at"] <= at(32)]
+    early = records(storm_tracks(frame(spark, "station_readings", so_far), places).orderBy("hour"))
+    assert early[-1]["motion"] == "front"
+    assert [row["speed_kmh"] for row in early] == pytest.approx([row["speed_kmh"] for row in tracks[: len(early)]])
+
+
+def test_calm_stations_beyond_the_reached_ones_are_named(spark):
+    """A storm creeps east over a dense row of stations, so the nearest to its aim are all in it."""
+    stations = [station(f"S{place:02}", 0, place / KM_PER_DEGREE) for place in range(40)]
+    readings = [
+        reading(f"S{place:02}", at(hour), vent_moyen=70 if hour <= place < hour + 20 else 10)
+        for hour in range(4)
+        for place in range(40)
+    ]
+    places = Places.of_stations(frame(spark, "station_directory", stations))
+    last = records(storm_tracks(frame(spark, "station_readings", readings), places).orderBy("hour"))[-1]
+    assert last["next_stations"] == ("S23", "S24", "S25", "S26", "S27")
+
+
+def test_a_cover_grows_far_slower_than_the_stations_in_reach(spark):
+    def rows_per_site(count: int) -> float:
+        rng = random.Random(count)
+        spots = [station(f"S{n}", rng.uniform(0, 100) / KM_PER_DEGREE, rng.uniform(0, 100) / KM_PER_DEGREE) for n in range(count)]
+        return Neighbourhoods.within(Places.of_stations(frame(spark, "station_directory", spots)), 30).cover.count() / count
+
+    sparse, dense = rows_per_site(500), rows_per_site(6000)
+    assert dense < 5 * sparse and dense < 350
