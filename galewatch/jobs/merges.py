@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.analytics.risk import daily_risk
@@ -106,20 +109,32 @@ def daily_risk_table(folder: str) -> Table:
     return Table(folder, "daily_risk", f"location string, day date, observations bigint, {label_schema()}", ("day",))
 
 
+def on_days(time: Column, days: Sequence[str], max_ranges: int = 64) -> Column:
+    """Whether a time as text begins with one of the sorted ``days``, in a form that reaches the scan.
+
+    Consecutive days become one range. Beyond ``max_ranges``, the shortest gaps are read as well.
+    """
+    numbers = [date.fromisoformat(max(day, "0001-01-01")).toordinal() for day in days]
+    gaps = sorted(range(1, len(days)), key=lambda at: numbers[at - 1] - numbers[at])[: max_ranges - 1]
+    cuts = sorted([0, *(at for at in gaps if numbers[at] - numbers[at - 1] > 1), len(days)])
+    ranges = (time.between(days[first], f"{days[end - 1]} 23:59:59") for first, end in pairwise(cuts))
+    return reduce(or_, ranges) & F.left(time, F.lit(10)).isin(*days)
+
+
 def refresh_daily_risk(
     observations: DataFrame, folder: str, since: datetime | None = None, until: datetime | None = None
 ) -> list[str]:
     """Recompute the days that received observations from ``since`` on, and return those days.
 
     Only rows that arrived before ``until`` are seen. A late correction can lower a day's level,
-    so a touched day is rebuilt from all of its rows. Other days are neither read nor written.
+    so a touched day is rebuilt from all of its rows. Other days are not written, and the scan
+    skips the row groups whose times lie outside the touched ones.
     """
     if until:
         observations = observations.where(F.col("arrived_at") < instant(until))
     arrivals = observations.where(F.col("arrived_at") >= instant(since)) if since else observations
     days = partition_values(_with_day(placed_in_time(arrivals)), "day")
     if days:
-        time = F.col("timestamp")
-        touched = time.between(days[0], f"{days[-1]} 23:59:59") & F.left(time, F.lit(10)).isin(days)
+        touched = on_days(F.col("timestamp"), days)
         daily_risk_table(folder).replace_partitions(daily_risk(observations.where(touched)))
     return days

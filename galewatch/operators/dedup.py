@@ -46,14 +46,12 @@ def latest_observations(observations: DataFrame) -> DataFrame:
 
 def latest_observations_counted(observations: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Like `latest_observations` for some fields, plus the number of distinct ``deliveries``."""
-    deliveries = distinct_deliveries(observations, "location", "timestamp", "arrived_at", *fields)
-    latest = F.max_by(F.struct("obs_id", *fields), F.struct("arrived_at", "obs_id"))
-    return (
-        placed_in_time(deliveries)
-        .groupBy("location", "observed_at")
-        .agg(latest.alias("latest"), F.count("*").alias("deliveries"))
-        .select("location", "observed_at", "latest.*", "deliveries")
-    )
+    deliveries = placed_in_time(observations.select("obs_id", "location", "timestamp", "arrived_at", *fields))
+    # Copies of a delivery tie, so the last row's dense rank is the number of deliveries.
+    in_order = Window.partitionBy("location", "observed_at").orderBy("arrived_at", "obs_id")
+    counted = {"deliveries": F.dense_rank().over(in_order).cast("bigint"), "followed": F.lead(F.lit(True)).over(in_order)}
+    latest = deliveries.withColumns(counted).where(F.col("followed").isNull())
+    return latest.select("location", "observed_at", "obs_id", *fields, "deliveries")
 
 
 def typed_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:

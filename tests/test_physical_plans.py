@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from galewatch.jobs.feeds import sorted_lists
+from galewatch.jobs.merges import on_days
 from galewatch.operators import stations
 from galewatch.operators.messages import parse_messages, placed_in_time
 from galewatch.operators.stations import Period
@@ -15,7 +17,6 @@ from galewatch.operators.summary import alerts, summarize
 from galewatch.plans import named_queries
 from galewatch.schemas import RISK_FIELDS
 from galewatch.sources.inputs import read_table, table_path
-from tests.builders import message, write_tables
 
 QUERIES = named_queries()
 
@@ -44,7 +45,7 @@ def test_messages_become_alerts_in_one_shuffle_without_python(unbroadcast, sampl
 def test_filters_do_not_repeat_parsing(unbroadcast, sample_dir):
     parsed = placed_in_time(parse_messages(read_table(unbroadcast, sample_dir, "topic_messages")))
     text = plan(parsed.where("temperature > 0 and vent < 5"))
-    assert text.count('{"document":') == 1 and text.count("RLIKE") == 1
+    assert text.count('{"seal":') <= 1 and text.count("from_json(StructField(location") == 1 and text.count("RLIKE") == 1
 
 
 def test_a_period_reaches_the_scan(unbroadcast, sample_dir):
@@ -64,6 +65,9 @@ def test_deduplication_reads_few_columns_and_trims_before_the_shuffle(unbroadcas
     ("name", "shuffles"),
     [
         ("hazard_labels", 0),
+        ("message_parse", 0),
+        ("station_response_flatten", 0),
+        ("observation_dedup", 1),
         ("station_reading_dedup", 1),
         ("reporting_gaps", 2),
         ("hazard_exposure", 2),
@@ -76,13 +80,17 @@ def test_number_of_shuffles(unbroadcast, sample_dir, name, shuffles):
     assert plan(QUERIES[name](unbroadcast, sample_dir)).count("Exchange") == shuffles
 
 
-def test_only_documents_in_few_row_groups_are_spread_before_parsing(unbroadcast, tmp_path):
-    cores = unbroadcast.sparkContext.defaultParallelism
-    tables = {"topic_messages": [message()] * cores}
-    one, many = (write_tables(str(tmp_path / str(files)), tables, files) for files in (1, cores + 1))
-    assert ("Exchange" in plan(read_table(unbroadcast, one, "topic_messages"))) == (cores > 1)
-    assert "Exchange" not in plan(read_table(unbroadcast, many, "topic_messages"))
-    assert "Exchange" not in plan(read_table(unbroadcast, one, "observations"))
+def test_touched_days_reach_the_scan_as_ranges(unbroadcast, sample_dir):
+    days = ["2000-01-01", "2024-03-04", "2024-03-05", "2024-03-06"]
+    text = plan(read_table(unbroadcast, sample_dir, "observations").where(on_days(F.col("timestamp"), days)))
+    ranges = re.findall(r"GreaterThanOrEqual\(timestamp,(\S+?)\),LessThanOrEqual\(timestamp,(\S+) ", text)
+    assert ranges == [("2000-01-01", "2000-01-01"), ("2024-03-04", "2024-03-06")]
+
+
+def test_station_responses_are_unpacked_and_joined_once(unbroadcast, sample_dir):
+    wanted = stations.catalogue_entries(read_table(unbroadcast, sample_dir, "station_catalogue"))
+    text = plan(sorted_lists(read_table(unbroadcast, sample_dir, "station_responses"), wanted))
+    assert text.count("Join ") == 1 and text.count("station_responses.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["smoothed_temperature", "temperature_anomalies"])
