@@ -52,7 +52,7 @@ def test_threshold_and_extreme_scales(spark):
     def turned(cosine, scale):
         return [scale * cosine, scale * math.sqrt(1 - cosine**2)]
 
-    rows = [(1, turned(1, 1e300), 0), (2, turned(0.93 + 1e-12, 1e-300), 0), (3, turned(1, 1), 1), (4, turned(0.93 - 1e-12, 1), 1)]
+    rows = [(1, turned(1, 1e300), 0), (2, turned(0.93 + 1e-12, 1e-300), 0), (3, turned(1, 1.0), 1), (4, turned(0.93 - 1e-12, 1), 1)]
     found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert bag(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
 
