@@ -31,8 +31,8 @@ SHAPES[ord("0") : ord("9") + 1] = ord("0")
 def indicators(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features, and their bounds by text.
 
-    They are words and word pairs, runs of up to three word shapes (first byte and last two), and one
-    for each power of the square root of two that the number of words stays under.
+    They are words and word pairs, and runs of up to three word shapes (first byte and last two).
+    Since a set forgets how often things occur, steps for shortness and for stutter are added.
     """
     words, bounds = texts.words()
     firsts, lasts = words.bounds[:-1], words.bounds[1:] - 1
@@ -42,10 +42,16 @@ def indicators(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     spellings = words.hashes()
     families = [arrays.gram_hashes(spellings, bounds, size) for size in (1, 2)]
     families += [arrays.gram_hashes(arrays.mix(shapes), bounds, size) for size in (1, 2, 3)]
-    under = np.maximum(16 - (2 * np.log2(np.diff(bounds) + 1)).astype(np.int64), 0)
-    families.append((arrays.mix(~arrays.ranges(16 - under, under)), arrays.bounds_of(under)))
-
-    keys = [arrays.owners(np.diff(ends)) << FEATURE_BITS | (grams >> 64 - FEATURE_BITS).view(np.int64) for grams, ends in families]
+    counts = np.diff(bounds)
+    echoes = arrays.sums((~arrays.changes(spellings, arrays.owners(counts))).astype(np.int64), bounds)
+    shortness = np.maximum(16 - (2 * np.log2(counts + 1)).astype(np.int64), 0)
+    for salt, steps in enumerate((shortness, 20 * echoes // (counts + 1)), 1):
+        families.append((arrays.mix(arrays.ranges(np.full_like(steps, salt << 32), steps)), arrays.bounds_of(steps)))
+
+    keys = [
+        arrays.owners(np.diff(ends)) << FEATURE_BITS | (grams >> 64 - FEATURE_BITS).view(np.int64)
+        for grams, ends in families
+    ]
     keys = np.sort(np.concatenate(keys))
     keys = keys[arrays.changes(keys)]
     features = (keys & (1 << FEATURE_BITS) - 1).astype(np.int32)
