@@ -26,7 +26,7 @@ from galewatch.session import materialize
 
 # Rotated coordinates are whole multiples of 1 / SCALE, so that all tasks get the same distances.
 SCALE = 1 << 14
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 16
 PLACE_SCHEMA = "node long, tag long, copies long, group long, block int, cell long, active boolean, point binary"
 
 
@@ -124,7 +124,7 @@ def _join_tile(tile: pa.Table, join: SubspaceJoin, element: np.dtype) -> pa.Tabl
     lefts, rights = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    step = max(1, PAIRS_AT_ONCE // max(len(rights), 1) // 16)
+    step = max(1, PAIRS_AT_ONCE // max(len(rights), 1))
     block = np.ascontiguousarray(rotated[:, axes])
     for first in range(0, len(lefts), step):
         some, others = lefts[first : first + step], rights[first + 1 :] if low == high else rights
@@ -162,7 +162,8 @@ def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin())
     usable = F.coalesce(sound & F.col("vec_id").isNotNull() & F.col("label").isNotNull(), F.lit(False))
 
     group = F.xxhash64("label", F.size(vector))
-    distinct = rows.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    equal = rows.where(usable).groupBy("label", "vector")
+    distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct.withColumns({"tag": F.xxhash64("label", "vector"), "group": group}))
     bits = F.greatest(F.floor(F.log2(F.count("*") / join.tile_rows)), F.lit(0)).cast("int")
     sized = distinct.join(distinct.groupBy("group").agg(bits.alias("bits")), "group").drop("label")

@@ -38,9 +38,14 @@ def over_texts(
     return lambda text: function(text_bytes(text))
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """The columns by name, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 def packed(rows: DataFrame) -> Column:
     """All columns in one struct, where no name can clash with those an operator works with."""
-    return F.struct(*(rows["`" + name.replace("`", "``") + "`"] for name in rows.columns))
+    return F.struct(*columns_of(rows))
 
 
 def id_list(ids: DataFrame) -> DataFrame:

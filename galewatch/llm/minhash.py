@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
 from galewatch.llm.components import connected_components
-from galewatch.llm.frames import id_list, over_texts, tiles
+from galewatch.llm.frames import columns_of, id_list, over_texts, tiles
 from galewatch.session import materialize
 
 SKETCH_TYPE = "struct<n_shingles: long, fingerprint: binary, signature: binary, keys: array<long>>"
@@ -231,4 +231,4 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     special = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     once = docs.join(id_list(special.select("doc_id")), "doc_id", "left_anti")
     repeated = docs.join(id_list(special.where("kept").select("doc_id")), "doc_id", "left_semi")
-    return once.union(repeated.dropDuplicates(["doc_id", "text"])).to(docs.schema)
+    return once.union(repeated.dropDuplicates(["doc_id", "text"])).select(*columns_of(docs))

@@ -88,7 +88,7 @@ def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     n_tokens = F.call_function("div", F.col("words"), F.col("rows"))
     damping = F.col("rows") * F.sqrt(F.greatest(n_tokens, F.lit(1)))
     scores = F.array(*(model.log_priors[k] + F.col(f"domain_{k}") / damping for k in numbers))
-    scored = summed.select(F.struct("doc_id", "digest").alias("identity"), "rows", n_tokens.alias("n_tokens"), scores.alias("scores"))
+    scored = summed.withColumns({"identity": F.struct("doc_id", "digest"), "n_tokens": n_tokens, "scores": scores})
     odds = [F.exp(F.col("scores")[k] - F.array_max("scores")) for k in numbers]
     return scored.select("identity", "rows", "n_tokens", F.array(*(one / sum(odds) for one in odds)).alias("posterior"))
 
@@ -122,7 +122,8 @@ def fit_rates(
 
     def domain_tokens(rate: Column) -> list[float]:
         drawn = members.select((rate * F.col("rows") * F.col("n_tokens")).alias("tokens"), "posterior")
-        return [total or 0.0 for total in drawn.agg(*(F.sum(F.col("tokens") * F.col("posterior")[k]) for k in numbers)).first()]
+        sums = drawn.agg(*(F.sum(F.col("tokens") * F.col("posterior")[k]) for k in numbers)).first()
+        return [total or 0.0 for total in sums]
 
     stock = domain_tokens(F.lit(1.0))
     present = [k for k in numbers if stock[k] >= max(1.0, 1e-4 * sum(stock))]

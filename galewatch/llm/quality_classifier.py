@@ -145,9 +145,8 @@ def fit_classifier(
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     features = over_texts(lambda texts: arrays.list_column(*indicators(texts)), "array<int>")
     labelled = docs.select("doc_id", "text").join(labelled_sample(usable.distinct(), max_rows), "doc_id")
-    examples = materialize(
-        labelled.select(F.xxhash64("doc_id", "quality", "text").alias("order"), "quality", features("text").alias("set"))
-    )
+    order = F.xxhash64("doc_id", "quality", "text").alias("order")
+    examples = materialize(labelled.select(order, "quality", features("text").alias("set")))
     sizes = examples.select("order", F.size("set")).orderBy("order").limit(max_rows).collect()
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_features, "right")
     rows, good = [], []

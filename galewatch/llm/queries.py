@@ -88,7 +88,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a digest of its ids and its place in a sequence of 2048 tokens at most."""
-    pieces = packing.cut_pieces(table(spark, data_dir, "documents"), tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0)
+    docs = table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS, end_id=0)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -6,7 +6,9 @@ ten of them. They carry ids and sums only. The same joins, taken backwards, list
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.llm.chat_template import format_chats
@@ -24,19 +26,20 @@ def messages_of_turns(turns: DataFrame) -> DataFrame:
     return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 
+def _rooted(levels: list[DataFrame]) -> list[DataFrame]:
+    return [level.where(F.col("up").isNull()) for level in levels]
+
+
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Table ``k`` has each message's ancestor ``up`` at distance ``2**k``, and sums on the way there.
 
     Where ``up`` is null, the root was nearer and the sums cover the whole path. Such a message is in
-    no later table, so it leaves the joins once those that wait on it have read it.
+    no later table. A step in which no message reaches its root has only cycles left.
     """
     levels = [staged(links)]
     waiting = levels[0].where(F.col("up").isNotNull()).count()
     while waiting:
-        finished = [level.where(F.col("up").isNull()) for level in levels[:-1]]
-        known = levels[-1]
-        for level in finished:
-            known = known.union(level)
+        known = reduce(DataFrame.union, [levels[-1], *_rooted(levels[:-1])])
         above = known.toDF("up", "further", "upper_length", "upper_total")
         doubled = levels[-1].join(above, "up").select(
             "node",
@@ -60,7 +63,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path. Of rows with the same id, the first by parent, role, text and score counts.
     """
 
-    def key(name: str):
+    def key(name: str) -> Column:
         return F.struct("conv_id", F.col(name).alias("id"))
 
     first = Window.partitionBy("conv_id", "message_id").orderBy("parent_id", "role", "text", "score")
@@ -73,12 +76,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     parents = nodes.select(F.col("node").alias("up"))
     own_score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    links = nodes.select("node", "parent", own_score.alias("total")).join(parents, F.col("parent") == F.col("up"), "left")
-    levels = _climb(links.select("node", "up", F.lit(1).alias("length"), "total"))
+    links = nodes.join(parents, F.col("parent") == F.col("up"), "left")
+    levels = _climb(links.select("node", "up", F.lit(1).alias("length"), own_score.alias("total")))
 
-    rooted = levels[0].where(F.col("up").isNull())
-    for level in levels[1:]:
-        rooted = rooted.union(level.where(F.col("up").isNull()))
+    rooted = reduce(DataFrame.union, _rooted(levels))
     leaves = rooted.join(levels[0].select(F.col("up").alias("node")).distinct(), "node", "left_anti")
     score = F.col("total") / F.col("length")
     rank = F.row_number().over(Window.partitionBy("node.conv_id").orderBy(score.desc(), F.desc("length"), "node.id"))

@@ -113,7 +113,8 @@ def _count(texts: Texts, lexicon: Lexicon) -> pa.Array:
     terminal = np.empty(len(order), np.intp)
     terminal[order] = np.arange(len(order))
     costs, counts = (arrays.sums(values[terminal][numbers], bounds) for values in segment(pretokens, lexicon))
-    return pa.StructArray.from_arrays([np.diff(bounds), counts, -costs * COST_UNIT], ["n_pretokens", "n_tokens", "log_prob"])
+    columns = {"n_pretokens": np.diff(bounds), "n_tokens": counts, "log_prob": -costs * COST_UNIT}
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def count_tokens(docs: DataFrame, log_probs: Mapping[bytes, float]) -> DataFrame:
