@@ -166,7 +166,8 @@ def name_variants(observations: DataFrame) -> DataFrame:
     # Spark has no Unicode composition. This only gets the distinct spellings that are not ASCII.
     @F.arrow_udf("string")
     def composed(names: pa.Array) -> pa.Array:
-        return pa.array([name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()], pa.string())
+        lowered = [name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()]
+        return pa.array(lowered, pa.string())
 
     location = F.col("location")
     lowered = F.coalesce(composed(F.when(F.octet_length(location) > F.length(location), location)), F.lower(location))

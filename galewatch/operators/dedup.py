@@ -49,8 +49,8 @@ def latest_observations_counted(observations: DataFrame, fields: Sequence[str])
     deliveries = placed_in_time(observations.select("obs_id", "location", "timestamp", "arrived_at", *fields))
     # Copies of a delivery tie, so the last row's dense rank is the number of deliveries.
     in_order = Window.partitionBy("location", "observed_at").orderBy("arrived_at", "obs_id")
-    counted = {"deliveries": F.dense_rank().over(in_order).cast("bigint"), "followed": F.lead(F.lit(True)).over(in_order)}
-    latest = deliveries.withColumns(counted).where(F.col("followed").isNull())
+    count, followed = F.dense_rank().over(in_order).cast("bigint"), F.lead(F.lit(True)).over(in_order)
+    latest = deliveries.withColumns({"deliveries": count, "followed": followed}).where(F.col("followed").isNull())
     return latest.select("location", "observed_at", "obs_id", *fields, "deliveries")
 
 

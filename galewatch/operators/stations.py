@@ -36,10 +36,11 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
         return parse_json(body, schemas.STATION_DOCUMENT)
 
     listed = without_quoted(F.col("document.stations"), "body", lambda body: reread(body)["stations"])
+    readings = without_quoted(F.map_values("document.hourly"), "body", lambda body: F.map_values(reread(body).hourly))
     parsed = computed_once(
         with_document(responses, "body", struct_of(schemas.STATION_DOCUMENT)),
         newest_first=F.reverse(F.transform(listed, lambda entry: parse_json(entry, "id string, name string"))),
-        readings=without_quoted(F.map_values("document.hourly"), "body", lambda body: F.map_values(reread(body)["hourly"])),
+        readings=readings,
     )
     parsed = computed_once(parsed, listed_ids=F.col("newest_first.id"))
 

@@ -70,7 +70,8 @@ def with_zones(active: DataFrame, near: Neighbourhoods, time: str) -> DataFrame:
     memberships = lookup(nodes.select(time, "station_id", "node"), near.members, "station_id")
     delegates = memberships.groupBy(time, "patch").agg(F.min("node").alias("delegate"))
     # Patches nest, so the smallest delegate of a station is that of its largest patch.
-    cliques = lookup(memberships, delegates, [time, "patch"]).groupBy(time, "node").agg(F.min("delegate").alias("leader"))
+    delegated = lookup(memberships, delegates, [time, "patch"])
+    cliques = delegated.groupBy(time, "node").agg(F.min("delegate").alias("leader"))
     nodes = materialize(_renamed(nodes, "node", cliques, [time]))
     ends = lookup(nodes.select(time, "station_id", "node"), near.members, "station_id")
     ends = ends.select(time, "patch", F.col("node").alias("other")).distinct()

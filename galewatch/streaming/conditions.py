@@ -25,8 +25,9 @@ class LatestConditionsStream(StreamJob):
 
     def __init__(self, folder: str):
         super().__init__(folder)
-        schema = "location string, message_id bigint, observed_at timestamp, arrived_at timestamp"
-        self.table = BatchLog(folder, "conditions", f"{schema}, {observation_schema(self.measures)}", self._latest, classify)
+        origin = "location string, message_id bigint, observed_at timestamp, arrived_at timestamp"
+        schema = f"{origin}, {observation_schema(self.measures)}"
+        self.table = BatchLog(folder, "conditions", schema, self._latest, classify)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, ["location"], self.newest)

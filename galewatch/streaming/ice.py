@@ -61,7 +61,8 @@ class FrostAfterRainStream(StreamJob):
             self.evidence.write_batch(batch, batch_id)
         evidence = self.evidence.read(batch.sparkSession).withColumn("new", F.col(BATCH_ID) == batch_id)
         reach = (utc_day(plus_seconds("observed_at", seconds)) for seconds in (-self.within, 0, self.within))
-        touched = materialize(evidence.where("new").select("location", F.explode(F.array(*reach)).alias("day")).distinct())
+        touched = evidence.where("new").select("location", F.explode(F.array(*reach)).alias("day"))
+        touched = materialize(touched.distinct())
         days = evidence.where(F.col("day").cast("string").isin(partition_values(touched, "day")))
         nearby = lookup(days, touched, ["location", "day"], "left_semi")
         wet_times = nearby.where("wet").groupBy("location", "observed_at").agg(F.max("new").alias("new"))

@@ -74,14 +74,15 @@ def notifications(
     jumps = staged(steps.join(marked, ["key", "alert"], "left"))
     while not (ahead := jumps.where(F.col("reached") & F.col("next").isNotNull())).isEmpty():
         arrivals = ahead.select("key", F.col("next").alias("alert"), F.lit(True).alias("arrived"))
-        onward = jumps.where(F.col("next").isNotNull()).select("key", F.col("alert").alias("next"), F.col("next").alias("beyond"))
+        onward = jumps.where(F.col("next").isNotNull()).select("key", "alert", "next").toDF("key", "next", "beyond")
         doubled = lookup(jumps.join(arrivals, ["key", "alert"], "left"), onward, ["key", "next"], "left").select(
             "key", "alert", F.col("beyond").alias("next"), F.coalesce("reached", "arrived").alias("reached")
         )
         jumps = staged(doubled, replaces=jumps)
 
     reason = F.when(F.col("next.severity") > F.col("alert.severity"), "escalation").otherwise("reminder")
-    followers = steps.join(jumps.where("reached"), ["key", "alert"], "left_semi").select("key.*", "next.*", reason.alias("reason"))
+    taken = steps.join(jumps.where("reached"), ["key", "alert"], "left_semi")
+    followers = taken.select("key.*", "next.*", reason.alias("reason"))
     sent = materialize(followers.union(starts.where(~F.col("old")).select("key.*", "alert.*", F.lit("first"))))
     discard(steps)
     discard(jumps)
