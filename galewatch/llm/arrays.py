@@ -66,6 +66,15 @@ def portions(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of each pair. Before and after, every element points straight at its root."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]
+
+
 def single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 

@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Both steps are an aggregate and a join, so no task ever holds the neighbours of a node.
+Both steps are an aggregate and a join that Spark can split, so no task ever holds the neighbours of a node.
 """
 
 from __future__ import annotations
@@ -8,20 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galewatch.operators.joins import lookup
 from galewatch.session import staged
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the smallest of itself and its neighbours."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("target"))
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("target", "low").alias("low"))
+    return lookup(edges, smallest, "low", "left").select("high", F.coalesce("target", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("target"))
     moved = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("target").alias("low")).distinct()
+    return lookup(edges, smallest, "high").select(moved.alias("high"), F.col("target").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -22,6 +22,7 @@ from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
 from galewatch.llm.components import connected_components
 from galewatch.llm.frames import tiles
+from galewatch.operators.joins import lookup
 from galewatch.session import materialize
 
 # Rotated coordinates are whole multiples of 1 / SCALE, so that all tasks get the same distances.
@@ -103,15 +104,6 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left_terms @ np.hstack([right, ones[: len(right)], (right * right).sum(axis=1, keepdims=True)]).T
 
 
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the trees of each pair. Afterwards every row points straight at its root."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]
-
-
 def _join_tile(tile: pa.Table, join: SubspaceJoin, element: np.dtype) -> pa.Table:
     """For the tile's linked vectors: the links first found in this block, and a vector they lead to."""
     raw = Texts.of(tile["point"]).data.reshape(len(tile), -1)
@@ -139,7 +131,7 @@ def _join_tile(tile: pa.Table, join: SubspaceJoin, element: np.dtype) -> pa.Tabl
         a, b = a[close], b[close]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
-        _unite(roots, a, b)
+        arrays.unite(roots, a, b)
     linked = np.flatnonzero(links)
     found = tile.select(["node", "tag"]).take(linked)
     return found.append_column("links", pa.array(links[linked])).append_column("root", tile["node"].take(roots[linked]))
@@ -166,7 +158,7 @@ def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin())
     distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct.withColumns({"tag": F.xxhash64("label", "vector"), "group": group}))
     bits = F.greatest(F.floor(F.log2(F.count("*") / join.tile_rows)), F.lit(0)).cast("int")
-    sized = distinct.join(distinct.groupBy("group").agg(bits.alias("bits")), "group").drop("label")
+    sized = lookup(distinct, distinct.groupBy("group").agg(bits.alias("bits")), "group").drop("label")
     placed = sized.mapInArrow(lambda batches: _place(batches, join), PLACE_SCHEMA)
     found = materialize(
         tiles(placed, ["group", "block", "cell"], F.col("tag"), join.tile_rows)
@@ -175,7 +167,7 @@ def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin())
     )
 
     degrees = found.groupBy("node", "tag").agg(F.sum("links").alias("links"))
-    owned = rows.where(usable).join(distinct.join(degrees, ["node", "tag"], "left"), ["label", "vector"])
+    owned = lookup(rows.where(usable), distinct.join(degrees, ["node", "tag"], "left"), ["label", "vector"])
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     alone = rows.where(~usable).select("vec_id", F.col("vec_id").alias("node"), F.lit(0).cast("long").alias("n_links"))
     counted = materialize(owned.select("vec_id", "node", n_links.alias("n_links")).union(alone))

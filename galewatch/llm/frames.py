@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.llm.arrays import Texts
+from galewatch.operators.joins import lookup
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 # At eight bytes each, a list of ids that is broadcast holds 32 MB at most.
@@ -78,7 +79,7 @@ def tiles(rows: DataFrame, keys: Sequence[str], spread: Column, size: int) -> Da
     own = F.when(active, F.pmod(spread, leading)).otherwise(leading + F.pmod(spread, trailing))
     partners = F.sequence(F.lit(0), F.when(active, leading + trailing).otherwise(leading) - 1)
     return (
-        rows.join(chunks, list(keys))
+        lookup(rows, chunks, keys)
         .withColumn("chunk", own.cast("int"))
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(chunk, "partner"), "high": F.greatest(chunk, "partner")})

@@ -1,9 +1,15 @@
 """Near-duplicate documents by MinHash: banding, signature checks, exact checks, and components.
 
 Documents with equal shingle sets are folded first. The others meet in the buckets of their bands.
-Each is tried against a hub of one of its buckets, which joins a group of any size with one link per
-member. Members of a bucket that are still in different components are then all compared, in tiles,
-so no link that could join two components is left untried.
+
+1. Each is checked against the hub that it shares most buckets with, which joins the bulk of a group
+   of any size with one link per member.
+2. Members of a bucket that are still in different components compare signatures. Components that
+   come close form a cluster.
+3. Within each cluster, every pair with close signatures is checked on its whole sets, unless it is
+   connected already. So no link that could join two components is left untried.
+
+Steps 2 and 3 run in tiles of bounded size, which return a spanning forest and never list their pairs.
 """
 
 from __future__ import annotations
@@ -11,21 +17,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
 from galewatch.llm.components import connected_components
 from galewatch.llm.frames import columns_of, id_list, over_texts, tiles
+from galewatch.operators.joins import lookup
 from galewatch.session import materialize
 
 SKETCH_TYPE = "struct<n_shingles: long, fingerprint: binary, signature: binary, keys: array<long>>"
-# Hubs are tried again while a bucket has more untried pairs per member than this.
-PAIRS_PER_MEMBER = 16
+PROFILE_TYPE = "struct<signature: binary, shingles: binary>"
+PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -92,86 +100,119 @@ def _sketches(texts: Texts, settings: MinHash) -> pa.Array:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _agreement(left: Column, right: Column) -> Column:
-    def equal_minima(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array((Texts.of(first).data == Texts.of(second).data).reshape(len(first), -1).sum(axis=1))
+def _profiles(texts: Texts, settings: MinHash) -> pa.Array:
+    shingles = arrays.binary_column(*shingle_sets(texts, settings.shingle_words))
+    signatures = _sketches(texts, settings).field("signature")
+    return pa.StructArray.from_arrays([signatures, shingles], ["signature", "shingles"])
 
-    return F.arrow_udf(equal_minima, "long").asNondeterministic()(left, right)
 
+class _Rows:
+    """A batch of documents inside a task: their signatures and, if given, their whole sets."""
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
+    def __init__(self, rows: pa.StructArray, settings: MinHash):
+        self.settings = settings
+        self.minima = Texts.of(rows.field("signature")).data.reshape(len(rows), settings.size)
+        self.sets = None
+        if "shingles" in rows.type.names:
+            data, bounds = Texts.of(rows.field("shingles"))
+            self.sets = np.split(data.view(np.uint64), bounds[1:-1] // 8)
 
-    def is_similar(left: bytes, right: bytes) -> bool:
-        both = np.sort(np.frombuffer(left + right, np.uint64), kind="stable")
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * shared >= percent * (len(both) - shared)
+    def are_close(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.count_nonzero(self.minima[a] == self.minima[b], axis=1) >= self.settings.least_agreement
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            verdicts = [is_similar(left.as_py(), right.as_py()) for left, right in zip(batch["left"], batch["right"])]
-            yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
+    def are_linked(self, a: int, b: int) -> bool:
+        left, right = self.sets[a], self.sets[b]
+        if not len(left) or not len(right):
+            return False
+        shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
+        return 100 * shared >= self.settings.percent * (len(left) + len(right) - shared)
 
-    joined = pairs.select("a", "b").join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return joined.mapInArrow(confirm, "a long, b long")
 
+def _hub_links(members: DataFrame, profiles: DataFrame, attempt: int, settings: MinHash) -> DataFrame:
+    """Links of documents to the hub that they meet most often. Each attempt has hubs of its own."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, pairs = _Rows(pa.concat_arrays([batch["left"], batch["right"]]), settings), len(batch)
+            close = np.flatnonzero(rows.are_close(np.arange(pairs), np.arange(pairs) + pairs))
+            linked = [row for row in close.tolist() if rows.are_linked(row, row + pairs)]
+            yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
-def _hub_pairs(members: DataFrame, signatures: DataFrame, attempt: int, settings: MinHash) -> DataFrame:
-    """Pair each document with the first hub, in an order of the attempt's own, that resembles it."""
     order = F.xxhash64("node", F.lit(attempt))
     hubs = members.groupBy("key").agg(F.min_by("node", order).alias("b"), F.min_by("component", order).alias("own"))
-    tried = members.join(hubs, "key").where(F.col("component") != F.col("own")).select(F.col("node").alias("a"), "b")
-    return (
-        tried.distinct()
-        .join(signatures.toDF("a", "left"), "a")
-        .join(signatures.toDF("b", "right"), "b")
-        .where(_agreement(F.col("left"), F.col("right")) >= settings.least_agreement)
-        .groupBy("a")
-        .agg(F.min_by("b", F.xxhash64("b", F.lit(attempt))).alias("b"))
+    met = lookup(members, hubs, "key").where(F.col("component") != F.col("own")).groupBy("node", "b").count()
+    pairs = met.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("count", "b")).b.alias("b"))
+    return lookup(pairs.join(profiles.toDF("a", "left"), "a"), profiles.toDF("b", "right"), "b").mapInArrow(
+        confirm, "a long, b long"
     )
 
 
-def _remaining_pairs(members: DataFrame, signatures: DataFrame, settings: MinHash) -> DataFrame:
-    """All pairs from different components of a bucket whose signatures agree well enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tile, bounds = batch["tile"].flatten(), arrays.bounds_of(batch["tile"].value_lengths().to_numpy())
-            node, component, chunk = (tile.field(name).to_numpy() for name in ("node", "component", "chunk"))
-            minima = Texts.of(tile.field("signature")).data.reshape(len(node), settings.size)
-            owner = arrays.owners(np.diff(bounds))
-            one_chunk = (batch["low"].to_numpy() == batch["high"].to_numpy())[owner]
-            later = bounds[1:][owner] - np.arange(len(node)) - 1
-            for first, last in arrays.portions(arrays.bounds_of(later), 1 << 16):
-                rows = np.arange(first, last)
-                a, b = np.repeat(rows, later[rows]), arrays.ranges(rows + 1, later[rows])
-                needed = (component[a] != component[b]) & (one_chunk[a] | (chunk[a] != chunk[b]))
-                a, b = a[needed], b[needed]
-                close = np.count_nonzero(minima[a] == minima[b], axis=1) >= settings.least_agreement
-                a, b = node[a[close]], node[b[close]]
-                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    dealt = tiles(members, ["key"], F.xxhash64("node"), settings.tile_rows).join(signatures, "node")
-    tile = F.collect_list(F.struct("node", "component", "chunk", "signature")).alias("tile")
-    return dealt.groupBy("key", "low", "high").agg(tile).mapInArrow(compare, "a long, b long").distinct()
-
-
-def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components. The largest one's members are passive."""
-    placed = members.select("key", "node").join(components, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    buckets = (
-        placed.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(
-            F.max(F.struct("count", "component")).component.alias("largest"),
-            (F.sum("count") - F.max("count")).alias("others"),
-        )
-        .where(F.col("others") > 0)
-    )
+def _forest(batch: pa.RecordBatch, settings: MinHash) -> pa.RecordBatch:
+    """Links that span the components which the batch's tiles connect, by the best evidence they hold."""
+    members, sizes = batch["tile"].flatten(), batch["tile"].value_lengths().to_numpy()
+    rows, chunk, tile = _Rows(members, settings), members.field("chunk").to_numpy(), arrays.owners(sizes)
+    names, component = np.unique(members.field("component").to_numpy(), return_inverse=True)
+    one_chunk = (batch["low"].to_numpy() == batch["high"].to_numpy())[tile]
+    later = np.cumsum(sizes)[tile] - np.arange(len(tile)) - 1
+    roots = np.arange(len(names))
+    for first, last in arrays.portions(arrays.bounds_of(later), PAIRS_AT_ONCE):
+        some = np.arange(first, last)
+        a, b = np.repeat(some, later[some]), arrays.ranges(some + 1, later[some])
+        untried = (roots[component[a]] != roots[component[b]]) & (one_chunk[a] | (chunk[a] != chunk[b]))
+        a, b = a[untried], b[untried]
+        close = rows.are_close(a, b)
+        ends = np.stack([a[close], b[close]])
+        if rows.sets is not None:
+            ends = _confirmed(rows, ends, roots[component[ends]])
+        arrays.unite(roots, *component[ends])
+    moved = roots != np.arange(len(names))
+    return pa.record_batch({"a": names[moved], "b": names[roots[moved]]})
+
+
+def _confirmed(rows: _Rows, ends: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """The pairs that are linked on their whole sets, but one at most for any two trees."""
+    joined = {}
+    for place, (a, b, pair) in enumerate(zip(*ends.tolist(), zip(*np.sort(trees, axis=0).tolist()))):
+        if pair not in joined and rows.are_linked(a, b):
+            joined[pair] = place
+    return ends[:, list(joined.values())]
+
+
+def _tile_links(members: DataFrame, evidence: DataFrame, settings: MinHash) -> DataFrame:
+    """Links between components that meet under a ``key``, judged by the columns of ``evidence``."""
+    dealt = tiles(members, ["key"], F.xxhash64("node"), settings.tile_rows).join(evidence, "node")
+    tile = F.collect_list(F.struct("component", "chunk", *evidence.columns)).alias("tile")
+    gathered = dealt.groupBy("key", "low", "high").agg(tile)
+    return gathered.mapInArrow(lambda batches: (_forest(batch, settings) for batch in batches), "a long, b long")
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of keys with several components, and how many ``others`` than the largest one's are active."""
+    sizes = members.groupBy("key", "component").count()
+    largest, others = F.max(F.struct("count", "component")).component, F.sum("count") - F.max("count")
+    keys = sizes.groupBy("key").agg(largest.alias("largest"), others.alias("others")).where(F.col("others") > 0)
     active = (F.col("component") != F.col("largest")).alias("active")
-    return materialize(placed.join(buckets, "key").select("key", "node", "component", active, "others"))
+    return materialize(lookup(members, keys, "key").select("key", "node", "component", active, "others"))
+
+
+def _link_candidates(members: DataFrame, profiles: DataFrame, links: DataFrame, settings: MinHash) -> DataFrame:
+    """The components of ``links`` and of all true links between members ``(key, node)`` of a bucket."""
+    members, untried = members.withColumn("component", F.col("node")), math.inf
+    for attempt in count():
+        components = connected_components(links.union(_hub_links(members, profiles, attempt, settings)))
+        links, placed = components.toDF("a", "b"), members.select("key", "node").join(components, "node", "left")
+        members = _divided(placed.withColumn("component", F.coalesce("component", "node")))
+        # New hubs are worth trying while they halve the work of buckets that fill several tiles.
+        crowded = members.where(F.col("others") > 2 * settings.tile_rows).agg(F.sum("others")).first()[0] or 0
+        if not 0 < crowded < untried / 2:
+            break
+        untried = crowded
+
+    signatures = profiles.select("node", "profile.signature")
+    close = connected_components(_tile_links(members, signatures, settings)).toDF("component", "key")
+    clusters = close.union(close.select("key", "key")).distinct()
+    suspects = _divided(lookup(members.select("node", "component").distinct(), clusters, "component"))
+    return connected_components(links.union(_tile_links(suspects, profiles.select("node", "profile.*"), settings)))
 
 
 def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -189,32 +230,17 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     sketches = materialize(texts.select("node", sketch("text").alias("sketch")).select("node", "sketch.*"))
     usable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     firsts = usable.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("rows"))
-    copies = usable.select("fingerprint", "node").join(firsts.where(F.col("rows") > 1), "fingerprint")
+    copies = lookup(usable.select("fingerprint", "node"), firsts.where(F.col("rows") > 1), "fingerprint")
     copies = materialize(copies.where(F.col("node") != F.col("first")).select("fingerprint", "node", "first"))
     distinct = usable.join(id_list(copies), ["fingerprint", "node"], "left_anti")
 
     banded = distinct.select(F.explode("keys").alias("key"), "node")
     shared = banded.groupBy("key").count().where(F.col("count") > 1)
-    members = materialize(banded.join(shared, "key", "left_semi").withColumn("component", F.col("node")))
-    candidates = id_list(materialize(members.select("node").distinct()))
-    signatures = sketches.select("node", "signature").join(candidates, "node", "left_semi").distinct()
-    whole_set = over_texts(lambda some: arrays.binary_column(*shingle_sets(some, settings.shingle_words)), "binary")
-
-    def links_among(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs)
-        paired = id_list(materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
-        sets = materialize(texts.join(paired, "node", "left_semi").select("node", whole_set("text").alias("set")))
-        return _confirmed(pairs, sets.where(F.length("set") > 0), settings.percent)
-
-    links, untried, attempt = copies.select("node", "first").toDF("a", "b"), math.inf, 0
-    while True:
-        components = connected_components(links.union(links_among(_hub_pairs(members, signatures, attempt, settings))))
-        links, members = components.toDF("a", "b"), _open_buckets(members, components)
-        crowded = members.where(F.col("others") > PAIRS_PER_MEMBER).agg(F.sum("others")).first()[0] or 0
-        if not 0 < crowded < untried / 2:
-            break
-        untried, attempt = crowded, attempt + 1
-    components = connected_components(links.union(links_among(_remaining_pairs(members, signatures, settings))))
+    members = materialize(lookup(banded, shared, "key", "left_semi"))
+    candidates = texts.join(id_list(materialize(members.select("node").distinct())), "node", "left_semi")
+    profile = over_texts(lambda some: _profiles(some, settings), PROFILE_TYPE, portion_bytes=1 << 18)
+    profiles = materialize(candidates.select("node", profile("text").alias("profile")))
+    components = _link_candidates(members, profiles, copies.select("node", "first").toDF("a", "b"), settings)
 
     component = F.coalesce("component", "node")
     return sketches.join(components, "node", "left").select(
