@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from galewatch.functions import ColumnOrName, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_FRACTIONAL = r"-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _SEALED = "array<struct<seal: string>>"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 # The opening quote of a string that, read as JSON text, might pass for a list or an object.
@@ -42,6 +43,12 @@ def is_one_object(text: ColumnOrName) -> Column:
     return F.coalesce(sealed == F.array(F.lit(True), F.lit(True)), F.lit(False))
 
 
+def with_numbers_quoted(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """Valid JSON in which the named members' numbers are strings, if Spark would respell them as text."""
+    member = rf'("(?:{"|".join(names)})"\s*+:\s*+)({_FRACTIONAL})'
+    return F.regexp_replace(text, member, '$1"$2"') if names else column(text)
+
+
 def without_quoted(entries: Column, text: ColumnOrName, read: Callable[[Column], Column]) -> Column:
     """``entries``, with null for those that only look like a list or an object but are strings.
 

@@ -7,11 +7,13 @@ at a generator, so these helpers add their columns through one that yields a sin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.functions import ColumnOrName
-from galewatch.functions.documents import is_one_object, parse_json
+from galewatch.functions.documents import is_one_object, parse_json, with_numbers_quoted
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -21,9 +23,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(added)))
 
 
-def with_document(rows: DataFrame, text: ColumnOrName, document_type: str) -> DataFrame:
-    """Add ``document``: the parsed text, or null unless it is exactly one JSON object."""
-    return computed_once(rows, document=F.when(is_one_object(text), parse_json(text, document_type)))
+def with_document(rows: DataFrame, text: ColumnOrName, document_type: str, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Add ``document``: the parsed text, or null unless it is exactly one JSON object.
+
+    The text fields named in ``verbatim`` keep a number as it was written, such as ``74.50``.
+    """
+    parsed = parse_json(with_numbers_quoted(text, verbatim), document_type)
+    return computed_once(rows, document=F.when(is_one_object(text), parsed))
 
 
 def struct_of(schema: str) -> str:

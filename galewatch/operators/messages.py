@@ -22,7 +22,8 @@ def parse_messages(
     No row is lost. A field of the wrong JSON type, such as a quoted number, is null on its own;
     a value that is not one UTF-8 JSON object has all fields null. Fewer ``fields`` parse faster.
     """
-    parsed = with_document(messages, utf8_text("value"), struct_of(observation_schema(fields, numbers)))
+    texts = [name for name in fields if name not in FLOAT_FIELDS]
+    parsed = with_document(messages, utf8_text("value"), struct_of(observation_schema(fields, numbers)), texts)
     return parsed.select(*messages.columns, F.col("document").isNotNull().alias("readable"), "document.*")
 
 

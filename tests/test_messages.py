@@ -41,6 +41,12 @@ def test_text_fields_take_any_value_and_names_match_exactly(spark):
     assert parsed(spark, value, b" {}\n") == [expected, {}]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    value = b'{"humidite" : 74.50, "location":1E2, "timestamp":-0, "description":"\\"location\\":1.50", "vent":2.50}'
+    expected = {"humidite": "74.50", "location": "1E2", "timestamp": "-0", "description": '"location":1.50', "vent": 2.5}
+    assert parsed(spark, value, b'{"humidite":-0.50e1}', b'{"humidite":07.5}') == [expected, {"humidite": "-0.50e1"}, None]
+
+
 def test_anything_but_one_utf8_object_is_unreadable(spark):
     whole = b'{"location": "A"}'
     values = [None, b"", b"null", b'"A"', b"7", b"[%s]" % whole, whole + b"}", whole + whole, whole + b" x"]
