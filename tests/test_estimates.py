@@ -242,11 +242,17 @@ def test_slow_and_recent_drifts_are_found_in_a_long_history(spark):
     offsets = {"Slow": lambda day: 0.04 * day, "Recent": lambda day: -0.3 * max(day - 135, 0)}
     offsets |= {f"Sound {number}": lambda day: 0 for number in range(5)}
     readings = [
-        reading(name, at(hour, minutes=7 * place), temperature=round(4 * math.sin(hour / 40) + offset(hour / 24) + rng.gauss(0, 0.3), 1))
+        reading(
+            name,
+            at(hour, minutes=7 * place),
+            temperature=round(4 * math.sin(hour / 40) + offset(hour / 24) + rng.gauss(0, 0.3), 1),
+        )
         for hour in range(0, 150 * 24, 4)
         for place, (name, offset) in enumerate(offsets.items())
     ]
     directory = [station(name, rng.random() / 4, rng.random() / 4) for name in [*offsets, "Silent"]]
     found = drift.sensor_drift(frame(spark, "station_readings", readings), frame(spark, "station_directory", directory))
     reasons = {row["station_id"]: row["reason"] for row in records(found)}
-    assert reasons == {**dict.fromkeys(offsets, "sound"), "Slow": "trend", "Recent": "offset", "Silent": "not_comparable"}
+    assert reasons == {
+        **dict.fromkeys(offsets, "sound"), "Slow": "trend", "Recent": "offset", "Silent": "not_comparable"
+    }

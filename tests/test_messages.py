@@ -43,8 +43,11 @@ def test_text_fields_take_any_value_and_names_match_exactly(spark):
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     value = b'{"humidite" : 74.50, "location":1E2, "timestamp":-0, "description":"\\"location\\":1.50", "vent":2.50}'
-    expected = {"humidite": "74.50", "location": "1E2", "timestamp": "-0", "description": '"location":1.50', "vent": 2.5}
-    assert parsed(spark, value, b'{"humidite":-0.50e1}', b'{"humidite":07.5}') == [expected, {"humidite": "-0.50e1"}, None]
+    expected = {
+        "humidite": "74.50", "location": "1E2", "timestamp": "-0", "description": '"location":1.50', "vent": 2.5
+    }
+    others = b'{"humidite":-0.50e1}', b'{"humidite":07.5}'
+    assert parsed(spark, value, *others) == [expected, {"humidite": "-0.50e1"}, None]
 
 
 def test_anything_but_one_utf8_object_is_unreadable(spark):
@@ -61,7 +64,12 @@ def test_no_cut_off_spliced_or_extended_document_passes_for_a_whole_one(spark):
     )
     texts = [whole[:end] for end in range(len(whole) + 1)] + [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
     glue = [",", "}", "]", " ", '"', "{", "[", "null", '"pression":1000', ',"complete":true}', ',{"seal":"0"}', whole]
-    texts += ["".join(parts) for count in (1, 2, 3) for tail in product(glue, repeat=count) for parts in ((whole, *tail), (*tail, "{}"))]
+    texts += [
+        "".join(parts)
+        for count in (1, 2, 3)
+        for tail in product(glue, repeat=count)
+        for parts in ((whole, *tail), (*tail, "{}"))
+    ]
     texts += ['{"location":"A"},"document":{"location":"B"}', '{"main":{"temp":1}},"wind":{"speed":3}']
     texts += [whole[:at] + whole[start:] for at in range(0, len(whole), 3) for start in range(0, len(whole), 5)]
     bodies = frame(spark, "text string", [{"text": text} for text in texts])

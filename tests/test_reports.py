@@ -65,7 +65,9 @@ def test_a_pressure_baseline_lies_three_to_four_hours_back(report):
     cases |= {"early": (at(3) - SECOND, 990), "late": (at(4) + SECOND, 990), "impossible": (at(3), 849)}
     rows = [reading(name, at(0), pression=1000) for name in cases]
     rows += [reading(name, time, pression=pressure) for name, (time, pressure) in cases.items()]
-    assert report("pressure_falls", station_readings=rows) == [("four", at(4), at(0), 990, 10), ("three", at(3), at(0), 997, 3)]
+    assert report("pressure_falls", station_readings=rows) == [
+        ("four", at(4), at(0), 990, 10), ("three", at(3), at(0), 997, 3)
+    ]
 
 
 def test_the_latest_delivery_wins_and_copies_count_once(report):

@@ -135,7 +135,9 @@ def test_a_crash_while_a_merge_is_swapped_in_loses_nothing(spark, tmp_path, monk
         patch.setattr(Table, "replace_partitions", die_after_emptying_the_partition)
         table.merge(frame(spark, "id bigint, part int", [{"id": 2, "part": 0}]), lambda stored, new: stored.union(new))
     for number in (3, 4):
-        table.merge(frame(spark, "id bigint, part int", [{"id": number, "part": 0}]), lambda stored, new: stored.union(new))
+        table.merge(
+            frame(spark, "id bigint, part int", [{"id": number, "part": 0}]), lambda stored, new: stored.union(new)
+        )
     assert tuples(table.read(spark), "id") == [(1,), (2,), (3,), (4,)]
 
 

@@ -184,8 +184,12 @@ def test_calm_stations_beyond_the_reached_ones_are_named(spark):
 def test_a_cover_grows_far_slower_than_the_stations_in_reach(spark):
     def rows_per_site(count: int) -> float:
         rng = random.Random(count)
-        spots = [station(f"S{n}", rng.uniform(0, 100) / KM_PER_DEGREE, rng.uniform(0, 100) / KM_PER_DEGREE) for n in range(count)]
-        return Neighbourhoods.within(Places.of_stations(frame(spark, "station_directory", spots)), 30).cover.count() / count
+        spots = [
+            station(f"S{n}", rng.uniform(0, 100) / KM_PER_DEGREE, rng.uniform(0, 100) / KM_PER_DEGREE)
+            for n in range(count)
+        ]
+        places = Places.of_stations(frame(spark, "station_directory", spots))
+        return Neighbourhoods.within(places, 30).cover.count() / count
 
     sparse, dense = rows_per_site(500), rows_per_site(6000)
     assert dense < 5 * sparse and dense < 350

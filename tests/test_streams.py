@@ -205,7 +205,9 @@ def check_batch_cost(spark, job_class, folder: Path) -> None:
 
     weather = partial(message, temperature=-1, vent=60, pluie_1h=1)
     job = job_class(str(folder))
-    deliver(spark, job, [weather(at(n % 4), location=f"P{n // 4}", timestamp=text(at(5 * (n % 4)))) for n in range(2000)])
+    deliver(
+        spark, job, [weather(at(n % 4), location=f"P{n // 4}", timestamp=text(at(5 * (n % 4)))) for n in range(2000)]
+    )
     before = set(folder.rglob("*.parquet"))
     deliver(spark, job, [weather(at(30), location="P7", timestamp=text(at(16)))])
     assert 0 < written() <= 6 and all(file.exists() for file in before)
@@ -213,7 +215,9 @@ def check_batch_cost(spark, job_class, folder: Path) -> None:
 
 def test_a_batch_writes_what_it_holds_however_much_is_stored(in_parallel, tmp_path):
     jobs = [HourlyRiskStream, SlidingGustStream, FrostSessionStream, FrostAfterRainStream, LatestConditionsStream]
-    for check in [in_parallel(check_batch_cost, job, tmp_path / job.name) for job in [*jobs, throttle.AlertThrottleStream]]:
+    for check in [
+        in_parallel(check_batch_cost, job, tmp_path / job.name) for job in [*jobs, throttle.AlertThrottleStream]
+    ]:
         check.result()
 
 
@@ -252,8 +256,9 @@ def test_throttling_equals_walking_through_the_alerts(spark, slice_rows):
     last, walked = {("Busy", "gel"): earlier}, []
     for number, alert in sorted(enumerate(alerts), key=lambda pair: (pair[1]["arrived_at"], pair[0])):
         before = last.get(key := (alert["location"], alert["hazard"]))
-        if not before or alert["severity"] > before["severity"] or alert["arrived_at"] - before["arrived_at"] >= at(6) - at(0):
-            reason = "first" if not before else "escalation" if alert["severity"] > before["severity"] else "reminder"
+        worse = before and alert["severity"] > before["severity"]
+        if not before or worse or alert["arrived_at"] - before["arrived_at"] >= at(6) - at(0):
+            reason = "first" if not before else "escalation" if worse else "reminder"
             walked.append((number, reason))
             last[key] = alert
 
