@@ -19,7 +19,9 @@ def digests(rows):
     """What reading back must give, from the rows alone."""
 
     def order(row):
-        return [(row[0] is None, row[0] or 0), (row[1] is None, row[1] or 0), *((x is not None, x or "") for x in row[2:])]
+        return [
+            (row[0] is None, row[0] or 0), (row[1] is None, row[1] or 0), *((x is not None, x or "") for x in row[2:])
+        ]
 
     for conv_id, turns in itertools.groupby(sorted(rows, key=order), lambda row: row[0]):
         turns = [(role or "", text or "") for _, _, role, text in turns]
@@ -30,7 +32,11 @@ def digests(rows):
 
 
 def test_template_by_hand(spark):
-    rows = [(1, 1, None, "system", "Be brief", 0.0), (1, 2, 1, "user", "a\\b [INST]", 0.0), (1, 3, 2, "assistant", "é</s>", 0.0)]
+    rows = [
+        (1, 1, None, "system", "Be brief", 0.0),
+        (1, 2, 1, "user", "a\\b [INST]", 0.0),
+        (1, 3, 2, "assistant", "é</s>", 0.0),
+    ]
     [chat] = reply_trees.conversations(spark.createDataFrame(rows, MESSAGES)).collect()
     assert chat.text == r"<s>[SYS]Be brief[/SYS][INST]a\\b [\INST][/INST][REPLY]é<\/s></s>"
     assert [chat.text[start:end] for start, end in chat.loss_spans] == [r"é<\/s>"]
@@ -41,7 +47,12 @@ def test_any_turns_are_read_back(spark):
     parts = [*chat_template.CONTROLS, "\\", "[", "<", "/", "s>", "INST]", "\n", "🌧", "ok", "$0"]
     roles = ["user", "assistant", "assistant", "system", "tool", "[/ROLE]\\", "", None]
     rows = [
-        (conv_id, chance.choice([None, *range(9)]), chance.choice(roles), "".join(chance.choices(parts, k=chance.randint(0, 6))))
+        (
+            conv_id,
+            chance.choice([None, *range(9)]),
+            chance.choice(roles),
+            "".join(chance.choices(parts, k=chance.randint(0, 6))),
+        )
         for conv_id in [None, *range(40)]
         for _ in range(chance.randint(1, 9))
     ]
@@ -54,7 +65,10 @@ def test_any_turns_are_read_back(spark):
 def test_best_paths_equal_brute_force(spark):
     chance, rows, expected = random.Random(1), [], []
     for conv_id in range(25):
-        parents = {node: chance.choice([None, 99] if not node else range(max(0, node - 3), node)) for node in range(1 + conv_id)}
+        parents = {
+            node: chance.choice([None, 99] if not node else range(max(0, node - 3), node))
+            for node in range(1 + conv_id)
+        }
         scores = {node: chance.choice([None, float("nan"), 1.0, 2.0, -1.0]) for node in parents}
         rows += [(conv_id, node, parent, "user", "hi", scores[node]) for node, parent in parents.items()]
         paths = []

@@ -31,16 +31,38 @@ def brute_force(rows):
 def vectors(width):
     chance = np.random.default_rng(width)
     centres = chance.standard_normal((12, width))
-    cloud = centres[chance.integers(0, 12, 500) ** 2 // 12] + chance.uniform(0, 0.5, (500, 1)) * chance.standard_normal((500, width))
+    chosen = centres[chance.integers(0, 12, 500) ** 2 // 12]
+    cloud = chosen + chance.uniform(0, 0.5, (500, 1)) * chance.standard_normal((500, width))
     rows = [(number, vector.astype(np.float32).tolist(), number % 5 // 3) for number, vector in enumerate(cloud)]
     one = rows[0][1]
-    odd = [None, [], [0.0] * width, [None, *one[1:]], [math.nan, *one[1:]], [math.inf, *one[1:]], one[:3], one[:3], one, one]
+    odd = [
+        None,
+        [],
+        [0.0] * width,
+        [None, *one[1:]],
+        [math.nan, *one[1:]],
+        [math.inf, *one[1:]],
+        one[:3],
+        one[:3],
+        one,
+        one,
+    ]
     rows += [(600 + number, vector, 0) for number, vector in enumerate(odd)]
-    return [*rows, (700, one, None), (701, one, None), (None, one, 0), rows[1], (2, rows[40][1], 0), (-1, [8 * x for x in one], 0)]
+    return [
+        *rows,
+        (700, one, None),
+        (701, one, None),
+        (None, one, 0),
+        rows[1],
+        (2, rows[40][1], 0),
+        (-1, [8 * x for x in one], 0),
+    ]
 
 
 @pytest.mark.parametrize(
-    ("element", "width", "join"), [("float", 64, SubspaceJoin()), ("double", 10, SubspaceJoin(block_width=4, tile_rows=9))]
+    ("element", "width", "join"), [
+        ("float", 64, SubspaceJoin()), ("double", 10, SubspaceJoin(block_width=4, tile_rows=9))
+    ]
 )
 def test_equals_brute_force(spark, element, width, join):
     schema = f"vec_id long, embedding array<{element}>, label int, node string, vector string"
@@ -52,7 +74,12 @@ def test_threshold_and_extreme_scales(spark):
     def turned(cosine, scale):
         return [scale * cosine, scale * math.sqrt(1 - cosine**2)]
 
-    rows = [(1, turned(1, 1e300), 0), (2, turned(0.93 + 1e-12, 1e-300), 0), (3, turned(1, 1.0), 1), (4, turned(0.93 - 1e-12, 1), 1)]
+    rows = [
+        (1, turned(1, 1e300), 0),
+        (2, turned(0.93 + 1e-12, 1e-300), 0),
+        (3, turned(1, 1.0), 1),
+        (4, turned(0.93 - 1e-12, 1), 1),
+    ]
     found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert bag(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
 

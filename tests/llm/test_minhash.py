@@ -37,7 +37,14 @@ def corpus():
     rows += [(400 + number, f"{prose(3, 80)} {prose(50 + number, 12)}") for number in range(60)]
     rows += [(1, " ".join(counted)), (2, " ".join(counted[:81])), (3, " ".join(counted[21:]))]
     rows += [(4, "Word"), (5, " wORD\n"), (6, "É"), (7, "é"), (8, "a b a b"), (9, "b a b"), (10, prose(4, 30_000))]
-    return [*rows, (11, edited(prose(4, 30_000), 0, 300)), (None, base), (12, None), (13, "and here is the other"), *ODD_ROWS]
+    return [
+        *rows,
+        (11, edited(prose(4, 30_000), 0, 300)),
+        (None, base),
+        (12, None),
+        (13, "and here is the other"),
+        *ODD_ROWS,
+    ]
 
 
 @pytest.mark.parametrize("settings", [MinHash(shingle_words=2), MinHash(shingle_words=5, tile_rows=4)])

@@ -15,7 +15,9 @@ VOCABULARIES = {"news": ["ka", "lo", "mi"], "code": ["x", "fn", "q"]}
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(seed, 200, parts), domain) for domain, parts in VOCABULARIES.items() for seed in range(20)]
-    return spark.createDataFrame([*rows, (None, "news"), ("stray", None), ("stray", "other")], "text string, domain string")
+    return spark.createDataFrame(
+        [*rows, (None, "news"), ("stray", None), ("stray", "other")], "text string, domain string"
+    )
 
 
 def expected_tokens(plan) -> np.ndarray:
@@ -77,6 +79,7 @@ def test_empty_tables(spark, labelled):
 def test_query_on_the_sample(spark, sample_dir):
     docs = queries.table(spark, sample_dir, "documents")
     mix = queries.domain_mix(spark, sample_dir).join(docs, "doc_id")
-    assert mix.agg(F.count("*"), F.avg((F.col("domain") == F.col("lang")).cast("int")) > 0.97).first() == (docs.count(), True)
+    assert mix.count() == docs.count() and mix.where("domain = lang").count() > 0.97 * docs.count()
     tokens = dict(mix.groupBy("lang").agg(F.sum(F.col("rate") * F.col("n_tokens"))).collect())
-    assert {lang: count / sum(tokens.values()) for lang, count in tokens.items()} == pytest.approx(queries.DOMAIN_TARGETS, abs=0.01)
+    shares = {lang: count / sum(tokens.values()) for lang, count in tokens.items()}
+    assert shares == pytest.approx(queries.DOMAIN_TARGETS, abs=0.01)

@@ -51,7 +51,9 @@ def test_every_token_is_packed_once(spark, bpe_file, plain_ids):
     pieces = packing.cut_pieces(documents(spark, rows, ["length", "rank", "salt"]), bpe_file, 64, end_id=0)
     placed = packing.place_pieces(pieces, 64).cache()
     assert bag(row[:5] for row in placed.collect()) == bag(expected_pieces(rows, plain_ids, 64))
-    expected = {key: b"".join(row.ids for row in parts) for key, parts in filled_sequences(placed.collect(), 64).items()}
+    expected = {
+        key: b"".join(row.ids for row in parts) for key, parts in filled_sequences(placed.collect(), 64).items()
+    }
     assert {row.sequence_id: row.ids for row in packing.sequences(placed).collect()} == expected
     placed.unpersist()
 

@@ -19,7 +19,9 @@ def test_each_stage_takes_effect(spark, sample_dir):
     good = given.join(queries.table(spark, sample_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
     first, second = good.where("n_chars between 2000 and 4000").orderBy("doc_id").take(2)
     # Made up for the test: a near copy, a document that quotes another, and spam.
-    planted = [(5001, edited(first.text, 0, 2)), (5002, f"{second.text[::-1]} {first.text[:900]}"), (5003, "BUY!! $$$ " * 80)]
+    planted = [
+        (5001, edited(first.text, 0, 2)), (5002, f"{second.text[::-1]} {first.text[:900]}"), (5003, "BUY!! $$$ " * 80)
+    ]
     docs = given.unionByName(documents(spark, [*planted, *ODD_ROWS[:1]]), allowMissingColumns=True)
     *texts, pieces = through_stages(spark, docs, sample_dir)
     assert all(stage.dtypes == given.dtypes for stage in texts)

@@ -40,7 +40,9 @@ def test_classifier_separates_unseen_texts_and_scores_odd_ones(spark):
     assert {row.doc_id for row in kept.collect()} & set(range(150, 240)) == {n for n in range(150, 240) if n % 3}
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 1), (2, 1)], 0.5, 1), ([(1, 0), (2, 0)], 0, 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 1), (2, 1)], 0.5, 1), ([(1, 0), (2, 0)], 0, 0.5)]
+)
 def test_classifier_without_both_classes(spark, labels, low, high):
     docs = documents(spark, [(1, prose(1, 20)), (2, prose(2, 20)), (3, None)])
     model = quality_classifier.fit_classifier(docs, spark.createDataFrame(labels, LABELS))
@@ -59,7 +61,9 @@ def test_classifier_on_held_out_sample(spark, sample_dir, sample_labels):
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    unseen = [row.predicted == sample_labels[row.doc_id] for row in rows if row.held_out and row.doc_id in sample_labels]
+    unseen = [
+        row.predicted == sample_labels[row.doc_id] for row in rows if row.held_out and row.doc_id in sample_labels
+    ]
     assert np.mean(unseen) >= 0.93
 
 
@@ -71,7 +75,8 @@ def base_measures(doc_id, text):
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return doc_id, len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed
+    symbols, repeated_lines = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return doc_id, len(words), sum(map(len, words)), symbols, repeated_lines, len(repeated), failed
 
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -85,14 +90,17 @@ def test_rule_measures_equal_brute_force(spark):
     judged, _ = quality_rules.judge(documents(spark, rows, ["words", "lines", "kept"]))
     assert bag(judged.select(*BASE).collect()) == bag(base_measures(*row) for row in rows)
     assert judged.where("base_failed and kept").count() == 0
-    assert "Python" not in quality_rules.measures(documents(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    plan = quality_rules.measures(documents(spark, rows))._jdf.queryExecution().executedPlan()
+    assert "Python" not in plan.toString()
 
 
 def test_label_model_recovers_accuracies():
     accuracies, counts = (0.95, 0.9, 0.85, 0.55), Counter()
     for votes in itertools.product((BAD, ABSTAIN, GOOD), repeat=4):
         for truth, share in ((GOOD, 0.8), (BAD, 0.2)):
-            chances = [0.3 if vote == ABSTAIN else 0.7 * (a if vote == truth else 1 - a) for vote, a in zip(votes, accuracies)]
+            chances = [
+                0.3 if vote == ABSTAIN else 0.7 * (a if vote == truth else 1 - a) for vote, a in zip(votes, accuracies)
+            ]
             counts[votes] += round(1e6 * share * np.prod(chances))
     model = quality_rules.fit_label_model(counts, 4)
     assert np.allclose([model.good_share, *map(model.accuracy, range(4))], [0.8, *accuracies], atol=0.01)
