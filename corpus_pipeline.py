@@ -7,11 +7,13 @@ empty tables are treated as the operator behind the stage says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galewatch.llm import minhash, mixing, packing, quality_classifier, queries, repeats
 from galewatch.llm.encoding import tokenizer_path
-from galewatch.session import staged
+from galewatch.session import build_session, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), replaces=docs)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    packing.sequences(run(build_session("corpus-pipeline"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
