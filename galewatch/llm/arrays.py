@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,6 +13,13 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64 well-spread bits, one to one (the SplitMix64 finaliser)."""
     bits = values.astype(np.uint64) + GOLDEN

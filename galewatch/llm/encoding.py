@@ -21,7 +21,7 @@ from galewatch.llm.arrays import Texts
 
 ID_TYPE = np.dtype("<u4")
 PORTION_BYTES = 2 << 20
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 680_000
 LONGEST_REMEMBERED = 48
 PIECES_AT_ONCE = 4096
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
@@ -119,6 +119,7 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Enc
         if "encoder" not in shared.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
+            arrays.release_memory()
         return shared.value["encoder"]
 
     return encoder

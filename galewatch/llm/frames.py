@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.llm.arrays import Texts
+from galewatch.llm.arrays import Texts, release_memory
 from galewatch.operators.joins import lookup
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -33,7 +33,9 @@ def over_texts(
     """A column function that hands ``compute`` whole texts, about ``portion_bytes`` at a time."""
 
     def in_portions(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts) for texts in Texts.of(column).portions(portion_bytes)])
+        result = pa.concat_arrays([compute(texts) for texts in Texts.of(column).portions(portion_bytes)])
+        release_memory()
+        return result
 
     function = F.arrow_udf(in_portions, result_type)
     return lambda text: function(text_bytes(text))

@@ -150,11 +150,19 @@ def _find_repeats(length: int, bucket: pa.Table) -> pa.Table:
     return pa.table(_lists_by("block", blocks, starts=starts, ends=ends))
 
 
-def _remove_spans(block: pa.Table, spans: pa.Table) -> pa.Table:
+def _inside_character(texts: Texts, places: np.ndarray) -> np.ndarray:
+    return texts.data.take(places, mode="clip") >> 6 == 0b10
+
+
+def _remove_spans(whole_characters: bool, block: pa.Table, spans: pa.Table) -> pa.Table:
+    arrays.release_memory()
     block, texts = _in_order(block)
     starts, ends = (arrays.flat(spans[name])[0].astype(np.int64) for name in ("starts", "ends"))
     # Moving each text one further along keeps spans of neighbouring texts from meeting.
     shift = np.searchsorted(texts.bounds, starts, "right") - 1
+    for _ in range(3 if whole_characters else 0):
+        starts = starts - ((starts > texts.bounds[shift]) & _inside_character(texts, starts))
+        ends = ends + ((ends < texts.bounds[shift + 1]) & _inside_character(texts, ends))
     starts, ends = _united(starts + shift, ends + shift, touching=True)
     text = np.searchsorted(texts.bounds + np.arange(len(texts.bounds)), starts, "right") - 1
     starts, ends = starts - text, ends - text
@@ -169,7 +177,11 @@ def _remove_spans(block: pa.Table, spans: pa.Table) -> pa.Table:
 
 
 def find_repeats(
-    docs: DataFrame, length: int = 100, block_bytes: int = 4 << 20, crowd: int = 20_000
+    docs: DataFrame,
+    length: int = 100,
+    whole_characters: bool = False,
+    block_bytes: int = 4 << 20,
+    crowd: int = 20_000,
 ) -> DataFrame:
     """Remove each byte covered by ``length`` bytes that also start earlier in the corpus.
 
@@ -179,6 +191,7 @@ def find_repeats(
     Earlier means a smaller ``doc_id``, or the same text and a smaller offset. Windows may overlap,
     never cross documents, and are judged on the input. A null text is empty. Rows with one id come in
     the order of their texts, so a repeated row loses its text; rows without an id come last.
+    With ``whole_characters``, a span also takes the rest of a character that it begins or ends in.
     ``block_bytes`` and ``crowd`` (the occurrences from which an anchor is spread out) only size tasks.
     """
     if length < 1:
@@ -201,7 +214,9 @@ def find_repeats(
     )
     spans = fragments.groupBy("bucket").applyInArrow(lambda bucket: _find_repeats(length, bucket), SPAN_SCHEMA)
     result = [StructField("rest", blocked.schema["rest"].dataType), *StructType.fromDDL(RESULT_SCHEMA)]
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(_remove_spans, StructType(result))
+    return blocks.cogroup(spans.groupBy("block")).applyInArrow(
+        lambda block, found: _remove_spans(whole_characters, block, found), StructType(result)
+    )
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -210,21 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     What a cut leaves of a character is removed too. Documents that had text and lose all but white
     space are dropped; null and empty texts stay, as empty ones. ``n_chars``, if there, is counted anew.
     """
-
-    def whole_characters(kept: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_decoded, kept.to_pylist(), spans.to_pylist()), pa.string())
-
-    decode = F.arrow_udf(whole_characters, "string").asNondeterministic()
-    cut = find_repeats(docs, length).withColumn("text", decode("kept", "spans"))
+    cut = find_repeats(docs, length, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     fresh = {"text": F.col("text"), "n_chars": F.length("text")}
     columns = [fresh.get(field.name, F.col("rest")[field.name]).cast(field.dataType) for field in docs.schema]
     return cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S")).select(*columns).toDF(*docs.columns)
-
-
-def _decoded(kept: bytes, spans: list[dict]) -> str:
-    """Decode the pieces between cuts one by one, so that halves of two characters never join."""
-    pieces, removed, done = [], 0, 0
-    for span in spans:
-        pieces.append(kept[done : span["start"] - removed])
-        done, removed = span["start"] - removed, removed + span["end"] - span["start"]
-    return "".join(piece.decode(errors="ignore") for piece in [*pieces, kept[done:]])
