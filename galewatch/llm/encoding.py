@@ -13,8 +13,9 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
@@ -24,6 +25,7 @@ PORTION_BYTES = 2 << 20
 REMEMBERED_PIECES = 680_000
 LONGEST_REMEMBERED = 48
 PIECES_AT_ONCE = 4096
+PIECES_PER_STRING = 32
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 PUNCTUATION = b"!#$%&*,.:;?"
@@ -45,7 +47,9 @@ def _splits_at_words(spec: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not spec.get("normalizer")
-        and not spec["model"].get("dropout")
+        and spec["model"].get("type", "BPE") == "BPE"
+        and not any(map(spec["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(pre_tokenizers.ByteLevel.alphabet()) <= spec["model"]["vocab"].keys()
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
             for token in spec.get("added_tokens", [])
@@ -68,6 +72,9 @@ class Encoder:
         byte = np.arange(256)
         self.opens_word = (byte > 32) & ~np.isin(byte, list(WIDE_SPACE_LEADS + leads))
         self.ends_word = np.isin(byte, list(set(PUNCTUATION) - set(added)))
+        lengths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in spec.get("added_tokens", [])}
+        self.token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
     def _pieces(self, texts: Texts) -> Texts:
         """Split before the last white space ahead of a word, and between a letter and punctuation."""
@@ -83,12 +90,23 @@ class Encoder:
         cuts[texts.bounds] = True
         return Texts(texts.data, np.flatnonzero(cuts))
 
+    def _encode_strings(self, strings: Texts) -> tuple[np.ndarray, np.ndarray]:
+        texts = strings.column().cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), arrays.bounds_of(np.fromiter(map(len, ids), np.int64))
+
     def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
-        strings = [piece.decode(errors="replace") for piece in pieces]
-        ids = [one.ids for one in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        column = arrays.binary_column(data, arrays.bounds_of(np.fromiter(map(len, ids), np.int64)))
-        encoded = column.to_numpy(zero_copy_only=False).tolist()
+        """A call costs more than a word, so words are strung together and parted again by their bytes."""
+        valid = Texts.of(pa.array([piece.decode(errors="replace") for piece in pieces], pa.string()))
+        if self.by_words:
+            first, second = (valid.data.take(valid.bounds[:-1] + step, mode="clip") for step in (0, 1))
+            follows = (valid.sizes > 1) & (first == 32) & self.opens_word[second]
+            follows[::PIECES_PER_STRING] = False
+            ids, _ = self._encode_strings(Texts(valid.data, valid.bounds[np.append(~follows, True)]))
+            bounds = np.searchsorted(arrays.bounds_of(self.token_bytes[ids]), valid.bounds)
+        else:
+            ids, bounds = self._encode_strings(valid)
+        encoded = arrays.binary_column(ids, bounds).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) < REMEMBERED_PIECES:
             self.known.update(pair for pair in zip(pieces, encoded) if len(pair[0]) <= LONGEST_REMEMBERED)
         return encoded
