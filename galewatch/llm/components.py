@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from galewatch.operators.joins import lookup
 from galewatch.session import staged
 
+EDGES_PER_FILE = 250_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the smallest of itself and its neighbours."""
@@ -33,14 +35,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return edges.select(F.inline(ends)).groupBy("node").agg(tangled).where("tangled").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, expected: int | None = None) -> DataFrame:
     """``(node, component)`` for links ``(a, b)``, where a component is named by its smallest node.
 
     That smallest node has no row itself. Repeated links count once; links of a node to itself or to
-    null are ignored. The number of steps grows with the logarithm of a component's size.
+    null are ignored. The number of steps grows with the logarithm of a component's size. About how
+    many links are ``expected`` only keeps a small graph from being written as many tiny files.
     """
+
+    def stored(edges: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+        return staged(edges if expected is None else edges.coalesce(expected // EDGES_PER_FILE + 1), replaces)
+
     proper = links.where(F.col("a") != F.col("b"))
-    edges = staged(proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    edges = stored(proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
     while not _are_stars(edges):
-        edges = staged(_small_star(_large_star(edges)), replaces=edges)
+        edges = stored(_small_star(_large_star(edges)), replaces=edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -197,9 +198,10 @@ def _divided(members: DataFrame) -> DataFrame:
 
 def _link_candidates(members: DataFrame, profiles: DataFrame, links: DataFrame, settings: MinHash) -> DataFrame:
     """The components of ``links`` and of all true links between members ``(key, node)`` of a bucket."""
+    components_of = partial(connected_components, expected=profiles.count() + links.count())
     members, untried = members.withColumn("component", F.col("node")), math.inf
     for attempt in count():
-        components = connected_components(links.union(_hub_links(members, profiles, attempt, settings)))
+        components = components_of(links.union(_hub_links(members, profiles, attempt, settings)))
         links, placed = components.toDF("a", "b"), members.select("key", "node").join(components, "node", "left")
         members = _divided(placed.withColumn("component", F.coalesce("component", "node")))
         # New hubs are worth trying while they halve the work of buckets that fill several tiles.
@@ -209,10 +211,10 @@ def _link_candidates(members: DataFrame, profiles: DataFrame, links: DataFrame,
         untried = crowded
 
     signatures = profiles.select("node", "profile.signature")
-    close = connected_components(_tile_links(members, signatures, settings)).toDF("component", "key")
+    close = components_of(_tile_links(members, signatures, settings)).toDF("component", "key")
     clusters = close.union(close.select("key", "key")).distinct()
     suspects = _divided(lookup(members.select("node", "component").distinct(), clusters, "component"))
-    return connected_components(links.union(_tile_links(suspects, profiles.select("node", "profile.*"), settings)))
+    return components_of(links.union(_tile_links(suspects, profiles.select("node", "profile.*"), settings)))
 
 
 def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
