@@ -2,15 +2,22 @@
 
 Unit vectors with a cosine of at least ``t`` are within a squared distance of ``2 - 2t``. Split them
 into blocks, and some block stays within its proportional share of that. A fixed rotation first spreads
-the distance evenly. Each block is range-joined on a grid, in tiles of bounded size, and a candidate is
-checked on the whole vectors in the first block that finds it. Tiles return counts and a spanning
-forest, so even a huge group of near copies is never listed pair by pair.
+the distance evenly. Each block is range-joined, and the union of the candidates is checked on the whole
+vectors. That happens in tiles of bounded size, which return counts and a spanning forest, so even a huge
+group of near copies is never listed pair by pair.
+
+Vectors reach their tiles in one of two ways, with the same result:
+
+- The blocks of a label share its tiles, so a vector travels once for all of them.
+- In a very large label, each block has its own grid, and only cells within reach of each other meet.
+  That sends a vector once per block and nearby cell, which pays only when there are many cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -21,23 +28,30 @@ from pyspark.sql import functions as F
 from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
 from galewatch.llm.components import connected_components
-from galewatch.llm.frames import tiles
+from galewatch.llm.frames import dealt, tiles
 from galewatch.operators.joins import lookup
-from galewatch.session import materialize
+from galewatch.session import staged
 
 # Rotated coordinates are whole multiples of 1 / SCALE, so that all tasks get the same distances.
 SCALE = 1 << 14
-PAIRS_AT_ONCE = 1 << 16
-PLACE_SCHEMA = "node long, tag long, copies long, group long, block int, cell long, active boolean, point binary"
+ROWS_AT_ONCE = 256
+ALL_BLOCKS = -1
+CARRIED = ("node", "tag", "copies", "group", "vector")
+FOUND_SCHEMA = "node long, tag long, links long, root long"
 
 
 @dataclass(frozen=True)
 class SubspaceJoin:
-    """``cosine`` decides the links. The other settings only shape the work."""
+    """``cosine`` decides the links. The other settings only shape the work.
+
+    A label gets grids if it has more vectors than ``shared_chunks`` chunks of ``tile_rows``. In shared
+    tiles, a vector travels once per chunk; on grids in 64 dimensions, it travels a few hundred times.
+    """
 
     cosine: float = 0.93
     block_width: int = 8
-    tile_rows: int = 4096
+    tile_rows: int = 16_384
+    shared_chunks: int = 256
 
     def blocks(self, width: int) -> list[tuple[slice, float]]:
         """Each block's coordinates and its squared radius, widened by the most that rounding can add."""
@@ -55,10 +69,15 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+@cache
+def _rotation(width: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
+
+
 def _rotated(vectors: np.ndarray) -> np.ndarray:
-    width, vectors = vectors.shape[1], _rescaled(vectors)
-    rotation = np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
-    return np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation * SCALE).astype(np.int16)
+    vectors = _rescaled(vectors)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.rint(units @ _rotation(vectors.shape[1]) * SCALE).astype(np.int16)
 
 
 def _cells(points: np.ndarray, bits: int, budget: float, spread: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,53 +98,85 @@ def _cells(points: np.ndarray, bits: int, budget: float, spread: float) -> tuple
 
 
 def _place(batches: Iterator[pa.RecordBatch], join: SubspaceJoin) -> Iterator[pa.RecordBatch]:
-    """A row for each vector, block and cell. ``point`` is the vector followed by its rotated form."""
+    """A row for each vector, block and cell. It takes its rotated form along, so that all blocks agree on it."""
     for batch in batches:
         kinds = np.stack([batch["vector"].value_lengths().to_numpy(), batch["bits"].to_numpy()], axis=1)
         for width, bits in np.unique(kinds, axis=0).tolist():
             alike = batch.filter(pa.array((kinds == (width, bits)).all(axis=1)))
             for first in range(0, len(alike), 1024):
                 some = alike.slice(first, 1024)
-                vectors = arrays.flat(some["vector"])[0].reshape(-1, width)
-                rotated = _rotated(vectors)
-                raw = np.hstack([vectors.view(np.uint8), rotated.view(np.uint8)])
-                points = arrays.binary_column(raw.ravel(), np.arange(len(raw) + 1) * raw.shape[1])
+                rotated = _rotated(arrays.flat(some["vector"])[0].reshape(-1, width))
+                raw = arrays.binary_column(rotated.ravel(), np.arange(len(some) + 1) * width)
                 for block, (axes, budget) in enumerate(join.blocks(width)):
                     rows, cells, own = _cells(rotated[:, axes], bits, budget, SCALE / np.sqrt(width))
-                    carried = {name: some[name].take(rows) for name in ("node", "tag", "copies", "group")}
+                    carried = {name: some[name].take(rows) for name in CARRIED}
                     placed = {"block": np.full(len(rows), block, np.int32), "cell": cells, "active": own}
-                    yield pa.record_batch({**carried, **placed, "point": points.take(rows)})
+                    yield pa.record_batch({**carried, **placed, "rotated": raw.take(rows)})
+
 
+def _grid_tiles(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Tiles by block and cell, on grids with about ``tile_rows`` vectors in a cell."""
+    bits = F.greatest(F.floor(F.log2(F.col("size") / join.tile_rows)), F.lit(0)).cast("int")
+    carried = ", ".join(f"{name} {distinct.schema[name].dataType.simpleString()}" for name in CARRIED)
+    placed = distinct.withColumn("bits", bits).mapInArrow(
+        lambda batches: _place(batches, join), f"{carried}, block int, cell long, active boolean, rotated binary"
+    )
+    return tiles(placed, ["group", "block", "cell"], F.col("tag"), join.tile_rows)
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact for whole coordinates, whatever the order of the sums."""
-    ones = np.ones((max(len(left), len(right)), 1))
-    left_terms = np.hstack([-2 * left, (left * left).sum(axis=1, keepdims=True), ones[: len(left)]])
-    return left_terms @ np.hstack([right, ones[: len(right)], (right * right).sum(axis=1, keepdims=True)]).T
 
+def _shared_tiles(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Tiles that serve all blocks at once."""
+    chunks = {"leading": F.ceil(F.col("size") / join.tile_rows).cast("int"), "trailing": F.lit(0)}
+    everywhere = {"block": F.lit(ALL_BLOCKS), "cell": F.lit(0).cast("long"), "active": F.lit(True)}
+    return dealt(distinct.withColumns({**chunks, **everywhere}).drop("size"), F.col("tag"))
 
-def _join_tile(tile: pa.Table, join: SubspaceJoin, element: np.dtype) -> pa.Table:
-    """For the tile's linked vectors: the links first found in this block, and a vector they lead to."""
-    raw = Texts.of(tile["point"]).data.reshape(len(tile), -1)
-    width = raw.shape[1] // (element.itemsize + 2)
-    vectors = _rescaled(raw[:, : -2 * width].copy().view(element))
-    rotated = raw[:, -2 * width :].copy().view(np.int16).astype(np.float64)
-    norms, copies, chunk = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy(), tile["chunk"].to_numpy()
-    *earlier, (axes, budget) = join.blocks(width)[: tile["block"][0].as_py() + 1]
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    lefts, rights = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
+
+class _Range:
+    """One block of a tile's rotated vectors, to find the pairs within its budget.
+
+    A squared distance is a product of two rows of terms. That is exact for whole coordinates,
+    whatever the order of the sums.
+    """
+
+    def __init__(self, points: np.ndarray, budget: float):
+        points = points.astype(np.float64)
+        squares, ones = (points * points).sum(axis=1, keepdims=True), np.ones((len(points), 1))
+        self.left, self.right = np.hstack([-2 * points, squares, ones]), np.hstack([points, ones, squares])
+        self.budget = budget
+
+    def near(self, some: slice, others: slice) -> np.ndarray:
+        return self.left[some] @ self.right[others].T <= self.budget
+
+
+def _meetings(lows: int, rows: int, one_chunk: bool) -> Iterator[tuple[slice, slice]]:
+    """Small runs of rows that together pair the first ``lows`` with each other, or with the rest."""
+    for first in range(0, lows, ROWS_AT_ONCE):
+        for other in range(first if one_chunk else lows, rows, ROWS_AT_ONCE):
+            yield slice(first, min(first + ROWS_AT_ONCE, lows)), slice(other, other + ROWS_AT_ONCE)
+
+
+def _join_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
+    """For the tile's linked vectors: the links that no earlier block finds, and a vector they lead to."""
+    tile = tile.sort_by("chunk")
+    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
+    vectors = _rescaled(arrays.flat(tile["vector"])[0].reshape(len(tile), -1))
+    blocks = join.blocks(vectors.shape[1])
+    if block == ALL_BLOCKS:
+        rotated, passed = _rotated(vectors), 0
+    else:
+        rotated, passed = Texts.of(tile["rotated"]).data.view(np.int16).reshape(vectors.shape), block
+        blocks = blocks[: block + 1]
+    ranges = [_Range(rotated[:, axes], budget) for axes, budget in blocks]
+    norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    step = max(1, PAIRS_AT_ONCE // max(len(rights), 1))
-    block = np.ascontiguousarray(rotated[:, axes])
-    for first in range(0, len(lefts), step):
-        some, others = lefts[first : first + step], rights[first + 1 :] if low == high else rights
-        a, b = np.nonzero(_squared_distances(block[some], block[others]) <= budget)
-        a, b = some[a], others[b]
-        if low == high:
-            a, b = a[a < b], b[a < b]
-        for before, allowed in earlier:
-            new = ((rotated[a, before] - rotated[b, before]) ** 2).sum(axis=1) > allowed
+    for some, others in _meetings(np.count_nonzero(tile["chunk"].to_numpy() == low), len(tile), low == high):
+        candidates = reduce(np.logical_or, (one.near(some, others) for one in ranges[passed:]))
+        a, b = np.divmod(np.flatnonzero(candidates), candidates.shape[1])
+        a, b = a + some.start, b + others.start
+        a, b = a[a < b], b[a < b]
+        for earlier in ranges[:passed]:
+            new = np.einsum("ij,ij->i", earlier.left[a], earlier.right[b]) > earlier.budget
             a, b = a[new], b[new]
         close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= join.cosine
         a, b = a[close], b[close]
@@ -137,6 +188,22 @@ def _join_tile(tile: pa.Table, join: SubspaceJoin, element: np.dtype) -> pa.Tabl
     return found.append_column("links", pa.array(links[linked])).append_column("root", tile["node"].take(roots[linked]))
 
 
+def _keyed(embeddings: DataFrame) -> DataFrame:
+    """``vec_id``, ``vector``, and for those that can link: their ``group`` and two hashes that tell copies."""
+    single = embeddings.schema["embedding"].dataType.elementType.simpleString() == "float"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
+    vec_id = F.col("vec_id").cast("long")
+    sound = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    return embeddings.select(
+        vec_id.alias("vec_id"),
+        vector.alias("vector"),
+        F.coalesce(sound & vec_id.isNotNull() & F.col("label").isNotNull(), F.lit(False)).alias("usable"),
+        F.xxhash64("label", F.size(vector)).alias("group"),
+        F.xxhash64("label", vector).alias("tag"),
+        F.xxhash64(vector, "label").alias("second_tag"),
+    )
+
+
 def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin()) -> DataFrame:
     """Per row ``(vec_id, embedding, label)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -146,33 +213,29 @@ def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin())
     without an id it has no component either. Repeated rows are copies like any others, and rows with
     one id share a component. Other columns are ignored, and no rows give no rows.
     """
-    single = embeddings.schema["embedding"].dataType.elementType.simpleString() == "float"
-    vector, element = F.col("vector"), np.dtype(np.float32 if single else np.float64)
-    given = F.col("embedding").cast("array<float>" if single else "array<double>")
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", given.alias("vector"))
-    sound = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
-    usable = F.coalesce(sound & F.col("vec_id").isNotNull() & F.col("label").isNotNull(), F.lit(False))
-
-    group = F.xxhash64("label", F.size(vector))
-    equal = rows.where(usable).groupBy("label", "vector")
-    distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumns({"tag": F.xxhash64("label", "vector"), "group": group}))
-    bits = F.greatest(F.floor(F.log2(F.count("*") / join.tile_rows)), F.lit(0)).cast("int")
-    sized = lookup(distinct, distinct.groupBy("group").agg(bits.alias("bits")), "group").drop("label")
-    placed = sized.mapInArrow(lambda batches: _place(batches, join), PLACE_SCHEMA)
-    found = materialize(
-        tiles(placed, ["group", "block", "cell"], F.col("tag"), join.tile_rows)
+    rows, same = _keyed(embeddings), ["group", "tag", "second_tag"]
+    usable, folded = rows.where("usable"), [F.min("vec_id").alias("node"), F.count("*").alias("copies")]
+    firsts = staged(usable.groupBy(*same).agg(*folded))
+    sized = lookup(usable, staged(firsts.groupBy("group").agg(F.count("*").alias("size"))), "group")
+    large = F.col("size") > join.shared_chunks * join.tile_rows
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy(*same, "size").agg(*folded, F.first("vector").alias("vector")).drop("second_tag")
+
+    shared, gridded = _shared_tiles(distinct(sized.where(~large)), join), _grid_tiles(distinct(sized.where(large)), join)
+    found = staged(
+        shared.unionByName(gridded, allowMissingColumns=True)
         .groupBy("group", "block", "cell", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, join, element), "node long, tag long, links long, root long")
+        .applyInArrow(lambda tile: _join_tile(tile, join), FOUND_SCHEMA)
     )
 
     degrees = found.groupBy("node", "tag").agg(F.sum("links").alias("links"))
-    owned = lookup(rows.where(usable), distinct.join(degrees, ["node", "tag"], "left"), ["label", "vector"])
+    owned = lookup(usable.select("vec_id", *same), firsts.join(degrees, ["node", "tag"], "left"), same)
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    alone = rows.where(~usable).select("vec_id", F.col("vec_id").alias("node"), F.lit(0).cast("long").alias("n_links"))
-    counted = materialize(owned.select("vec_id", "node", n_links.alias("n_links")).union(alone))
+    alone = rows.where("not usable").select("vec_id", F.col("vec_id").alias("node"), F.lit(0).cast("long"))
+    counted = staged(owned.select("vec_id", "node", n_links.alias("n_links")).union(alone), replaces=firsts)
     links = found.select("node", "root").union(counted.select("vec_id", "node")).toDF("a", "b")
-    components = connected_components(links).withColumnRenamed("node", "vec_id")
+    components = connected_components(links, expected=counted.count()).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
     return counted.join(components, "vec_id", "left").select(
         "vec_id", "n_links", component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")

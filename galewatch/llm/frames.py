@@ -77,12 +77,16 @@ def tiles(rows: DataFrame, keys: Sequence[str], spread: Column, size: int) -> Da
         )
         .where(F.col("leading") > 0)
     )
-    leading, trailing, chunk = F.col("leading"), F.col("trailing"), F.col("chunk")
+    return dealt(lookup(rows, chunks, keys), spread)
+
+
+def dealt(rows: DataFrame, spread: Column) -> DataFrame:
+    """`tiles` for rows that know their group's numbers of ``leading`` (active) and ``trailing`` chunks."""
+    active, leading, trailing, chunk = map(F.col, ("active", "leading", "trailing", "chunk"))
     own = F.when(active, F.pmod(spread, leading)).otherwise(leading + F.pmod(spread, trailing))
     partners = F.sequence(F.lit(0), F.when(active, leading + trailing).otherwise(leading) - 1)
     return (
-        lookup(rows, chunks, keys)
-        .withColumn("chunk", own.cast("int"))
+        rows.withColumn("chunk", own.cast("int"))
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(chunk, "partner"), "high": F.greatest(chunk, "partner")})
         .drop("leading", "trailing", "partner")

@@ -60,9 +60,13 @@ def vectors(width):
 
 
 @pytest.mark.parametrize(
-    ("element", "width", "join"), [
-        ("float", 64, SubspaceJoin()), ("double", 10, SubspaceJoin(block_width=4, tile_rows=9))
-    ]
+    ("element", "width", "join"),
+    [
+        pytest.param("float", 64, SubspaceJoin(), id="one tile"),
+        pytest.param("float", 64, SubspaceJoin(tile_rows=40), id="shared tiles"),
+        pytest.param("double", 10, SubspaceJoin(block_width=4, tile_rows=9, shared_chunks=0), id="grids"),
+        pytest.param("float", 16, SubspaceJoin(tile_rows=50, shared_chunks=5), id="grids for the larger label"),
+    ],
 )
 def test_equals_brute_force(spark, element, width, join):
     schema = f"vec_id long, embedding array<{element}>, label int, node string, vector string"
