@@ -222,7 +222,8 @@ def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin())
     def distinct(some: DataFrame) -> DataFrame:
         return some.groupBy(*same, "size").agg(*folded, F.first("vector").alias("vector")).drop("second_tag")
 
-    shared, gridded = _shared_tiles(distinct(sized.where(~large)), join), _grid_tiles(distinct(sized.where(large)), join)
+    shared = _shared_tiles(distinct(sized.where(~large)), join)
+    gridded = _grid_tiles(distinct(sized.where(large)), join)
     found = staged(
         shared.unionByName(gridded, allowMissingColumns=True)
         .groupBy("group", "block", "cell", "low", "high")
