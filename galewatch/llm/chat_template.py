@@ -36,21 +36,24 @@ def format_chats(turns: DataFrame, keys: Sequence[str], position: str = "depth")
     """One row per value of ``keys``: the chat as ``text``, and its ``loss_spans``.
 
     The spans, in code points from zero and without their ends, are the assistant's texts. A null
-    role or text is empty. A chat is one row, so it must fit in the memory of a task.
+    role or text is empty. Turns at one ``position`` go by role and text. A chat is one row, so it must
+    fit in the memory of a task.
     """
     role = F.col("role")
     opener, closer = F.concat(F.lit(ROLE_OPEN), escaped(role), F.lit(ROLE_CLOSE)), F.lit(TURN_CLOSE)
     for name, (opening, closing) in MARKERS.items():
         opener = F.when(role == name, opening).otherwise(opener)
         closer = F.when(role == name, closing).otherwise(closer)
-    pieces = turns.select(
-        *keys, position, "role", opener.alias("opener"), escaped(F.col("text")).alias("body"), closer.alias("closer")
+    chat = Window.partitionBy(*keys)
+    place = F.row_number().over(chat.orderBy(position, role, "text"))
+    pieces = turns.select(*keys, place.alias("place"), role, "text").select(
+        *keys, "place", role, opener.alias("opener"), escaped(F.col("text")).alias("body"), closer.alias("closer")
     )
     written = F.concat("opener", "body", "closer")
-    so_far = F.sum(F.length(written)).over(Window.partitionBy(*keys).orderBy(position))
+    so_far = F.sum(F.length(written)).over(chat.orderBy("place"))
     pieces = pieces.withColumn("end", len(BEGIN) + so_far - F.length("closer"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct(position, written.alias("written")))).getField("written")
+    in_order = F.sort_array(F.collect_list(F.struct("place", written.alias("written")))).getField("written")
     return pieces.groupBy(*keys).agg(
         F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("text"),
         F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),

@@ -61,7 +61,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format every conversation, read it back, and digest its turns and the text under its loss mask."""
-    chats = reply_trees.conversations(reply_trees.messages_of_turns(turns))
+    chats = reply_trees.conversations_of_turns(turns)
     read = chats.select("conv_id", "text", read_chats(F.col("text"), F.col("loss_spans")).alias("read"))
     lines = F.transform("read.turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return read.select(

@@ -2,6 +2,7 @@
 
 Self-joins double the distance that each message looks up its tree, so a depth of a thousand takes
 ten of them. They carry ids and sums only. The same joins, taken backwards, list the chosen paths.
+Texts are not read until then, and only those on a chosen path are gathered.
 """
 
 from __future__ import annotations
@@ -12,18 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.llm.chat_template import format_chats
-from galewatch.session import materialize, staged
+from galewatch.session import discard, staged
 
+LAST_TURN = 2**63 - 1
 
-def messages_of_turns(turns: DataFrame) -> DataFrame:
-    """Read rows ``(conv_id, turn, role, text)`` as trees in which each turn replies to the one before.
 
-    Every row becomes a message. Rows without a turn come last, ties go by role and text, and the
-    rows without a ``conv_id`` form one conversation.
-    """
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+def _key(name: str = "message_id") -> Column:
+    """An id with its conversation. Unlike the bare columns, these match where ``conv_id`` is null."""
+    return F.struct("conv_id", F.col(name).alias("id"))
 
 
 def _rooted(levels: list[DataFrame]) -> list[DataFrame]:
@@ -55,24 +52,20 @@ def _climb(links: DataFrame) -> list[DataFrame]:
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages of each tree's ``branches`` best paths, with ``branch``, ``score`` and ``depth``.
+    """Each tree's ``branches`` best paths: ``conv_id``, ``branch``, ``score``, ``depth`` and ``message_id``.
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
-    rank by mean score, then by length, then by the smaller leaf. A null or NaN score is zero. A message
-    whose parent is null or missing is a root. Messages without an id, or in or below a cycle, are on no
-    path. Of rows with the same id, the first by parent, role, text and score counts.
+    ``messages`` has ``conv_id``, ``message_id``, ``parent_id`` and ``score``. Paths rank by mean score,
+    then by length, then by the smaller leaf. A null or NaN score is zero. A message whose parent is null
+    or missing is a root. Messages without an id, or in or below a cycle, are on no path. Of rows with
+    the same id, the first by parent and score counts.
     """
-
-    def key(name: str) -> Column:
-        return F.struct("conv_id", F.col(name).alias("id"))
-
-    first = Window.partitionBy("conv_id", "message_id").orderBy("parent_id", "role", "text", "score")
-    nodes = materialize(
-        messages.select("conv_id", "message_id", "parent_id", "role", "text", "score")
+    first = Window.partitionBy("conv_id", "message_id").orderBy("parent_id", "score")
+    nodes = staged(
+        messages.select("conv_id", "message_id", "parent_id", "score")
         .where(F.col("message_id").isNotNull())
         .withColumn("copy", F.row_number().over(first))
         .where(F.col("copy") == 1)
-        .select(key("message_id").alias("node"), key("parent_id").alias("parent"), "role", "text", "score")
+        .select(_key().alias("node"), _key("parent_id").alias("parent"), "score")
     )
     parents = nodes.select(F.col("node").alias("up"))
     own_score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
@@ -92,15 +85,40 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
         jumps = level.where(F.col("up").isNotNull()).select("node", "up")
         paths = paths.join(jumps, "node", "left").select("branch", "score", F.inline(both))
-    texts = nodes.select("node", "role", "text")
-    return paths.join(texts, "node").select(
-        "node.conv_id", "branch", "score", "depth", F.col("node.id").alias("message_id"), "role", "text"
-    )
+    chosen = staged(paths.select("node.conv_id", "branch", "score", "depth", F.col("node.id").alias("message_id")))
+    for step in (nodes, *levels):
+        discard(step)
+    return chosen
+
+
+def _formatted(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """A chat for each path, from the rows ``(node, role, text)`` of its messages."""
+    placed = texts.join(paths.select(_key().alias("node"), "branch", "score", "depth"), "node")
+    turns = placed.select("node.conv_id", "branch", "score", "depth", "role", "text")
+    return format_chats(turns, ["conv_id", "branch", "score"])
 
 
 def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Each of the `best_paths` as one chat: ``conv_id``, ``branch``, ``score``, ``text``, ``loss_spans``.
 
-    Other columns are ignored, and no messages give no chats.
+    ``messages`` also has ``role`` and ``text``. Of rows with the same id, the first by parent, score,
+    role and text speaks. Other columns are ignored, and no messages give no chats.
+    """
+    first = Window.partitionBy("node").orderBy("parent_id", "score", "role", "text")
+    keyed = messages.select(_key().alias("node"), "parent_id", "score", "role", "text")
+    texts = keyed.withColumn("copy", F.row_number().over(first)).where(F.col("copy") == 1)
+    return _formatted(best_paths(messages, branches), texts.select("node", "role", "text"))
+
+
+def conversations_of_turns(turns: DataFrame) -> DataFrame:
+    """`conversations` for rows ``(conv_id, turn, role, text)``, where each turn replies to the one before.
+
+    Every row is kept. Rows without a turn come last, ties go by role and text, and the rows without
+    a ``conv_id`` form one conversation.
     """
-    return format_chats(best_paths(messages, branches), ["conv_id", "branch", "score"])
+    message_id = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
+    rows = turns.select("conv_id", message_id.alias("message_id"), "role", "text")
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    replies = rows.select("conv_id", "message_id", before.alias("parent_id"), F.lit(0.0).alias("score"))
+    paths = best_paths(replies.where(~F.col("parent_id").eqNullSafe(F.col("message_id"))))
+    return _formatted(paths, rows.select(_key().alias("node"), "role", "text"))

@@ -86,6 +86,18 @@ def test_best_paths_equal_brute_force(spark):
     assert bag(paths.select("conv_id", "branch", "depth", "message_id").collect()) == bag(expected)
 
 
+def test_only_the_best_branch_is_formatted(spark):
+    rows = [
+        (None, 1, None, "user", "Rain?", 0.0),
+        (None, 2, 1, "assistant", "No idea", -1.0),
+        (None, 3, 1, "assistant", "Yes", 2.0),
+        (None, 3, 1, "assistant", "Yes, again", 2.0),
+        (None, None, 3, "user", "Lost", 9.0),
+    ]
+    chats = reply_trees.conversations(spark.createDataFrame(rows, MESSAGES)).drop("loss_spans")
+    assert bag(chats.collect()) == [(None, 1, 1.0, "<s>[INST]Rain?[/INST][REPLY]Yes</s>")]
+
+
 def test_empty_table(spark):
     assert queries.chat_digests(spark.createDataFrame([], TURNS)).count() == 0
 
