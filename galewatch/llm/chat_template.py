@@ -32,12 +32,15 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def format_chats(turns: DataFrame, keys: Sequence[str], position: str = "depth") -> DataFrame:
-    """One row per value of ``keys``: the chat as ``text``, and its ``loss_spans``.
+def format_chats(
+    turns: DataFrame, keys: Sequence[str], position: str = "depth", carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per value of ``keys``: the ``carried`` columns, the chat as ``text``, and its ``loss_spans``.
 
     The spans, in code points from zero and without their ends, are the assistant's texts. A null
     role or text is empty. Turns at one ``position`` go by role and text. A chat is one row, so it must
-    fit in the memory of a task.
+    fit in the memory of a task. Carry what all turns of a chat share, such as a score: as a key, a
+    floating-point column would cost a second shuffle of the texts.
     """
     role = F.col("role")
     opener, closer = F.concat(F.lit(ROLE_OPEN), escaped(role), F.lit(ROLE_CLOSE)), F.lit(TURN_CLOSE)
@@ -46,8 +49,8 @@ def format_chats(turns: DataFrame, keys: Sequence[str], position: str = "depth")
         closer = F.when(role == name, closing).otherwise(closer)
     chat = Window.partitionBy(*keys)
     place = F.row_number().over(chat.orderBy(position, role, "text"))
-    pieces = turns.select(*keys, place.alias("place"), role, "text").select(
-        *keys, "place", role, opener.alias("opener"), escaped(F.col("text")).alias("body"), closer.alias("closer")
+    pieces = turns.select(*keys, *carried, place.alias("place"), role, "text").withColumns(
+        {"opener": opener, "body": escaped(F.col("text")), "closer": closer}
     )
     written = F.concat("opener", "body", "closer")
     so_far = F.sum(F.length(written)).over(chat.orderBy("place"))
@@ -55,6 +58,7 @@ def format_chats(turns: DataFrame, keys: Sequence[str], position: str = "depth")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("place", written.alias("written")))).getField("written")
     return pieces.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in carried),
         F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("text"),
         F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),
     )

@@ -95,7 +95,7 @@ def _formatted(paths: DataFrame, texts: DataFrame) -> DataFrame:
     """A chat for each path, from the rows ``(node, role, text)`` of its messages."""
     placed = texts.join(paths.select(_key().alias("node"), "branch", "score", "depth"), "node")
     turns = placed.select("node.conv_id", "branch", "score", "depth", "role", "text")
-    return format_chats(turns, ["conv_id", "branch", "score"])
+    return format_chats(turns, ["conv_id", "branch"], carried=["score"])
 
 
 def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:

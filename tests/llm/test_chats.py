@@ -98,6 +98,13 @@ def test_only_the_best_branch_is_formatted(spark):
     assert bag(chats.collect()) == [(None, 1, 1.0, "<s>[INST]Rain?[/INST][REPLY]Yes</s>")]
 
 
+def test_formatting_shuffles_the_texts_once(spark, capsys):
+    rows = [(1, 0.5, 0, "user", "Rain?"), (1, 0.5, 1, "assistant", "Yes")]
+    turns = spark.createDataFrame(rows, "conv_id long, score double, depth int, role string, text string")
+    chat_template.format_chats(turns, ["conv_id"], carried=["score"]).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert queries.chat_digests(spark.createDataFrame([], TURNS)).count() == 0
 
