@@ -29,7 +29,8 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
     """Add ``lists``: per station its id, whether it is ``known``, its name and its readings' text.
 
     Names come from the response's own station list, in which the last entry for an id wins, so
-    no join is needed. ``lists`` is null if the body has no object ``hourly``.
+    no join is needed. ``lists`` is null if the body has no object ``hourly``. A measure written as a
+    number with a fraction or an exponent is quoted in the readings' text, which keeps its spelling.
     """
 
     def reread(body: Column) -> Column:
@@ -38,7 +39,7 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
     listed = without_quoted(F.col("document.stations"), "body", lambda body: reread(body)["stations"])
     readings = without_quoted(F.map_values("document.hourly"), "body", lambda body: F.map_values(reread(body).hourly))
     parsed = computed_once(
-        with_document(responses, "body", struct_of(schemas.STATION_DOCUMENT)),
+        with_document(responses, "body", struct_of(schemas.STATION_DOCUMENT), verbatim=schemas.READING_FIELDS),
         newest_first=F.reverse(F.transform(listed, lambda entry: parse_json(entry, "id string, name string"))),
         readings=readings,
     )
