@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch.llm import (
+    alignment,
     embedding_dedup,
     minhash,
     mixing,
     packing,
+    piece_codec,
     quality_classifier,
     quality_rules,
     repeats,
@@ -129,3 +131,22 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(table(spark, data_dir, "documents"), domain_examples(spark, data_dir), DOMAIN_TARGETS)
     row = F.struct("identity.doc_id", "n_tokens", "domain", "posterior", "rate", "copies")
     return plan.select(F.inline(F.array_repeat(row, F.col("rows").cast("int"))))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of the text that they decode to."""
+    return piece_codec.round_trip(table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens group, and how usual its links are."""
+    files, sizes = map(tokenizer_path, (BYTE_BPE, PIECE_MODEL)), ("n_a", "n_b", "n_groups")
+    aligned = alignment.align(table(spark, data_dir, "documents"), *files, (*sizes, "links", "notation"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    scored = alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("notation"))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from galewatch.llm import queries
@@ -12,6 +13,16 @@ def bpe_file() -> str:
     return tokenizer_path(queries.BYTE_BPE)
 
 
+@pytest.fixture(scope="session")
+def piece_file() -> str:
+    return tokenizer_path(queries.PIECE_MODEL)
+
+
+@pytest.fixture(scope="session")
+def piece_library(piece_file) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=piece_file)
+
+
 @pytest.fixture(scope="session")
 def plain_ids(bpe_file):
     """The library's own encoding of a whole text."""
