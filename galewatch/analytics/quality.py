@@ -8,12 +8,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.functions.documents import last_entries, mark_strings, marked_kind, unmarked, utf8_text
+from galewatch.functions.documents import (
+    is_one_object,
+    last_entries,
+    mark_strings,
+    marked_kind,
+    parse_json,
+    unmarked,
+    utf8_text,
+)
 from galewatch.functions.measures import HUMIDITY, TEMPERATURE, WIND, finite, plain_decimal
 from galewatch.functions.times import DAY, HOUR, period_number, seconds_between, utc_day, valid_time
 from galewatch.operators import series
 from galewatch.operators.cities import parse_city_responses
-from galewatch.operators.columns import rows_of, with_document
+from galewatch.operators.columns import computed_once, rows_of
 from galewatch.operators.dedup import distinct_deliveries
 from galewatch.operators.joins import lookup
 from galewatch.operators.messages import placed_in_time
@@ -41,7 +49,9 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that producers send, and which of them parsing loses."""
-    documents = with_document(messages, mark_strings(utf8_text("value")), "map<string, string>")
+    text = utf8_text("value")
+    marked = F.when(is_one_object(text), parse_json(mark_strings(text), "map<string, string>"))
+    documents = computed_once(messages, document=marked)
     field, kind = F.col("field"), F.col("kind")
     declared = field.isin(*OBSERVATION_FIELDS)
     mistyped = field.isin(*FLOAT_FIELDS) & (kind != "number")

@@ -1,24 +1,42 @@
-"""Reading and writing JSON text."""
+"""Reading and writing JSON text.
+
+`read_object` turns a text into typed fields, and parses a sound one once. Where the JSON type or the
+spelling of a value matters, `member`, `members` and `elements` cut it out of valid JSON as it was
+written, one level at a time. Its first character then tells its type.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from galewatch.functions import ColumnOrName, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_FRACTIONAL = r"-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
-_SEALED = "array<struct<seal: string>>"
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-# The opening quote of a string that, read as JSON text, might pass for a list or an object.
-_QUOTED_CONTAINER = r'"(?<!\\")(?=(?: |\\[tnr])*+(?:[\[{]|\\u00(?i:[57]b|20|0[9ad])))'
+# Nothing can be cut out of an object that has a member with more levels than this.
+DEEPEST_VALUE = 64
+
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]+|' * DEEPEST_VALUE + "(?!)" + r")*+[\]}]" * DEEPEST_VALUE
+_VALUE = rf"(?>{_STRING}|[-+.\w]+|{_CONTAINER})"
+_COLON = r"\s*:\s*"
+# How Spark writes the values whose spelling it may change, and how such a member is written in JSON.
+_RESPELT = r'^(?:[\[{"]|0$|-?\d+\.\d)'
+_UNQUOTED_MEMBER = rf'"{_COLON}[-\d\[{{]'
+_SEAL, _FAULT = "_seal", "_fault"
 _KIND_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression that mentions ``value`` several times, yet computes it once."""
+    return F.transform(F.array(value), expression)[0]
+
+
 def utf8_text(payload: ColumnOrName) -> Column:
     """Decode bytes, giving null if they are not UTF-8."""
     return F.try_validate_utf8(column(payload).cast("string"))
@@ -29,35 +47,106 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
 
+def _seal(text: ColumnOrName) -> Column:
+    """A value that ``text`` cannot forge, since it is its own hash."""
+    return F.xxhash64(text).cast("string")
+
+
 def is_one_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON object.
 
     ``from_json`` alone gives the same row of nulls for ``{}`` and for rubbish, ignores whatever follows
     a document, and can step over broken syntax when it recovers from a field of the wrong type. Here
-    no field is read. The text is put in a list, ahead of a seal that it cannot forge, since the seal
-    is its own hash; the seal is the second of two entries only after one whole value.
+    no field is read. The text is put in a list ahead of a seal, which is the second of two entries only
+    after one whole value.
     """
-    seal = F.xxhash64(text).cast("string")
-    listed = parse_json(F.concat(F.lit("["), column(text), F.lit(',{"seal":"'), seal, F.lit('"}]')), _SEALED)
-    sealed = F.transform(listed, lambda entry, at: entry.isNotNull() & ((entry["seal"] == seal) | (at == 0)))
+    seal = _seal(text)
+    listed = F.concat(F.lit("["), column(text), F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = F.transform(
+        parse_json(listed, "array<struct<seal: string>>"),
+        lambda entry, at: entry.isNotNull() & ((entry["seal"] == seal) | (at == 0)),
+    )
     return F.coalesce(sealed == F.array(F.lit(True), F.lit(True)), F.lit(False))
 
 
-def with_numbers_quoted(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """Valid JSON in which the named members' numbers are strings, if Spark would respell them as text."""
-    member = rf'("(?:{"|".join(names)})"\s*+:\s*+)({_FRACTIONAL})'
-    return F.regexp_replace(text, member, '$1"$2"') if names else column(text)
+def read_object(text: ColumnOrName, schema: str, verbatim: Sequence[str] = ()) -> Column:
+    """The fields of ``text``, or null unless it is exactly one JSON object. For ``verbatim``, see `as_written`.
+
+    A seal is slipped in as a last member. If the parser gets there without a fault, the text was whole. Only
+    after a fault is it looked at again, to tell a field of the wrong type, which alone is null, from bad syntax.
+    """
+    checked = StructType.fromDDL(schema).add(_SEAL, "string").add(_FAULT, "string")
+
+    def read(text: Column) -> Column:
+        seal = _seal(text)
+        ending = F.concat(F.lit(f',"{_SEAL}":"'), seal, F.lit('"}'))
+        sealed = F.overlay(text.cast("binary"), ending.cast("binary"), F.octet_length(text), 1).cast("string")
+
+        def accepted(parsed: Column) -> Column:
+            sound = parsed[_FAULT].isNull() & (parsed[_SEAL] == seal) & text.endswith("}")
+            return F.when(sound | is_one_object(text), parsed.dropFields(_SEAL, _FAULT))
+
+        parsed = F.from_json(sealed, checked, {**STRICT_JSON, "columnNameOfCorruptRecord": _FAULT})
+        return as_written(_using(parsed, accepted), text, verbatim)
 
+    return _using(column(text), read)
 
-def without_quoted(entries: Column, text: ColumnOrName, read: Callable[[Column], Column]) -> Column:
-    """``entries``, with null for those that only look like a list or an object but are strings.
 
-    Entries that are read as text lose their JSON type. ``read`` gives the same entries as text from
-    the JSON ``text``, and is only applied if that holds such a string at all.
+def as_written(parsed: Column, text: ColumnOrName, paths: Sequence[str]) -> Column:
+    """The struct ``parsed`` from ``text``, with its text fields at the dotted ``paths`` spelt as they came.
+
+    Spark would turn the number ``74.50`` into the text ``74.5``. Few texts hold such a value, and only
+    from those are the fields cut out.
     """
-    marked = read(F.regexp_replace(text, _QUOTED_CONTAINER, r'"\\"'))
-    sifted = F.zip_with(entries, marked, lambda entry, twin: F.when(~twin.startswith('"'), entry))
-    return F.when(column(text).rlike(_QUOTED_CONTAINER), sifted).otherwise(entries)
+    if not paths:
+        return parsed
+    steps = [path.split(".") for path in paths]
+    written = F.transform(F.array(*(reduce(member, names, text) for names in steps)), _content)
+
+    def restored(fields: Column) -> Column:
+        def replaced(values: Column) -> Column:
+            return reduce(lambda struct, at: struct.withField(paths[at], values[at]), range(len(paths)), fields)
+
+        read = F.array(*(reduce(getitem, names, fields) for names in steps))
+        suspect = F.exists(read, lambda value: value.rlike(_RESPELT)).eqNullSafe(True)
+        exact = F.zip_with(written, read, lambda first, second: F.coalesce(first, second))
+        return F.when(suspect & column(text).rlike(_UNQUOTED_MEMBER), _using(exact, replaced)).otherwise(fields)
+
+    return _using(parsed, restored)
+
+
+def member(text: ColumnOrName, name: str) -> Column:
+    """The JSON text of a valid object's last member of a plain ``name``. It is empty if there is none."""
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    entry = rf'"{spellings}"{_COLON}({_VALUE})|{_STRING}{_COLON}{_VALUE}'
+    return F.regexp_extract(text, rf"^\s*+\{{(?:\s*+(?:{entry})\s*+,?+)*+\}}", 1)
+
+
+def members(text: ColumnOrName) -> Column:
+    """The ``key`` and JSON ``value`` of each member of a valid object, as by `last_entries`. Others have none."""
+    found = F.regexp_extract_all(text, F.lit(rf"\G(?:^\s*+\{{|\s*+,)\s*+({_STRING}{_COLON}{_VALUE})"), 1)
+
+    def split(entry: Column) -> Column:
+        key = as_text(F.regexp_extract(entry, f"^{_STRING}", 0))
+        return F.struct(key.alias("key"), F.regexp_replace(entry, f"^{_STRING}{_COLON}", "").alias("value"))
+
+    return _using(F.transform(found, split), lambda entries: last_entries(entries["key"], entries["value"]))
+
+
+def elements(text: ColumnOrName) -> Column:
+    """The JSON text of each element of a valid list. Other values have none."""
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:^\s*+\[|\s*+,)\s*+({_VALUE})"), 1)
+
+
+def as_text(value: Column) -> Column:
+    """The content of a JSON string, and any other value without its padding. Null or no value gives null."""
+    return _using(value, _content)
+
+
+def _content(value: Column) -> Column:
+    plain = F.when(~value.contains("\\"), F.replace(value, F.lit('"')))
+    unpadded = F.when(~value.isin("", "null"), F.regexp_replace(value, rf"({_STRING})|\s+", "$1"))
+    return F.when(value.startswith('"'), plain.otherwise(F.get_json_object(value, "$"))).otherwise(unpadded)
 
 
 def last_entries(names: Column, values: Column) -> Column:
@@ -71,7 +160,7 @@ def last_entries(names: Column, values: Column) -> Column:
 
 def mark_strings(text: ColumnOrName) -> Column:
     """Put a quote mark inside every JSON string, so that ``"1"`` and ``1`` still differ as text."""
-    return F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1"')
+    return F.regexp_replace(text, _STRING, r'"\\$0')
 
 
 def unmarked(text: ColumnOrName) -> Column:
@@ -87,8 +176,17 @@ def marked_kind(value: ColumnOrName) -> Column:
     return kind.otherwise("number")
 
 
+def object_of(entries: Column) -> Column:
+    """The JSON object of some `members`, with their values untouched."""
+
+    def written(entry: Column) -> Column:
+        return F.concat(F.btrim(F.to_json(F.array(entry["key"])), F.lit("[]")), F.lit(":"), entry["value"])
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(entries, written), ","), F.lit("}"))
+
+
 def join_objects(first: Column, second: Column) -> Column:
     """One JSON object with the members of a non-empty ``first`` and an optional ``second``."""
-    members = F.nullif(F.substr(second, F.lit(2)), F.lit("}"))
+    added = F.nullif(F.substr(second, F.lit(2)), F.lit("}"))
     opened = F.substr(first, F.lit(1), F.length(first) - 1)
-    return F.coalesce(F.concat(opened, F.lit(","), members), first)
+    return F.coalesce(F.concat(opened, F.lit(","), added), first)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.functions import ColumnOrName
-from galewatch.functions.documents import is_one_object, parse_json, with_numbers_quoted
+from galewatch.functions.documents import read_object
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,18 +23,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(added)))
 
 
-def with_document(rows: DataFrame, text: ColumnOrName, document_type: str, verbatim: Sequence[str] = ()) -> DataFrame:
+def with_document(rows: DataFrame, text: ColumnOrName, schema: str, verbatim: Sequence[str] = ()) -> DataFrame:
     """Add ``document``: the parsed text, or null unless it is exactly one JSON object.
 
     The text fields named in ``verbatim`` keep a number as it was written, such as ``74.50``.
     """
-    parsed = parse_json(with_numbers_quoted(text, verbatim), document_type)
-    return computed_once(rows, document=F.when(is_one_object(text), parsed))
-
-
-def struct_of(schema: str) -> str:
-    """Turn a list of columns such as ``a int, b string`` into a struct type."""
-    return f"struct<{schema}>"
+    return computed_once(rows, document=read_object(text, schema, verbatim))
 
 
 def rows_of(*records: dict[str, Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galewatch.functions.documents import join_objects, utf8_text
 from galewatch.functions.measures import finite
 from galewatch.functions.times import valid_time
-from galewatch.operators.columns import computed_once, struct_of, with_document
+from galewatch.operators.columns import computed_once, with_document
 from galewatch.schemas import FLOAT_FIELDS, OBSERVATION_FIELDS, observation_schema
 
 
@@ -23,7 +23,7 @@ def parse_messages(
     a value that is not one UTF-8 JSON object has all fields null. Fewer ``fields`` parse faster.
     """
     texts = [name for name in fields if name not in FLOAT_FIELDS]
-    parsed = with_document(messages, utf8_text("value"), struct_of(observation_schema(fields, numbers)), texts)
+    parsed = with_document(messages, utf8_text("value"), observation_schema(fields, numbers), texts)
     return parsed.select(*messages.columns, F.col("document").isNotNull().alias("readable"), "document.*")
 
 

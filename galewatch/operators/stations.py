@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch import schemas
-from galewatch.functions.documents import last_entries, parse_json, without_quoted
+from galewatch.functions import documents
 from galewatch.functions.measures import feels_like, plain_decimal
 from galewatch.functions.times import as_utc, moment_text, valid_time
-from galewatch.operators.columns import computed_once, struct_of, with_document
+from galewatch.operators.columns import computed_once
 from galewatch.operators.joins import lookup
 
 # The entry of `hourly` that lists field names instead of a station's readings.
@@ -29,20 +28,16 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
     """Add ``lists``: per station its id, whether it is ``known``, its name and its readings' text.
 
     Names come from the response's own station list, in which the last entry for an id wins, so
-    no join is needed. ``lists`` is null if the body has no object ``hourly``. A measure written as a
-    number with a fraction or an exponent is quoted in the readings' text, which keeps its spelling.
+    no join is needed. ``lists`` is null if the body has no object ``hourly``, or is nested beyond
+    `documents.DEEPEST_VALUE`. Lists are cut out as written, so an odd entry spoils no other.
     """
+    hourly = F.when(documents.is_one_object("body"), documents.member("body", "hourly"))
+    listed = documents.elements(documents.member("body", "stations"))
 
-    def reread(body: Column) -> Column:
-        return parse_json(body, schemas.STATION_DOCUMENT)
+    def station(entry: Column) -> Column:
+        return F.struct(*(documents.as_text(documents.member(entry, name)).alias(name) for name in ("id", "name")))
 
-    listed = without_quoted(F.col("document.stations"), "body", lambda body: reread(body)["stations"])
-    readings = without_quoted(F.map_values("document.hourly"), "body", lambda body: F.map_values(reread(body).hourly))
-    parsed = computed_once(
-        with_document(responses, "body", struct_of(schemas.STATION_DOCUMENT), verbatim=schemas.READING_FIELDS),
-        newest_first=F.reverse(F.transform(listed, lambda entry: parse_json(entry, "id string, name string"))),
-        readings=readings,
-    )
+    parsed = computed_once(responses, hourly=hourly, newest_first=F.reverse(F.transform(listed, station)))
     parsed = computed_once(parsed, listed_ids=F.col("newest_first.id"))
 
     def station_list(entry: Column) -> Column:
@@ -54,9 +49,16 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
             entry["value"].alias("readings"),
         )
 
-    hourly = last_entries(F.map_keys("document.hourly"), F.col("readings"))
-    entries = F.filter(hourly, lambda entry: entry["key"] != PARAMETERS_ENTRY)
-    return parsed.select(*responses.columns, F.transform(entries, station_list).alias("lists"))
+    entries = F.filter(documents.members("hourly"), lambda entry: entry["key"] != PARAMETERS_ENTRY)
+    lists = F.when(F.col("hourly").startswith("{"), F.transform(entries, station_list))
+    return computed_once(parsed, lists=lists).select(*responses.columns, "lists")
+
+
+def reading_times() -> Column:
+    """The valid times of all readings in a parsed response's ``lists``, without unpacking them into rows."""
+    readings = F.flatten(F.transform("lists.readings", lambda written: documents.elements(written)))
+    texts = F.transform(readings, lambda reading: documents.as_text(documents.member(reading, "dh_utc")))
+    return F.array_compact(F.transform(texts, lambda text: valid_time(text)))
 
 
 def station_lists(parsed: DataFrame) -> DataFrame:
@@ -67,14 +69,14 @@ def station_lists(parsed: DataFrame) -> DataFrame:
 def raw_readings(lists: DataFrame) -> DataFrame:
     """One row per reading, with its ``position`` in the list and its JSON text as ``reading``."""
     kept = [name for name in lists.columns if name != "readings"]
-    entries = partial(parse_json, schema="array<string>")
-    unpacked = F.posexplode(without_quoted(entries("readings"), "readings", entries)).alias("position", "reading")
+    unpacked = F.posexplode(documents.elements("readings")).alias("position", "reading")
     return lists.select(*kept, unpacked).where(F.col("reading").startswith("{"))
 
 
 def with_reading_fields(readings: DataFrame) -> DataFrame:
     """Add the text fields of each raw ``reading``."""
-    return readings.select("*", F.inline(F.array(parse_json("reading", schemas.READING))))
+    fields = documents.as_written(documents.parse_json("reading", schemas.READING), "reading", schemas.READING_FIELDS)
+    return readings.select("*", F.inline(F.array(fields)))
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -85,15 +87,10 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 def unknown_fields(reading: str = "reading") -> Column:
     """A JSON object of the fields in a raw reading that the feed has no rule for, if there are any.
 
-    Most readings have none, which a look at their text shows without parsing it again.
+    Their values stay as they were written. Most readings have none, which a look at their text shows.
     """
-
-    def rest(value_type: str) -> Column:
-        fields = parse_json(reading, f"map<string, {value_type}>")
-        return F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(_HANDLED_FIELDS)))
-
-    # Variants keep the JSON types, but cannot hold a nested object in which a name repeats.
-    return F.when(F.col(reading).rlike(_MAYBE_UNKNOWN_FIELD), F.coalesce(rest("variant"), rest("string")))
+    rest = F.filter(documents.members(reading), lambda entry: ~entry["key"].isin(_HANDLED_FIELDS))
+    return F.when(F.col(reading).rlike(_MAYBE_UNKNOWN_FIELD), documents.object_of(rest))
 
 
 def filled_rain(coupled: bool = True) -> dict[str, Column]:

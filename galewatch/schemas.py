@@ -48,14 +48,11 @@ def observation_schema(fields: Iterable[str] = OBSERVATION_FIELDS, numbers: str
 MESSAGE = "message_id bigint, key binary, value binary, arrived_at timestamp"
 READING = ", ".join(f"{name} string" for name in READING_FIELDS)
 
-# List entries stay text at first: one entry of an unexpected shape would otherwise spoil the
-# whole list, or the whole map in the case of `hourly`.
 CITY_DOCUMENT = (
     "main struct<temp: double, feels_like: double, temp_min: double, temp_max: double,"
     " pressure: double, humidity: string>,"
-    " wind struct<speed: double>, weather array<string>, coord struct<lat: double, lon: double>"
+    " wind struct<speed: double>, coord struct<lat: double, lon: double>"
 )
-STATION_DOCUMENT = "stations array<string>, hourly map<string, string>"
 
 TABLES = {
     "observations": f"obs_id bigint, {observation_schema()}, arrived_at timestamp",

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from itertools import product
 import uuid
+from itertools import product
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from galewatch.analytics.quality import schema_drift
+from galewatch.functions import documents
 from galewatch.operators.columns import with_document
 from galewatch.operators.messages import merge_feeds, parse_messages, to_messages
 from galewatch.schemas import CITY_DOCUMENT, FLOAT_FIELDS, OBSERVATION_FIELDS
@@ -50,6 +52,46 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert parsed(spark, value, *others) == [expected, {"humidite": "-0.50e1"}, None]
 
 
+def test_nested_values_in_text_fields_stay_as_written(spark):
+    nested = b'{"description": {"humidite": 1.5, "a b": " 1.50"}, "humidite": [74.50], "x": {"location": 1.0}}'
+    repeated = b'{"humidite": 1.50, "humidite": "2.50", "location": "0", "loc\\u0061tion": 1e999}\n'
+    assert parsed(spark, nested, repeated) == [
+        {"description": '{"humidite":1.5,"a b":" 1.50"}', "humidite": "[74.50]"},
+        {"humidite": "2.50", "location": "1e999"},
+    ]
+
+
+def test_depth_and_length_cost_no_field(spark):
+    deep, long = b"[" * 200 + b"1.5" + b"]" * 200, b"[" + b'{"a":"\\""},' * 50_000 + b"1.50]"
+    values = (b'{"description": %s, "vent": 2, "_seal": 1, "_fault": "x"}' % value for value in (deep, long))
+    assert parsed(spark, *values) == [{"description": value.decode(), "vent": 2} for value in (deep, long)]
+
+
+def test_a_sound_message_is_parsed_once(spark, monkeypatch):
+    monkeypatch.setattr(documents, "is_one_object", lambda text: F.raise_error("checked again").cast("boolean"))
+    monkeypatch.setattr(documents, "member", lambda text, name: F.raise_error("cut out").cast("string"))
+    value = b'{"location": "\\u00cele", "humidite": 74, "vent": 2.50, "other": [{"vent": "x"}]}'
+    assert parsed(spark, value) == [{"location": "Île", "humidite": "74", "vent": 2.5}]
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.floats(-1e30, 1e30) | st.text('ab "\\[]{},:é\n'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('a"[]é', max_size=2), inner, max_size=3),
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(JSON_VALUES, min_size=40, max_size=40), indent=st.sampled_from([None, 1]))
+def test_members_and_elements_are_those_of_a_json_library(spark, values, indent):
+    texts = frame(spark, "id bigint, text string", [{"text": json.dumps(value, indent=indent)} for value in values])
+    cuts = documents.object_of(documents.members("text")), documents.elements("text"), documents.member("text", "a")
+    for value, (whole, elements, named) in zip(values, texts.orderBy("id").select(*cuts).collect()):
+        members = value if isinstance(value, dict) else {}
+        assert json.loads(whole) == members
+        assert [json.loads(element) for element in elements] == (value if isinstance(value, list) else [])
+        assert (json.loads(named) == members["a"]) if "a" in members else named == ""
+
+
 def test_anything_but_one_utf8_object_is_unreadable(spark):
     whole = b'{"location": "A"}'
     values = [None, b"", b"null", b'"A"', b"7", b"[%s]" % whole, whole + b"}", whole + whole, whole + b" x"]

@@ -46,7 +46,7 @@ def test_filters_do_not_repeat_parsing(unbroadcast, sample_dir):
     parsed = placed_in_time(parse_messages(read_table(unbroadcast, sample_dir, "topic_messages")))
     text = plan(parsed.where("temperature > 0 and vent < 5"))
     assert text.count('{"seal":') == 1 and text.count("from_json(StructField(location") == 1
-    assert text.count("RLIKE") == 1
+    assert text.count("RLIKE(timestamp") == 1 and text.count("RLIKE") == 3
 
 
 def test_a_period_reaches_the_scan(unbroadcast, sample_dir):
