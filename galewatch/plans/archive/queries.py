@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from galewatch.functions.times import instant
 from galewatch.jobs import merges
 from galewatch.operators.dedup import latest_observations_counted, latest_readings
 from galewatch.session import run_folder
-from galewatch.sources.inputs import read_table
+from galewatch.sources.inputs import read_table, stream_files
+from galewatch.sources.topics import land_in_steps
+from galewatch.streaming.archive import TopicArchiveStream
 
 SECOND_REFRESH_FROM = datetime(2024, 3, 4, tzinfo=timezone.utc)
+FIRST_MAINTENANCE = datetime(2024, 3, 12, tzinfo=timezone.utc)
+RETAIN_FROM = date(2024, 3, 10)
+BATCHES_PER_MAINTENANCE = 3
 
 _MERGE = "live data"
 
@@ -61,3 +68,15 @@ def daily_risk_refresh(spark: SparkSession, data_dir: str, second_from: datetime
     merges.refresh_daily_risk(observations, folder, until=second_from)
     merges.refresh_daily_risk(observations, folder, since=second_from)
     return merges.daily_risk_table(folder).read(spark)
+
+
+def archive_compaction(spark: SparkSession, data_dir: str, retain_from: date = RETAIN_FROM) -> DataFrame:
+    """Land the topic in small batches, maintain the archive twice, and count what each day kept and lost."""
+    folder, messages = run_folder(spark, "compaction"), read_table(spark, data_dir, "topic_messages")
+    job, landing = TopicArchiveStream(f"{folder}/job"), f"{folder}/topic"
+    early = F.col("arrived_at") < instant(FIRST_MAINTENANCE)
+    for part in (early, ~early):
+        for _ in land_in_steps(messages.where(part), landing, F.pmod("message_id", F.lit(BATCHES_PER_MAINTENANCE))):
+            job.catch_up(stream_files(spark, landing, messages.schema))
+        job.archive.maintain(spark, retain_from)
+    return job.archive.report(spark, locations=F.count_distinct("location"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +44,31 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in found)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file that appears whole or not at all."""
+    draft = THIS_RUN.new(f"{path}.draft")
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    reveal(spark, draft, path)
+    THIS_RUN.add(path)
+
+
+def reveal(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its place, in one step on file systems that rename atomically."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 class OwnFolders:
-    """Hands out new, unique paths, and removes none but those."""
+    """Hands out new, unique paths, and removes nothing but those and what lies in them."""
 
     def __init__(self) -> None:
         self._made: set[str] = set()
@@ -53,13 +77,19 @@ class OwnFolders:
         return self.add(f"{prefix}-{uuid.uuid4().hex}")
 
     def add(self, path: str) -> str:
-        """Take in a path that is about to be made, and is named after one from `new`."""
+        """Take in a path that this run makes, and that cannot have been there before."""
         self._made.add(path)
         return path
 
-    def remove(self, spark: SparkSession, path: str) -> None:
-        """Remove a folder that was named here. Any other path is left alone."""
-        if path in self._made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
-            self._made.discard(path)
+    def remove(self, spark: SparkSession, path: str) -> bool:
+        """Remove a path that was named here or lies in one, and tell whether it did. Any other is left alone."""
+        if self._made.isdisjoint(path.rsplit("/", levels)[0] for levels in range(path.count("/") + 1)):
+            return False
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        self._made.discard(path)
+        return True
+
+
+# What this application has written into tables. Whatever an earlier one wrote is never removed.
+THIS_RUN = OwnFolders()

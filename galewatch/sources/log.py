@@ -9,13 +9,14 @@ are merged into one, which keeps their number logarithmic in the number of batch
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galewatch.sources.files import OwnFolders, claim, ensure_folder, names_in
+from galewatch.sources.files import THIS_RUN, claim, ensure_folder, names_in
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,12 +26,18 @@ SEGMENTS_PER_MERGE = 8
 WIDEST_SEGMENT = SEGMENTS_PER_MERGE**5
 
 
-class _Segment(NamedTuple):
+class Segment(NamedTuple):
+    """The rows of the batches from ``first`` to ``last``. Of equal ranges, the higher ``serial`` counts."""
+
     first: int
     last: int
     serial: int
     name: str
 
+    @staticmethod
+    def named(name: str) -> Segment:
+        return Segment(*map(int, name.split("-")[:3]), name)
+
     @property
     def span(self) -> int:
         return self.last - self.first + 1
@@ -57,14 +64,43 @@ class BatchLog:
         self.schema = schema if combine else f"{schema}, {BATCH_ID} bigint"
         self.combine, self.present = combine or (lambda rows: rows), present or (lambda rows: rows)
         self.partition_by = list(partition_by)
-        self._own = OwnFolders()
-        self._superseded: list[_Segment] = []
+
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The content, or what it was ``before`` the batch that is being written."""
         segments = [one for one in self._segments(spark) if before is None or one.last < before]
         return self.present(self.combine(self._rows(spark, segments)))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What has been written for the newest batch, which is nothing before its first attempt."""
+        return self._rows(spark, [one for one in self._segments(spark) if one.first == one.last == batch_id])
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest batch in the table, or -1."""
+        return max((one.last for one in self._segments(spark)), default=-1)
+
+    def unused(self, spark: SparkSession) -> list[str]:
+        """The paths that no reader needs: replaced segments, and failed attempts that a later write has passed."""
+        committed, current = names_in(spark, f"{self.path}/_commits"), self._segments(spark)
+        first = current[0].first if current else self.last_batch(spark) + 1
+        serial = max((one.serial for one in current), default=0)
+        replaced = set(map(Segment.named, committed)).difference(current)
+        folders = (name.partition("=") for name in names_in(spark, self.path))
+        written = {Segment.named(name) for kind, _, name in folders if kind == "segment"}.difference(current)
+        dead = [one for one in written if one in replaced or one.last < first or one.serial < serial]
+        paths = [*(f"segment={one.name}" for one in dead), *(f"_commits/{one.name}" for one in replaced)]
+        return [f"{self.path}/{path}" for path in sorted(paths)]
+
+    def sweep(self, spark: SparkSession) -> list[str]:
+        """Delete the `unused` paths that this application wrote, and return the others.
+
+        Those are an earlier run's. The library never deletes such files, but their owner safely can.
+        """
+        return [path for path in self.unused(spark) if not THIS_RUN.remove(spark, path)]
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         claim(spark, self.folder, self.name)
@@ -75,44 +111,41 @@ class BatchLog:
         self._compact(spark, [one for one in segments if one.last < batch_id], serial)
         self._write(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), batch_id, batch_id, serial)
 
-    def _segments(self, spark: SparkSession) -> list[_Segment]:
+    def _segments(self, spark: SparkSession) -> list[Segment]:
         """The committed segments that no wider or newer one has replaced, in order."""
-        names = names_in(spark, f"{self.path}/_commits")
-        committed = [_Segment(*map(int, name.split("-")[:3]), name) for name in names]
-        current: list[_Segment] = []
+        committed = map(Segment.named, names_in(spark, f"{self.path}/_commits"))
+        current: list[Segment] = []
         for one in sorted(committed, key=lambda one: (one.first, -one.last, -one.serial)):
             if not current or one.first > current[-1].last:
                 current.append(one)
         return current
 
-    def _rows(self, spark: SparkSession, segments: Sequence[_Segment]) -> DataFrame:
-        if not segments:
+    def _rows(self, spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
+        return self._read_folders(spark, self.path, [f"{self.path}/segment={one.name}" for one in segments])
+
+    def _read_folders(self, spark: SparkSession, base: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return spark.createDataFrame([], self.schema).limit(0)
-        reader = spark.read.schema(self.schema).option("basePath", self.path)
-        stored = reader.parquet(*(f"{self.path}/segment={one.name}" for one in segments))
-        return stored.select(StructType.fromDDL(self.schema).names)
+        return spark.read.schema(self.schema).option("basePath", base).parquet(*folders).select(self.columns)
 
-    def _write(self, rows: DataFrame, first: int, last: int, serial: int) -> _Segment:
-        path = self._own.new(f"{self.path}/segment={first}-{last}-{serial}")
-        rows = rows.select(StructType.fromDDL(self.schema).names)
+    def _write(self, rows: DataFrame, first: int, last: int, serial: int) -> Segment:
+        path = THIS_RUN.new(f"{self.path}/segment={first}-{last}-{serial}")
+        rows = rows.select(self.columns)
         if self.partition_by or last > first:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(path)
         name = path.rpartition("=")[2]
-        ensure_folder(rows.sparkSession, self._own.add(f"{self.path}/_commits/{name}"))
-        return _Segment(first, last, serial, name)
+        ensure_folder(rows.sparkSession, THIS_RUN.add(f"{self.path}/_commits/{name}"))
+        return Segment(first, last, serial, name)
 
-    def _compact(self, spark: SparkSession, segments: list[_Segment], serial: int) -> None:
+    def _compact(self, spark: SparkSession, segments: list[Segment], serial: int) -> None:
         """Merge runs of equally wide segments. Those replaced last time go now, so readers had time to finish."""
-        replaced = []
+        swept = False
         while len(run := segments[-SEGMENTS_PER_MERGE:]) == SEGMENTS_PER_MERGE:
             if run[0].span > run[-1].span or run[0].span >= WIDEST_SEGMENT:
                 break
+            if not swept:
+                self.sweep(spark)
+                swept = True
             merged = self._write(self.combine(self._rows(spark, run)), run[0].first, run[-1].last, serial)
             segments[-SEGMENTS_PER_MERGE:] = [merged]
-            replaced += run
-        if replaced:
-            for one in self._superseded:
-                self._own.remove(spark, f"{self.path}/_commits/{one.name}")
-                self._own.remove(spark, f"{self.path}/segment={one.name}")
-            self._superseded = replaced

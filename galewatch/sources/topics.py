@@ -7,15 +7,15 @@ stored row that a message was made from, and travels beside the message rather t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch import schemas
-from galewatch.sources.files import ensure_folder, path_exists
+from galewatch.sources.files import ensure_folder, names_in, path_exists, reveal
 from galewatch.sources.inputs import stream_files
 
 _STORED_MESSAGE = f"{schemas.MESSAGE}, source_id bigint"
@@ -71,6 +71,26 @@ def land(rows: DataFrame, folder: str, delivery: str) -> None:
         rows.write.mode("overwrite").parquet(target)
 
 
+def land_at_once(rows: DataFrame, folder: str) -> None:
+    """Add rows to a folder that a running stream follows, such that one batch gets all of them."""
+    delivery = f"delivery-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/_{delivery}")
+    reveal(rows.sparkSession, f"{folder}/_{delivery}", f"{folder}/{delivery}")
+
+
+def land_in_steps(rows: DataFrame, folder: str, step: Column) -> Iterator[int]:
+    """Like `land_at_once`, for each whole number that ``step`` takes, in ascending order.
+
+    The rows are written in one pass. Each number is yielded when its rows have landed.
+    """
+    spark, delivery = rows.sparkSession, f"delivery-{uuid.uuid4().hex}"
+    waiting = f"{folder}/_{delivery}"
+    rows.withColumn("step", step).hint("rebalance", "step").write.partitionBy("step").parquet(waiting)
+    for number in sorted(int(name.partition("=")[2]) for name in names_in(spark, waiting) if "=" in name):
+        reveal(spark, f"{waiting}/step={number}", f"{folder}/{delivery}-{number}")
+        yield number
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` connector on the class path.

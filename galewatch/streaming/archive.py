@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,34 @@ from galewatch.functions.times import utc_day
 from galewatch.operators.joins import lookup
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached
+from galewatch.sources.archive import DayArchive
 from galewatch.sources.log import BATCH_ID, BatchLog
 from galewatch.sources.store import gathered
 from galewatch.streaming.job import STATE_ON_DISK, StreamJob
 
+# An hour of five-second batches.
+MAINTAIN_EVERY = 720
+
+
+def message_archive(folder: str) -> DayArchive:
+    """The archive that `TopicArchiveStream` keeps in ``folder``."""
+    fields = f"message_id bigint, {schemas.observation_schema()}, observed_at timestamp, arrived_at timestamp"
+    return DayArchive(folder, "archive", f"{fields}, day date", order=["location", "observed_at"])
+
 
 class TopicArchiveStream(StreamJob):
-    """Files messages by their day of observation, and quarantines those that cannot be filed."""
+    """Files messages by their day of observation, and quarantines those that cannot be filed.
+
+    With ``keep_days``, the job also maintains its archive, once in ``maintain_every`` batches. What one
+    maintenance replaces is deleted some batches later, so that readers have time to finish.
+    """
 
     name = "topic_archive"
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, keep_days: int | None = None, maintain_every: int = MAINTAIN_EVERY):
         super().__init__(folder)
-        fields = f"message_id bigint, {schemas.observation_schema()}, observed_at timestamp, arrived_at timestamp"
-        self.archive = BatchLog(folder, "archive", f"{fields}, day date", partition_by=["day"])
+        self.keep_days, self.maintain_every = keep_days, maintain_every
+        self.archive = message_archive(folder)
         self.quarantine = BatchLog(folder, "quarantine", f"{schemas.MESSAGE}, reason string")
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -40,6 +56,9 @@ class TopicArchiveStream(StreamJob):
         with cached(batch):
             self.archive.write_batch(batch.where(F.col("reason").isNull()), batch_id)
             self.quarantine.write_batch(gathered(batch.where(F.col("reason").isNotNull())), batch_id)
+        if self.keep_days is not None and (batch_id + 1) % self.maintain_every == 0:
+            self.archive.sweep(batch.sparkSession)
+            self.archive.compact(batch.sparkSession, datetime.now(timezone.utc).date() - timedelta(self.keep_days))
 
 
 class DedupStream(StreamJob):

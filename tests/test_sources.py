@@ -122,6 +122,15 @@ def test_a_log_is_compacted_and_outlasts_failures_and_replays(spark, tmp_path):
         reopened.write_batch(batch, 0)
 
 
+def test_a_restarted_log_removes_what_was_replaced_before(spark, tmp_path):
+    for batch_id in range(17):
+        log = BatchLog(str(tmp_path), "rows", "id bigint")
+        log.write_batch(spark.range(1, numPartitions=1), batch_id)
+    assert not list(tmp_path.glob("rows/segment=3-3-*")) and list(tmp_path.glob("rows/segment=9-9-*"))
+    assert log.sweep(spark) == []
+    assert len(files(tmp_path)) == 3 and log.read(spark).count() == 17
+
+
 def test_a_crash_while_a_merge_is_swapped_in_loses_nothing(spark, tmp_path, monkeypatch):
     table = Table(str(tmp_path), "rows", "id bigint, part int", ("part",))
     table.replace(frame(spark, "id bigint, part int", [{"id": 1, "part": 0}]))
