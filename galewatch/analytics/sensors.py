@@ -10,15 +10,23 @@ from galewatch.operators import series
 from galewatch.operators.dedup import latest_readings
 from galewatch.operators.stations import filled_rain
 
+SPIKE_DEGREES, SPIKE_WITHIN = 10, 3 * HOUR
+STUCK_READINGS, STUCK_FOR = 4, 12 * HOUR
 
-def _reported_temperatures(readings: DataFrame) -> DataFrame:
+
+def reported_temperatures(readings: DataFrame) -> DataFrame:
     """Every latest temperature, however implausible: those are the faults looked for here."""
     latest = latest_readings(readings, "temperature")
     return latest.where(F.col("temperature").isNotNull()).select("station_id", "observed_at", "temperature")
 
 
-def temperature_spikes(readings: DataFrame, jump: float = 10, within: int = 3 * HOUR) -> DataFrame:
+def temperature_spikes(readings: DataFrame, jump: float = SPIKE_DEGREES, within: int = SPIKE_WITHIN) -> DataFrame:
     """Readings at least ``jump`` degrees above, or below, both the one before and the one after."""
+    return spikes_among(reported_temperatures(readings), jump, within)
+
+
+def spikes_among(temperatures: DataFrame, jump: float = SPIKE_DEGREES, within: int = SPIKE_WITHIN) -> DataFrame:
+    """`temperature_spikes` in `reported_temperatures`."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         before = seconds_between(F.lag("observed_at").over(window), "observed_at")
@@ -31,14 +39,19 @@ def temperature_spikes(readings: DataFrame, jump: float = 10, within: int = 3 *
 
     rise, drop = (F.round(F.col("temperature") - F.col(f"{side}_temperature"), 3) for side in ("previous", "next"))
     stands_out = ((rise >= jump) & (drop >= jump)) | ((rise <= -jump) & (drop <= -jump))
-    framed = series.with_nearby(_reported_temperatures(readings), ["station_id"], neighbours, within, within)
+    framed = series.with_nearby(temperatures, ["station_id"], neighbours, within, within)
     return framed.where(F.col("enclosed") & stands_out).drop("enclosed")
 
 
-def stuck_sensors(readings: DataFrame, min_readings: int = 4, min_duration: int = 12 * HOUR) -> DataFrame:
+def stuck_sensors(readings: DataFrame, min_readings: int = STUCK_READINGS, min_duration: int = STUCK_FOR) -> DataFrame:
     """Long runs in which a station keeps sending the very same temperature."""
+    return stuck_runs(reported_temperatures(readings), min_readings, min_duration)
+
+
+def stuck_runs(temperatures: DataFrame, min_readings: int = STUCK_READINGS, min_duration: int = STUCK_FOR) -> DataFrame:
+    """`stuck_sensors` in `reported_temperatures`."""
     long_enough = (F.col("length") >= min_readings) & (seconds_between("started_at", "ended_at") >= min_duration)
-    found = series.runs(_reported_temperatures(readings), "station_id", ["temperature"], keep=long_enough)
+    found = series.runs(temperatures, "station_id", ["temperature"], keep=long_enough)
     return found.select(
         "station_id", "started_at", "ended_at", F.col("length").alias("readings"), F.col("highest").alias("temperature")
     )

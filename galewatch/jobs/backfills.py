@@ -12,9 +12,9 @@ from galewatch.functions.times import utc_day
 from galewatch.operators import stations
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.operators.summary import SummaryRules, alerts, summarize
-from galewatch.schemas import OBSERVATION_FIELDS
+from galewatch.schemas import MESSAGE, OBSERVATION_FIELDS
 from galewatch.session import cached
-from galewatch.sources.store import gathered, write_table
+from galewatch.sources.store import Table, gathered, write_table
 
 
 class RiskTables(NamedTuple):
@@ -52,6 +52,11 @@ def backfill_station_history(readings: DataFrame, directory: DataFrame, folder:
     )
 
 
+def quarantine_table(folder: str) -> Table:
+    """Raw messages that failed validation, with their verdict."""
+    return Table(folder, "quarantine", f"{MESSAGE}, verdict string")
+
+
 def validate_messages(messages: DataFrame, folder: str) -> Sorted:
     """Store sound messages parsed, and quarantine the others raw with their verdict."""
     sound = F.col("verdict") == OK

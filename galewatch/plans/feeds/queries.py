@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from galewatch.functions.hazards import GUST
 from galewatch.jobs import backfills, feeds
 from galewatch.jobs.end_to_end import alerts_from_feeds
+from galewatch.jobs.response_index import ResponseIndex
 from galewatch.operators import cities, stations
 from galewatch.operators.messages import merge_feeds, parse_messages
 from galewatch.operators.stations import Period
 from galewatch.schemas import OBSERVATION_FIELDS, READING_FIELDS
 from galewatch.session import run_folder
-from galewatch.sources.inputs import listed, read_table, read_tables
+from galewatch.sources.inputs import listed, read_table, read_tables, table_path
 from galewatch.sources.topics import FolderTopic
 
 LOOKBACK_RUN_TIME = datetime(2024, 3, 5, 14, 20, tzinfo=timezone.utc)
+INDEXED_PERIOD = Period(datetime(2024, 3, 11, 12, tzinfo=timezone.utc), datetime(2024, 3, 12, tzinfo=timezone.utc))
 KMH_PER_METRE_PER_SECOND = 3.6
 
 _TEMPERATURES = ("temperature", "temperature_ressentie", "temperature_min", "temperature_max")
@@ -150,3 +152,14 @@ def station_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose station is missing from the directory, untouched."""
     unmatched = stations.unmatched_readings(*read_tables(spark, data_dir, "station_readings", "station_directory"))
     return unmatched.select("reading_id", "station_id", "dh_utc", "temperature", "vent_moyen", "loaded_at")
+
+
+def station_response_index(spark: SparkSession, data_dir: str, period: Period = INDEXED_PERIOD) -> DataFrame:
+    """Index the station responses by the times they cover, and load a period from those that reach into it."""
+    folder = run_folder(spark, "response_index")
+    index, topic = ResponseIndex(folder, table_path(data_dir, "station_responses")), FolderTopic(f"{folder}/topic")
+    entries = index.load(_catalogued(spark, data_dir), topic, period)
+    sent = topic.read(spark).groupBy(F.col("source_id").alias("response_id")).count()
+    return entries.join(sent, "response_id", "left").select(
+        "response_id", "readings", "first_at", "last_at", "selected", F.coalesce("count", F.lit(0)).alias("published")
+    )

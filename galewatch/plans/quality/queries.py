@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.analytics import quality, sensors
-from galewatch.jobs.backfills import validate_messages
+from galewatch.analytics import neighbours, quality, sensors
+from galewatch.jobs.backfills import quarantine_table, validate_messages
+from galewatch.jobs.reconciliation import reconcile
+from galewatch.jobs.replay import replay_quarantine
+from galewatch.jobs.screening import screen_temperatures
+from galewatch.operators.spatial import Neighbourhoods, Places
+from galewatch.operators.stations import catalogue_entries
 from galewatch.session import run_folder
 from galewatch.sources.inputs import read_table, read_tables
+from galewatch.sources.topics import FolderTopic
 
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +78,33 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rainfall_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain that each station loses because one missing rain field zeroes the other."""
     return sensors.rainfall_fill_impact(read_table(spark, data_dir, "station_readings"))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined raw readings and quoted numbers, and publish the messages that are then sound."""
+    folder = run_folder(spark, "quarantine_replay")
+    validate_messages(read_table(spark, data_dir, "topic_messages"), f"{folder}/validation")
+    repairs = replay_quarantine(
+        quarantine_table(f"{folder}/validation").read(spark),
+        read_table(spark, data_dir, "station_directory"),
+        FolderTopic(f"{folder}/topic"),
+        f"{folder}/replay",
+    )
+    fields = ("location", "timestamp", "temperature", "vent", "humidite", "description", "pluie_1h")
+    return repairs.select("message_id", "rejected_as", "verdict", *fields)
+
+
+def station_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day, the catalogued readings that never reached the archive, and their hazards."""
+    readings, directory, catalogue, observations = read_tables(
+        spark, data_dir, "station_readings", "station_directory", "station_catalogue", "observations"
+    )
+    folder = run_folder(spark, "reconciliation")
+    return reconcile(readings, directory, catalogue_entries(catalogue), observations, folder).days
+
+
+def station_screened_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which heat and frost alerts stand, drop a level or vanish once faulty temperatures are quarantined."""
+    readings, directory = read_tables(spark, data_dir, "station_readings", "station_directory")
+    near = Neighbourhoods.within(Places.of_stations(directory), neighbours.NEIGHBOUR_KM)
+    return screen_temperatures(readings, near, run_folder(spark, "screening")).effects
