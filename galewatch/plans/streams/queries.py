@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
@@ -10,24 +11,32 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.functions.times import instant
+from galewatch.functions.times import DAY, instant, period_number
+from galewatch.operators import series
 from galewatch.operators.labels import label_columns
 from galewatch.operators.messages import parse_messages
+from galewatch.operators.stations import clean_readings
 from galewatch.session import run_folder
-from galewatch.sources.inputs import read_table, stream_files, stream_table
+from galewatch.sources.files import ensure_folder
+from galewatch.sources.inputs import read_table, read_tables, stream_files, stream_table
 from galewatch.sources.log import BATCH_ID
-from galewatch.sources.topics import FolderTopic, land
+from galewatch.sources.topics import FolderTopic, land, land_at_once, land_in_steps
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
+from galewatch.streaming.changes import CHANGE_TYPES, RiskChangeStream
 from galewatch.streaming.conditions import LatestConditionsStream, SilentLocationStream
 from galewatch.streaming.expiry import ExpiringRiskStream
-from galewatch.streaming.feeds import CityFeedStream
+from galewatch.streaming.feeds import CityFeedStream, StationFeedStream
 from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.job import StreamJob
+from galewatch.streaming.notify import Notify
+from galewatch.streaming.progress import MonitoredRiskStream
 from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, station_risk_jobs
 from galewatch.streaming.throttle import AlertThrottleStream
 from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
 
 STOP_AT = datetime(2024, 3, 11, tzinfo=timezone.utc)
+DIRECTORY_GROWS_AT = datetime(2024, 3, 4, tzinfo=timezone.utc)
+TO_EXECUTOR_LOG = partial(logging.getLogger("galewatch.alerts").info, "%s, token %s")
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -140,3 +149,56 @@ def stream_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     for job in (listed, unknown):
         job.catch_up(stream_table(spark, data_dir, "station_readings"))
     return listed.table.read(spark)
+
+
+def risk_change_feed(
+    spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT, notify: Notify = TO_EXECUTOR_LOG
+) -> DataFrame:
+    """Each level that a message changes, old and new, with the alerting ones notified once across a restart."""
+    folder, messages = run_folder(spark, "risk_changes"), read_table(spark, data_dir, "topic_messages")
+    new_job = partial(RiskChangeStream, f"{folder}/job", notify=notify)
+    job = _run_with_stop(messages, "arrived_at", stop_at, f"{folder}/topic", new_job)
+    return job.table.read(spark).select(*CHANGE_TYPES)
+
+
+def _in_halves(directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The older half of the entries, rounded up, and the others."""
+    ids = series.even_slices(directory.select("entry_id", F.lit(1).alias("one")), "one", ["entry_id"])
+    placed = series.with_preceding(ids, "one", ["entry_id"], "older", "one", F.sum)
+    older = placed.where(2 * F.coalesce("older", F.lit(0)) < directory.count())
+    is_older = F.col("entry_id") <= F.lit(older.agg(F.max("entry_id")).first()[0])
+    return directory.where(is_older), directory.where(~is_older)
+
+
+def stream_directory_refresh(spark: SparkSession, data_dir: str, grows_at: datetime = DIRECTORY_GROWS_AT) -> DataFrame:
+    """What the endless station feed publishes, releases and holds when half the directory is added under it."""
+    folder = run_folder(spark, "station_stream")
+    readings, directory = read_tables(spark, data_dir, "station_readings", "station_directory")
+    landing, listing, topic = f"{folder}/readings", f"{folder}/directory", FolderTopic(f"{folder}/topic")
+    for path in (landing, listing, topic.path):
+        ensure_folder(spark, path)
+
+    job = StationFeedStream(f"{folder}/job", stream_files(spark, listing, directory.schema), topic)
+    early = F.col("loaded_at") < instant(grows_at)
+    with job.running(stream_files(spark, landing, readings.schema)) as wait:
+        for entries, loaded in zip(_in_halves(directory), (early, ~early)):
+            for rows, path in ((entries, listing), (readings.where(loaded), landing)):
+                land_at_once(rows, path)
+                wait()
+
+    fields = ("location", "timestamp", "temperature", "vent")
+    sent = parse_messages(topic.read(spark), fields, "double").withColumnRenamed("source_id", "reading_id")
+    held = clean_readings(job.held(spark)).withColumns({"status": F.lit("held"), "location": F.lit(None)})
+    columns = ("reading_id", "station_id", "status", *fields)
+    return sent.join(job.published.read(spark), "reading_id").select(*columns).union(held.select(*columns))
+
+
+def risk_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, backlog and state of each batch while the risk job catches up on the topic day by day."""
+    folder, messages = run_folder(spark, "risk_progress"), read_table(spark, data_dir, "topic_messages")
+    topic, waiting = FolderTopic(f"{folder}/topic"), messages.count()
+    job = MonitoredRiskStream(f"{folder}/job", topic_size=lambda session: waiting)
+    with job.running(topic.stream(spark)) as wait:
+        for _ in land_in_steps(messages, topic.path, period_number("arrived_at", DAY)):
+            wait()
+    return job.progress.read(spark).select("batch", "messages", "read_until", "backlog", "locations")

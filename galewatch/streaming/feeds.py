@@ -1,19 +1,21 @@
-"""The city feed as an endless job."""
+"""The two feeds as endless jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galewatch.jobs.feeds import REJECTED_CITY_SCHEMA, parse_watched
-from galewatch.operators import cities
+from galewatch.operators import cities, stations
 from galewatch.operators.messages import to_messages
+from galewatch.schemas import TABLES
 from galewatch.session import cached
 from galewatch.sources.log import BatchLog
 from galewatch.sources.store import gathered
 from galewatch.sources.topics import Topic
-from galewatch.streaming.job import StreamJob
-
-_QUERY_ID = "sql.streaming.queryId"
+from galewatch.streaming.job import StreamJob, query_id
 
 
 class CityFeedStream(StreamJob):
@@ -31,8 +33,58 @@ class CityFeedStream(StreamJob):
         self.rejected = BatchLog(folder, "rejected_city_responses", REJECTED_CITY_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
         with cached(parse_watched(batch, self.watchlist)) as parsed:
             messages = to_messages(cities.city_observations(parsed), "response_id")
-            self.topic.publish(messages, f"{self.name}-{query_id}-{batch_id}")
+            self.topic.publish(messages, f"{self.name}-{query_id(batch.sparkSession)}-{batch_id}")
             self.rejected.write_batch(gathered(cities.rejected_city_responses(parsed)), batch_id)
+
+
+class StationFeedStream(StreamJob):
+    """Publishes readings as they land, under a directory that changes while the job runs.
+
+    The directory's ``entries`` are a second stream. A new entry therefore starts a batch of its own, and a
+    replayed batch sees the directory that it first saw. A reading of a listed station is published
+    ``direct``, under the station's newest name. Any other is held, raw, and ``released`` by the batch that
+    lists its station. Later entries rename nothing. Deliveries are named as in `CityFeedStream`.
+    """
+
+    name = "station_feed"
+
+    def __init__(self, folder: str, entries: DataFrame, topic: Topic):
+        super().__init__(folder)
+        self.entries, self.topic = entries, topic
+        self.directory = BatchLog(folder, "directory", "station_id string, entry_id bigint, name string", self._newest)
+        self.published = BatchLog(folder, "published", "reading_id bigint, station_id string, status string")
+
+    @staticmethod
+    def _newest(entries: DataFrame) -> DataFrame:
+        return stations.current_entries(entries, "name")
+
+    def _waiting(self, directory: DataFrame) -> BatchLog:
+        """The held readings as of a directory. Those released by then drop out as the log is compacted."""
+        still_unknown = partial(stations.unmatched_readings, directory=directory)
+        return BatchLog(self.folder, "held", TABLES["station_readings"], still_unknown)
+
+    def held(self, spark: SparkSession) -> DataFrame:
+        """The raw readings whose station is not listed yet."""
+        return self._waiting(self.directory.read(spark)).read(spark)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        entries = self.entries.select(F.struct(*self.directory.columns).alias("entry"))
+        return source.unionByName(entries, allowMissingColumns=True)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark, is_reading, listed = batch.sparkSession, F.col("entry").isNull(), F.col("entry_id").isNotNull()
+        waiting = self._waiting(self.directory.read(spark, before=batch_id))
+        with cached(batch):
+            readings = batch.where(is_reading).select(*waiting.columns, F.lit("direct").alias("status"))
+            entries = batch.where(~is_reading).select("entry.*")
+            if not entries.isEmpty():
+                self.directory.write_batch(self._newest(entries), batch_id)
+                released = stations.of_stations(waiting.read(spark, before=batch_id), entries)
+                readings = readings.unionByName(released.withColumn("status", F.lit("released")))
+            named = stations.with_station_name(readings, self.directory.read(spark), "left")
+            messages = to_messages(stations.station_observations(named.where(listed)), "reading_id")
+            self.topic.publish(messages, f"{self.name}-{query_id(spark)}-{batch_id}")
+            self.published.write_batch(named.where(listed), batch_id)
+            waiting.write_batch(gathered(named.where(~listed)), batch_id)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from galewatch.session import preferred_settings, single_machine_settings
@@ -22,6 +23,11 @@ STATE_ON_DISK = {
 }
 
 
+def query_id(spark: SparkSession) -> str | None:
+    """Inside a batch, the id of its query, which lasts as long as the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class StreamJob(ABC):
     """A named query that resumes from ``<folder>/_checkpoint``.
 
@@ -52,6 +58,21 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self._start(source, name or f"{self.name} in {self.folder}", {"availableNow": True}).awaitTermination()
 
+    @contextmanager
+    def running(self, source: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run without pauses for the length of a block. The result waits until all that has landed is done."""
+        query = self.start(source, "0 seconds", f"{self.name} in {self.folder}")
+
+        def wait() -> None:
+            # The first wait may be ended by a look for new data that began before it had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield wait
+        finally:
+            query.stop()
+
     def _start(self, source: DataFrame, name: str, trigger: Mapping[str, object]) -> StreamingQuery:
         writer = (
             self.transform(source)

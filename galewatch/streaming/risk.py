@@ -32,7 +32,7 @@ def to_console(rows: DataFrame, batch_id: int) -> None:
 
 
 def for_each_row(notify: Callable[[Row], None]) -> Handler:
-    """A handler that calls ``notify`` on the executors, at least once for every row of a batch."""
+    """A handler that calls ``notify`` on the executors for every row, again on a replay. See also `RowNotifier`."""
     return lambda rows, batch_id: rows.foreach(notify)
 
 
