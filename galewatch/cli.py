@@ -4,32 +4,41 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from galewatch import schemas
+from galewatch.analytics.neighbours import NEIGHBOUR_KM
 from galewatch.functions.hazards import CORRECTED_HAZARDS, HAZARDS, Order
-from galewatch.jobs import backfills, feeds, merges
+from galewatch.jobs import backfills, feeds, merges, reconciliation
 from galewatch.jobs.end_to_end import alerts_from_feeds
+from galewatch.jobs.replay import replay_quarantine
+from galewatch.jobs.response_index import ResponseIndex
+from galewatch.jobs.screening import screen_temperatures
 from galewatch.models import forecasts
+from galewatch.operators.spatial import Neighbourhoods, Places
 from galewatch.operators.stations import Period, catalogue_entries
 from galewatch.operators.summary import SummaryRules
 from galewatch.plans import named_queries
 from galewatch.session import build_session, materialize
+from galewatch.sources.archive import ROWS_PER_FILE
 from galewatch.sources.files import path_exists
 from galewatch.sources.inputs import listed, read_lines, read_path, read_response_files, stream_files
 from galewatch.sources.store import write_table
 from galewatch.sources.topics import FolderTopic, KafkaTopic, Topic
-from galewatch.streaming.archive import DedupStream, TopicArchiveStream
+from galewatch.streaming.archive import MAINTAIN_EVERY, DedupStream, TopicArchiveStream, message_archive
+from galewatch.streaming.changes import RiskChangeStream
 from galewatch.streaming.conditions import LatestConditionsStream, SilentLocationStream
 from galewatch.streaming.expiry import ExpiringRiskStream
-from galewatch.streaming.feeds import CityFeedStream
+from galewatch.streaming.feeds import CityFeedStream, StationFeedStream
 from galewatch.streaming.ice import FrostAfterRainStream
 from galewatch.streaming.job import DEFAULT_INTERVAL, StreamJob
+from galewatch.streaming.progress import MonitoredRiskStream
 from galewatch.streaming.risk import RiskAlertStream, RiskSummaryStream, station_risk_jobs, to_console
 from galewatch.streaming.throttle import AlertThrottleStream
 from galewatch.streaming.windows import FrostSessionStream, HourlyRiskStream, SlidingGustStream
@@ -157,6 +166,19 @@ def station_feed(spark: SparkSession, args: Arguments) -> None:
     feeds.publish_stations(responses, wanted, topic_from(args), args.output, _period(args), not args.separate_rain)
 
 
+def indexed_load(spark: SparkSession, args: Arguments) -> None:
+    """Publish a period from stored responses, opening only those that an index places in it."""
+    index = ResponseIndex(args.output, args.station_responses, args.json_files)
+    index.load(_wanted_stations(spark, args), topic_from(args), _period(args) or Period.looking_back(_now()))
+
+
+def station_stream(spark: SparkSession, args: Arguments) -> None:
+    """Publish the flat export as it lands, holding readings until their station is in the directory."""
+    entries = stream_files(spark, args.directory, schemas.TABLES["station_directory"])
+    readings = stream_files(spark, args.readings, schemas.TABLES["station_readings"], args.batch_limit)
+    _run_streams([StationFeedStream(args.output, entries, topic_from(args))], readings, args)
+
+
 def station_load(spark: SparkSession, args: Arguments) -> None:
     """Publish a period of the flat export, by default from two hours ago to the end of today."""
     feeds.publish_period(
@@ -181,6 +203,20 @@ def risk(spark: SparkSession, args: Arguments) -> None:
     _run_streams([job], topic_from(args).stream(spark), args)
 
 
+def risk_changes(spark: SparkSession, args: Arguments) -> None:
+    """Follow the topic, append every change of a level, and notify those that alert."""
+    job = RiskChangeStream(args.output, _rules(args), args.notify)
+    _run_streams([job], topic_from(args).stream(spark), args)
+
+
+def risk_monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep the running summary, and a table of each batch's size, backlog and duration."""
+    topic = topic_from(args)
+    size = None if args.kafka else lambda session: topic.read(session).count()
+    job = MonitoredRiskStream(args.output, _rules(args), topic_size=size, interval=args.interval)
+    _run_streams([job], topic.stream(spark), args)
+
+
 def station_risk(spark: SparkSession, args: Arguments) -> None:
     """Follow the flat export, keep the worst levels per listed station and set other readings aside."""
     jobs = station_risk_jobs(args.output, read_path(spark, args.directory, "station_directory"))
@@ -215,6 +251,52 @@ def validate(spark: SparkSession, args: Arguments) -> None:
     backfills.validate_messages(topic_from(args).read(spark), args.output)
 
 
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Repair the quarantine that `validate` or an earlier replay left in a folder, and publish what is sound."""
+    quarantine = backfills.quarantine_table(args.quarantine)
+    if not quarantine.exists(spark):
+        raise FileNotFoundError(f"there is no quarantine in {args.quarantine}")
+    directory = read_path(spark, args.directory, "station_directory")
+    repairs = replay_quarantine(quarantine.read(spark), directory, topic_from(args), args.output)
+    repairs.groupBy("rejected_as", "verdict").count().orderBy("rejected_as", "verdict").show(100)
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Audit an archive of observations against the flat export, and with --topic publish what is missing."""
+    directory = read_path(spark, args.directory, "station_directory")
+    audit = reconciliation.reconcile(
+        read_path(spark, args.readings, "station_readings"),
+        directory,
+        _wanted_stations(spark, args),
+        read_path(spark, args.observations, "observations"),
+        args.output,
+    )
+    if args.topic:
+        reconciliation.publish_missing(audit, directory, topic_from(args), args.output)
+
+
+def screen(spark: SparkSession, args: Arguments) -> None:
+    """Quarantine faulty temperatures in the flat export, and store the heat and frost alerts that stand."""
+    places = Places.of_stations(read_path(spark, args.directory, "station_directory"))
+    readings = read_path(spark, args.readings, "station_readings")
+    screen_temperatures(readings, Neighbourhoods.within(places, NEIGHBOUR_KM), args.output)
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Land the topic in an archive by day that compacts itself and keeps a number of days."""
+    job = TopicArchiveStream(args.output, args.keep_days, args.maintain_every)
+    _run_streams([job], topic_from(args).stream(spark), args)
+
+
+def maintain_archive(spark: SparkSession, args: Arguments) -> None:
+    """Compact an archive, drop its old days, and print the unused paths of earlier runs for you to delete."""
+    messages = message_archive(args.archive)
+    if not path_exists(spark, messages.path):
+        raise FileNotFoundError(f"there is no archive in {args.archive}")
+    for path in messages.maintain(spark, args.retain_from, args.rows_per_file):
+        print(path)
+
+
 def republish(spark: SparkSession, args: Arguments) -> None:
     """Publish an archive of observations again."""
     feeds.republish_archive(read_path(spark, args.observations, "observations"), topic_from(args))
@@ -273,8 +355,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _topic_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, help="a folder, or with --kafka the topic's name")
+def _topic_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--topic", required=required, help="a folder, or with --kafka the topic's name")
     parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     parser.add_argument("--kafka-properties", metavar="FILE", help="Kafka client properties, such as the login")
     parser.add_argument("--batch-limit", type=int, help="most files, or Kafka messages, to read per micro-batch")
@@ -343,16 +425,30 @@ def build_parser() -> argparse.ArgumentParser:
     add(city_stream, "--output", _city_options, *publishing, _stream_options)
     sub = add(station_feed, "--station-responses --output", _station_options, _period_options, *publishing)
     sub.add_argument("--separate-rain", action="store_true", help="a missing rain field does not zero the other")
+    add(indexed_load, "--station-responses --output", _station_options, _period_options, *publishing)
+    add(station_stream, "--readings --directory --output", _topic_options, _stream_options)
     add(station_load, "--readings --directory", _station_options, _period_options, _topic_options)
     add(station_backfill, "--readings --directory --output")
     sub = add(risk, "--output", _topic_options, _stream_options, _rule_options)
     sub.add_argument("--summary", action="store_true", help="deliver the summary instead of the alerts")
     sub.add_argument("--console", action="store_true", help="also print each batch")
+    sub = add(risk_changes, "--output", _topic_options, _stream_options, _rule_options)
+    sub.add_argument("--notify", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="takes a row and a token")
+    add(risk_monitor, "--output", _topic_options, _stream_options, _rule_options)
     add(station_risk, "--readings --directory --output", _stream_options)
     add(risk_backfill, "--observations --output", _rule_options)
     add(feeds_to_alerts, "--station-responses --output", _city_options, _station_options, *publishing, _rule_options)
     add(stream, "--output", _topic_options, _stream_options).add_argument("job", choices=TOPIC_STREAMS)
     add(validate, "--output", _topic_options)
+    add(replay, "--quarantine --directory --output", _topic_options)
+    _topic_options(add(reconcile, "--readings --directory --observations --output", _station_options), required=False)
+    add(screen, "--readings --directory --output")
+    sub = add(archive, "--output", _topic_options, _stream_options)
+    sub.add_argument("--keep-days", type=int, required=True, help="days of observation to keep before today")
+    sub.add_argument("--maintain-every", type=int, default=MAINTAIN_EVERY, metavar="BATCHES")
+    sub = add(maintain_archive, "--archive")
+    sub.add_argument("--retain-from", type=date.fromisoformat, required=True, metavar="DAY", help="first day to keep")
+    sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     add(republish, "--observations", _topic_options)
     sub = add(merge, "--output", _topic_options)
     sub.add_argument("target", choices=MERGE_TARGETS)

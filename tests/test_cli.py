@@ -133,3 +133,34 @@ def test_kafka_settings_come_from_a_file(tmp_path):
     topic = cli.topic_from(cli.build_parser().parse_args(line.split()))
     client = {"security.protocol": "SASL_SSL", "sasl.jaas.config": "a b=c;"}
     assert topic == KafkaTopic("broker:9093", "weather", client)
+
+
+def test_quarantined_and_missing_readings_are_published_once(spark, run, tmp_path):
+    stations = "--readings @station_readings --directory @station_directory --catalogue @station_catalogue"
+    run("validate --topic @topic_messages --output ~checked")
+    counts = []
+    for _ in range(2):
+        run("replay --quarantine ~checked --directory @station_directory --topic ~topic --output ~replay")
+        run(f"reconcile {stations} --observations @observations --topic ~topic --output ~audit")
+        counts.append(FolderTopic(str(tmp_path / "topic")).read(spark).count())
+    assert 0 < counts[0] == counts[1]
+
+
+def test_an_archive_is_maintained_by_its_job_or_from_outside(spark, run, tmp_path):
+    run("archive --topic @topic_messages --output ~kept --keep-days 36500 --maintain-every 1 --once")
+    run("maintain-archive --archive ~kept --retain-from 9000-01-01")
+    assert [path.parts[-3] for path in (tmp_path / "kept/archive").rglob("*.parquet")] == ["day=9999-12-31"]
+    with pytest.raises(SystemExit):
+        run("maintain-archive --archive ~elsewhere --retain-from 2024-01-01")
+
+
+def test_station_loads_reach_the_change_feed_and_the_monitor(spark, run, tmp_path):
+    period = "--start 2024-03-03 --end 2024-03-04"
+    run(f"indexed-load --station-responses @station_responses --station A1 {period} --topic ~topic --output ~index")
+    run("station-stream --readings @station_readings --directory @station_directory --topic ~topic --output ~s --once")
+    run("risk-changes --topic ~topic --output ~changes --notify operator:is_ --once")
+    run("risk-monitor --topic ~topic --output ~monitor --batch-limit 3 --once")
+    assert spark.read.parquet(str(tmp_path / "changes/receipts")).count() > 0
+    progress = tuples(spark.read.parquet(str(tmp_path / "monitor/progress")), "batch", "messages", "backlog")
+    assert sum(row[1] for row in progress) == FolderTopic(str(tmp_path / "topic")).read(spark).count()
+    assert progress[0][2] > 0 == progress[-1][2]
