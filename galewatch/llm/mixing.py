@@ -2,13 +2,13 @@
 
 A Naive Bayes classifier, learnt from a table of labelled texts, gives each document a posterior over
 the domains. Each document then gets a rate, such that the expected tokens of each domain meet its
-target in the least-squares sense. The rates are fitted by projected gradient descent: a step is one
-aggregate over all documents, and only the few domain totals leave the executors.
+target in the least-squares sense (see `rates`).
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,12 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.llm.frames import packed, words_of
+from galewatch.llm.rates import Descent, fit_rates
 from galewatch.session import materialize
 
 # The classifier has one row per bucket of words at most, which bounds what is broadcast.
 WORD_BUCKETS = 1 << 16
 
 
+class MissedTargetWarning(UserWarning):
+    """A mix does not have the weights that were asked for."""
+
+
 @dataclass(frozen=True)
 class DomainModel:
     """Log-priors by domain, and a table of log-likelihoods with a column for each."""
@@ -41,7 +46,10 @@ def _identity(rows: DataFrame) -> Column:
 
 
 def fit_domains(labelled: DataFrame, domains: Sequence[str]) -> DomainModel:
-    """Multinomial Naive Bayes from rows ``(text, domain)``. Rows of other domains, or none, are ignored."""
+    """Multinomial Naive Bayes from rows ``(text, domain)``. Rows of other domains, or none, are ignored.
+
+    A domain without a labelled word gets no share of any document. If that holds for all, they share evenly.
+    """
     numbers = range(len(domains))
     words = labelled.where(F.col("domain").isin(*domains)).select(
         "domain", F.posexplode(words_of(F.col("text"))).alias("place", "word")
@@ -62,7 +70,8 @@ def fit_domains(labelled: DataFrame, domains: Sequence[str]) -> DomainModel:
         for k in numbers
     ]
     table = counts.select("bucket", *(value.alias(f"domain_{k}") for k, value in enumerate(likelihoods)))
-    priors = [math.log(totals[f"texts_{k}"] + 0.01) for k in numbers]
+    texts = [totals[f"texts_{k}"] if all_words else 1 for k in numbers]
+    priors = [math.log(count) if count else -math.inf for count in texts]
     return DomainModel(tuple(domains), priors, table)
 
 
@@ -93,58 +102,6 @@ def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return scored.select("identity", "rows", "n_tokens", F.array(*(one / sum(odds) for one in odds)).alias("posterior"))
 
 
-def _rate(start: float, steps: Sequence[Sequence[float]], max_rate: float) -> Column:
-    """A document's rate after the given steps, each followed by the projection onto the allowed range."""
-
-    def stepped(rate: Column, step: Column) -> Column:
-        pull = sum(F.col("posterior")[k] * step[k] for k in range(len(steps[0])))
-        return F.least(F.greatest(rate + pull, F.lit(0.0)), F.lit(max_rate))
-
-    history = F.array(*(F.lit(list(step)) for step in steps))
-    return F.aggregate(history, F.lit(start), stepped) if steps else F.lit(start)
-
-
-def fit_rates(
-    members: DataFrame,
-    weights: Sequence[float],
-    total_tokens: float | None = None,
-    max_rate: float = 4.0,
-    tolerance: float = 1e-3,
-    max_steps: int = 40,
-) -> DataFrame:
-    """Add to stored `posteriors` a ``rate`` from 0 to ``max_rate``, so that domains get their ``weights``.
-
-    Without ``total_tokens``, the mix is as large as the corpus, or as the scarcest domain allows.
-    Domains without any tokens are left out. Targets that cannot be met are approached as nearly as
-    ``max_steps`` get. Each domain's error is divided by its tokens, which makes a full step safe.
-    """
-    numbers = range(len(weights))
-
-    def domain_tokens(rate: Column) -> list[float]:
-        drawn = members.select((rate * F.col("rows") * F.col("n_tokens")).alias("tokens"), "posterior")
-        sums = drawn.agg(*(F.sum(F.col("tokens") * F.col("posterior")[k]) for k in numbers)).first()
-        return [total or 0.0 for total in sums]
-
-    stock = domain_tokens(F.lit(1.0))
-    present = [k for k in numbers if stock[k] >= max(1.0, 1e-4 * sum(stock))]
-    wanted = sum(weights[k] for k in present)
-    if not wanted:
-        return members.withColumn("rate", F.lit(0.0))
-    if total_tokens is None:
-        # The last twentieth of a domain is thinly spread over documents of other domains.
-        limits = [0.95 * max_rate * stock[k] * wanted / weights[k] for k in present if weights[k]]
-        total_tokens = min(sum(stock), *limits)
-    start, steps = min(total_tokens / sum(stock), max_rate), []
-    totals = [start * tokens for tokens in stock]
-    while len(steps) < max_steps:
-        lacking = [total_tokens * weights[k] / wanted - totals[k] if k in present else 0.0 for k in numbers]
-        if max(map(abs, lacking)) <= tolerance * total_tokens:
-            break
-        steps.append([lacking[k] / stock[k] if k in present else 0.0 for k in numbers])
-        totals = domain_tokens(_rate(start, steps, max_rate))
-    return members.withColumn("rate", _rate(start, steps, max_rate))
-
-
 def plan_mix(
     docs: DataFrame,
     labelled: DataFrame,
@@ -152,20 +109,34 @@ def plan_mix(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     seed: int = 0,
+    descent: Descent = Descent(),
 ) -> DataFrame:
-    """`posteriors` with the likeliest ``domain``, the ``rate``, and the ``copies`` drawn of each row.
+    """`posteriors` with the likeliest ``domain``, the ``rate`` of `fit_rates`, and the ``copies`` drawn of each row.
 
     ``copies`` is the rate rounded up or down by a hash of the document, so a rerun draws the same mix.
-    Equal rows share one plan. A null or empty text has no tokens, and a rate by the prior.
+    ``residuals`` holds, by domain, the expected tokens that the mix lacks. Any target that is missed also
+    raises a `MissedTargetWarning`, which a warnings filter can turn into an error.
+
+    Equal rows share one plan, and of tied domains the first in ``targets`` is named. A null or empty text has
+    no tokens, and a rate by the prior. A text of any length is read whole, as long as a task can hold its
+    words. Other columns are ignored, and no rows give no rows.
     """
-    if not targets or min(targets.values()) < 0:
-        raise ValueError("targets must be non-negative weights by domain")
-    members = materialize(posteriors(docs, fit_domains(labelled, list(targets))))
-    rated = fit_rates(members, [float(weight) for weight in targets.values()], total_tokens, float(max_rate))
+    if not targets or min(targets.values()) < 0 or max_rate <= 0:
+        raise ValueError("targets must be non-negative weights by domain, and max_rate positive")
+    domains, members = F.lit(list(targets)), materialize(posteriors(docs, fit_domains(labelled, list(targets))))
+    rates = fit_rates(members, list(targets.values()), total_tokens, max_rate, descent)
+    if rates.missed.any():
+        lacking = {name: round(gap) for name, gap, missed in zip(targets, rates.residuals, rates.missed) if missed}
+        cause = "the corpus cannot meet the targets" if rates.converged else "the fit ran out of steps"
+        warnings.warn(f"{cause}; tokens lacking by domain: {lacking}", MissedTargetWarning, stacklevel=2)
     chance = F.pmod(F.xxhash64("identity", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    return rated.withColumns(
-        {"domain": F.element_at(F.lit(list(targets)), likeliest), "copies": F.floor(F.col("rate") + chance).cast("int")}
+    return members.withColumn("rate", rates.rate).withColumns(
+        {
+            "domain": F.element_at(domains, likeliest),
+            "copies": F.floor(F.col("rate") + chance).cast("int"),
+            "residuals": F.map_from_arrays(domains, F.lit(rates.residuals.tolist())),
+        }
     )
 
 

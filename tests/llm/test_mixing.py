@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from galewatch.llm import mixing, queries
+from galewatch.llm.mixing import MissedTargetWarning
+from galewatch.llm.rates import Descent, fit_rates
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
 VOCABULARIES = {"news": ["ka", "lo", "mi"], "code": ["x", "fn", "q"]}
@@ -31,8 +34,10 @@ def corpus():
 
 def test_mix_meets_targets_and_draws_whole_rows(spark, labelled):
     docs = documents(spark, corpus(), ["copies", "identity", "row"])
-    plan = mixing.plan_mix(docs, labelled, {"news": 1, "code": 1, "absent": 1}, total_tokens=20_000)
+    with pytest.warns(MissedTargetWarning, match="cannot meet.*{'absent': 6667}"):
+        plan = mixing.plan_mix(docs, labelled, {"news": 1, "code": 1, "absent": 1}, total_tokens=20_000)
     rows = plan.collect()
+    assert rows[0].residuals == pytest.approx({"news": 0, "code": 0, "absent": 20_000 / 3}, abs=10)
     assert sum(row.rows for row in rows) == len(corpus())
     assert np.allclose(expected_tokens(rows), [10_000, 10_000, 0], atol=40)
     assert all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in rows)
@@ -49,17 +54,75 @@ def test_mix_meets_targets_and_draws_whole_rows(spark, labelled):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
-def test_soft_rates_equal_a_plain_descent(spark):
-    chance = np.random.default_rng(0)
+def fitted(spark, tokens, posterior, *arguments, **options):
+    """A fit, and the expected tokens by domain that its rates really give."""
+    rows = [(1, int(count), list(map(float, shares))) for count, shares in zip(tokens, posterior)]
+    members = spark.createDataFrame(rows, "rows long, n_tokens long, posterior array<double>").coalesce(1).checkpoint()
+    fit = fit_rates(members, *arguments, **options)
+    return fit, expected_tokens(members.withColumn("rate", fit.rate).collect())
+
+
+def coordinate_descent(tokens, posterior, targets, max_rate) -> np.ndarray:
+    """Bounded least squares, one document's rate at a time. The totals at the optimum are unique."""
+    columns, rates, lacking = tokens[:, None] * posterior, np.zeros(len(tokens)), np.array(targets, float)
+    for _ in range(400):
+        for row, column in enumerate(columns):
+            moved = min(max(rates[row] + column @ lacking / (column @ column), 0), max_rate) - rates[row]
+            rates[row] += moved
+            lacking -= moved * column
+    return targets - lacking
+
+
+@pytest.mark.parametrize(("total", "feasible"), [(30_000, True), (120_000, False)])
+def test_totals_equal_those_of_an_independent_solver(spark, total, feasible):
+    chance, weights = np.random.default_rng(0), np.array([0.2, 0.4, 0.4])
     posterior, tokens = chance.dirichlet([0.9, 0.3, 0.2], 300), chance.integers(1, 500, 300)
-    rows = [(1, int(count), shares.tolist()) for count, shares in zip(tokens, posterior)]
-    members = spark.createDataFrame(rows, "rows long, n_tokens long, posterior array<double>")
-    fitted = mixing.fit_rates(members, [0.2, 0.4, 0.4], 40_000, max_rate=2.0, tolerance=0, max_steps=8).collect()
-    rates = np.full(300, 40_000 / tokens.sum())
-    for _ in range(8):
-        lacking = np.array([8000, 16_000, 16_000]) - (rates * tokens) @ posterior
-        rates = np.clip(rates + posterior @ (lacking / (tokens @ posterior)), 0, 2)
-    assert np.allclose([row.rate for row in fitted], rates) and rates.min() == 0
+    fit, totals = fitted(spark, tokens, posterior, weights, total, max_rate=2)
+    assert np.allclose(totals, coordinate_descent(tokens, posterior, total * weights, 2), rtol=2e-3)
+    assert np.allclose(fit.residuals, total * weights - totals)
+    assert fit.converged and fit.missed.any() != feasible
+
+
+@pytest.mark.parametrize("max_rate", [1, 4])
+def test_soft_posteriors_meet_even_targets(spark, max_rate):
+    share = np.random.default_rng(0).normal(0.6, 0.08, 500)
+    fit, totals = fitted(spark, [100] * 500, np.stack([share, 1 - share], axis=1), [1, 1], max_rate=max_rate)
+    largest = 100 * max_rate * np.count_nonzero(np.cumsum(np.sort(share) - 0.5) <= 0)
+    assert not fit.missed.any() and totals / totals.sum() == pytest.approx(0.5, abs=1e-3)
+    assert totals.sum() > 0.94 * min(largest, 100 * 500)
+
+
+def test_a_very_rare_domain_keeps_its_weight(spark):
+    fit, totals = fitted(spark, [10_000] * 100 + [10], [(1, 0)] * 100 + [(0, 1)], [0.9, 0.1])
+    assert not fit.missed.any() and np.allclose(totals, [342, 38], rtol=1e-3)
+
+
+def test_targets_out_of_reach_and_unfinished_fits_are_told_apart(spark, labelled):
+    fit, _ = fitted(spark, [100, 100], [(0.7, 0.3), (0.9, 0.1)], [1, 1])
+    assert fit.converged and fit.missed.all() and fit.residuals[0] < 0 < fit.residuals[1]
+    with pytest.warns(MissedTargetWarning, match="ran out of steps"):
+        mixing.plan_mix(documents(spark, corpus()), labelled, {"news": 1, "code": 1}, descent=Descent(max_steps=0))
+
+
+def test_posteriors_equal_plain_naive_bayes(spark):
+    examples = {"news": ["rain falls on town", "town hall"], "code": ["fn main on on x"]}
+    rows = [(1, "town on"), (2, "x fn unseen"), (3, None), (4, "on rain " * 100_000), (4, "on rain " * 100_000)]
+    counts = {domain: Counter(" ".join(texts).split()) for domain, texts in examples.items()}
+    overall, smoothing = sum(counts.values(), Counter()), mixing.WORD_BUCKETS / 16
+
+    def posterior(text: str | None) -> np.ndarray:
+        words, scores = (text or "").split(), []
+        for domain, own in counts.items():
+            rates = ((own[word] + smoothing * overall[word] / overall.total()) for word in words if word in overall)
+            evidence = math.fsum(math.log(rate / (own.total() + smoothing)) for rate in rates)
+            scores.append(math.log(len(examples[domain])) + evidence / math.sqrt(max(len(words), 1)))
+        odds = np.exp(np.array(scores) - max(scores))
+        return odds / odds.sum()
+
+    table = spark.createDataFrame([(text, name) for name in examples for text in examples[name]], ["text", "domain"])
+    found = mixing.posteriors(documents(spark, rows), mixing.fit_domains(table, list(examples))).collect()
+    assert bag((row.identity.doc_id, row.rows, row.n_tokens) for row in found)[-1] == (4, 2, 200_000)
+    assert all(np.allclose(row.posterior, posterior(dict(rows)[row.identity.doc_id])) for row in found)
 
 
 def test_without_repeats_the_scarce_domain_sets_the_size(spark, labelled):
