@@ -6,19 +6,16 @@ the distance evenly. Each block is range-joined, and the union of the candidates
 vectors. That happens in tiles of bounded size, which return counts and a spanning forest, so even a huge
 group of near copies is never listed pair by pair.
 
-Vectors reach their tiles in one of two ways, with the same result:
-
-- The blocks of a label share its tiles, so a vector travels once for all of them.
-- In a very large label, each block has its own grid, and only cells within reach of each other meet.
-  That sends a vector once per block and nearby cell, which pays only when there are many cells.
+A range join splits a tile's vectors at medians, again and again, and carries along only those of the other
+side that can reach a part's bounding box. So most pairs are never looked at. At usual thresholds no cut is
+sharp enough to keep tiles apart, so all chunks of a label meet, and the work still grows faster than the label.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
-from statistics import NormalDist
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +23,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.llm import arrays
-from galewatch.llm.arrays import Texts
 from galewatch.llm.components import connected_components
-from galewatch.llm.frames import dealt, tiles
+from galewatch.llm.frames import dealt
 from galewatch.operators.joins import lookup
 from galewatch.session import staged
 
 # Rotated coordinates are whole multiples of 1 / SCALE, so that all tasks get the same distances.
 SCALE = 1 << 14
-ROWS_AT_ONCE = 256
-ALL_BLOCKS = -1
-CARRIED = ("node", "tag", "copies", "group", "vector")
+LEAF_ROWS = 128
+ROWS_AT_ONCE = 512
 FOUND_SCHEMA = "node long, tag long, links long, root long"
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class SubspaceJoin:
-    """``cosine`` decides the links. The other settings only shape the work.
-
-    A label gets grids if it has more vectors than ``shared_chunks`` chunks of ``tile_rows``. In shared
-    tiles, a vector travels once per chunk; on grids in 64 dimensions, it travels a few hundred times.
-    """
+    """``cosine`` decides the links. The other settings only shape the work."""
 
     cosine: float = 0.93
     block_width: int = 8
     tile_rows: int = 16_384
-    shared_chunks: int = 256
 
     def blocks(self, width: int) -> list[tuple[slice, float]]:
         """Each block's coordinates and its squared radius, widened by the most that rounding can add."""
@@ -69,7 +61,6 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-@cache
 def _rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
 
@@ -80,57 +71,6 @@ def _rotated(vectors: np.ndarray) -> np.ndarray:
     return np.rint(units @ _rotation(vectors.shape[1]) * SCALE).astype(np.int16)
 
 
-def _cells(points: np.ndarray, bits: int, budget: float, spread: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, cells, and whether it is their own: each point's cell and the later ones within its reach."""
-    rows, cells, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points))
-    homes = cells
-    for axis in range(min(bits, points.shape[1])):
-        slabs = 1 << len(range(axis, bits, points.shape[1]))
-        walls = np.array([-np.inf, *(NormalDist(0, spread).inv_cdf(k / slabs) for k in range(1, slabs)), np.inf])
-        homes = homes * slabs + np.searchsorted(walls, points[:, axis], "right") - 1
-        values = points[rows, axis, None]
-        reach = gaps[:, None] + np.maximum(np.maximum(walls[:-1] - values, values - walls[1:]), 0) ** 2
-        source, slab = np.nonzero(reach <= budget)
-        rows, cells, gaps = rows[source], cells[source] * slabs + slab, reach[source, slab]
-        onward = cells >= homes[rows]
-        rows, cells, gaps = rows[onward], cells[onward], gaps[onward]
-    return rows, cells, cells == homes[rows]
-
-
-def _place(batches: Iterator[pa.RecordBatch], join: SubspaceJoin) -> Iterator[pa.RecordBatch]:
-    """A row for each vector, block and cell. It takes its rotated form along, so that all blocks agree on it."""
-    for batch in batches:
-        kinds = np.stack([batch["vector"].value_lengths().to_numpy(), batch["bits"].to_numpy()], axis=1)
-        for width, bits in np.unique(kinds, axis=0).tolist():
-            alike = batch.filter(pa.array((kinds == (width, bits)).all(axis=1)))
-            for first in range(0, len(alike), 1024):
-                some = alike.slice(first, 1024)
-                rotated = _rotated(arrays.flat(some["vector"])[0].reshape(-1, width))
-                raw = arrays.binary_column(rotated.ravel(), np.arange(len(some) + 1) * width)
-                for block, (axes, budget) in enumerate(join.blocks(width)):
-                    rows, cells, own = _cells(rotated[:, axes], bits, budget, SCALE / np.sqrt(width))
-                    carried = {name: some[name].take(rows) for name in CARRIED}
-                    placed = {"block": np.full(len(rows), block, np.int32), "cell": cells, "active": own}
-                    yield pa.record_batch({**carried, **placed, "rotated": raw.take(rows)})
-
-
-def _grid_tiles(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Tiles by block and cell, on grids with about ``tile_rows`` vectors in a cell."""
-    bits = F.greatest(F.floor(F.log2(F.col("size") / join.tile_rows)), F.lit(0)).cast("int")
-    carried = ", ".join(f"{name} {distinct.schema[name].dataType.simpleString()}" for name in CARRIED)
-    placed = distinct.withColumn("bits", bits).mapInArrow(
-        lambda batches: _place(batches, join), f"{carried}, block int, cell long, active boolean, rotated binary"
-    )
-    return tiles(placed, ["group", "block", "cell"], F.col("tag"), join.tile_rows)
-
-
-def _shared_tiles(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Tiles that serve all blocks at once."""
-    chunks = {"leading": F.ceil(F.col("size") / join.tile_rows).cast("int"), "trailing": F.lit(0)}
-    everywhere = {"block": F.lit(ALL_BLOCKS), "cell": F.lit(0).cast("long"), "active": F.lit(True)}
-    return dealt(distinct.withColumns({**chunks, **everywhere}).drop("size"), F.col("tag"))
-
-
 class _Range:
     """One block of a tile's rotated vectors, to find the pairs within its budget.
 
@@ -139,45 +79,66 @@ class _Range:
     """
 
     def __init__(self, points: np.ndarray, budget: float):
-        points = points.astype(np.float64)
-        squares, ones = (points * points).sum(axis=1, keepdims=True), np.ones((len(points), 1))
-        self.left, self.right = np.hstack([-2 * points, squares, ones]), np.hstack([points, ones, squares])
-        self.budget = budget
-
-    def near(self, some: slice, others: slice) -> np.ndarray:
-        return self.left[some] @ self.right[others].T <= self.budget
-
-
-def _meetings(lows: int, rows: int, one_chunk: bool) -> Iterator[tuple[slice, slice]]:
-    """Small runs of rows that together pair the first ``lows`` with each other, or with the rest."""
-    for first in range(0, lows, ROWS_AT_ONCE):
-        for other in range(first if one_chunk else lows, rows, ROWS_AT_ONCE):
-            yield slice(first, min(first + ROWS_AT_ONCE, lows)), slice(other, other + ROWS_AT_ONCE)
+        self.points, self.budget = points.astype(np.float64), budget
+        squares, ones = (self.points**2).sum(axis=1, keepdims=True), np.ones((len(points), 1))
+        self.left, self.right = np.hstack([-2 * self.points, squares, ones]), np.hstack([self.points, ones, squares])
+
+    def holds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.left.take(a, 0), self.right.take(b, 0)) <= self.budget
+
+    def within(self, rows: np.ndarray) -> Pairs:
+        """The near pairs among some rows, each once."""
+        if len(rows) <= LEAF_ROWS:
+            yield from ((a[a < b], b[a < b]) for a, b in self._compared(rows, rows))
+            return
+        lower, upper = self._halves(rows)
+        yield from chain(self.within(lower), self.within(upper), self.between(lower, upper))
+
+    def between(self, rows: np.ndarray, others: np.ndarray) -> Pairs:
+        """The near pairs of one of ``rows`` and one of ``others``."""
+        if not len(rows) or not len(others):
+            return
+        box, gaps = self.points.take(rows, 0), self.points.take(others, 0)
+        gaps -= np.clip(gaps, box.min(axis=0), box.max(axis=0))
+        others = others[np.einsum("ij,ij->i", gaps, gaps) <= self.budget]
+        if len(rows) <= LEAF_ROWS:
+            yield from self._compared(rows, others)
+            return
+        for half in self._halves(rows):
+            yield from self.between(half, others)
+
+    def _halves(self, rows: np.ndarray) -> list[np.ndarray]:
+        points = self.points.take(rows, 0)
+        return np.split(rows[np.argpartition(points[:, points.var(axis=0).argmax()], len(rows) // 2)], [len(rows) // 2])
+
+    def _compared(self, rows: np.ndarray, others: np.ndarray) -> Pairs:
+        for first in range(0, len(others), ROWS_AT_ONCE):
+            some = others[first : first + ROWS_AT_ONCE]
+            b, a = np.divmod(np.flatnonzero(self.right.take(some, 0) @ self.left[rows].T <= self.budget), len(rows))
+            if len(a):
+                yield rows[a], some[b]
+
+
+def _candidates(ranges: Sequence[_Range], lows: np.ndarray, highs: np.ndarray | None) -> Pairs:
+    """The union of the blocks' pairs among ``lows``, or with ``highs``. A pair comes from its first block."""
+    for place, block in enumerate(ranges):
+        for a, b in block.within(lows) if highs is None else block.between(lows, highs):
+            for earlier in ranges[:place]:
+                new = ~earlier.holds(a, b)
+                a, b = a[new], b[new]
+            yield a, b
 
 
 def _join_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
-    """For the tile's linked vectors: the links that no earlier block finds, and a vector they lead to."""
-    tile = tile.sort_by("chunk")
-    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
+    """For the tile's linked vectors: their links in it, and a vector that they lead to."""
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
     vectors = _rescaled(arrays.flat(tile["vector"])[0].reshape(len(tile), -1))
-    blocks = join.blocks(vectors.shape[1])
-    if block == ALL_BLOCKS:
-        rotated, passed = _rotated(vectors), 0
-    else:
-        rotated, passed = Texts.of(tile["rotated"]).data.view(np.int16).reshape(vectors.shape), block
-        blocks = blocks[: block + 1]
-    ranges = [_Range(rotated[:, axes], budget) for axes, budget in blocks]
+    rotated, is_low = _rotated(vectors), tile["chunk"].to_numpy() == low
+    ranges = [_Range(rotated[:, axes], budget) for axes, budget in join.blocks(vectors.shape[1])]
     norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for some, others in _meetings(np.count_nonzero(tile["chunk"].to_numpy() == low), len(tile), low == high):
-        candidates = reduce(np.logical_or, (one.near(some, others) for one in ranges[passed:]))
-        a, b = np.divmod(np.flatnonzero(candidates), candidates.shape[1])
-        a, b = a + some.start, b + others.start
-        a, b = a[a < b], b[a < b]
-        for earlier in ranges[:passed]:
-            new = np.einsum("ij,ij->i", earlier.left[a], earlier.right[b]) > earlier.budget
-            a, b = a[new], b[new]
+    for a, b in _candidates(ranges, np.flatnonzero(is_low), None if low == high else np.flatnonzero(~is_low)):
         close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= join.cosine
         a, b = a[close], b[close]
         np.add.at(links, a, copies[b])
@@ -217,18 +178,11 @@ def near_duplicates(embeddings: DataFrame, join: SubspaceJoin = SubspaceJoin())
     usable, folded = rows.where("usable"), [F.min("vec_id").alias("node"), F.count("*").alias("copies")]
     firsts = staged(usable.groupBy(*same).agg(*folded))
     sized = lookup(usable, staged(firsts.groupBy("group").agg(F.count("*").alias("size"))), "group")
-    large = F.col("size") > join.shared_chunks * join.tile_rows
-
-    def distinct(some: DataFrame) -> DataFrame:
-        return some.groupBy(*same, "size").agg(*folded, F.first("vector").alias("vector")).drop("second_tag")
-
-    shared = _shared_tiles(distinct(sized.where(~large)), join)
-    gridded = _grid_tiles(distinct(sized.where(large)), join)
-    found = staged(
-        shared.unionByName(gridded, allowMissingColumns=True)
-        .groupBy("group", "block", "cell", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, join), FOUND_SCHEMA)
-    )
+    distinct = sized.groupBy(*same, "size").agg(*folded, F.first("vector").alias("vector"))
+    leading = F.ceil(F.col("size") / join.tile_rows).cast("int")
+    chunks = {"leading": leading, "trailing": F.lit(0), "active": F.lit(True)}
+    tiles = dealt(distinct.withColumns(chunks).drop("size", "second_tag"), F.col("tag")).groupBy("group", "low", "high")
+    found = staged(tiles.applyInArrow(lambda tile: _join_tile(tile, join), FOUND_SCHEMA))
 
     degrees = found.groupBy("node", "tag").agg(F.sum("links").alias("links"))
     owned = lookup(usable.select("vec_id", *same), firsts.join(degrees, ["node", "tag"], "left"), same)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from galewatch.llm import queries
+from galewatch.llm import embedding_dedup, queries
 from galewatch.llm.embedding_dedup import SubspaceJoin, near_duplicates
 from tests.llm.samples import bag, smallest_reachable
 
@@ -63,9 +63,9 @@ def vectors(width):
     ("element", "width", "join"),
     [
         pytest.param("float", 64, SubspaceJoin(), id="one tile"),
-        pytest.param("float", 64, SubspaceJoin(tile_rows=40), id="shared tiles"),
-        pytest.param("double", 10, SubspaceJoin(block_width=4, tile_rows=9, shared_chunks=0), id="grids"),
-        pytest.param("float", 16, SubspaceJoin(tile_rows=50, shared_chunks=5), id="grids for the larger label"),
+        pytest.param("float", 64, SubspaceJoin(tile_rows=40), id="several tiles"),
+        pytest.param("double", 10, SubspaceJoin(block_width=4, tile_rows=9), id="uneven blocks"),
+        pytest.param("float", 16, SubspaceJoin(tile_rows=160), id="split ranges"),
     ],
 )
 def test_equals_brute_force(spark, element, width, join):
@@ -74,6 +74,20 @@ def test_equals_brute_force(spark, element, width, join):
     assert bag(near_duplicates(table, join).collect()) == brute_force(vectors(width))
 
 
+def test_a_range_join_finds_all_near_pairs_but_looks_at_few(monkeypatch):
+    axes, budget = SubspaceJoin().blocks(64)[0]
+    points = embedding_dedup._rotated(np.random.default_rng(0).standard_normal((6000, 64)))[:, axes].astype(np.int64)
+    near = (np.flatnonzero(((points[:b] - points[b]) ** 2).sum(axis=1) <= budget) for b in range(len(points)))
+    expected = sorted([a, b] for b, earlier in enumerate(near) for a in earlier.tolist())
+
+    block, compared = embedding_dedup._Range(points, budget), []
+    compare = block._compared
+    monkeypatch.setattr(block, "_compared", lambda a, b: compared.append(len(a) * len(b)) or compare(a, b))
+    found = np.hstack([np.sort(pairs, axis=0) for pairs in block.within(np.arange(len(points)))])
+    assert sorted(found.T.tolist()) == expected
+    assert 0 < len(expected) < sum(compared) < 0.3 * math.comb(len(points), 2)
+
+
 def test_threshold_and_extreme_scales(spark):
     def turned(cosine, scale):
         return [scale * cosine, scale * math.sqrt(1 - cosine**2)]
