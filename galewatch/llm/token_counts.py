@@ -2,7 +2,8 @@
 
 The best segmentation of a prefix does not depend on what follows it. So each task puts its distinct
 pre-tokens in a trie, and takes one forward step per node, a whole level at a time. The count of a
-pre-token is stored at its terminal node, and a document's is the sum over its pre-tokens.
+pre-token is stored at its terminal node, and a document's is the sum over its pre-tokens. Where only a few
+paths go deeper, each is scanned to its end, so the time is linear in the bytes even for one huge pre-token.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from galewatch.llm.frames import over_texts
 COST_UNIT = 1 / 1024
 COUNT_TYPE = "struct<n_pretokens: long, n_tokens: long, log_prob: double>"
 NO_PIECE = 1 << 60
+# A step over a level costs about as much as scanning one byte of this many paths.
+FEW_PATHS = 32
 
 
 class Lexicon(NamedTuple):
@@ -64,7 +67,16 @@ def piece_log_probs(model_file: str) -> dict[bytes, float]:
     return {piece: -math.log(rank * total) for rank, piece in enumerate(by_rank, 1)}
 
 
-def segment(ordered: Texts, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+def _scan(tail: bytes, best: tuple[int, int], under_way: list[tuple], steps: dict, costs: list[int]) -> tuple[int, int]:
+    """The forward steps along one path, from a node's best cost and count and the pieces under way there."""
+    for byte in tail:
+        under_way = [(state, cost, count) for at, cost, count in under_way if (state := steps.get(at * 256 + byte))]
+        under_way.append((byte + 1, *best))
+        best = min([(cost + costs[state], count + 1) for state, cost, count in under_way])
+    return best
+
+
+def segment(ordered: Texts, lexicon: Lexicon, few_paths: int = FEW_PATHS) -> tuple[np.ndarray, np.ndarray]:
     """Cost and token count of the best segmentation of each string; among equals, the shortest.
 
     Sorted strings share nodes with their neighbours. Each node keeps its best cost and count, and the
@@ -76,7 +88,8 @@ def segment(ordered: Texts, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     node = np.zeros(len(rows), np.intp)
     node_cost = node_count = np.zeros(1, np.int64)
     open_bounds, (open_state, open_cost, open_count) = np.zeros(2, np.int64), np.zeros((3, 0), np.int64)
-    for depth in range(sizes.max(initial=0)):
+    depth = 0
+    while len(rows) > few_paths:
         byte = ordered.data[ordered.bounds[rows] + depth]
         fresh = arrays.changes(node, byte)
         parent, byte, node = node[fresh], byte[fresh].astype(np.int64), np.cumsum(fresh) - 1
@@ -101,7 +114,14 @@ def segment(ordered: Texts, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
 
         ends = sizes[rows] == depth + 1
         costs[rows[ends]], counts[rows[ends]] = node_cost[node[ends]], node_count[node[ends]]
-        rows, node = rows[~ends], node[~ends]
+        rows, node, depth = rows[~ends], node[~ends], depth + 1
+
+    automaton = {edge: state for state, edge in enumerate(lexicon.edges.tolist(), 1)}, lexicon.costs.tolist()
+    for row, at in zip(rows, node):
+        own = slice(open_bounds[at], open_bounds[at + 1])
+        under_way = list(zip(open_state[own].tolist(), open_cost[own].tolist(), open_count[own].tolist()))
+        tail = ordered.between(row, row + 1).data[depth:].tobytes()
+        costs[row], counts[row] = _scan(tail, (int(node_cost[at]), int(node_count[at])), under_way, *automaton)
     return costs, counts
 
 
@@ -121,7 +141,8 @@ def count_tokens(docs: DataFrame, log_probs: Mapping[bytes, float]) -> DataFrame
     """Per row of ``docs``: ``doc_id``, ``n_pretokens``, ``n_tokens`` and their ``log_prob``.
 
     A pre-token is a space and a run of anything but ASCII white space, of any length. A text without
-    one, or null, counts zero. Every row is counted, whatever its id; other columns are ignored.
+    one, or null, counts zero. Every row is counted, whatever its id. Other columns are ignored, and no rows
+    give no rows.
     """
     # A lexicon takes 16 bytes per prefix of a piece, about a megabyte for a usual vocabulary.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(Lexicon.of(log_probs)))

@@ -41,15 +41,17 @@ def brute_force(rows, log_probs):
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=4).map(str.encode), st.integers(-4, -1).map(float)),
     st.lists(st.text("abéc", max_size=9).map(str.encode), max_size=12).map(sorted),
+    st.sampled_from([0, 2, 12]),
 )
-def test_trie_equals_one_search_per_word(log_probs, words):
-    costs, counts = token_counts.segment(Texts.of(pa.array(words, pa.binary())), token_counts.Lexicon.of(log_probs))
+def test_trie_equals_one_search_per_word(log_probs, words, few_paths):
+    lexicon = token_counts.Lexicon.of(log_probs)
+    costs, counts = token_counts.segment(Texts.of(pa.array(words, pa.binary())), lexicon, few_paths)
     assert list(zip(costs.tolist(), counts.tolist())) == list(map(plain_viterbi(log_probs), words))
 
 
 def test_odd_rows_and_empty_table(spark):
     log_probs = {b" ka": -2.0, b"lo": -3.0, b" kalo": -5.0, b"xx": -1.0, b" ": -4.0}
-    rows = [*ODD_ROWS, (1, "kalo kalolo"), (2, prose(0, 50_000))]
+    rows = [*ODD_ROWS, (1, "kalo kalolo"), (2, prose(0, 50_000)), (3, "".join(prose(1, 170_000).split()))]
     counted = token_counts.count_tokens(documents(spark, rows, ["counts", "n_tokens"]), log_probs).collect()
     assert bag(counted) == bag(brute_force(rows, log_probs))
     assert (1, 2, 3, -13.0) in bag(counted)
