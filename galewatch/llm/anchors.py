@@ -7,6 +7,7 @@ one anchor. Hashes only say where a fragment is sent: a collision costs time and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from galewatch.llm.arrays import GOLDEN, Texts, changes, mix
 
 # Windows hashed at a time, few enough for the processor's cache.
 SLAB = 1 << 15
+FRAGMENTS_AT_ONCE = 1 << 18
 
 
 class Fragments(NamedTuple):
@@ -78,3 +80,15 @@ def fragments(texts: Texts, length: int) -> Fragments:
     starts = cuts[:-1][inside]
     keys = mix(keys[np.searchsorted(moves, starts, "right") - 1]).view(np.int64)
     return Fragments(starts, np.diff(cuts)[inside] + length - 1, keys)
+
+
+def fragment_lots(texts: Texts, length: int, lot: int = FRAGMENTS_AT_ONCE) -> Iterator[Fragments]:
+    """`fragments` of overlapping slices, fewer than two ``lot`` at a time. A run of one letter has one per byte."""
+    held: list[Fragments] = []
+    for first in range(0, len(texts.data) + 1, lot):
+        last = min(first + lot + length - 1, len(texts.data))
+        found = fragments(Texts(texts.data[first:last], texts.bounds.clip(first, last) - first), length)
+        held.append(Fragments(found.starts + first, found.sizes, found.keys))
+        if first + lot > len(texts.data) or sum(len(some.keys) for some in held) >= lot:
+            yield Fragments(*map(np.concatenate, zip(*held)))
+            held = []

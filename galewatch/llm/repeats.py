@@ -26,14 +26,15 @@ from galewatch.llm import anchors, arrays, bwt
 from galewatch.llm.anchors import Fragments
 from galewatch.llm.arrays import Texts
 from galewatch.llm.frames import packed, text_bytes
+from galewatch.llm.routing import ADDRESS, Routes
 
 LAST_ID = 2**63 - 1
 FOLD_FRAGMENTS = 8192
 MERGE_BYTES = 100_000
-COUNT_SCHEMA = "bucket long, keys array<long>, counts array<int>, block long"
-SHARED_SCHEMA = "block long, keys array<long>, crowded array<boolean>"
+COUNT_SCHEMA = f"{ADDRESS}, keys array<long>, counts array<int>, blocks array<int>"
+SHARED_SCHEMA = f"{ADDRESS}, keys array<long>, crowded array<boolean>"
 FRAGMENT_SCHEMA = "bucket long, key long, doc_id long, block long, start long, size long, fragment binary"
-SPAN_SCHEMA = "block long, starts array<long>, ends array<long>"
+SPAN_SCHEMA = f"{ADDRESS}, starts array<long>, ends array<long>"
 RESULT_SCHEMA = "kept binary, spans array<struct<start: long, end: long>>"
 
 
@@ -51,27 +52,21 @@ def _united(starts: np.ndarray, ends: np.ndarray, touching: bool) -> tuple[np.nd
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def _lists_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-    """One row per group, with its values in lists. That shuffles far cheaper than a row per value."""
-    order = np.argsort(groups, kind="stable")
-    bounds = arrays.run_bounds(groups[order])
-    lists = {key: arrays.list_column(values[order], bounds) for key, values in columns.items()}
-    return {name: pa.array(groups[order][bounds[:-1]]), **lists}
+def _count_anchors(length: int, routes: Routes, block: pa.Table) -> pa.Table:
+    lots = (np.unique(found.keys, return_counts=True) for found in anchors.fragment_lots(_in_order(block)[1], length))
+    keys, counts = map(np.concatenate, zip(*lots))
+    number = block["block"][0].as_py()
+    blocks = np.full(len(keys), number, np.int32)
+    return routes.addressed(number, keys % routes.groups, keys=keys, counts=counts.astype(np.int32), blocks=blocks)
 
 
-def _count_anchors(length: int, buckets: int, block: pa.Table) -> pa.Table:
-    keys, counts = np.unique(anchors.fragments(_in_order(block)[1], length).keys, return_counts=True)
-    rows = _lists_by("bucket", keys % buckets, keys=keys, counts=counts.astype(np.int32))
-    return pa.table({**rows, "block": pa.repeat(block["block"][0], len(rows["bucket"]))})
-
-
-def _shared_anchors(crowd: int, bucket: pa.Table) -> pa.Table:
+def _shared_anchors(crowd: int, routes: Routes, bucket: pa.Table) -> pa.Table:
     """Tell each block which of its anchors occur more than once, and which are crowded."""
-    keys, sizes = arrays.flat(bucket["keys"])
+    keys, counts, blocks = (arrays.flat(bucket[name])[0] for name in ("keys", "counts", "blocks"))
     anchor = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(anchor, arrays.flat(bucket["counts"])[0])[anchor]
-    blocks, shared = np.repeat(bucket["block"].to_numpy(), sizes), totals > 1
-    return pa.table(_lists_by("block", blocks[shared], keys=keys[shared], crowded=totals[shared] > crowd))
+    totals = np.bincount(anchor, counts)[anchor]
+    number, shared = bucket["target"][0].as_py(), totals > 1
+    return routes.addressed(number, blocks[shared], keys=keys[shared], crowded=totals[shared] > crowd)
 
 
 def _is_first(strings: Texts) -> np.ndarray:
@@ -101,12 +96,15 @@ def _cut_fragments(length: int, buckets: int, block: pa.Table, shared: pa.Table)
     block, texts = _in_order(block)
     number, ids = block["block"][0].as_py(), block["doc_id"].to_numpy()
     keys, crowded = arrays.flat(shared["keys"])[0], arrays.flat(shared["crowded"])[0].astype(bool)
-    found = anchors.fragments(texts, length)
 
-    copies = [found.take(slice(0))]
-    sent = list(_folded(texts, found.take(np.isin(found.keys, keys[~crowded])), copies))
-    for some in _folded(texts, found.take(np.isin(found.keys, keys[crowded])), copies):
-        sent += _folded(texts, _single_windows(texts, some, length), copies)
+    sent, repeated = [], []
+    for found in anchors.fragment_lots(texts, length):
+        copies = [found.take(slice(0))]
+        sent += _folded(texts, found.take(np.isin(found.keys, keys[~crowded])), copies)
+        for some in _folded(texts, found.take(np.isin(found.keys, keys[crowded])), copies):
+            sent += _folded(texts, _single_windows(texts, some, length), copies)
+        starts, sizes, _ = map(np.concatenate, zip(*copies))
+        repeated.append(_united(starts, starts + sizes, touching=False))
 
     def rows(some: Fragments, strings: pa.Array) -> pa.Table:
         return pa.table(
@@ -121,13 +119,12 @@ def _cut_fragments(length: int, buckets: int, block: pa.Table, shared: pa.Table)
             }
         )
 
-    starts, sizes, _ = map(np.concatenate, zip(*copies))
-    starts, ends = _united(starts, starts + sizes, touching=False)
+    starts, ends = map(np.concatenate, zip(*repeated))
     known = rows(Fragments(starts, ends - starts, np.full(len(starts), number)), pa.nulls(len(starts), pa.binary()))
     return pa.concat_tables([known, *(rows(some, texts.cut(some.starts, some.sizes).column()) for some in sent)])
 
 
-def _find_repeats(length: int, bucket: pa.Table) -> pa.Table:
+def _find_repeats(length: int, routes: Routes, bucket: pa.Table) -> pa.Table:
     """The spans, by block, of the bucket's windows that also start earlier."""
     bucket = bucket.sort_by([(name, "ascending") for name in ("key", "doc_id", "block", "start")])
     keys, blocks, starts, sizes = (bucket[name].to_numpy() for name in ("key", "block", "start", "size"))
@@ -147,7 +144,7 @@ def _find_repeats(length: int, bucket: pa.Table) -> pa.Table:
         begin = starts[row] + offset[runs[:-1]]
         spans.append((blocks[row], begin, begin + np.diff(runs) + length - 1))
     blocks, starts, ends = map(np.concatenate, zip(*spans))
-    return pa.table(_lists_by("block", blocks, starts=starts, ends=ends))
+    return routes.addressed(bucket["bucket"][0].as_py(), blocks, starts=starts, ends=ends)
 
 
 def _inside_character(texts: Texts, places: np.ndarray) -> np.ndarray:
@@ -167,8 +164,8 @@ def _remove_spans(whole_characters: bool, block: pa.Table, spans: pa.Table) -> p
     text = np.searchsorted(texts.bounds + np.arange(len(texts.bounds)), starts, "right") - 1
     starts, ends = starts - text, ends - text
 
-    stays = np.ones(len(texts.data), bool)
-    stays[arrays.ranges(starts, ends - starts)] = False
+    runs = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=len(texts.data))
+    stays = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
     by_text = np.searchsorted(text, np.arange(len(texts.bounds)))
     kept = Texts(texts.data[stays], texts.bounds - arrays.bounds_of(ends - starts)[by_text])
     pairs = pa.StructArray.from_arrays([starts - texts.bounds[text], ends - texts.bounds[text]], ["start", "end"])
@@ -182,6 +179,7 @@ def find_repeats(
     whole_characters: bool = False,
     block_bytes: int = 4 << 20,
     crowd: int = 20_000,
+    fan_out: int = 1024,
 ) -> DataFrame:
     """Remove each byte covered by ``length`` bytes that also start earlier in the corpus.
 
@@ -192,10 +190,12 @@ def find_repeats(
     never cross documents, and are judged on the input. A null text is empty. Rows with one id come in
     the order of their texts, so a repeated row loses its text; rows without an id come last.
     With ``whole_characters``, a span also takes the rest of a character that it begins or ends in.
-    ``block_bytes`` and ``crowd`` (the occurrences from which an anchor is spread out) only size tasks.
+    No rows give no rows. A text of any length is worked through in slices; its task needs about 50 MB,
+    and up to ten times the text. ``block_bytes``, ``crowd`` (the occurrences from which an anchor is
+    spread out) and ``fan_out`` (see `Routes`) only size tasks.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
+    if length < 1 or fan_out < 2:
+        raise ValueError("length must be positive, and fan_out at least 2")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     doc_id = F.col("doc_id").cast("long")
@@ -206,15 +206,17 @@ def find_repeats(
         text_bytes().alias("text"),
         packed(docs.drop("text")).alias("rest"),
     )
-    blocks = blocked.groupBy("block")
-    counted = blocks.applyInArrow(lambda block: _count_anchors(length, count, block), COUNT_SCHEMA)
-    shared = counted.groupBy("bucket").applyInArrow(lambda bucket: _shared_anchors(crowd, bucket), SHARED_SCHEMA)
-    fragments = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+    routes = Routes(count, fan_out)
+    blocks = routes.grouped(blocked, "block")
+    counted = blocks.applyInArrow(lambda block: _count_anchors(length, routes, block), COUNT_SCHEMA)
+    shared = routes.delivered(counted).applyInArrow(lambda rows: _shared_anchors(crowd, routes, rows), SHARED_SCHEMA)
+    fragments = blocks.cogroup(routes.delivered(shared)).applyInArrow(
         lambda block, anchored: _cut_fragments(length, count, block, anchored), FRAGMENT_SCHEMA
     )
-    spans = fragments.groupBy("bucket").applyInArrow(lambda bucket: _find_repeats(length, bucket), SPAN_SCHEMA)
+    buckets = routes.grouped(fragments, "bucket")
+    spans = buckets.applyInArrow(lambda bucket: _find_repeats(length, routes, bucket), SPAN_SCHEMA)
     result = [StructField("rest", blocked.schema["rest"].dataType), *StructType.fromDDL(RESULT_SCHEMA)]
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(
+    return blocks.cogroup(routes.delivered(spans)).applyInArrow(
         lambda block, found: _remove_spans(whole_characters, block, found), StructType(result)
     )
 

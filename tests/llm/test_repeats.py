@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from galewatch.llm import anchors, bwt, queries, repeats
 from galewatch.llm.arrays import Texts
+from galewatch.llm.routing import Routes
 from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
 
 STRINGS = st.lists(st.text("ab\x00é", max_size=30).map(str.encode), min_size=1, max_size=8)
@@ -55,11 +57,11 @@ def test_merged_shards_equal_the_transform_of_all_strings(strings, shard_bytes):
 
 
 @settings(deadline=None)
-@given(STRINGS, st.integers(1, 24))
-def test_equal_windows_get_one_key_and_different_fragments(strings, length):
+@given(STRINGS, st.integers(1, 24), st.sampled_from([3, 1000]))
+def test_equal_windows_get_one_key_and_different_fragments(strings, length, lot):
     texts = texts_of(strings)
     keys, starts = {}, []
-    for start, size, key in zip(*anchors.fragments(texts, length)):
+    for start, size, key in (one for found in anchors.fragment_lots(texts, length, lot) for one in zip(*found)):
         inside = range(start, start + size - length + 1)
         windows = {texts.data[place : place + length].tobytes() for place in inside}
         assert len(windows) == len(inside)
@@ -78,13 +80,30 @@ def corpus():
 
 
 @pytest.mark.parametrize(
-    ("length", "sizes"), [(100, {}), (100, {"block_bytes": 9000, "crowd": 3}), (7, {"crowd": 50})]
+    ("length", "sizes"), [(100, {}), (100, {"block_bytes": 9000, "crowd": 3, "fan_out": 4}), (7, {"crowd": 50})]
 )
 def test_equals_brute_force(spark, length, sizes):
     docs = documents(spark, corpus(), clashing=["block", "rest", "kept", "spans", "a.b"])
     assert found(docs, length, **sizes) == brute_force(corpus(), length)
 
 
+def test_lists_per_sender_do_not_grow_with_the_receivers():
+    receivers = np.random.default_rng(0).integers(0, 25_000_000, 100_000)
+    assert len(Routes(25_000_000).addressed(0, receivers, keys=receivers)) <= Routes.fan_out
+
+
+def test_a_very_long_run_of_one_letter_stays_within_its_memory_bound():
+    size = 8 << 20
+    block = pa.table({"block": [0], "doc_id": [1], "text": [b"a" * size], "rest": [0]})
+    tracemalloc.start()
+    shared = repeats._shared_anchors(20_000, Routes(1), repeats._count_anchors(100, Routes(1), block))
+    spans = repeats._find_repeats(100, Routes(1), repeats._cut_fragments(100, 1, block, shared))
+    kept = repeats._remove_spans(False, block, spans)["kept"].to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kept == [b"a"] and peak < (50 << 20) + 2 * size
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
