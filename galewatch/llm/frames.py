@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.llm.arrays import Texts, release_memory
+from galewatch.llm.arrays import Texts, release_memory, run_bounds
 from galewatch.operators.joins import lookup
 
 WHITE_SPACE = r"\x20\x09-\x0D"
-# At eight bytes each, a list of ids that is broadcast holds 32 MB at most.
-BROADCAST_IDS = 4_000_000
+# The values in a list of ids that is broadcast take up this much at most.
+BROADCAST_BYTES = 32_000_000
 
 
 def text_bytes(text: str | Column = "text") -> Column:
@@ -51,9 +51,9 @@ def packed(rows: DataFrame) -> Column:
     return F.struct(*columns_of(rows))
 
 
-def id_list(ids: DataFrame) -> DataFrame:
-    """Stored ``ids`` as the side of a join: broadcast if counted to be few, otherwise shuffled."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def id_list(ids: DataFrame, value_bytes: int = 8) -> DataFrame:
+    """Stored rows of fixed-size values as the side of a join: broadcast if counted to be few, otherwise shuffled."""
+    return F.broadcast(ids) if ids.count() * len(ids.columns) * value_bytes <= BROADCAST_BYTES else ids
 
 
 def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
@@ -61,8 +61,8 @@ def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows))
 
 
-def tiles(rows: DataFrame, keys: Sequence[str], spread: Column, size: int) -> DataFrame:
-    """Deal the members of groups of any size into tiles of about ``2 * size`` rows at most.
+def tiles(rows: DataFrame, keys: Sequence[str], spread: Column, weight: Column) -> DataFrame:
+    """Deal the members of groups of any size into tiles, whose members' ``weight`` is about 2 at most.
 
     A group is the rows with equal ``keys``. Members whose ``active`` is true must meet all others;
     passive ones need not meet each other. Members are hashed by ``spread`` into a ``chunk``, and tile
@@ -72,8 +72,8 @@ def tiles(rows: DataFrame, keys: Sequence[str], spread: Column, size: int) -> Da
     chunks = (
         rows.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if(active) / size).cast("int").alias("leading"),
-            F.ceil(F.count_if(~active) / size).cast("int").alias("trailing"),
+            F.ceil(F.sum(F.when(active, weight).otherwise(0))).cast("int").alias("leading"),
+            F.ceil(F.sum(F.when(active, 0).otherwise(weight))).cast("int").alias("trailing"),
         )
         .where(F.col("leading") > 0)
     )
@@ -93,6 +93,23 @@ def dealt(rows: DataFrame, spread: Column) -> DataFrame:
     )
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``keys``, in batches that end with a group as soon as they have ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        step = max(len(batch) * size // (4 * batch.nbytes + 1), 1)
+        for part in (batch.slice(first, step) for first in range(0, len(batch), step)):
+            if sum(one.nbytes for one in held) >= size:
+                seam = pa.concat_batches([held[-1].select(keys)[-1:], part.select(keys)])
+                ongoing = run_bounds(*(column.to_numpy() for column in seam.columns))[1] - 1
+                if ongoing < len(part):
+                    yield pa.concat_batches([*held, part[:ongoing]])
+                    held, part = [], part[ongoing:]
+            held.append(part)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def ranked(rows: DataFrame, key: str, order: Sequence[str], salts: int) -> DataFrame:
     """Number the rows of each ``key`` from zero as ``rank``, without bringing them to one task."""
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(salts)))

@@ -9,13 +9,14 @@ Documents with equal shingle sets are folded first. The others meet in the bucke
 3. Within each cluster, every pair with close signatures is checked on its whole sets, unless it is
    connected already. So no link that could join two components is left untried.
 
-Steps 2 and 3 run in tiles of bounded size, which return a spanning forest and never list their pairs.
+Steps 2 and 3 run in tiles that are bounded in rows and bytes. They return a spanning forest and never list
+their pairs. In step 3, a pair is in one tile only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -28,13 +29,16 @@ from pyspark.sql import functions as F
 from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
 from galewatch.llm.components import connected_components
-from galewatch.llm.frames import columns_of, id_list, over_texts, tiles
+from galewatch.llm.frames import columns_of, id_list, over_texts, tiles, whole_groups
 from galewatch.operators.joins import lookup
 from galewatch.session import materialize
 
 SKETCH_TYPE = "struct<n_shingles: long, fingerprint: binary, signature: binary, keys: array<long>>"
 PROFILE_TYPE = "struct<signature: binary, shingles: binary>"
-PAIRS_AT_ONCE = 1 << 15
+TILE = ["key", "low", "high"]
+PAIRS_AT_ONCE = 1 << 19
+SHINGLES_AT_ONCE = 1 << 16
+BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,8 @@ class MinHash:
     """What counts as a near copy, and how hard it is looked for.
 
     With 42 bands of 6 minima, a pair at 80 % is missed three times in a million, and one at 85 %
-    twice in a billion. The signature check allows for five standard deviations.
+    twice in a billion. The signature check allows for five standard deviations. A tile holds two
+    chunks, each of about ``tile_rows`` documents and ``tile_bytes`` of shingles at most.
     """
 
     shingle_words: int = 5
@@ -50,6 +55,7 @@ class MinHash:
     bands: int = 42
     band_rows: int = 6
     tile_rows: int = 512
+    tile_bytes: int = 16 << 20
 
     @property
     def size(self) -> int:
@@ -107,6 +113,13 @@ def _profiles(texts: Texts, settings: MinHash) -> pa.Array:
     return pa.StructArray.from_arrays([signatures, shingles], ["signature", "shingles"])
 
 
+def _by_pairs(compare: Callable[..., np.ndarray], table: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``compare(table[a], table[b])``, for as many pairs at a time as fit the processor's cache."""
+    parts = len(a) * table.shape[1] * table.itemsize // (1 << 19) + 1
+    pairs = zip(np.array_split(a, parts), np.array_split(b, parts))
+    return np.concatenate([compare(table[left], table[right]) for left, right in pairs])
+
+
 class _Rows:
     """A batch of documents inside a task: their signatures and, if given, their whole sets."""
 
@@ -119,7 +132,32 @@ class _Rows:
             self.sets = np.split(data.view(np.uint64), bounds[1:-1] // 8)
 
     def are_close(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(self.minima[a] == self.minima[b], axis=1) >= self.settings.least_agreement
+        agreement = _by_pairs(lambda left, right: np.count_nonzero(left == right, axis=1), self.minima, a, b)
+        return agreement >= self.settings.least_agreement
+
+    def which_are_linked(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """`are_linked` for many pairs of few documents, a range of shingle hashes at a time.
+
+        Shingles that only one document has are left out. The others become bits, 64 to a comparison.
+        """
+        if not len(a):
+            return np.zeros(0, bool)
+        rows, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        sets, (a, b) = [self.sets[row] for row in rows], ends.reshape(2, -1)
+        sizes, shared = np.array([len(one) for one in sets]), np.zeros(len(a), np.int64)
+        slabs = int(sizes.sum()) // SHINGLES_AT_ONCE + 1
+        walls = np.array([(number << 64) // slabs for number in range(slabs)], np.uint64)
+        cuts = np.array([[*one.searchsorted(walls), len(one)] for one in sets]).T + arrays.bounds_of(sizes)[:-1]
+        shingles = np.concatenate(sets)
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            slab = shingles[arrays.ranges(low, high - low)]
+            _, bit, holders = np.unique(slab, return_inverse=True, return_counts=True)
+            common = holders[bit] > 1
+            owner, bit = arrays.owners(high - low)[common], np.cumsum(holders > 1)[bit[common]]
+            bits = np.zeros((len(sets), bit.max(initial=0) // 64 + 1), np.uint64)
+            np.add.at(bits.ravel(), owner * bits.shape[1] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+            shared += _by_pairs(lambda left, right: np.bitwise_count(left & right).sum(1, np.int64), bits, a, b)
+        return (shared > 0) & (100 * shared >= self.settings.percent * (sizes[a] + sizes[b] - shared))
 
     def are_linked(self, a: int, b: int) -> bool:
         left, right = self.sets[a], self.sets[b]
@@ -148,43 +186,49 @@ def _hub_links(members: DataFrame, profiles: DataFrame, attempt: int, settings:
     )
 
 
-def _forest(batch: pa.RecordBatch, settings: MinHash) -> pa.RecordBatch:
-    """Links that span the components which the batch's tiles connect, by the best evidence they hold."""
-    members, sizes = batch["tile"].flatten(), batch["tile"].value_lengths().to_numpy()
-    rows, chunk, tile = _Rows(members, settings), members.field("chunk").to_numpy(), arrays.owners(sizes)
-    names, component = np.unique(members.field("component").to_numpy(), return_inverse=True)
-    one_chunk = (batch["low"].to_numpy() == batch["high"].to_numpy())[tile]
-    later = np.cumsum(sizes)[tile] - np.arange(len(tile)) - 1
-    roots = np.arange(len(names))
+def _forest(members: pa.RecordBatch, settings: MinHash) -> pa.RecordBatch:
+    """Links that span the components which some whole tiles connect, by the best evidence they hold."""
+    key, low, high, chunk = (members[name].to_numpy() for name in (*TILE, "chunk"))
+    rows, bounds = _Rows(members.to_struct_array(), settings), arrays.run_bounds(key, low, high)
+    names, component = np.unique(members["component"].to_numpy(), return_inverse=True)
+    tile, roots = arrays.owners(np.diff(bounds)), np.arange(len(names))
+
+    def attempt(a: np.ndarray, b: np.ndarray) -> None:
+        tests = [lambda a, b: roots[component[a]] != roots[component[b]], rows.are_close, rows.which_are_linked]
+        for test in tests[: 2 if rows.sets is None else 3]:
+            passed = test(a, b)
+            a, b = a[passed], b[passed]
+        arrays.unite(roots, component[a], component[b])
+
+    # Pages from one template are all close. A few tries each join them, and leave no pairs to list.
+    for step in (1, 2, 3) if rows.sets is None else ():
+        early = np.flatnonzero(tile[:-step] == tile[step:])
+        attempt(early, early + step)
+    order = np.lexsort((roots[component], tile))
+    trees = arrays.run_bounds(tile, roots[component[order]])
+    beyond = np.repeat(trees[1:], np.diff(trees))
+    later = bounds[1:][tile] - beyond
     for first, last in arrays.portions(arrays.bounds_of(later), PAIRS_AT_ONCE):
-        some = np.arange(first, last)
-        a, b = np.repeat(some, later[some]), arrays.ranges(some + 1, later[some])
-        untried = (roots[component[a]] != roots[component[b]]) & (one_chunk[a] | (chunk[a] != chunk[b]))
-        a, b = a[untried], b[untried]
-        close = rows.are_close(a, b)
-        ends = np.stack([a[close], b[close]])
-        if rows.sets is not None:
-            ends = _confirmed(rows, ends, roots[component[ends]])
-        arrays.unite(roots, *component[ends])
+        some = slice(first, last)
+        a, b = np.repeat(order[some], later[some]), order[arrays.ranges(beyond[some], later[some])]
+        due = (low[a] == high[a]) | (chunk[a] != chunk[b])
+        attempt(a[due], b[due])
     moved = roots != np.arange(len(names))
     return pa.record_batch({"a": names[moved], "b": names[roots[moved]]})
 
 
-def _confirmed(rows: _Rows, ends: np.ndarray, trees: np.ndarray) -> np.ndarray:
-    """The pairs that are linked on their whole sets, but one at most for any two trees."""
-    joined = {}
-    for place, (a, b, pair) in enumerate(zip(*ends.tolist(), zip(*np.sort(trees, axis=0).tolist()))):
-        if pair not in joined and rows.are_linked(a, b):
-            joined[pair] = place
-    return ends[:, list(joined.values())]
-
-
 def _tile_links(members: DataFrame, evidence: DataFrame, settings: MinHash) -> DataFrame:
     """Links between components that meet under a ``key``, judged by the columns of ``evidence``."""
-    dealt = tiles(members, ["key"], F.xxhash64("node"), settings.tile_rows).join(evidence, "node")
-    tile = F.collect_list(F.struct("component", "chunk", *evidence.columns)).alias("tile")
-    gathered = dealt.groupBy("key", "low", "high").agg(tile)
-    return gathered.mapInArrow(lambda batches: (_forest(batch, settings) for batch in batches), "a long, b long")
+    weight = F.lit(1 / settings.tile_rows)
+    if "shingles" in evidence.columns:
+        sizes = evidence.groupBy("node").agg(F.sum(F.octet_length("shingles")).alias("bytes"))
+        members, weight = members.join(sizes, "node"), F.greatest(weight, F.col("bytes") / settings.tile_bytes)
+    dealt = tiles(members, ["key"], F.xxhash64("node"), weight).select(*TILE, "chunk", "component", "node")
+    gathered = dealt.join(evidence, "node").repartition(*TILE).sortWithinPartitions(*TILE)
+    return gathered.mapInArrow(
+        lambda batches: (_forest(some, settings) for some in whole_groups(batches, TILE, BYTES_AT_ONCE)),
+        "a long, b long",
+    )
 
 
 def _divided(members: DataFrame) -> DataFrame:
@@ -225,7 +269,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     as counted on the whole sets. A component is named by its smallest id, which is the one kept.
 
     A text without words, or null, links with nothing. Rows with the same id are one node, to which
-    each brings its links. A row without an id is kept and has no component. Other columns are ignored.
+    each brings its links. A row without an id is kept and has no component. Other columns are ignored,
+    and no rows give no rows. A text of any length is read whole, as long as a task can hold its shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sketch = over_texts(lambda some: _sketches(some, settings), SKETCH_TYPE, portion_bytes=1 << 18)
@@ -234,7 +279,7 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     firsts = usable.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("rows"))
     copies = lookup(usable.select("fingerprint", "node"), firsts.where(F.col("rows") > 1), "fingerprint")
     copies = materialize(copies.where(F.col("node") != F.col("first")).select("fingerprint", "node", "first"))
-    distinct = usable.join(id_list(copies), ["fingerprint", "node"], "left_anti")
+    distinct = usable.join(id_list(copies.drop("first"), value_bytes=16), ["fingerprint", "node"], "left_anti")
 
     banded = distinct.select(F.explode("keys").alias("key"), "node")
     shared = banded.groupBy("key").count().where(F.col("count") > 1)

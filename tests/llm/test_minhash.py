@@ -3,9 +3,12 @@ from __future__ import annotations
 import itertools
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from galewatch.llm import minhash, queries
+from galewatch.llm import frames, minhash, queries
 from galewatch.llm.components import connected_components
 from galewatch.llm.minhash import MinHash
 from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose, smallest_reachable
@@ -53,6 +56,36 @@ def test_equals_brute_force(spark, settings):
     assert bag(minhash.near_duplicates(docs, settings).collect()) == brute_force(corpus(), settings.shingle_words)
 
 
+def test_templated_pages_lose_no_link_in_small_tiles_and_without_broadcasts(spark, monkeypatch):
+    template = prose(7, 1500)
+    rows = [(number, f"{template} {prose(100 + number, 150 + 2 * number)}") for number in range(70)]
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    found = minhash.near_duplicates(documents(spark, rows), MinHash(tile_bytes=100_000)).collect()
+    assert bag(found) == brute_force(rows, 5) and 10 < sum(row.kept for row in found) < 60
+
+
+def test_tiles_are_bounded_by_weight_and_hold_each_pair_once(spark):
+    members = spark.range(60).select("id", F.lit(0).alias("key"), F.lit(True).alias("active"))
+    dealt = frames.tiles(members, ["key"], F.col("id"), F.lit(1 / 8)).groupBy("low", "high")
+    tiles = dealt.agg(F.collect_list(F.struct("id", "chunk")).alias("rows")).collect()
+    pairs = [
+        (a.id, b.id)
+        for low, high, rows in tiles
+        for a, b in itertools.combinations(sorted(rows), 2)
+        if low == high or a.chunk != b.chunk
+    ]
+    assert sorted(pairs) == list(itertools.combinations(range(60), 2)) and max(len(one.rows) for one in tiles) <= 16
+
+
+@pytest.mark.parametrize("size", [1, 100, 10_000])
+def test_batches_are_cut_between_groups_only(size):
+    keys = np.sort(np.random.default_rng(0).integers(0, 40, 300) ** 2 // 100)
+    batches = pa.table({"key": keys}).to_batches(max_chunksize=37)
+    parts = [batch["key"].to_pylist() for batch in frames.whole_groups(iter(batches), ["key"], size)]
+    assert sum(parts, []) == keys.tolist() and (len(parts) == 1) == (size == 10_000)
+    assert all(first[-1] < second[0] for first, second in itertools.pairwise(parts))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, prose(1, 200)), (2, edited(prose(1, 200), 0, 1)), (2, prose(1, 200)), *ODD_ROWS]
     docs = documents(spark, rows, ["kept", "count"]).select("text", "kept", "doc_id", "count")
