@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from galewatch.llm import arrays
 from galewatch.llm.arrays import Texts
 from galewatch.llm.encoding import PORTION_BYTES, shared_encoder
-from galewatch.llm.frames import ranked, text_bytes
+from galewatch.llm.frames import packed, ranked, text_bytes
 from galewatch.llm.patterns import Plan, plan_sequences
 from galewatch.session import materialize
 
@@ -76,7 +76,8 @@ def _slots(plan: Plan) -> pa.Table:
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of `cut_pieces`, or to a digest of them.
 
-    Sequences are numbered from zero and filled without gaps. No pieces give no rows.
+    Sequences are numbered from zero and filled without gaps. Columns of these two names are replaced,
+    all others stay. No pieces give no rows.
     """
     pieces = materialize(pieces)
     histogram = np.zeros(capacity + 1, np.int64)
@@ -86,14 +87,14 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     # The plan has some tens of slots per possible length, however many pieces there are.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram))).withColumnRenamed("length", "fits"))
     salts = max(spark.sparkContext.defaultParallelism, int(histogram.max()) // PIECES_PER_TASK + 1, 64)
-    order = ["doc_id", "piece", *(name for name in pieces.columns if name not in ("doc_id", "piece"))]
+    rows = pieces.select("length", "doc_id", "piece", packed(pieces.drop("sequence_id", "offset")).alias("row"))
     rank, place = F.col("rank"), F.col("rank") - F.col("first_rank")
     mine = (F.col("length") == F.col("fits")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     return (
-        ranked(pieces, "length", order, salts)
+        ranked(rows, "length", ["doc_id", "piece", "row"], salts)
         .join(slots, mine)
         .select(
-            *pieces.columns,
+            "row.*",
             (F.col("first_sequence") + F.call_function("div", place, F.col("each"))).alias("sequence_id"),
             (F.col("first_offset") + place % F.col("each") * F.col("length")).alias("offset"),
         )

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 from hypothesis import given, settings
@@ -29,6 +30,28 @@ def test_fit_beats_best_fit_where_threes_must_match():
     assert planned <= 1.005 * lengths.sum() / 512 < 0.97 * sum(patterns.best_fit(histogram).values())
 
 
+def test_fit_reaches_the_least_squares_optimum_over_all_patterns():
+    histogram = np.append(0, np.random.default_rng(1).integers(1, 400, 16))
+    exact = [one for one in combinations_with_replacement(range(17), 3) if sum(one) == 16]
+    scale = np.sqrt(np.arange(17))
+    columns, repeats = [scale * np.bincount(one, minlength=17) for one in exact], np.zeros(len(exact))
+    lacking = scale * histogram
+    for _ in range(2000):
+        for number, column in enumerate(columns):
+            moved = max(column @ lacking / (column @ column), -repeats[number])
+            repeats[number] += moved
+            lacking -= moved * column
+    chosen, fitted = patterns.fit_repeats(patterns.exact_patterns(histogram > 0), histogram)
+    used = sum(count * np.bincount(one, minlength=17) for one, count in zip(chosen.T, fitted))
+    assert np.abs(lacking).max() > 10 and np.allclose(scale * (histogram - used), lacking, atol=0.5)
+
+
+def test_placing_keeps_columns_with_the_names_that_it_works_with(spark):
+    columns = "doc_id long, piece int, length long, rank string, salt string, row string, offset string"
+    placed = packing.place_pieces(spark.createDataFrame([(1, 0, 2, "a", "b", "c", "d")] * 2, columns), 4)
+    assert bag(placed.collect()) == [(1, 0, 2, "a", "b", "c", 0, offset) for offset in (0, 2)]
+
+
 def expected_pieces(rows, plain_ids, capacity):
     for doc_id, text in rows:
         ids = np.array([*plain_ids(text), 0], "<u4")
