@@ -29,7 +29,7 @@ from galewatch.llm.piece_codec import PieceModel, read_vocabulary, with_leading_
 from galewatch.operators.joins import lookup
 from galewatch.session import staged
 
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 19
 # Tokens are numbered from 0 within their text, and offsets count the bytes of a space and the text.
 COLUMN_TYPES = {
     "n_a": "long",
@@ -144,7 +144,7 @@ class Aligner:
         self.surfaces = _byte_level_surfaces(self.encoder.tokenizer.get_vocab()), self.model.surfaces
         self.digits = np.arange(max(len(side.bounds) for side in self.surfaces)).astype("S8")
 
-    def align(self, texts: Texts) -> _Alignment:
+    def align(self, texts: Texts, columns: Sequence[str]) -> dict[str, pa.Array | np.ndarray]:
         spaced = with_leading_space(texts)
         ids, bounds = self.encoder.encode(spaced, end_id=0)
         without_ends = np.delete(ids, bounds[1:] - 1).astype(np.int32), bounds - np.arange(len(bounds))
@@ -160,7 +160,8 @@ class Aligner:
             ids = ids[np.repeat(faithful, np.diff(bounds))]
             return _Side(ids, arrays.bounds_of(np.diff(bounds) * faithful), arrays.bounds_of(surfaces.sizes[ids]))
 
-        return _Alignment(*(side(*tokens, surfaces) for tokens, surfaces in sides), self.digits)
+        found = _Alignment(*(side(*tokens, surfaces) for tokens, surfaces in sides), self.digits)
+        return {name: getattr(found, name)() for name in columns}
 
 
 def align(
@@ -188,10 +189,10 @@ def align(
             if "aligner" not in shared.value:
                 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
                 shared.value["aligner"] = Aligner(*shared.value["files"])
+                arrays.release_memory()
             texts = Texts.of(batch["text"])
             for first, last in arrays.portions(texts.bounds, PORTION_BYTES):
-                found = shared.value["aligner"].align(texts.between(first, last))
-                chosen = {name: getattr(found, name)() for name in columns}
+                chosen = shared.value["aligner"].align(texts.between(first, last), columns)
                 yield pa.record_batch({"doc_id": batch["doc_id"][first:last], **chosen})
             arrays.release_memory()
 
