@@ -166,7 +166,11 @@ def fit_classifier(
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:
-    """The probability that the whole ``text`` of a row of ``docs`` is good. Null counts as empty."""
+    """The probability that the whole ``text`` of a row of ``docs`` is good.
+
+    Null counts as empty, and equal texts get equal scores. A text of any length is read whole, as long as a
+    task can hold its features. Other columns play no part, and no rows give no rows.
+    """
     # The two tables of the model take eight megabytes, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     score = over_texts(lambda texts: pa.array(QualityModel(**shared.value).probabilities(texts)), "double")

@@ -60,7 +60,8 @@ def plain_report(rows: list[tuple], plain_tokens) -> list[tuple]:
 
 
 def test_overlaps_and_groups_equal_those_of_all_pairs(spark, bpe_file, piece_file, plain_tokens):
-    rows = [*ODD_ROWS, (1, prose(1, 80)), (2, "a▁b"), (3, " it's  2024\n\n <s> <0x41>\xad"), (4, " "), (5, "\U0001f32a")]
+    rows = [*ODD_ROWS, (1, prose(1, 80)), (2, "a▁b"), (3, " it's  2024\n\n <s> <0x41>\xad")]
+    rows += [(4, " "), (5, "\U0001f32a")]
     expected = []
     for doc_id, text in rows:
         a, b, a_offsets, b_offsets = plain_tokens(text)

@@ -17,7 +17,8 @@ from galewatch.llm.arrays import Texts
 from galewatch.llm.merge_rounds import MergeRules
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
-PARTS = [*" " * 4, "▁", "\n", "\r", ";", "a", "e", "th", "in", "=", "-", "é", "雨", "\U0001f32a", "\x00", "<s>", "<0x41>"]
+PARTS = [*" " * 4, "▁", "\n", "\r", ";", "a", "e", "th", "in", "=", "-", "é", "雨", "\U0001f32a"]
+PARTS += ["\x00", "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,8 @@ def test_broken_input_has_a_defined_result(spark, piece_file, piece_library):
     # Made up for the test: bytes that are not UTF-8, and ids that name no piece.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
     assert piece_codec.round_trip(broken, piece_file).first().text == "a�b"
-    lists = spark.createDataFrame([(1, None, "x"), (2, [None, -1, 32_000], "x")], "doc_id long, ids array<int>, text string")
+    rows = [(1, None, "x"), (2, [None, -1, 32_000], "x")]
+    lists = spark.createDataFrame(rows, "doc_id long, ids array<int>, text string")
     decoded = piece_codec.decode(lists, piece_file).select("doc_id", "text")
     assert bag(decoded.collect()) == [(1, ""), (2, piece_library.decode([0, 0, 0]))]
 

@@ -1,11 +1,17 @@
 from __future__ import annotations
 
+from itertools import compress
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from galewatch.llm import queries
+from galewatch.llm import mixing, queries
+from galewatch.llm.arrays import Texts
 from galewatch.session import staged
-from tests.llm.samples import ODD_ROWS, documents, edited
+from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
+from tests.llm.test_packing import expected_pieces, filled_sequences
 
 
 def through_stages(spark, docs, data_dir):
@@ -34,11 +40,48 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert pieces.agg(F.max(F.col("offset") + F.col("length"))).first()[0] == 2048
 
 
-def test_every_stage_takes_odd_rows(spark, sample_dir):
-    docs = documents(spark, ODD_ROWS, ["score", "kept", "block", "copies", "length"])
-    *texts, pieces = (stage(spark, docs, sample_dir) for _, stage in corpus_pipeline.STAGES)
-    assert all(stage.dtypes == docs.dtypes and len(stage.collect()) <= len(ODD_ROWS) for stage in texts)
-    assert pieces.where("piece = 0").count() == len(ODD_ROWS)
+ODD_AND_LONG = [*ODD_ROWS, (907, prose(1, 120_000)), (908, prose(1, 120_000) + " again")]
+CLASHING = ["score", "kept", "block", "copies", "length"]
+
+
+def after(stage, spark, data_dir) -> list[tuple]:
+    docs = documents(spark, ODD_AND_LONG, CLASHING)
+    result = stage(spark, docs, data_dir)
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes and all(list(row[2:]) == CLASHING for row in rows)
+    return bag(row[:2] for row in rows)
+
+
+def test_quality_stage_on_odd_and_long_rows(spark, sample_dir):
+    texts = Texts.of(pa.array([text for _, text in ODD_AND_LONG]))
+    good = queries.quality_model(spark, sample_dir).probabilities(texts) >= queries.QUALITY_THRESHOLD
+    assert good.any()
+    assert after(corpus_pipeline.keep_good_quality, spark, sample_dir) == bag(compress(ODD_AND_LONG, good))
+
+
+def test_near_duplicate_stage_on_odd_and_long_rows(spark, sample_dir):
+    assert after(corpus_pipeline.drop_near_duplicates, spark, sample_dir) == bag(set(ODD_AND_LONG[:-1]))
+
+
+def test_repeat_stage_on_odd_and_long_rows(spark, sample_dir):
+    changed = {900: "", 905: "x", 908: " again"}
+    expected = bag((doc_id, changed.get(doc_id, text)) for doc_id, text in ODD_AND_LONG)
+    assert after(corpus_pipeline.remove_repeated_passages, spark, sample_dir) == expected
+
+
+@pytest.mark.filterwarnings("ignore::galewatch.llm.mixing.MissedTargetWarning")
+def test_mixing_stage_on_odd_and_long_rows(spark, sample_dir):
+    examples = queries.domain_examples(spark, sample_dir)
+    plan = mixing.plan_mix(documents(spark, ODD_AND_LONG), examples, queries.DOMAIN_TARGETS, max_rate=1).collect()
+    drawn = [(row.identity.doc_id,) for row in plan for _ in range(row.rows * row.copies)]
+    mixed = after(corpus_pipeline.mix_domains, spark, sample_dir)
+    assert drawn and bag(row[:1] for row in mixed) == bag(drawn) and set(mixed) <= set(ODD_AND_LONG)
+
+
+def test_packing_stage_on_odd_and_long_rows(spark, sample_dir, plain_ids):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_AND_LONG, CLASHING), sample_dir).collect()
+    assert bag(row[:5] for row in pieces) == bag(expected_pieces(ODD_AND_LONG, plain_ids, 2048))
+    assert filled_sequences(pieces, 2048)
 
 
 def test_empty_folder(spark, tmp_path):

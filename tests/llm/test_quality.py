@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from galewatch.llm import quality_classifier, quality_rules, queries
+from galewatch.llm.arrays import Texts
 from galewatch.llm.quality_rules import ABSTAIN, BAD, GOOD
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
@@ -57,6 +61,46 @@ def test_dual_descent_reaches_the_margin():
     assert np.allclose([model.margin(row) for row in rows], np.where(good, 1, -1), atol=0.05)
 
 
+def plain_features(text: str) -> set:
+    words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode())
+    ends = [word[:1] + (word * 2)[-2:] for word in words]
+    shapes = [re.sub(rb"\d", b"0", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", one))) for one in ends]
+    families = [("word", words, 1), ("word", words, 2), *(("shape", shapes, size) for size in (1, 2, 3))]
+    grams = {(kind, *items[at : at + size]) for kind, items, size in families for at in range(len(items) - size + 1)}
+    echoes = sum(first == second for first, second in itertools.pairwise(words))
+    steps = {"short": 16 - int(2 * math.log2(len(words) + 1)), "stutter": 20 * echoes // (len(words) + 1)}
+    return grams | {(kind, step) for kind, count in steps.items() for step in range(count)}
+
+
+def test_indicators_overlap_as_the_plain_feature_sets_do():
+    texts = ["", "a", "so so so so good", "Room 101, É!", prose(1, 40), prose(1, 25), junk(1)[:150]]
+    features, bounds = quality_classifier.indicators(Texts.of(pa.array(texts)))
+    hashed, plain = [set(one) for one in np.split(features, bounds[1:-1])], list(map(plain_features, texts))
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+
+
+def test_ratios_and_hinge_loss_equal_those_of_a_dense_primal_fit():
+    chance, cost = np.random.default_rng(0), 0.5
+    good = chance.random(120) < 0.6
+    present = chance.random((120, 12)) < np.where(good[:, None], np.linspace(0.3, 0.7, 12), 0.5)
+    model = quality_classifier.fit_margins([np.flatnonzero(row) for row in present], good, cost, epochs=200)
+    bad_rate, good_rate = (
+        present[side].sum(axis=0) * (present.sum() + 2) / (present[side].sum() + 1) + 20 for side in (~good, good)
+    )
+    scaled = present * np.log(good_rate / bad_rate)
+    assert np.allclose(present * model.ratios[:12], scaled, atol=1e-5)
+
+    units = np.hstack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones((120, 1))])
+    signed, best = np.where(good, 1, -1)[:, None] * units, np.zeros(13)
+    for step in range(1, 20_000):
+        best -= (best - cost * signed[signed @ best < 1].sum(axis=0)) / step
+
+    def loss(weights: np.ndarray) -> float:
+        return weights @ weights / 2 + cost * np.maximum(1 - signed @ weights, 0).sum()
+
+    assert loss(np.append(model.weights[:12], model.bias)) == pytest.approx(loss(best), rel=5e-3)
+
+
 def test_classifier_on_held_out_sample(spark, sample_dir, sample_labels):
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
@@ -114,6 +158,14 @@ def test_one_unreliable_rule_does_not_drop_a_text(spark):
     assert model.accuracy(len(quality_rules.RULES)) < 0.8 < model.accuracy(0)
 
 
+def test_posterior_follows_from_the_votes_by_bayes_rule(spark):
+    rows = [*ODD_ROWS, *((seed, junk(seed) if seed % 5 < 2 else prose(seed, 90)) for seed in range(60))]
+    judged, model = quality_rules.judge(documents(spark, rows))
+    for votes, p_good in judged.select(F.array(*(rule.vote() for rule in quality_rules.RULES)), "p_good").collect():
+        bad, good = (math.prod(sides[side][vote] for sides, vote in zip(model.chances, votes)) for side in (0, 1))
+        assert p_good == pytest.approx(1 / (1 + (1 - model.good_share) * bad / (model.good_share * good)))
+
+
 def test_rules_on_an_empty_table(spark):
     assert quality_rules.judge(documents(spark, []))[0].count() == 0
 
