@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galewatch.sources.files import THIS_RUN, claim, ensure_folder, names_in
+from galewatch.sources.files import THIS_RUN, claim, ensure_folder, names_in, path_exists
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -78,6 +78,12 @@ class BatchLog:
         """What has been written for the newest batch, which is nothing before its first attempt."""
         return self._rows(spark, [one for one in self._segments(spark) if one.first == one.last == batch_id])
 
+    def read_partitions(self, spark: SparkSession, values: Sequence[str]) -> DataFrame:
+        """The stored rows for some values of the first partition column. No other partition's files are listed."""
+        segments = (f"{self.path}/segment={one.name}" for one in self._segments(spark))
+        folders = (f"{segment}/{self.partition_by[0]}={value}" for segment in segments for value in values)
+        return self._read_folders(spark, self.path, [folder for folder in folders if path_exists(spark, folder)])
+
     def last_batch(self, spark: SparkSession) -> int:
         """The newest batch in the table, or -1."""
         return max((one.last for one in self._segments(spark)), default=-1)

@@ -14,7 +14,7 @@ from galewatch.operators.labels import with_ranks
 from galewatch.operators.messages import timed_observations
 from galewatch.session import cached, materialize
 from galewatch.sources.log import BATCH_ID, BatchLog
-from galewatch.sources.store import partition_values
+from galewatch.sources.store import shard
 from galewatch.streaming.job import StreamJob
 
 
@@ -23,20 +23,21 @@ class FrostAfterRainStream(StreamJob):
 
     Either may arrive first and any time later, which a stream-to-stream join could only allow by
     keeping both sides in memory and pairing all of a busy location's messages. Instead, frosty and
-    wet messages are filed by day, and a batch matches those of its own locations and days. It writes
-    only the warnings that one of its messages takes part in.
+    wet messages are filed by day and by one of ``shards`` groups of locations, a number that must stay the
+    same for a folder. A batch opens only its own days and shards, and writes only the warnings that one of
+    its messages takes part in.
     """
 
     name = "frost_after_rain"
 
-    def __init__(self, folder: str, within: int = 6 * HOUR):
+    def __init__(self, folder: str, within: int = 6 * HOUR, shards: int = 8):
         super().__init__(folder)
         if within > DAY:
             raise ValueError("rain can be matched for at most a day")
-        self.within = within
+        self.within, self.shards = within, shards
         fields = "message_id bigint, location string, observed_at timestamp, temperature float"
-        evidence = f"{fields}, wet boolean, frosty boolean, day date"
-        self.evidence = BatchLog(folder, "evidence", evidence, partition_by=["day"])
+        evidence = f"{fields}, wet boolean, frosty boolean, day date, shard int"
+        self.evidence = BatchLog(folder, "evidence", evidence, partition_by=["day", "shard"])
         self.table = BatchLog(folder, "warnings", f"{fields}, wet_at timestamp", self._latest_rain)
 
     @staticmethod
@@ -54,16 +55,18 @@ class FrostAfterRainStream(StreamJob):
             ((F.col("pluie_1h") > 0) | (F.col(RAIN.rank_column) > 0)).alias("wet"),
             FREEZING.holds("temperature").alias("frosty"),
             utc_day("observed_at").alias("day"),
+            shard("location", self.shards).alias("shard"),
         ).where("wet or frosty")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.evidence.write_batch(batch, batch_id)
-        evidence = self.evidence.read(batch.sparkSession).withColumn("new", F.col(BATCH_ID) == batch_id)
         reach = (utc_day(plus_seconds("observed_at", seconds)) for seconds in (-self.within, 0, self.within))
-        touched = evidence.where("new").select("location", F.explode(F.array(*reach)).alias("day"))
-        touched = materialize(touched.distinct())
-        days = evidence.where(F.col("day").cast("string").isin(partition_values(touched, "day")))
+        arrived = self.evidence.read_batch(batch.sparkSession, batch_id)
+        touched = materialize(arrived.select("location", "shard", F.explode(F.array(*reach)).alias("day")).distinct())
+        dates, shards = touched.agg(F.collect_set(F.col("day").cast("string")), F.collect_set("shard")).first()
+        days = self.evidence.read_partitions(batch.sparkSession, dates).where(F.col("shard").isin(shards))
+        days = days.withColumn("new", F.col(BATCH_ID) == batch_id)
         nearby = lookup(days, touched, ["location", "day"], "left_semi")
         wet_times = nearby.where("wet").groupBy("location", "observed_at").agg(F.max("new").alias("new"))
         matched = series.as_of(nearby.where("frosty"), wet_times, "location", "observed_at", self.within)

@@ -1,14 +1,17 @@
 """Notifying on a new or worse hazard, and after that only now and then.
 
-What follows a notification depends on that one alone: it is the next alert that is more severe or
-falls after the quiet period. So every alert's successor is found at once, in even slices of the
-timeline, and the notifications are the chain of successors from a key's start. The chain is followed
-by doubling, in a number of joins that grows with the logarithm of its length.
+A live batch is shorter than the quiet period. A key can then send only a few of its alerts, the first of each
+severity before and after its quiet period ends, and is settled from one aggregated row.
+
+Only keys whose alerts span more, as when catching up, need chains. What follows a notification depends on
+that one alone: it is the next alert that is more severe or falls after the quiet period. So every alert's
+successor is found at once, in even slices of the timeline, and the notifications are the chain of successors
+from a key's start. It is followed by doubling, in a number of joins that grows with the logarithm of its length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from galewatch.functions.hazards import HAZARDS
@@ -89,6 +92,33 @@ def notifications(
     return sent
 
 
+def _per_key(placed: DataFrame, quiet: int) -> DataFrame:
+    """Per key: whether its alerts are ``brief`` or any was ``overtaken``, and what it ``sends`` if they are brief."""
+    alert, last, in_time = F.struct(*_ALERT_FIELDS), F.col("last"), F.col("in_time")
+
+    def is_due(one: Column, since: Column) -> Column:
+        return F.unix_micros(one["arrived_at"]) - F.unix_micros(since["arrived_at"]) >= quiet * 1_000_000
+
+    def extended(sent: Column, one: Column) -> Column:
+        before = F.coalesce(F.try_element_at(sent, F.lit(-1))["alert"], last)
+        reason = F.when(before.isNull(), "first").when(one["severity"] > before["severity"], "escalation")
+        reason = reason.when(is_due(one, before), "reminder")
+        entry = F.struct(one.alias("alert"), reason.alias("reason"))
+        return F.when(reason.isNull(), sent).otherwise(F.concat(sent, F.array(entry)))
+
+    kind = F.when(in_time, 2 * (F.col("severity") - 1) + is_due(alert, last).eqNullSafe(True).cast("int"))
+    firsts = (F.min(F.when(F.col("kind") == number, alert)) for number in range(2 * len(SEVERITIES)))
+    keys = placed.withColumn("kind", kind).groupBy(*KEYS, "last").agg(
+        F.sort_array(F.array_compact(F.array(*firsts))).alias("firsts"),
+        F.max(alert).alias("latest"),
+        F.max(~in_time).alias("overtaken"),
+    )
+    nothing = F.array().cast(f"array<struct<alert: {keys.schema['last'].dataType.simpleString()}, reason: string>>")
+    brief = ~is_due(F.col("latest"), F.get("firsts", 0)).eqNullSafe(True)
+    sends = F.aggregate("firsts", nothing, extended)
+    return keys.select(*KEYS, "overtaken", brief.alias("brief"), sends.alias("sends"))
+
+
 class AlertThrottleStream(StreamJob):
     """Appends to an outbox the first alert, each escalation, and a reminder after ``quiet`` seconds.
 
@@ -118,11 +148,19 @@ class AlertThrottleStream(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             stored = self.last_sent.read(batch.sparkSession, before=batch_id)
-            last_sent = materialize(stored.join(batch.select(*KEYS).distinct(), KEYS, "left_semi"))
-            alert = F.struct(*_ALERT_FIELDS)
+            last_sent = stored.join(batch.select(*KEYS).distinct(), KEYS, "left_semi")
+            alert, seen = F.struct(*_ALERT_FIELDS), Observation()
             placed = lookup(batch, last_sent.select(*KEYS, alert.alias("last")), KEYS, "left")
-            in_time = F.coalesce(alert > F.col("last"), F.lit(True))
-            sent = notifications(placed.where(in_time), last_sent, self.quiet)
-            self.overtaken.write_batch(gathered(placed.where(~in_time).select("*", level())), batch_id)
+            placed = placed.withColumn("in_time", F.coalesce(alert > F.col("last"), F.lit(True)))
+            counts = F.count_if(~F.col("brief")).alias("lasting"), F.count_if("overtaken").alias("overtaken")
+            keys = staged(_per_key(placed, self.quiet).observe(seen, *counts))
+            sent = keys.where("brief").select(*KEYS, F.inline("sends")).select(*KEYS, "alert.*", "reason")
+            if seen.get.get("lasting"):
+                lasting = (lookup(rows, keys.where("not brief"), KEYS, "left_semi") for rows in (placed, last_sent))
+                alerts, before = map(materialize, lasting)
+                sent = sent.unionByName(notifications(alerts.where("in_time"), before, self.quiet))
+            if seen.get.get("overtaken"):
+                self.overtaken.write_batch(gathered(placed.where("not in_time").select("*", level())), batch_id)
         self.outbox.write_batch(sent.select("*", level()), batch_id)
-        self.last_sent.write_batch(self._latest(sent), batch_id)
+        self.last_sent.write_batch(sent, batch_id)
+        discard(keys)

@@ -276,3 +276,35 @@ def test_an_overtaken_alert_is_reported(spark, tmp_path):
     deliver(spark, job, [{**windy(at(0), vent=35), "message_id": 1}, {**windy(at(2), vent=35), "message_id": 3}])
     assert tuples(job.outbox.read(spark), "message_id", "reason") == [(2, "first")]
     assert tuples(job.overtaken.read(spark), "message_id", "level") == [(1, "modéré")]
+
+
+def test_brief_throttle_batches_follow_the_plain_rule_in_few_jobs(spark, tmp_path):
+    chance, job = random.Random(0), throttle.AlertThrottleStream(str(tmp_path))
+    winds = [(chance.randrange(40) / 2, chance.randrange(30), chance.choice([35, 35, 55, 90])) for _ in range(300)]
+    winds, last, expected = [*sorted(winds), (30, 0, 35)], {}, set()
+    for number, (hour, place, wind) in enumerate(winds):
+        sent_at, sent_wind = last.get(place, (-99, 99))
+        if wind > sent_wind or hour - sent_at >= 6:
+            expected.add((number, "escalation" if wind > sent_wind else "reminder" if place in last else "first"))
+            last[place] = hour, wind
+
+    rows = [message(at(hour), location=str(place), vent=wind, humidite=10) for hour, place, wind in winds]
+    messages = frame(spark, "topic_messages", rows)
+    for batch_id, first in enumerate(range(0, 301, 60)):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{tmp_path}-{batch_id}")
+        job.write(job.transform(messages.where(messages.message_id.between(first, first + 59))), batch_id)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(tuples(job.outbox.read(spark), "message_id", "reason")) == sorted(expected)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{tmp_path}-5")) < 10
+
+
+def test_an_ice_batch_opens_only_its_own_days_and_shards(spark, tmp_path):
+    job = FrostAfterRainStream(str(tmp_path / "job"))
+    deliver(spark, job, [message(location="A", timestamp=text(at(23)), pluie_1h=1)])
+    needed = set(tmp_path.glob("job/evidence/**/*.parquet"))
+    others = [("A", 100), ("B", 23)]
+    deliver(spark, job, [message(location=name, timestamp=text(at(hour)), pluie_1h=1) for name, hour in others])
+    for path in set(tmp_path.glob("job/evidence/**/*.parquet")) - needed:
+        path.write_text("spoilt on purpose")
+    deliver(spark, job, [message(location="A", timestamp=text(at(25)), temperature=-1)])
+    assert tuples(job.table.read(spark), "location", "wet_at") == [("A", at(23))]
