@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from galewatch.analytics import neighbours
 from galewatch.analytics.storms import storm_tracks
 from galewatch.functions.geo import EARTH_RADIUS_KM
 from galewatch.operators import spatial
+from galewatch.operators.dedup import station_temperatures
 from galewatch.operators.spatial import Neighbourhoods, Places
 from galewatch.operators.zones import connected_components
 from galewatch.sources.inputs import read_table
@@ -193,3 +195,16 @@ def test_a_cover_grows_far_slower_than_the_stations_in_reach(spark):
 
     sparse, dense = rows_per_site(500), rows_per_site(6000)
     assert dense < 5 * sparse and dense < 350
+
+
+def test_only_suspect_readings_need_their_neighbours_median(spark):
+    chance = random.Random(0)
+    temperatures = {f"S{number}": round(chance.gauss(10, 1), 1) for number in range(200)} | {"hot": 15.5}
+    entries = [station(name, chance.uniform(0, 0.1), chance.uniform(0, 0.1)) for name in temperatures]
+    near = Neighbourhoods.within(Places.of_stations(frame(spark, "station_directory", entries)), 30)
+    rows = [reading(name, at(0), temperature=value) for name, value in temperatures.items()]
+    readings = frame(spark, "station_readings", rows)
+    found = tuples(neighbours.disagreeing_readings(readings, near), "station_id", "neighbours", "neighbour_median")
+    assert found == [("hot", 200, statistics.median(list(temperatures.values())[:-1]))]
+    hourly = station_temperatures(readings).join(near.stations.select("station_id", "site"), "station_id")
+    assert neighbours._suspects(hourly, near, 5).count() == 1
