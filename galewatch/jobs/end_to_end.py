@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from galewatch.jobs.feeds import publish_cities, publish_stations
 from galewatch.operators.summary import SummaryRules
+from galewatch.session import side_by_side
 from galewatch.sources.topics import Topic
 from galewatch.streaming.risk import RiskAlertStream
 
@@ -21,8 +22,11 @@ def alerts_from_feeds(
 ) -> DataFrame:
     """Publish both feeds, let the risk job catch up with the topic, and return its alert table."""
     spark = city_responses.sparkSession
-    publish_cities(city_responses, watchlist, topic, folder)
-    publish_stations(station_responses, wanted_stations, topic, folder)
+    side_by_side(
+        spark,
+        lambda: publish_cities(city_responses, watchlist, topic, folder),
+        lambda: publish_stations(station_responses, wanted_stations, topic, folder),
+    )
     job = RiskAlertStream(f"{folder}/risk", rules)
     job.catch_up(topic.stream(spark))
     return job.table.read(spark)

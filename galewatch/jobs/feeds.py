@@ -11,7 +11,7 @@ from galewatch.operators.joins import lookup
 from galewatch.operators.messages import to_messages
 from galewatch.operators.stations import Period
 from galewatch.schemas import OBSERVATION_FIELDS
-from galewatch.session import cached, materialize
+from galewatch.session import cached, materialize, side_by_side
 from galewatch.sources.store import Table, gathered
 from galewatch.sources.topics import Topic
 
@@ -37,8 +37,11 @@ def unknown_stations_table(folder: str) -> Table:
 def publish_cities(responses: DataFrame, watchlist: DataFrame, topic: Topic, folder: str) -> None:
     """Publish one message per usable poll of a watched city, and set the other polls aside."""
     with cached(parse_watched(responses, watchlist)) as parsed:
-        topic.publish(to_messages(cities.city_observations(parsed), "response_id"))
-        rejected_cities_table(folder).replace(gathered(cities.rejected_city_responses(parsed)))
+        side_by_side(
+            parsed.sparkSession,
+            lambda: topic.publish(to_messages(cities.city_observations(parsed), "response_id")),
+            lambda: rejected_cities_table(folder).replace(gathered(cities.rejected_city_responses(parsed))),
+        )
 
 
 def parse_watched(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -79,12 +82,19 @@ def publish_stations(
     does not name: published without a location, they would raise alerts for nowhere.
     """
     with cached(sorted_lists(responses, wanted)) as lists:
-        observations = catalogued_observations(lists.drop("body", "readable"), coupled_rain)
-        if period:
-            observations = observations.where(period.holds("timestamp"))
-        topic.publish(to_messages(observations, "response_id"))
-        unknown_stations_table(folder).replace(gathered(stations.raw_readings(lists.where(~F.col("known")))))
-        unreadable_stations_table(folder).replace(gathered(lists.where(~F.col("readable"))))
+
+        def publish() -> None:
+            observations = catalogued_observations(lists.drop("body", "readable"), coupled_rain)
+            if period:
+                observations = observations.where(period.holds("timestamp"))
+            topic.publish(to_messages(observations, "response_id"))
+
+        side_by_side(
+            lists.sparkSession,
+            publish,
+            lambda: unknown_stations_table(folder).replace(gathered(stations.raw_readings(lists.where("not known")))),
+            lambda: unreadable_stations_table(folder).replace(gathered(lists.where("not readable"))),
+        )
 
 
 def publish_period(

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from galewatch.sources.files import OwnFolders
@@ -117,6 +119,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent actions at the same time, so that each fills the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for started in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            started.result()
+
+
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
