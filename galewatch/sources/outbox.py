@@ -31,8 +31,9 @@ class Outbox(BatchLog):
             self._deliver(spark)
 
     def _deliver(self, spark: SparkSession) -> None:
+        """Only the newest batch can be undelivered, and no batch is merged with others before it is delivered."""
         for newest in self._segments(spark)[-1:]:
             receipt = f"{self.path}/_delivered/{newest.name}"
-            if not path_exists(spark, receipt):
+            if newest.span == 1 and not path_exists(spark, receipt):
                 self.topic.publish(self._rows(spark, [newest]), f"{self.name}-{newest.name}")
                 ensure_folder(spark, receipt)

@@ -13,11 +13,13 @@ from galewatch.jobs import backfills, feeds, reconciliation
 from galewatch.jobs.replay import repair_messages, replay_quarantine
 from galewatch.jobs.response_index import ResponseIndex
 from galewatch.jobs.screening import screen_temperatures
-from galewatch.operators.messages import parse_messages
+from galewatch.operators.messages import parse_messages, to_messages
 from galewatch.operators.spatial import Neighbourhoods, Places
 from galewatch.operators.stations import Period
 from galewatch.schemas import OBSERVATION_FIELDS, TABLES
+from galewatch.sources import log
 from galewatch.sources.inputs import listed, read_path
+from galewatch.sources.outbox import Outbox
 from galewatch.sources.topics import FolderTopic
 from tests.builders import START, arrow_table, at, frame, message, reading, station, text
 from tests.compare import records, tuples
@@ -95,6 +97,25 @@ def test_a_replay_that_dies_around_its_delivery_is_finished_once(spark, topic, t
     assert tuples(topic.read(spark), "source_id") == [(0,)]
 
 
+def test_a_ledger_that_dies_after_compacting_itself_publishes_nothing_again(spark, topic, tmp_path, monkeypatch):
+    outbox, write = Outbox(str(tmp_path), "sent", topic), Outbox._write
+    messages = to_messages(frame(spark, "observations", [{}] * 3), "obs_id")
+    monkeypatch.setattr(log, "SEGMENTS_PER_MERGE", 2)
+    for count in (1, 2):
+        outbox.publish_new(messages.where(f"source_id < {count}"))
+
+    def merge_only(self, rows, first, last, serial):
+        if first == last:
+            raise SystemError("died on purpose")
+        return write(self, rows, first, last, serial)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(Outbox, "_write", merge_only)
+        outbox.publish_new(messages)
+    outbox.publish_new(messages)
+    assert tuples(topic.read(spark), "source_id") == [(0,), (1,), (2,)]
+
+
 def test_reconciliation_finds_what_a_reload_then_makes_good(spark, topic, tmp_path):
     directory = directory_of(spark, ("A", "Old"), ("A", "Twin"), ("B", "Twin"), ("C", None), ("D", "Unlisted"))
     rows = [
