@@ -29,7 +29,8 @@ from galewatch.llm.piece_codec import PieceModel, read_vocabulary, with_leading_
 from galewatch.operators.joins import lookup
 from galewatch.session import staged
 
-PORTION_BYTES = 1 << 19
+# Encoding gains from many words at once. Aligning does not, and needs far more memory per byte.
+ENCODED_BYTES, ALIGNED_BYTES = 3 << 19, 1 << 18
 # Tokens are numbered from 0 within their text, and offsets count the bytes of a space and the text.
 COLUMN_TYPES = {
     "n_a": "long",
@@ -144,13 +145,18 @@ class Aligner:
         self.surfaces = _byte_level_surfaces(self.encoder.tokenizer.get_vocab()), self.model.surfaces
         self.digits = np.arange(max(len(side.bounds) for side in self.surfaces)).astype("S8")
 
-    def align(self, texts: Texts, columns: Sequence[str]) -> dict[str, pa.Array | np.ndarray]:
+    def align(self, texts: Texts, doc_ids: pa.Array, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
         spaced = with_leading_space(texts)
         ids, bounds = self.encoder.encode(spaced, end_id=0)
         without_ends = np.delete(ids, bounds[1:] - 1).astype(np.int32), bounds - np.arange(len(bounds))
-        sides = list(zip((without_ends, self.model.encode(texts)), self.surfaces))
-
-        faithful = np.ones(len(texts.sizes), bool)
+        encoded = without_ends, self.model.encode(texts)
+        for first, last in arrays.portions(texts.bounds, ALIGNED_BYTES):
+            some = [(ids[ends[first] : ends[last]], ends[first : last + 1] - ends[first]) for ids, ends in encoded]
+            chosen = self._columns(spaced.between(first, last), some, columns)
+            yield pa.record_batch({"doc_id": doc_ids[first:last], **chosen})
+
+    def _columns(self, spaced: Texts, encoded: Sequence[tuple], columns: Sequence[str]) -> dict:
+        sides, faithful = list(zip(encoded, self.surfaces)), np.ones(len(spaced.sizes), bool)
         for (ids, bounds), surfaces in sides:
             spelt = surfaces.take(ids)
             same = pc.equal(Texts(spelt.data, spelt.bounds[bounds]).column(), spaced.column())
@@ -191,9 +197,9 @@ def align(
                 shared.value["aligner"] = Aligner(*shared.value["files"])
                 arrays.release_memory()
             texts = Texts.of(batch["text"])
-            for first, last in arrays.portions(texts.bounds, PORTION_BYTES):
-                chosen = shared.value["aligner"].align(texts.between(first, last), columns)
-                yield pa.record_batch({"doc_id": batch["doc_id"][first:last], **chosen})
+            for first, last in arrays.portions(texts.bounds, ENCODED_BYTES):
+                some = texts.between(first, last), batch["doc_id"][first:last]
+                yield from shared.value["aligner"].align(*some, columns)
             arrays.release_memory()
 
     text = text_bytes(F.try_validate_utf8(F.col("text").cast("string")))
