@@ -57,7 +57,9 @@ def storm_tracks(
     placed = lookup(windy, stations.points.select("station_id", "position"), "station_id")
     members = staged(with_tracks(placed, "step", cell_km))
 
-    path = _with_motion(_path(members, min_hours, min_stations), _front_motion(members, winds))
+    path = staged(_path(members, min_hours, min_stations))
+    broad = lookup(members, path.where(_is_broad()), ["track", "step"], "left_semi")
+    path = _with_motion(path, _front_motion(broad, winds))
     ahead = destination("centre", F.col("heading"), F.col("speed_kmh") * lead_hours)
     path = staged(path.withColumns({"position": ahead, "point": F.monotonically_increasing_id()}))
     return path.join(_next_in_line(path, members, stations, 2 * cell_km, warned), "point", "left").select(
@@ -104,6 +106,11 @@ def _path(members: DataFrame, min_hours: int, min_stations: int) -> DataFrame:
     ).where((F.col("hours") >= min_hours) & (F.col("widest") >= min_stations))
 
 
+def _is_broad() -> Column:
+    """Whether an hour of a storm covers most of the stations that it has crossed. Only then can it be a front."""
+    return (F.col("stations") >= 3) & (F.col("stations") * 2 >= F.col("crossed"))
+
+
 def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
     """Per storm and hour, by how many hours per km the wind's changes lag towards the east and the north.
 
@@ -155,7 +162,7 @@ def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
 
 def _with_motion(path: DataFrame, fronts: DataFrame) -> DataFrame:
     lag = F.hypot("lag_east", "lag_north")
-    is_front = (F.col("stations") >= 3) & (F.col("stations") * 2 >= F.col("crossed")) & (lag > 1 / FASTEST_FRONT)
+    is_front = lag > 1 / FASTEST_FRONT
     front_heading = (F.degrees(F.atan2("lag_east", "lag_north")) + 360) % 360
     travelled = distance_km("earlier", "centre")
     return path.join(fronts, ["track", "step"], "left").withColumns(
