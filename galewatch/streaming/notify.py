@@ -34,7 +34,8 @@ class RowNotifier:
 
     def __init__(self, folder: str, notify: Notify, identity: Sequence[str] = ()):
         self.notify, self.identity = notify, list(identity)
-        self.receipts = BatchLog(folder, "receipts", _RECEIPT)
+        # Only the newest batch is ever replayed, so older receipts are dropped as the log is compacted.
+        self.receipts = BatchLog(folder, "receipts", _RECEIPT, combine=lambda rows: rows.limit(0))
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         spark, notify = rows.sparkSession, self.notify
