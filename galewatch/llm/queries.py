@@ -16,6 +16,7 @@ from galewatch.llm import (
     quality_rules,
     repeats,
     reply_trees,
+    spelling,
     token_counts,
     token_files,
 )
@@ -133,6 +134,11 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(F.inline(F.array_repeat(row, F.col("rows").cast("int"))))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the documents, the far more frequent spelling that is one edit away, and its group."""
+    return spelling.group_variants(spelling.letter_runs(table(spark, data_dir, "documents")))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its SentencePiece ids and of the text that they decode to."""
     return piece_codec.round_trip(table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL)).select(

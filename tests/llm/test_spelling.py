@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from galewatch.llm import spelling
+from galewatch.llm import queries, spelling
 from tests.llm.samples import ODD_ROWS, bag, documents
 
 
@@ -82,11 +82,12 @@ def test_a_chunk_that_all_words_share_fills_no_bucket(spark):
     assert sizes.agg(F.max("count")).first()[0] <= spelling.BUCKET_ROWS
 
 
-def test_odd_documents_and_very_long_words(spark):
+def test_odd_documents_and_very_long_words(spark, tmp_path):
     long = "".join(random.Random(0).choices("abc", k=60_000))
     rows = [*ODD_ROWS, (1, "WITHOUT2without ÉTÉÉTÉS étéétés Ā×÷ÀÿÀÿÀ " * 2), (2, f"{long} " * 20 + f"{long[1:]} " * 2)]
     counts = Counter(word for _, text in rows for word in plain_runs(text))
-    found = spelling.group_variants(spelling.letter_runs(documents(spark, rows, ["word", "run", "n"]))).collect()
+    documents(spark, rows, ["word", "run", "n"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.spelling_variants(spark, str(tmp_path)).collect()
     assert bag(found) == plain_groups({word: n for word, n in counts.items() if len(word) >= 7 and n >= 2})
     assert {row.word: row.root for row in found}[long[1:]] == long
 
