@@ -19,7 +19,6 @@ from galewatch.operators.stations import clean_readings
 from galewatch.session import run_folder
 from galewatch.sources.files import ensure_folder
 from galewatch.sources.inputs import read_table, read_tables, stream_files, stream_table
-from galewatch.sources.log import BATCH_ID
 from galewatch.sources.topics import FolderTopic, land, land_at_once, land_in_steps
 from galewatch.streaming.archive import DedupStream, TopicArchiveStream
 from galewatch.streaming.changes import CHANGE_TYPES, RiskChangeStream
@@ -134,7 +133,8 @@ def stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications for a new or worse hazard, and after that one every six hours."""
-    return _run_on_topic(spark, data_dir, AlertThrottleStream).outbox.read(spark).drop(BATCH_ID)
+    sent = _run_on_topic(spark, data_dir, AlertThrottleStream).standing(spark)
+    return sent.select("message_id", "hazard", "location", "level", "arrived_at", "reason")
 
 
 def stream_expiring_risk_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from a key's start. It is followed by doubling, in a number of joins that grows
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galewatch.functions.hazards import HAZARDS
@@ -25,7 +27,6 @@ from galewatch.operators.messages import parse_messages
 from galewatch.schemas import RISK_FIELDS
 from galewatch.session import cached, discard, materialize, staged
 from galewatch.sources.log import BatchLog
-from galewatch.sources.store import gathered
 from galewatch.streaming.job import StreamJob
 
 KEYS = ["location", "hazard"]
@@ -33,6 +34,7 @@ SENT_SCHEMA = "location string, hazard string, arrived_at timestamp, message_id
 SEVERITIES = range(max(len(hazard.levels) for hazard in HAZARDS) - 1)
 
 _ALERT_FIELDS = ("arrived_at", "message_id", "severity")
+_IDENTITY = [*KEYS, *_ALERT_FIELDS]
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -93,8 +95,12 @@ def notifications(
 
 
 def _per_key(placed: DataFrame, quiet: int) -> DataFrame:
-    """Per key: whether its alerts are ``brief`` or any was ``overtaken``, and what it ``sends`` if they are brief."""
-    alert, last, in_time = F.struct(*_ALERT_FIELDS), F.col("last"), F.col("in_time")
+    """Per key: the number of its ``alerts``, and the ``path`` that settles them.
+
+    It is ``overtaken`` if the first of them, ``since``, does not follow the ``last`` one sent. Otherwise it is
+    ``lasting`` if they span a quiet period, or else ``brief``. Only then does ``sends`` hold the notifications.
+    """
+    alert, last = F.struct(*_ALERT_FIELDS), F.col("last")
 
     def is_due(one: Column, since: Column) -> Column:
         return F.unix_micros(one["arrived_at"]) - F.unix_micros(since["arrived_at"]) >= quiet * 1_000_000
@@ -106,25 +112,39 @@ def _per_key(placed: DataFrame, quiet: int) -> DataFrame:
         entry = F.struct(one.alias("alert"), reason.alias("reason"))
         return F.when(reason.isNull(), sent).otherwise(F.concat(sent, F.array(entry)))
 
-    kind = F.when(in_time, 2 * (F.col("severity") - 1) + is_due(alert, last).eqNullSafe(True).cast("int"))
+    kind = 2 * (F.col("severity") - 1) + is_due(alert, last).eqNullSafe(True).cast("int")
     firsts = (F.min(F.when(F.col("kind") == number, alert)) for number in range(2 * len(SEVERITIES)))
     keys = placed.withColumn("kind", kind).groupBy(*KEYS, "last").agg(
         F.sort_array(F.array_compact(F.array(*firsts))).alias("firsts"),
         F.max(alert).alias("latest"),
-        F.max(~in_time).alias("overtaken"),
+        F.min(F.when(alert <= last, alert)).alias("since"),
+        F.count("*").alias("alerts"),
     )
     nothing = F.array().cast(f"array<struct<alert: {keys.schema['last'].dataType.simpleString()}, reason: string>>")
-    brief = ~is_due(F.col("latest"), F.get("firsts", 0)).eqNullSafe(True)
+    lasting = is_due(F.col("latest"), F.get("firsts", 0))
+    path = F.when(F.col("since").isNotNull(), "overtaken").when(lasting, "lasting").otherwise("brief")
     sends = F.aggregate("firsts", nothing, extended)
-    return keys.select(*KEYS, "overtaken", brief.alias("brief"), sends.alias("sends"))
+    return keys.select(*KEYS, "alerts", "since", path.alias("path"), sends.alias("sends"))
+
+
+def _latest(sent: DataFrame) -> DataFrame:
+    """The last notification per key. What a later batch settled counts, even if it ends earlier."""
+    return latest_rows(sent, KEYS, ["settled_in", "arrived_at", "message_id"])
+
+
+def _newest_revisions(revisions: DataFrame) -> DataFrame:
+    return latest_rows(revisions, _IDENTITY, ["settled_in"])
 
 
 class AlertThrottleStream(StreamJob):
-    """Appends to an outbox the first alert, each escalation, and a reminder after ``quiet`` seconds.
+    """Appends to an ``outbox`` the first alert, each escalation, and a reminder after ``quiet`` seconds.
+
+    Messages count in order of arrival, however they are delivered and cut into batches. If an alert is
+    delivered after a later one was sent, as from a lagging partition, its location and hazard are settled
+    again from that alert on. For that the job keeps the alerts that it ``suppressed``, and reads them only then.
 
-    Messages are taken in order of arrival. An alert that is delivered only after a later one of its
-    location and hazard was sent can no longer take its place, and goes to the table ``overtaken``.
-    While that table is empty, batch boundaries and the order of delivery have changed nothing.
+    The outbox is only appended to, and gets each alert once at most. Where an entry turns out to have had
+    another reason, or none, that goes to ``revisions``. `standing` applies them.
     """
 
     name = "alert_throttle"
@@ -132,35 +152,76 @@ class AlertThrottleStream(StreamJob):
     def __init__(self, folder: str, quiet: int = 6 * HOUR):
         super().__init__(folder)
         self.quiet = quiet
-        schema = "message_id bigint, hazard string, location string, level string, arrived_at timestamp"
-        self.outbox = BatchLog(folder, "outbox", f"{schema}, reason string")
-        self.overtaken = BatchLog(folder, "overtaken", schema)
-        self.last_sent = BatchLog(folder, "last_sent", SENT_SCHEMA, self._latest)
-
-    @staticmethod
-    def _latest(sent: DataFrame) -> DataFrame:
-        return latest_rows(sent, KEYS, ["arrived_at", "message_id"])
+        versioned = f"{SENT_SCHEMA}, settled_in bigint"
+        self.outbox = BatchLog(folder, "outbox", f"{SENT_SCHEMA}, level string, reason string")
+        self.suppressed = BatchLog(folder, "suppressed", SENT_SCHEMA)
+        self.revisions = BatchLog(folder, "revisions", f"{versioned}, new_reason string", _newest_revisions)
+        self.last_sent = BatchLog(folder, "last_sent", versioned, _latest)
+
+    def standing(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The notifications that delivery in order of arrival would have given."""
+        entries = self.outbox.read(spark, before).join(self.revisions.read(spark, before), _IDENTITY, "left")
+        reason = F.when(F.col("settled_in").isNull(), F.col("reason")).otherwise(F.col("new_reason"))
+        return entries.select(*_IDENTITY, "level", reason.alias("reason")).where(F.col("reason").isNotNull())
 
     def transform(self, source: DataFrame) -> DataFrame:
         located = parse_messages(source, RISK_FIELDS).where(F.col("location").isNotNull())
         return per_hazard(with_ranks(located), "location", "arrived_at", "message_id").where("severity > 0")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         with cached(batch):
-            stored = self.last_sent.read(batch.sparkSession, before=batch_id)
+            stored = self.last_sent.read(spark, before=batch_id)
             last_sent = stored.join(batch.select(*KEYS).distinct(), KEYS, "left_semi")
-            alert, seen = F.struct(*_ALERT_FIELDS), Observation()
-            placed = lookup(batch, last_sent.select(*KEYS, alert.alias("last")), KEYS, "left")
-            placed = placed.withColumn("in_time", F.coalesce(alert > F.col("last"), F.lit(True)))
-            counts = F.count_if(~F.col("brief")).alias("lasting"), F.count_if("overtaken").alias("overtaken")
-            keys = staged(_per_key(placed, self.quiet).observe(seen, *counts))
-            sent = keys.where("brief").select(*KEYS, F.inline("sends")).select(*KEYS, "alert.*", "reason")
-            if seen.get.get("lasting"):
-                lasting = (lookup(rows, keys.where("not brief"), KEYS, "left_semi") for rows in (placed, last_sent))
-                alerts, before = map(materialize, lasting)
-                sent = sent.unionByName(notifications(alerts.where("in_time"), before, self.quiet))
-            if seen.get.get("overtaken"):
-                self.overtaken.write_batch(gathered(placed.where("not in_time").select("*", level())), batch_id)
-        self.outbox.write_batch(sent.select("*", level()), batch_id)
-        self.last_sent.write_batch(sent, batch_id)
+            keys, seen = self._sorted_keys(batch, last_sent)
+            sent = keys.where("path = 'brief'").select(*KEYS, F.inline("sends")).select(*KEYS, "alert.*", "reason")
+            if seen.get("lasting"):
+                lasting = keys.where("path = 'lasting'")
+                alerts, before = (materialize(lookup(rows, lasting, KEYS, "left_semi")) for rows in (batch, last_sent))
+                sent = sent.unionByName(notifications(alerts, before, self.quiet))
+            settled = sent.select(_IDENTITY)
+            if seen.get("overtaken_from") is not None:
+                overtaken = keys.where("path = 'overtaken'").select(*KEYS, "since")
+                added, chains = self._settle_again(batch, overtaken, seen["overtaken_from"], batch_id)
+                sent, settled = sent.unionByName(added), settled.union(chains)
+            self.outbox.write_batch(sent.select("*", level()), batch_id)
+            self.last_sent.write_batch(settled.withColumn("settled_in", F.lit(batch_id).cast("bigint")), batch_id)
+            if seen.get("suppressing"):
+                unsent = batch.join(self.outbox.read_batch(spark, batch_id), _IDENTITY, "left_anti")
+                self.suppressed.write_batch(unsent, batch_id)
         discard(keys)
+
+    def _sorted_keys(self, batch: DataFrame, last_sent: DataFrame) -> tuple[DataFrame, dict]:
+        """The stored `_per_key` rows, and which further steps they call for."""
+        alert, seen, path = F.struct(*_ALERT_FIELDS), Observation(), F.col("path")
+        placed = lookup(batch, last_sent.select(*KEYS, alert.alias("last")), KEYS, "left")
+        keys = _per_key(placed, self.quiet).observe(
+            seen,
+            F.count_if(path == "lasting").alias("lasting"),
+            F.count_if((path != "brief") | (F.col("alerts") > F.size("sends"))).alias("suppressing"),
+            F.min(F.unix_micros("since.arrived_at")).alias("overtaken_from"),
+        )
+        return staged(keys), seen.get
+
+    def _settle_again(
+        self, batch: DataFrame, overtaken: DataFrame, earliest: int, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Revise keys from their alert ``since`` on. Returns what the outbox lacks, and the ends of their chains.
+
+        No ``since`` is before the microsecond ``earliest``, so older row groups of suppressed alerts are skipped.
+        """
+        spark, affected = batch.sparkSession, F.struct(*_ALERT_FIELDS) >= F.col("since")
+        outbox, suppressed = (table.read(spark, before=batch_id) for table in (self.outbox, self.suppressed))
+        recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest))
+        known = reduce(DataFrame.union, (rows.select(_IDENTITY) for rows in (batch, outbox, suppressed))).where(recent)
+        alerts = materialize(lookup(known, overtaken, KEYS).where(affected).select(_IDENTITY).distinct())
+        standing = materialize(lookup(self.standing(spark, before=batch_id), overtaken, KEYS))
+        anchors = latest_rows(standing.where(~affected), KEYS, ["arrived_at", "message_id"]).select(_IDENTITY)
+        due = notifications(alerts, anchors, self.quiet)
+
+        appended = outbox.where(recent).select(_IDENTITY)
+        restated = due.join(appended, _IDENTITY, "left_semi").withColumnRenamed("reason", "new_reason")
+        compared = standing.where(affected).join(restated, _IDENTITY, "full")
+        revised = compared.where(~F.col("reason").eqNullSafe(F.col("new_reason")))
+        self.revisions.write_batch(revised.withColumn("settled_in", F.lit(batch_id).cast("bigint")), batch_id)
+        return due.join(appended, _IDENTITY, "left_anti"), anchors.union(due.select(_IDENTITY))

@@ -40,8 +40,9 @@ ANY_ORDER = [
     "stream_frost_after_rain",
     "stream_latest_conditions",
     "stream_silent_locations",
+    "stream_alert_throttle",
 ]
-ARRIVAL_ORDER = ["stream_alert_throttle", "stream_expiring_risk_state"]
+ARRIVAL_ORDER = ["stream_expiring_risk_state"]
 
 
 def forget_last_commit(job) -> None:
@@ -269,13 +270,31 @@ def test_throttling_equals_walking_through_the_alerts(spark, slice_rows):
     assert {reason for _, reason in walked} == {"first", "escalation", "reminder"}
 
 
-def test_an_overtaken_alert_is_reported(spark, tmp_path):
+def test_an_overtaken_alert_takes_its_place(spark, tmp_path):
     job = throttle.AlertThrottleStream(str(tmp_path / "job"))
     windy = partial(message, location="A", humidite=10)
     deliver(spark, job, [{**windy(at(1), vent=90), "message_id": 2}, {**windy(at(3), vent=90), "message_id": 4}])
     deliver(spark, job, [{**windy(at(0), vent=35), "message_id": 1}, {**windy(at(2), vent=35), "message_id": 3}])
-    assert tuples(job.outbox.read(spark), "message_id", "reason") == [(2, "first")]
-    assert tuples(job.overtaken.read(spark), "message_id", "level") == [(1, "modéré")]
+    assert tuples(job.standing(spark), "message_id", "reason") == [(1, "first"), (2, "escalation")]
+    assert tuples(job.outbox.read(spark), "message_id", "reason", "batch_id") == [(1, "first", 1), (2, "first", 0)]
+    assert tuples(job.suppressed.read(spark), "message_id") == [(3,), (4,)]
+
+
+def test_late_alerts_withdraw_and_restore_notifications_without_repeating_any(spark, tmp_path):
+    job = throttle.AlertThrottleStream(str(tmp_path / "job"))
+
+    def standing_after(*gusts: tuple[int, int]) -> dict[int, str]:
+        rows = [{**message(at(hour), location="A", humidite=10, vent=wind), "message_id": hour} for hour, wind in gusts]
+        deliver(spark, job, rows)
+        return dict(tuples(job.standing(spark), "message_id", "reason"))
+
+    assert standing_after((2, 35), (4, 55), (7, 35)) == {2: "first", 4: "escalation"}
+    # The chain now ends before the last entry of the outbox, so the quiet period is over at 9 and not at 10.
+    assert standing_after((3, 90)) == {2: "first", 3: "escalation"}
+    assert standing_after((9, 35)) == {2: "first", 3: "escalation", 9: "reminder"}
+    assert standing_after((1, 90)) == {1: "first", 7: "reminder"}
+    assert standing_after((-3, 90)) == {-3: "first", 3: "reminder", 9: "reminder"}
+    assert sorted(tuples(job.outbox.read(spark), "message_id")) == [(hour,) for hour in (-3, 1, 2, 3, 4, 7, 9)]
 
 
 def test_brief_throttle_batches_follow_the_plain_rule_in_few_jobs(spark, tmp_path):
