@@ -1,13 +1,14 @@
 """Plan sequences from a histogram of lengths, by non-negative least squares (Krell et al., 2021).
 
-A pattern is up to three lengths that fill a sequence exactly. The plan's size depends on the
-capacity alone, not on the number of documents, so it is worked out in one place.
+A pattern is a few lengths that fill a sequence exactly, and its depth is their number. The plan's size
+depends on the capacity alone, not on the number of documents, so it is worked out in one place.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -16,17 +17,27 @@ from galewatch.llm import arrays
 Plan = Counter[tuple[int, ...]]
 PRICINGS = 40
 DESCENT_STEPS = 60
+# In each series, a depth is fitted to what those before it have left. Threes suit most histograms, but can
+# use up the short pieces that long ones need, and where all pieces are short only deeper patterns exist.
+DEPTH_SERIES = ((3, 4, 5, 6), (2,))
 
 
-def exact_patterns(present: np.ndarray) -> np.ndarray:
-    """All patterns of lengths that are ``present``, longest first and padded with zeros."""
-    capacity = len(present) - 1
+def exact_patterns(present: np.ndarray, depth: int = 3) -> np.ndarray:
+    """The patterns of lengths that are ``present``, longest first and padded with zeros to ``depth``.
+
+    Up to a depth of three these are all. Deeper ones repeat three lengths, as in ``a, a, b, c, c``, so that
+    the table does not grow with the depth.
+    """
+    capacity, outer = len(present) - 1, (depth - 1) // 2
+    highs, middles, lows = (outer, depth - 2 * outer, outer) if depth > 2 else (1, 1, 0)
     usable = np.append(True, present[1:])
-    shortest = np.flatnonzero(usable[: capacity // 3 + 1])
-    choices = (capacity - shortest) // 2 - shortest + 1
+    shortest = np.flatnonzero(usable[: capacity // depth + 1 if lows else 1])
+    choices = (capacity - lows * shortest) // (highs + middles) - shortest + 1
     low, middle = np.repeat(shortest, choices), arrays.ranges(shortest, choices)
-    patterns = np.stack([capacity - low - middle, middle, low])
-    return patterns[:, usable[patterns].all(axis=0)].astype(np.int32)
+    high, gap = np.divmod(capacity - lows * low - middles * middle, highs)
+    lengths = np.stack([high, middle, low])
+    exact = lengths[:, usable[lengths].all(axis=0) & (gap == 0)].astype(np.int32)
+    return np.repeat(exact, (highs, middles, lows), axis=0)
 
 
 def _used(patterns: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray:
@@ -97,7 +108,24 @@ def best_fit(histogram: np.ndarray) -> Plan:
     return plan
 
 
+def _candidates(histogram: np.ndarray) -> Iterator[Plan]:
+    """After each fit of `DEPTH_SERIES`, the patterns so far, with the residual packed by `best_fit`."""
+    for depths in DEPTH_SERIES:
+        plan, left = Plan(), histogram
+        for depth in depths:
+            fitted, left = _rounded(*fit_repeats(exact_patterns(left > 0, depth), left), left)
+            plan += fitted
+            yield plan + best_fit(left)
+
+
 def plan_sequences(histogram: np.ndarray) -> Plan:
-    """How often to repeat each pattern so that ``histogram[n]`` pieces of length ``n`` find a place."""
-    plan, left = _rounded(*fit_repeats(exact_patterns(histogram > 0), histogram), histogram)
-    return plan + best_fit(left)
+    """How often to repeat each pattern so that ``histogram[n]`` pieces of length ``n`` find a place.
+
+    The candidate with the fewest sequences is taken. The search ends at one that wastes less than a sequence.
+    """
+    tokens, capacity, plans = int(histogram @ np.arange(len(histogram))), len(histogram) - 1, []
+    for plan in _candidates(histogram):
+        plans.append(plan)
+        if plan.total() * capacity - tokens < capacity:
+            break
+    return min(plans, key=Counter.total)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,6 +31,28 @@ def test_fit_beats_best_fit_where_threes_must_match():
     assert planned <= 1.005 * lengths.sum() / 512 < 0.97 * sum(patterns.best_fit(histogram).values())
 
 
+@pytest.mark.parametrize("depth", [2, 3, 4, 5, 6])
+def test_patterns_are_those_of_their_shape_that_fill_a_sequence(depth):
+    lengths = [30, 21, 15, 12, 9, 8, 7, 6, 5, 3, 2, 0]
+    shape = {2: "ab", 3: "abc", 4: "abbc", 5: "aabcc", 6: "aabbcc"}[depth]
+    shaped = (one for one in combinations_with_replacement(lengths, depth) if len({*zip(shape, one)}) == len({*shape}))
+    found = patterns.exact_patterns(np.isin(np.arange(31), lengths), depth)
+    assert sorted(map(tuple, found.T.tolist())) == sorted(one for one in shaped if sum(one) == 30)
+
+
+@pytest.mark.parametrize(("shortest", "longest"), [(400, 600), (380, 440), (300, 380)])
+def test_deeper_patterns_pack_pieces_of_which_three_never_fill_a_sequence(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest, 200_000)
+    histogram = np.bincount(lengths, minlength=2049)
+    planned = patterns.plan_sequences(histogram).total()
+    assert planned <= 1.02 * lengths.sum() / 2048 < 0.95 * patterns.best_fit(histogram).total()
+
+
+def test_uniform_lengths_need_no_more_sequences_than_best_fit():
+    histogram = np.bincount(np.random.default_rng(0).integers(1, 513, 50_000))
+    assert patterns.plan_sequences(histogram).total() <= patterns.best_fit(histogram).total()
+
+
 def test_fit_reaches_the_least_squares_optimum_over_all_patterns():
     histogram = np.append(0, np.random.default_rng(1).integers(1, 400, 16))
     exact = [one for one in combinations_with_replacement(range(17), 3) if sum(one) == 16]
