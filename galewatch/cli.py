@@ -26,7 +26,7 @@ from galewatch.operators.stations import Period, catalogue_entries
 from galewatch.operators.summary import SummaryRules
 from galewatch.plans import named_queries
 from galewatch.session import build_session, materialize
-from galewatch.sources.archive import ROWS_PER_FILE
+from galewatch.sources.archive import ROWS_PER_FILE, DayArchive
 from galewatch.sources.files import path_exists
 from galewatch.sources.inputs import listed, read_lines, read_path, read_response_files, stream_files
 from galewatch.sources.store import write_table
@@ -288,15 +288,28 @@ def archive(spark: SparkSession, args: Arguments) -> None:
     _run_streams([job], topic_from(args).stream(spark), args)
 
 
-def maintain_archive(spark: SparkSession, args: Arguments) -> None:
-    """Compact an archive, drop its old days, and print the unused paths of earlier runs for you to delete."""
+def _stored_archive(spark: SparkSession, args: Arguments) -> DayArchive:
     messages = message_archive(args.archive)
     if not path_exists(spark, messages.path):
         raise FileNotFoundError(f"there is no archive in {args.archive}")
-    for path in messages.maintain(spark, args.retain_from, args.rows_per_file):
+    return messages
+
+
+def maintain_archive(spark: SparkSession, args: Arguments) -> None:
+    """Compact an archive, drop its old days, and print the unused paths of earlier runs for you to delete."""
+    for path in _stored_archive(spark, args).maintain(spark, args.retain_from, args.rows_per_file):
         print(path)
 
 
+def verify_archive(spark: SparkSession, args: Arguments) -> None:
+    """Hold an archive's merged files against its manifest. Print the damaged ones, and fail if there are any."""
+    damaged = _stored_archive(spark, args).verify(spark, args.first_day, args.last_day)
+    for damage in damaged:
+        print(*damage, sep="\t")
+    if damaged:
+        raise SystemExit(f"galewatch: {sum(damage.rows for damage in damaged)} messages are in damaged files")
+
+
 def republish(spark: SparkSession, args: Arguments) -> None:
     """Publish an archive of observations again."""
     feeds.republish_archive(read_path(spark, args.observations, "observations"), topic_from(args))
@@ -449,6 +462,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(maintain_archive, "--archive")
     sub.add_argument("--retain-from", type=date.fromisoformat, required=True, metavar="DAY", help="first day to keep")
     sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    sub = add(verify_archive, "--archive")
+    sub.add_argument("--first-day", type=date.fromisoformat, default=date.min, metavar="DAY")
+    sub.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DAY")
     add(republish, "--observations", _topic_options)
     sub = add(merge, "--output", _topic_options)
     sub.add_argument("target", choices=MERGE_TARGETS)

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.sources.files import THIS_RUN, create_text, names_in, read_text
+from galewatch.sources.files import THIS_RUN, create_text, names_in, path_exists, read_text
 from galewatch.sources.log import BATCH_ID, BatchLog, Segment
 
-ROWS_PER_FILE = 100_000
+# For messages, files in the order of 100 MB. The manifest has an entry for each.
+ROWS_PER_FILE = 4_000_000
 
 
 class Part(NamedTuple):
@@ -43,6 +44,18 @@ class Manifest:
     parts: list[Part] = field(default_factory=list)
     removed: dict[str, int] = field(default_factory=dict)
 
+    def parts_between(self, first: date, last: date) -> list[Part]:
+        return [part for part in self.parts if first.isoformat() <= part.day <= last.isoformat()]
+
+
+class Damage(NamedTuple):
+    """A merged file that is ``missing``, or ``unreadable`` in whole or part, or whose rows were ``altered``."""
+
+    day: str
+    path: str
+    fault: str
+    rows: int
+
 
 def _by_day(parts: Iterable[Part]) -> dict[str, tuple[int, int]]:
     """Each day's number of rows and their checksum, neither of which depends on how they are divided."""
@@ -77,6 +90,33 @@ class DayArchive(BatchLog):
         rows = self._merged(spark, manifest.parts).union(self._landed(spark, segments, manifest))
         return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
+    def read_days(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """The days from ``first`` to ``last``. The manifest names their merged files, so no others are even listed."""
+        segments, manifest = self._segments(spark), self.manifest(spark)
+        wanted = F.col("day").between(*(F.lit(day.isoformat()).cast("date") for day in (first, last)))
+        landed = self._landed(spark, segments, manifest).where(wanted)
+        return self._merged(spark, manifest.parts_between(first, last)).union(landed)
+
+    def verify(self, spark: SparkSession, first: date = date.min, last: date = date.max) -> list[Damage]:
+        """Read the merged files of some days, and return those that no longer hold the manifest's ``rows``.
+
+        Full files are never opened again by maintenance, so nothing else would notice their loss while the
+        topic can still make up for it. Run it between maintenances, which retire files themselves.
+        """
+        parts = self.manifest(spark).parts_between(first, last)
+        present = {part for part in parts if path_exists(spark, f"{self.path}/{part.path}")}
+        found = {}
+        if present:
+            found = {part.path: part for part in self._read_back(spark, [part.path for part in present], lenient=True)}
+
+        def fault(part: Part) -> str:
+            if part not in present:
+                return "missing"
+            return "altered" if part.path in found and found[part.path].rows >= part.rows else "unreadable"
+
+        damaged = (part for part in parts if found.get(part.path) != part)
+        return [Damage(part.day, f"{self.path}/{part.path}", fault(part), part.rows) for part in damaged]
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Land a batch. One that is replayed after it was merged is there already."""
         through = self.manifest(rows.sparkSession).through
@@ -156,6 +196,13 @@ class DayArchive(BatchLog):
         grouped = rows.groupBy(F.col("day").cast("string"), path)
         return [Part(*row) for row in grouped.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.columns))).collect()]
 
+    def _read_back(self, spark: SparkSession, paths: Sequence[str], lenient: bool = False) -> list[Part]:
+        """The parts as they are stored under some of the archive's ``paths``. Leniently, broken files are skipped."""
+        reader = spark.read.schema(f"{self.schema}, merge string, part int").option("basePath", f"{self.path}/merged")
+        stored = reader.option("ignoreCorruptFiles", lenient).parquet(*(f"{self.path}/{path}" for path in paths))
+        path = F.format_string("merged/merge=%s/day=%s/part=%d", "merge", F.col("day").cast("string"), "part")
+        return self._measure(stored, path)
+
     def _merge(self, rows: DataFrame, expected: dict[str, tuple[int, int]], rows_per_file: int) -> list[Part]:
         """Write the rows as few files per day, a busy day by many tasks, and check what can be read back."""
         spark, folder = rows.sparkSession, THIS_RUN.new(f"{self.path}/merged/merge=run")
@@ -166,9 +213,7 @@ class DayArchive(BatchLog):
         ordered = dealt.repartition(sum(files.values()), "day", "part").sortWithinPartitions("day", "part", *self.order)
         ordered.write.option("maxRecordsPerFile", 0).partitionBy("day", "part").parquet(folder)
 
-        written = spark.read.schema(f"{self.schema}, part int").parquet(folder)
-        place = folder.removeprefix(f"{self.path}/") + "/day=%s/part=%d"
-        parts = self._measure(written, F.format_string(place, F.col("day").cast("string"), "part"))
+        parts = self._read_back(spark, [folder.removeprefix(f"{self.path}/")])
         if _by_day(parts) != expected:
             raise OSError(f"{folder} does not hold the rows that were merged; the archive is left as it was")
         return parts

@@ -109,6 +109,33 @@ def test_a_merge_that_does_not_read_back_is_not_committed(spark, archive, monkey
     assert content(spark, archive) == rows
 
 
+def test_reading_some_days_takes_landed_rows_and_needs_no_file_of_another_day(spark, archive):
+    rows = land(spark, archive, 0, OLD, KEPT, NEWER)
+    archive.maintain(spark, OLD)
+    rows += land(spark, archive, 1, OLD, KEPT)
+    shutil.rmtree(next(Path(archive.path).glob(f"merged/*/day={OLD}")))
+    assert sorted(tuples(archive.read_days(spark, KEPT, NEWER), "id", "day")) == [row for row in rows if row[1] != OLD]
+    assert archive.read_days(spark, date.max, date.max).isEmpty()
+
+
+def test_lost_broken_and_altered_files_are_found(spark, archive):
+    days = [date(2024, 3, day) for day in range(1, 5)]
+    land(spark, archive, 0, *days, *days)
+    assert archive.verify(spark) == []
+    archive.maintain(spark, OLD)
+    assert archive.verify(spark) == []
+
+    lost, broken, altered, sound = sorted(on_disk(archive))
+    for checksum in Path(archive.path).glob("merged/**/.*.crc"):
+        checksum.unlink()
+    shutil.rmtree(lost.parent)
+    broken.write_text("spoilt on purpose")
+    shutil.copy(sound, altered)
+    faults = zip(days, (lost, broken, altered), ("missing", "unreadable", "altered"))
+    assert archive.verify(spark) == [(str(day), str(file.parent), fault, 2) for day, file, fault in faults]
+    assert archive.verify(spark, first=days[-1]) == []
+
+
 def test_of_two_runs_at_once_only_the_first_commits(spark, archive, monkeypatch):
     rows = land(spark, archive, 0, KEPT)
 

@@ -150,6 +150,10 @@ def test_an_archive_is_maintained_by_its_job_or_from_outside(spark, run, tmp_pat
     run("archive --topic @topic_messages --output ~kept --keep-days 36500 --maintain-every 1 --once")
     run("maintain-archive --archive ~kept --retain-from 9000-01-01")
     assert [path.parts[-3] for path in (tmp_path / "kept/archive").rglob("*.parquet")] == ["day=9999-12-31"]
+    run("verify-archive --archive ~kept")
+    next((tmp_path / "kept/archive").rglob("*.parquet")).unlink()
+    with pytest.raises(SystemExit, match="in damaged files"):
+        run("verify-archive --archive ~kept --first-day 9000-01-01")
     with pytest.raises(SystemExit):
         run("maintain-archive --archive ~elsewhere --retain-from 2024-01-01")
 
