@@ -22,7 +22,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DEEPEST_VALUE = 64
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]+|' * DEEPEST_VALUE + "(?!)" + r")*+[\]}]" * DEEPEST_VALUE
+_PLAIN = r'[^"\[\]{}]*'
+_CONTAINER = rf"[\[{{]{_PLAIN}+(?:(?:{_STRING}|" * DEEPEST_VALUE + "(?!)" + rf"){_PLAIN})*+[\]}}]" * DEEPEST_VALUE
 _VALUE = rf"(?>{_STRING}|[-+.\w]+|{_CONTAINER})"
 _COLON = r"\s*:\s*"
 # How Spark writes the values whose spelling it may change, and how such a member is written in JSON.
@@ -115,11 +116,28 @@ def as_written(parsed: Column, text: ColumnOrName, paths: Sequence[str]) -> Colu
     return _using(parsed, restored)
 
 
+def _object_pattern(*names: str) -> str:
+    """Matches an object, with a group for the value of each of the plain ``names``."""
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    wanted = "".join(rf'"{name}"{_COLON}({_VALUE})|' for name in spellings)
+    return rf"^\s*+\{{(?:\s*+(?:{wanted}{_STRING}{_COLON}{_VALUE})\s*+,?+)*+\}}\s*+"
+
+
 def member(text: ColumnOrName, name: str) -> Column:
     """The JSON text of a valid object's last member of a plain ``name``. It is empty if there is none."""
-    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
-    entry = rf'"{spellings}"{_COLON}({_VALUE})|{_STRING}{_COLON}{_VALUE}'
-    return F.regexp_extract(text, rf"^\s*+\{{(?:\s*+(?:{entry})\s*+,?+)*+\}}", 1)
+    return F.regexp_extract(text, _object_pattern(name), 1)
+
+
+def chosen_members(text: ColumnOrName, **readers: Callable[[Column], Column]) -> Column:
+    """A struct of what each reader makes of the `member` of its name, from one pass over ``text``."""
+    # Valid JSON holds no raw NUL, so that can part the values. A text that does not match stays one part.
+    parted = "".join(f"\0${group}" for group in range(1, len(readers) + 1))
+
+    def read(parts: Column) -> Column:
+        return F.struct(*(readers[name](parts[group]).alias(name) for group, name in enumerate(readers, 1)))
+
+    found = F.split(F.regexp_replace(text, _object_pattern(*readers), parted), "\0")
+    return _using(F.concat(found, F.lit([""] * len(readers))), read)
 
 
 def members(text: ColumnOrName) -> Column:

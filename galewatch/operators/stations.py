@@ -31,27 +31,28 @@ def parse_station_responses(responses: DataFrame) -> DataFrame:
     no join is needed. ``lists`` is null if the body has no object ``hourly``, or is nested beyond
     `documents.DEEPEST_VALUE`. Lists are cut out as written, so an odd entry spoils no other.
     """
-    hourly = F.when(documents.is_one_object("body"), documents.member("body", "hourly"))
-    listed = documents.elements(documents.member("body", "stations"))
 
     def station(entry: Column) -> Column:
-        return F.struct(*(documents.as_text(documents.member(entry, name)).alias(name) for name in ("id", "name")))
+        return documents.chosen_members(entry, id=documents.as_text, name=documents.as_text)
 
-    parsed = computed_once(responses, hourly=hourly, newest_first=F.reverse(F.transform(listed, station)))
-    parsed = computed_once(parsed, listed_ids=F.col("newest_first.id"))
+    parts = documents.chosen_members(
+        F.when(documents.is_one_object("body"), F.col("body")),
+        stations=lambda listed: F.reverse(F.transform(documents.elements(listed), station)),
+        hourly=lambda hourly: F.when(hourly.startswith("{"), documents.members(hourly)),
+    )
+    parsed = computed_once(computed_once(responses, parts=parts), listed_ids=F.col("parts.stations.id"))
 
     def station_list(entry: Column) -> Column:
         place = F.coalesce(F.array_position("listed_ids", entry["key"]), F.lit(0)).cast("int")
         return F.struct(
             entry["key"].alias("station_id"),
             (place > 0).alias("known"),
-            F.get("newest_first", place - 1)["name"].alias("name"),
+            F.get("parts.stations", place - 1)["name"].alias("name"),
             entry["value"].alias("readings"),
         )
 
-    entries = F.filter(documents.members("hourly"), lambda entry: entry["key"] != PARAMETERS_ENTRY)
-    lists = F.when(F.col("hourly").startswith("{"), F.transform(entries, station_list))
-    return computed_once(parsed, lists=lists).select(*responses.columns, "lists")
+    entries = F.filter("parts.hourly", lambda entry: entry["key"] != PARAMETERS_ENTRY)
+    return computed_once(parsed, lists=F.transform(entries, station_list)).select(*responses.columns, "lists")
 
 
 def reading_times() -> Column:

@@ -92,6 +92,21 @@ def test_members_and_elements_are_those_of_a_json_library(spark, values, indent)
         assert (json.loads(named) == members["a"]) if "a" in members else named == ""
 
 
+def test_members_chosen_in_one_pass_are_those_cut_out_singly(spark):
+    too_deep, nested, escapes = "[" * 70 + "]" * 70, '[1.50, {"b": 2}]', r'"$1\u0000\\"'
+    expected = {
+        f' {{"b": {escapes}, "x": {{"a": 0}}, "\\u0061" : {nested}}}\n': (nested, escapes),
+        '{"a": 1, "a": null}': ("null", ""),
+        f'{{"a": 1, "b": {too_deep}}}': ("", ""),
+        **dict.fromkeys(["{}", '[{"a": 1}]', '"a"'], ("", "")),
+        None: (None, None),
+    }
+    texts = frame(spark, "text string", [{"text": text} for text in expected])
+    together = documents.chosen_members("text", a=lambda value: value, b=lambda value: value)
+    for cut in (together, F.struct(*(documents.member("text", name) for name in "ab"))):
+        assert {text: tuple(values) for text, values in texts.select("text", cut).collect()} == expected
+
+
 def test_anything_but_one_utf8_object_is_unreadable(spark):
     whole = b'{"location": "A"}'
     values = [None, b"", b"null", b'"A"', b"7", b"[%s]" % whole, whole + b"}", whole + whole, whole + b" x"]
