@@ -3,7 +3,10 @@
 A live batch is shorter than the quiet period. A key can then send only a few of its alerts, the first of each
 severity before and after its quiet period ends, and is settled from one aggregated row.
 
-Only keys whose alerts span more, as when catching up, need chains. What follows a notification depends on
+When catching up, a key's alerts span more. Most keys still have few, which are counted, gathered in one row
+and walked in order.
+
+Only busy keys need chains, which no task has to hold whole. What follows a notification depends on
 that one alone: it is the next alert that is more severe or falls after the quiet period. So every alert's
 successor is found at once, in even slices of the timeline, and the notifications are the chain of successors
 from a key's start. It is followed by doubling, in a number of joins that grows with the logarithm of its length.
@@ -32,8 +35,11 @@ from galewatch.streaming.job import StreamJob
 KEYS = ["location", "hazard"]
 SENT_SCHEMA = "location string, hazard string, arrived_at timestamp, message_id bigint, severity int"
 SEVERITIES = range(max(len(hazard.levels) for hazard in HAZARDS) - 1)
+# The most alerts that are gathered in one row, which then has about 330 KB.
+WALKED_ALERTS = 2**13
 
 _ALERT_FIELDS = ("arrived_at", "message_id", "severity")
+_SENDS = "array<struct<alert: struct<arrived_at: timestamp, message_id: bigint, severity: int>, reason: string>>"
 _IDENTITY = [*KEYS, *_ALERT_FIELDS]
 
 
@@ -41,6 +47,32 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct(*KEYS).alias("key"), F.struct(*_ALERT_FIELDS).alias("alert"))
 
 
+def _is_due(alert: Column, since: Column, quiet: int) -> Column:
+    return F.unix_micros(alert["arrived_at"]) - F.unix_micros(since["arrived_at"]) >= quiet * 1_000_000
+
+
+def _walk(alerts: Column | str, last: Column, quiet: int) -> Column:
+    """The ``alert`` and ``reason`` of each notification in an ordered list that follows the ``last`` one sent."""
+
+    def extended(sent: Column, one: Column) -> Column:
+        before = F.coalesce(F.try_element_at(sent, F.lit(-1))["alert"], last)
+        reason = F.when(before.isNull(), "first").when(one["severity"] > before["severity"], "escalation")
+        reason = reason.when(_is_due(one, before, quiet), "reminder")
+        entry = F.struct(one.alias("alert"), reason.alias("reason"))
+        return F.when(reason.isNull(), sent).otherwise(F.concat(sent, F.array(entry)))
+
+    return F.aggregate(alerts, F.array().cast(_SENDS), extended)
+
+
+def _walked(nodes: DataFrame, quiet: int) -> DataFrame:
+    """The notifications of keys whose alerts have been counted to fit in a row."""
+    old, alert = F.col("old"), F.col("alert")
+    keys = nodes.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.when(~old, alert))).alias("alerts"), F.max(F.when(old, alert)).alias("last")
+    )
+    return keys.select("key.*", F.inline(_walk("alerts", F.col("last"), quiet))).select(*KEYS, "alert.*", "reason")
+
+
 def _successors(nodes: DataFrame, quiet: int, slice_rows: int) -> DataFrame:
     """Each ``alert`` with the ``next`` one to be sent if it was, for those that have one."""
     at = F.unix_micros("alert.arrived_at")
@@ -63,14 +95,8 @@ def _successors(nodes: DataFrame, quiet: int, slice_rows: int) -> DataFrame:
     return offers.where(F.col("next").isNotNull()).groupBy("key", "alert").agg(F.min("next").alias("next"))
 
 
-def notifications(
-    alerts: DataFrame, last_sent: DataFrame, quiet: int, slice_rows: int = series.ROWS_PER_SLICE
-) -> DataFrame:
-    """The alerts to send, each with its ``reason``, given what was last sent before them for each key."""
-    if quiet <= 0:
-        raise ValueError("the quiet period must be positive")
-    known = _nodes(last_sent).withColumn("old", F.lit(True))
-    nodes = _nodes(alerts).withColumn("old", F.lit(False)).unionByName(known)
+def _chained(nodes: DataFrame, quiet: int, slice_rows: int) -> DataFrame:
+    """The notifications of keys with any number of alerts."""
     starts = nodes.groupBy("key").agg(F.min("alert").alias("alert"), F.max("old").alias("old"))
     steps = staged(_successors(nodes, quiet, slice_rows))
 
@@ -94,6 +120,30 @@ def notifications(
     return sent
 
 
+def notifications(
+    alerts: DataFrame,
+    last_sent: DataFrame,
+    quiet: int,
+    slice_rows: int = series.ROWS_PER_SLICE,
+    walked_alerts: int = WALKED_ALERTS,
+) -> DataFrame:
+    """The alerts to send, each with its ``reason``, given what was last sent before them for each key.
+
+    Neither ``slice_rows`` nor ``walked_alerts`` changes the result.
+    """
+    if quiet <= 0:
+        raise ValueError("the quiet period must be positive")
+    known = _nodes(last_sent).withColumn("old", F.lit(True))
+    nodes = _nodes(alerts).withColumn("old", F.lit(False)).unionByName(known)
+    busy = staged(nodes.groupBy("key").count().where(F.col("count") > walked_alerts).select("key"))
+    sent = _walked(lookup(nodes, busy, "key", "left_anti"), quiet)
+    if not busy.isEmpty():
+        sent = sent.union(_chained(lookup(nodes, busy, "key", "left_semi"), quiet, slice_rows))
+    sent = materialize(sent)
+    discard(busy)
+    return sent
+
+
 def _per_key(placed: DataFrame, quiet: int) -> DataFrame:
     """Per key: the number of its ``alerts``, and the ``path`` that settles them.
 
@@ -101,18 +151,7 @@ def _per_key(placed: DataFrame, quiet: int) -> DataFrame:
     ``lasting`` if they span a quiet period, or else ``brief``. Only then does ``sends`` hold the notifications.
     """
     alert, last = F.struct(*_ALERT_FIELDS), F.col("last")
-
-    def is_due(one: Column, since: Column) -> Column:
-        return F.unix_micros(one["arrived_at"]) - F.unix_micros(since["arrived_at"]) >= quiet * 1_000_000
-
-    def extended(sent: Column, one: Column) -> Column:
-        before = F.coalesce(F.try_element_at(sent, F.lit(-1))["alert"], last)
-        reason = F.when(before.isNull(), "first").when(one["severity"] > before["severity"], "escalation")
-        reason = reason.when(is_due(one, before), "reminder")
-        entry = F.struct(one.alias("alert"), reason.alias("reason"))
-        return F.when(reason.isNull(), sent).otherwise(F.concat(sent, F.array(entry)))
-
-    kind = 2 * (F.col("severity") - 1) + is_due(alert, last).eqNullSafe(True).cast("int")
+    kind = 2 * (F.col("severity") - 1) + _is_due(alert, last, quiet).eqNullSafe(True).cast("int")
     firsts = (F.min(F.when(F.col("kind") == number, alert)) for number in range(2 * len(SEVERITIES)))
     keys = placed.withColumn("kind", kind).groupBy(*KEYS, "last").agg(
         F.sort_array(F.array_compact(F.array(*firsts))).alias("firsts"),
@@ -120,11 +159,9 @@ def _per_key(placed: DataFrame, quiet: int) -> DataFrame:
         F.min(F.when(alert <= last, alert)).alias("since"),
         F.count("*").alias("alerts"),
     )
-    nothing = F.array().cast(f"array<struct<alert: {keys.schema['last'].dataType.simpleString()}, reason: string>>")
-    lasting = is_due(F.col("latest"), F.get("firsts", 0))
+    lasting = _is_due(F.col("latest"), F.get("firsts", 0), quiet)
     path = F.when(F.col("since").isNotNull(), "overtaken").when(lasting, "lasting").otherwise("brief")
-    sends = F.aggregate("firsts", nothing, extended)
-    return keys.select(*KEYS, "alerts", "since", path.alias("path"), sends.alias("sends"))
+    return keys.select(*KEYS, "alerts", "since", path.alias("path"), _walk("firsts", last, quiet).alias("sends"))
 
 
 def _latest(sent: DataFrame) -> DataFrame:

@@ -241,8 +241,8 @@ def test_readings_of_unknown_stations_go_to_the_side_output(spark, tmp_path):
     assert tuples(job.table.read(spark), "station_id", "temperature") == [("a", "7,5")]
 
 
-@pytest.mark.parametrize("slice_rows", [16, 4096])
-def test_throttling_equals_walking_through_the_alerts(spark, slice_rows):
+@pytest.mark.parametrize(("slice_rows", "walked_alerts"), [(16, 0), (4096, 0), (16, 100), (16, throttle.WALKED_ALERTS)])
+def test_throttling_equals_walking_through_the_alerts(spark, slice_rows, walked_alerts):
     rng = random.Random(3)
     alerts = [
         {
@@ -265,7 +265,7 @@ def test_throttling_equals_walking_through_the_alerts(spark, slice_rows):
 
     schema = "message_id bigint, location string, hazard string, arrived_at timestamp, severity int"
     last_sent = frame(spark, throttle.SENT_SCHEMA, [earlier])
-    sent = throttle.notifications(frame(spark, schema, alerts), last_sent, 6 * 3600, slice_rows)
+    sent = throttle.notifications(frame(spark, schema, alerts), last_sent, 6 * 3600, slice_rows, walked_alerts)
     assert sorted(tuples(sent, "message_id", "reason")) == sorted(walked)
     assert {reason for _, reason in walked} == {"first", "escalation", "reminder"}
 
