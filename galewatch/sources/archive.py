@@ -4,6 +4,9 @@ Batches land in a `BatchLog`. Maintenance moves what has landed into large files
 days that are past retention. Its only commit is a new manifest, which names the merged files and the last
 batch that they hold. Readers take those files and the later batches, so they see each row once, wherever
 maintenance is cut off. What is no longer in use follows from the manifest too, and goes in a separate step.
+
+The manifest also has each file's number of rows and their checksum. These show a damaged file, and prove
+that what is rebuilt for it from the source is what was lost.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewatch.session import discard, staged
 from galewatch.sources.files import THIS_RUN, create_text, names_in, path_exists, read_text
 from galewatch.sources.log import BATCH_ID, BatchLog, Segment
 
@@ -37,16 +41,21 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """The merged files, which hold all batches ``through`` one, and the rows ``removed`` so far by day."""
+    """The merged files, which hold all batches ``through`` one, and each day's rows ``removed`` or ``lost``."""
 
     version: int = 0
     through: int = -1
     parts: list[Part] = field(default_factory=list)
     removed: dict[str, int] = field(default_factory=dict)
+    lost: dict[str, int] = field(default_factory=dict)
 
     def parts_between(self, first: date, last: date) -> list[Part]:
         return [part for part in self.parts if first.isoformat() <= part.day <= last.isoformat()]
 
+    def successor(self, retired: Iterable[Part], added: Iterable[Part] = (), **changes: object) -> Manifest:
+        parts = sorted(set(self.parts).difference(retired).union(added))
+        return replace(self, version=self.version + 1, parts=parts, **changes)
+
 
 class Damage(NamedTuple):
     """A merged file that is ``missing``, or ``unreadable`` in whole or part, or whose rows were ``altered``."""
@@ -66,6 +75,11 @@ def _by_day(parts: Iterable[Part]) -> dict[str, tuple[int, int]]:
     return totals
 
 
+def _counting(counts: dict[str, int], parts: Iterable[Part]) -> dict[str, int]:
+    """Numbers of rows by day, with those of some parts added."""
+    return dict(Counter(counts) + Counter({day: rows for day, (rows, _) in _by_day(parts).items()}))
+
+
 class DayArchive(BatchLog):
     """Rows with a ``day``. One application may land them while one, itself or another, maintains them.
 
@@ -103,19 +117,47 @@ class DayArchive(BatchLog):
         Full files are never opened again by maintenance, so nothing else would notice their loss while the
         topic can still make up for it. Run it between maintenances, which retire files themselves.
         """
-        parts = self.manifest(spark).parts_between(first, last)
-        present = {part for part in parts if path_exists(spark, f"{self.path}/{part.path}")}
-        found = {}
-        if present:
-            found = {part.path: part for part in self._read_back(spark, [part.path for part in present], lenient=True)}
+        return list(self._damaged(spark, self.manifest(spark).parts_between(first, last)).values())
 
-        def fault(part: Part) -> str:
-            if part not in present:
-                return "missing"
-            return "altered" if part.path in found and found[part.path].rows >= part.rows else "unreadable"
+    def restore(self, source: DataFrame, first: date = date.min, last: date = date.max) -> list[Damage]:
+        """Rebuild the damaged files of some days from the ``source`` rows, and return the damage that is left.
 
-        damaged = (part for part in parts if found.get(part.path) != part)
-        return [Damage(part.day, f"{self.path}/{part.path}", fault(part), part.rows) for part in damaged]
+        A day has lost those of its source rows that are in no sound file and no later batch. They are taken
+        only if their number and checksum are those of the damaged files, so nothing is doubled or changed.
+        A day stays as it is while the source lacks some of it, or has rows of it that are yet to land.
+        Restored rows count as the last merged batch's. Like `compact`, this commits once and deletes nothing.
+        """
+        spark = source.sparkSession
+        old = self.manifest(spark)
+        damaged = self._damaged(spark, old.parts_between(first, last))
+        if not damaged:
+            return []
+        wanted = _by_day(damaged)
+        of_days = F.col("day").cast("string").isin(list(wanted))
+        sound = [part for part in old.parts if part.day in wanted and part not in damaged]
+        held = self._merged(spark, sound).union(self._landed(spark, self._segments(spark), old).where(of_days))
+        offered = source.where(of_days).withColumn(BATCH_ID, F.lit(old.through).cast("bigint"))
+        mark = self._checksum().alias("_checksum")
+        lost = staged(offered.select(*self.columns, mark).join(held.select(mark), "_checksum", "left_anti"))
+
+        whole = {day: total for day, total in _by_day(self._measure(lost, F.lit(""))).items() if total == wanted[day]}
+        if whole:
+            retired = [part for part in damaged if part.day in whole]
+            rebuilt = self._merge(lost, whole, rows_per_file=max(part.rows for part in retired))
+            self._commit(spark, old.successor(retired, rebuilt))
+        discard(lost)
+        return [damage for damage in damaged.values() if damage.day not in whole]
+
+    def write_off(self, spark: SparkSession, first: date = date.min, last: date = date.max) -> list[Damage]:
+        """Give up the damaged files of some days, so that the rest can be read and maintained again.
+
+        Returns them. The manifest counts their rows as ``lost``, and `restore` no longer looks for those.
+        """
+        old = self.manifest(spark)
+        damaged = self._damaged(spark, old.parts_between(first, last))
+        if damaged:
+            self._commit(spark, old.successor(damaged, lost=_counting(old.lost, damaged)))
+        return list(damaged.values())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Land a batch. One that is replayed after it was merged is there already."""
@@ -149,10 +191,8 @@ class DayArchive(BatchLog):
         rows = self._merged(spark, loose).union(landed.where(F.col("day") >= F.lit(first_day).cast("date")))
         merged = self._merge(rows, _by_day([*loose, *fresh]), rows_per_file) if fresh else []
 
-        parts = sorted(set(old.parts).difference(expired, loose).union(merged))
-        removed = Counter(old.removed) + Counter({day: count for day, (count, _) in _by_day(expired).items()})
-        new = Manifest(old.version + 1, segments[-1].last if segments else old.through, parts, dict(removed))
-        create_text(spark, f"{self.path}/_manifests/{new.version:012}.json", json.dumps(asdict(new)))
+        through, removed = segments[-1].last if segments else old.through, _counting(old.removed, expired)
+        self._commit(spark, old.successor([*expired, *loose], merged, through=through, removed=removed))
 
     def report(self, spark: SparkSession, **measures: Column) -> DataFrame:
         """Per day that ever had a row: the rows ``kept`` and ``removed``, further counts, and its ``files``."""
@@ -191,10 +231,17 @@ class DayArchive(BatchLog):
     def _merged(self, spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
         return self._read_folders(spark, f"{self.path}/merged", [f"{self.path}/{part.path}" for part in parts])
 
+    def _commit(self, spark: SparkSession, manifest: Manifest) -> None:
+        create_text(spark, f"{self.path}/_manifests/{manifest.version:012}.json", json.dumps(asdict(manifest)))
+
+    def _checksum(self) -> Column:
+        """Of a row's content. Its batch is left out, since the source does not know that."""
+        return F.xxhash64(*(name for name in self.columns if name != BATCH_ID))
+
     def _measure(self, rows: DataFrame, path: Column) -> list[Part]:
         """The rows as parts, by day and path. Days are text, as one from a broken clock may not suit Python."""
         grouped = rows.groupBy(F.col("day").cast("string"), path)
-        return [Part(*row) for row in grouped.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.columns))).collect()]
+        return [Part(*row) for row in grouped.agg(F.count("*"), F.bit_xor(self._checksum())).collect()]
 
     def _read_back(self, spark: SparkSession, paths: Sequence[str], lenient: bool = False) -> list[Part]:
         """The parts as they are stored under some of the archive's ``paths``. Leniently, broken files are skipped."""
@@ -203,6 +250,20 @@ class DayArchive(BatchLog):
         path = F.format_string("merged/merge=%s/day=%s/part=%d", "merge", F.col("day").cast("string"), "part")
         return self._measure(stored, path)
 
+    def _damaged(self, spark: SparkSession, parts: Sequence[Part]) -> dict[Part, Damage]:
+        present = {part for part in parts if path_exists(spark, f"{self.path}/{part.path}")}
+        found = {}
+        if present:
+            found = {part.path: part for part in self._read_back(spark, [part.path for part in present], lenient=True)}
+
+        def fault(part: Part) -> str:
+            if part not in present:
+                return "missing"
+            return "altered" if part.path in found and found[part.path].rows >= part.rows else "unreadable"
+
+        damaged = (part for part in parts if found.get(part.path) != part)
+        return {part: Damage(part.day, f"{self.path}/{part.path}", fault(part), part.rows) for part in damaged}
+
     def _merge(self, rows: DataFrame, expected: dict[str, tuple[int, int]], rows_per_file: int) -> list[Part]:
         """Write the rows as few files per day, a busy day by many tasks, and check what can be read back."""
         spark, folder = rows.sparkSession, THIS_RUN.new(f"{self.path}/merged/merge=run")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from galewatch.functions.times import utc_day
 from galewatch.operators.joins import lookup
 from galewatch.operators.messages import parse_messages, with_observed_at
 from galewatch.session import cached
-from galewatch.sources.archive import DayArchive
+from galewatch.sources.archive import Damage, DayArchive
 from galewatch.sources.log import BATCH_ID, BatchLog
 from galewatch.sources.store import gathered
 from galewatch.streaming.job import STATE_ON_DISK, StreamJob
@@ -60,6 +60,10 @@ class TopicArchiveStream(StreamJob):
             self.archive.sweep(batch.sparkSession)
             self.archive.compact(batch.sparkSession, datetime.now(timezone.utc).date() - timedelta(self.keep_days))
 
+    def restore(self, messages: DataFrame, first: date = date.min, last: date = date.max) -> list[Damage]:
+        """Rebuild damaged files from the ``messages`` that the topic still holds. See `DayArchive.restore`."""
+        return self.archive.restore(self.transform(messages).where(F.col("reason").isNull()), first, last)
+
 
 class DedupStream(StreamJob):
     """Keeps the earliest message per key, however far apart its retries arrive.

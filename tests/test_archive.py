@@ -136,6 +136,65 @@ def test_lost_broken_and_altered_files_are_found(spark, archive):
     assert archive.verify(spark, first=days[-1]) == []
 
 
+def source_of(spark, rows: list[tuple]):
+    return spark.createDataFrame(rows, "id bigint, day date")
+
+
+def spoil(path: Path) -> None:
+    path.with_name(f".{path.name}.crc").unlink()
+    path.write_text("spoilt on purpose")
+
+
+def test_damaged_files_are_rebuilt_beside_sound_files_and_later_batches(spark, archive):
+    rows = land(spark, archive, 0, *[KEPT] * 30, OLD) + land(spark, archive, 1, *[KEPT] * 30, NEWER)
+    archive.maintain(spark, OLD, rows_per_file=20)
+    lost, broken, *sound = sorted(on_disk(archive))
+    rows += land(spark, archive, 2, KEPT, OLD)
+    shutil.rmtree(lost.parent)
+    spoil(broken)
+
+    assert archive.restore(source_of(spark, rows)) == [] == archive.verify(spark)
+    assert content(spark, archive) == rows and archive.sweep(spark) == []
+    assert set(sound) < on_disk(archive).keys() and sum(on_disk(archive).values()) == len(rows)
+    version = archive.manifest(spark).version
+    assert archive.restore(source_of(spark, rows)) == [] and archive.manifest(spark).version == version
+    rows += land(spark, archive, 3, KEPT)
+    archive.maintain(spark, OLD)
+    assert content(spark, archive) == rows
+
+
+def test_a_day_is_restored_exactly_or_not_at_all_and_can_be_written_off(spark, archive):
+    days = forgotten, changed, ahead, whole = [date(2024, 3, day) for day in range(1, 5)]
+    land(spark, archive, 0, *days, *days)
+    archive.maintain(spark, OLD)
+    for path in on_disk(archive):
+        spoil(path)
+    source = [(0, forgotten), (1, changed), (99, changed), (2, ahead), (6, ahead), (100, ahead), (3, whole), (7, whole)]
+    assert [damage.day for damage in archive.restore(source_of(spark, source))] == list(map(str, days[:3]))
+
+    land(spark, archive, 1, ahead, forgotten)
+    left = archive.restore(source_of(spark, source))
+    assert [damage.day for damage in left] == list(map(str, days[:2])) and archive.write_off(spark) == left
+    archive.maintain(spark, OLD)
+    assert content(spark, archive) == sorted([*source[3:], (101, forgotten)])
+    assert archive.manifest(spark).lost == {str(forgotten): 2, str(changed): 2} and archive.write_off(spark) == []
+
+
+def test_an_interrupted_restore_is_finished_by_the_next(spark, archive, monkeypatch):
+    rows = land(spark, archive, 0, KEPT, KEPT)
+    archive.maintain(spark, KEPT)
+    spoil(*on_disk(archive))
+
+    def dying(*_):
+        raise SystemError("died on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(files, "reveal", dying)
+        archive.restore(source_of(spark, rows))
+    assert archive.restore(source_of(spark, rows)) == [] == archive.sweep(spark)
+    assert content(spark, archive) == rows and list(on_disk(archive).values()) == [2]
+
+
 def test_of_two_runs_at_once_only_the_first_commits(spark, archive, monkeypatch):
     rows = land(spark, archive, 0, KEPT)
 
