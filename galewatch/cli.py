@@ -16,6 +16,7 @@ from galewatch import schemas
 from galewatch.analytics.neighbours import NEIGHBOUR_KM
 from galewatch.functions.hazards import CORRECTED_HAZARDS, HAZARDS, Order
 from galewatch.jobs import backfills, feeds, merges, reconciliation
+from galewatch.jobs.corrections import audit_values
 from galewatch.jobs.end_to_end import alerts_from_feeds
 from galewatch.jobs.replay import replay_quarantine
 from galewatch.jobs.response_index import ResponseIndex
@@ -26,7 +27,7 @@ from galewatch.operators.stations import Period, catalogue_entries
 from galewatch.operators.summary import SummaryRules
 from galewatch.plans import named_queries
 from galewatch.session import build_session, materialize
-from galewatch.sources.archive import ROWS_PER_FILE, DayArchive
+from galewatch.sources.archive import ROWS_PER_FILE, Damage, DayArchive
 from galewatch.sources.files import path_exists
 from galewatch.sources.inputs import listed, read_lines, read_path, read_response_files, stream_files
 from galewatch.sources.store import write_table
@@ -262,17 +263,21 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> None:
-    """Audit an archive of observations against the flat export, and with --topic publish what is missing."""
+    """Audit an archive of observations against the flat export, and with --topic publish what it lacks."""
     directory = read_path(spark, args.directory, "station_directory")
-    audit = reconciliation.reconcile(
+    inputs = (
         read_path(spark, args.readings, "station_readings"),
         directory,
         _wanted_stations(spark, args),
         read_path(spark, args.observations, "observations"),
-        args.output,
     )
+    lacking = reconciliation.reconcile(*inputs, args.output).reload
+    if args.periods:
+        write_table(reconciliation.missed_periods(*inputs), args.output, "periods")
+    if args.values:
+        lacking = lacking.unionByName(audit_values(*inputs, args.output).corrections)
     if args.topic:
-        reconciliation.publish_missing(audit, directory, topic_from(args), args.output)
+        reconciliation.publish_readings(lacking, directory, topic_from(args), args.output)
 
 
 def screen(spark: SparkSession, args: Arguments) -> None:
@@ -301,15 +306,27 @@ def maintain_archive(spark: SparkSession, args: Arguments) -> None:
         print(path)
 
 
-def verify_archive(spark: SparkSession, args: Arguments) -> None:
-    """Hold an archive's merged files against its manifest. Print the damaged ones, and fail if there are any."""
-    damaged = _stored_archive(spark, args).verify(spark, args.first_day, args.last_day)
+def _report_damage(damaged: Sequence[Damage], fail: bool = True) -> None:
     for damage in damaged:
         print(*damage, sep="\t")
-    if damaged:
+    if damaged and fail:
         raise SystemExit(f"galewatch: {sum(damage.rows for damage in damaged)} messages are in damaged files")
 
 
+def verify_archive(spark: SparkSession, args: Arguments) -> None:
+    """Hold an archive's merged files against its manifest. Print the damaged ones, and fail if there are any."""
+    _report_damage(_stored_archive(spark, args).verify(spark, args.first_day, args.last_day))
+
+
+def restore_archive(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild an archive's damaged files from the topic. Print those that cannot be, and fail or write them off."""
+    stored, days = _stored_archive(spark, args), (args.first_day, args.last_day)
+    left = TopicArchiveStream(args.archive).restore(topic_from(args).read(spark), *days)
+    if left and args.write_off:
+        left = stored.write_off(spark, *days)
+    _report_damage(left, fail=not args.write_off)
+
+
 def republish(spark: SparkSession, args: Arguments) -> None:
     """Publish an archive of observations again."""
     feeds.republish_archive(read_path(spark, args.observations, "observations"), topic_from(args))
@@ -412,6 +429,11 @@ def _period_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--end", **_MOMENT, help="excluded")
 
 
+def _day_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--first-day", type=date.fromisoformat, default=date.min, metavar="DAY")
+    parser.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DAY")
+
+
 def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("kind", choices=MODELS)
     parser.add_argument("--directory", metavar="PATH", help="the station directory, needed for temperature")
@@ -454,7 +476,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream, "--output", _topic_options, _stream_options).add_argument("job", choices=TOPIC_STREAMS)
     add(validate, "--output", _topic_options)
     add(replay, "--quarantine --directory --output", _topic_options)
-    _topic_options(add(reconcile, "--readings --directory --observations --output", _station_options), required=False)
+    sub = add(reconcile, "--readings --directory --observations --output", _station_options)
+    sub.add_argument("--periods", action="store_true", help="also store each station's missed periods")
+    sub.add_argument("--values", action="store_true", help="also find values that the provider has corrected since")
+    _topic_options(sub, required=False)
     add(screen, "--readings --directory --output")
     sub = add(archive, "--output", _topic_options, _stream_options)
     sub.add_argument("--keep-days", type=int, required=True, help="days of observation to keep before today")
@@ -462,9 +487,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(maintain_archive, "--archive")
     sub.add_argument("--retain-from", type=date.fromisoformat, required=True, metavar="DAY", help="first day to keep")
     sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
-    sub = add(verify_archive, "--archive")
-    sub.add_argument("--first-day", type=date.fromisoformat, default=date.min, metavar="DAY")
-    sub.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DAY")
+    add(verify_archive, "--archive", _day_options)
+    sub = add(restore_archive, "--archive", _day_options, _topic_options)
+    sub.add_argument("--write-off", action="store_true", help="give up the files that cannot be rebuilt, for good")
     add(republish, "--observations", _topic_options)
     sub = add(merge, "--output", _topic_options)
     sub.add_argument("target", choices=MERGE_TARGETS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from galewatch.functions.hazards import FROST, GUST, HEAT
 from galewatch.functions.times import utc_day
-from galewatch.operators import stations
+from galewatch.operators import series, stations
 from galewatch.operators.dedup import latest_readings
 from galewatch.operators.joins import lookup
 from galewatch.operators.messages import placed_in_time, to_messages
@@ -18,6 +18,8 @@ from galewatch.sources.outbox import Outbox
 from galewatch.sources.store import gathered, write_table
 from galewatch.sources.topics import Topic
 
+TIME_KEYS = ["location", "observed_at"]
+
 
 class Audit(NamedTuple):
     """The stored counts per location and day, and the raw readings to load again."""
@@ -37,7 +39,7 @@ def due_readings(readings: DataFrame, audited: DataFrame) -> DataFrame:
     latest = latest_readings(readings, "temperature", "vent_moyen")
     worst = F.greatest(*(hazard.rank(vent=F.col("vent_moyen")) for hazard in (HEAT, FROST, GUST)))
     return lookup(latest, audited, "station_id").select(
-        "location", "observed_at", "reading_id", (worst > 0).alias("hazardous")
+        *TIME_KEYS, "station_id", "reading_id", (worst > 0).alias("hazardous")
     )
 
 
@@ -49,7 +51,8 @@ def compare_times(due: DataFrame, observations: DataFrame, audited: DataFrame) -
     """
     located = lookup(observations, audited.select("location").distinct(), "location", "left_semi")
     archived = placed_in_time(located).select("location", "observed_at", F.lit(False).alias("hazardous"))
-    sides = due.drop("reading_id").withColumn("due", F.lit(True)).unionByName(archived.withColumn("due", F.lit(False)))
+    expected = due.select(archived.columns).withColumn("due", F.lit(True))
+    sides = expected.unionByName(archived.withColumn("due", F.lit(False)))
     return sides.groupBy("location", "observed_at").agg(
         F.max("due").alias("due"), F.max(~F.col("due")).alias("archived"), F.max("hazardous").alias("hazardous")
     )
@@ -74,7 +77,7 @@ def reconcile(
         F.count_if(~F.col("due")).alias("unexpected"),
         F.count_if(missing & F.col("hazardous")).alias("missed_hazards"),
     )
-    lost = due.join(times.where(missing), ["location", "observed_at"], "left_semi")
+    lost = due.join(times.where(missing), TIME_KEYS, "left_semi")
     reload = gathered(readings.join(lost, "reading_id", "left_semi"))
     audit = Audit(write_table(days, folder, "days"), write_table(reload, folder, "reload"))
     for step in (audited, due, times):
@@ -82,7 +85,28 @@ def reconcile(
     return audit
 
 
-def publish_missing(audit: Audit, directory: DataFrame, topic: Topic, folder: str) -> None:
-    """Load the missing readings again. None is published twice, even if the archive lags behind the topic."""
-    observations = stations.station_observations(stations.with_station_name(audit.reload, directory))
+def missed_periods(readings: DataFrame, directory: DataFrame, wanted: DataFrame, observations: DataFrame) -> DataFrame:
+    """The outages of the feed: per station, each stretch of consecutive readings that all missed the archive.
+
+    A period runs from ``first_at`` to ``last_at``, both included, and is what to ask the provider for again. It
+    is ``hazardous`` if one of its ``readings`` would have alerted. Only an archived reading ends a period;
+    a pause of the station itself does not. What counts as archived is as in `reconcile`.
+    """
+    audited = staged(audited_stations(directory, wanted))
+    due = staged(due_readings(readings, audited))
+    times = compare_times(due, observations, audited).select(*TIME_KEYS, "archived")
+    loss = F.when(F.col("archived"), 0).when(F.col("hazardous"), 2).otherwise(1)
+    marked = lookup(due, times, TIME_KEYS).select("station_id", "observed_at", loss.alias("loss"))
+    return series.runs(marked, "station_id", ["loss"], kind=lambda value: value > 0, keep=F.col("highest") > 0).select(
+        "station_id",
+        F.col("started_at").alias("first_at"),
+        F.col("ended_at").alias("last_at"),
+        F.col("length").alias("readings"),
+        (F.col("highest") == 2).alias("hazardous"),
+    )
+
+
+def publish_readings(readings: DataFrame, directory: DataFrame, topic: Topic, folder: str) -> None:
+    """Name, clean and publish raw readings. None goes out twice, even if the archive lags behind the topic."""
+    observations = stations.station_observations(stations.with_station_name(readings, directory))
     Outbox(folder, "reloaded", topic).publish_new(to_messages(observations, "reading_id"))

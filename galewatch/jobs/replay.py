@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from galewatch.analytics.quality import OK, with_verdict
 from galewatch.functions.documents import as_text, members, utf8_text
 from galewatch.functions.measures import plain_decimal
+from galewatch.functions.times import utc_day
 from galewatch.jobs.backfills import quarantine_table
 from galewatch.operators.columns import computed_once
-from galewatch.operators.messages import parse_messages, to_messages
+from galewatch.operators.labels import level, per_hazard, with_ranks
+from galewatch.operators.messages import parse_messages, placed_in_time, to_messages
 from galewatch.operators.stations import with_station_name
-from galewatch.schemas import FLOAT_FIELDS, OBSERVATION_FIELDS
+from galewatch.schemas import FLOAT_FIELDS, OBSERVATION_FIELDS, RISK_FIELDS
 from galewatch.sources.outbox import Outbox
 from galewatch.sources.store import write_table
 from galewatch.sources.topics import Topic
@@ -72,3 +74,22 @@ def replay_quarantine(quarantine: DataFrame, directory: DataFrame, topic: Topic,
     Outbox(folder, "replayed", topic).publish_new(to_messages(repairs.where(sound), "message_id"))
     quarantine_table(folder).replace(repairs.where(~sound))
     return repairs
+
+
+def recovered_risks(accepted: DataFrame, replayed: DataFrame) -> DataFrame:
+    """What the quarantine had hidden: each location, day and hazard that ``replayed`` observations make worse.
+
+    ``old_level`` is the most severe one among the observations ``accepted`` at once, or null if the day had none.
+    ``new_level`` is that of the replayed ones, and always alerts. ``alerting`` counts those that show the hazard.
+    """
+    late, severity = F.col("late"), F.col("severity")
+    sides = accepted.select(*RISK_FIELDS, F.lit(False).alias("late")).union(replayed.select(*RISK_FIELDS, F.lit(True)))
+    ranked = with_ranks(placed_in_time(sides)).withColumn("day", utc_day("observed_at"))
+    days = per_hazard(ranked, "location", "day", "late").groupBy("location", "day", "hazard").agg(
+        F.max(F.when(~late, severity)).alias("old"),
+        F.max(F.when(late, severity)).alias("new"),
+        F.count_if(late & (severity > 0)).alias("alerting"),
+    )
+    levels = (level(severity=side).alias(f"{side}_level") for side in ("old", "new"))
+    raised = days.where(F.col("new") > F.coalesce("old", F.lit(0)))
+    return raised.select("location", "day", "hazard", *levels, "alerting")

@@ -62,7 +62,7 @@ def per_hazard(ranked: DataFrame, *keep: str, hazards: Sequence[Hazard] = HAZARD
     return ranked.select(*keep, rows_of(*records))
 
 
-def level(hazards: Sequence[Hazard] = HAZARDS) -> Column:
+def level(hazards: Sequence[Hazard] = HAZARDS, severity: str = "severity") -> Column:
     """The label, named ``level``, for the ``hazard`` and ``severity`` of `per_hazard`."""
-    labels = [F.when(F.col("hazard") == hazard.name, hazard.label("severity")) for hazard in hazards]
+    labels = [F.when(F.col("hazard") == hazard.name, hazard.label(severity)) for hazard in hazards]
     return F.coalesce(*labels).alias("level")

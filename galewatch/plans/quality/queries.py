@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from galewatch.analytics import neighbours, quality, sensors
 from galewatch.jobs.backfills import quarantine_table, validate_messages
-from galewatch.jobs.reconciliation import reconcile
-from galewatch.jobs.replay import replay_quarantine
+from galewatch.jobs.corrections import audit_values
+from galewatch.jobs.reconciliation import missed_periods, reconcile
+from galewatch.jobs.replay import recovered_risks, replay_quarantine
 from galewatch.jobs.screening import screen_temperatures
 from galewatch.operators.spatial import Neighbourhoods, Places
 from galewatch.operators.stations import catalogue_entries
@@ -94,13 +95,35 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.select("message_id", "rejected_as", "verdict", *fields)
 
 
-def station_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location and day, the catalogued readings that never reached the archive, and their hazards."""
+def quarantine_recovered_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the topic, replay its quarantine, and list the daily levels that the published repairs raise."""
+    folder = run_folder(spark, "recovered_risks")
+    topic, directory = FolderTopic(f"{folder}/topic"), read_table(spark, data_dir, "station_directory")
+    stored = validate_messages(read_table(spark, data_dir, "topic_messages"), f"{folder}/validation")
+    repairs = replay_quarantine(stored.set_aside, directory, topic, f"{folder}/replay")
+    return recovered_risks(stored.accepted, repairs.where(F.col("verdict") == quality.OK))
+
+
+def _audit_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     readings, directory, catalogue, observations = read_tables(
         spark, data_dir, "station_readings", "station_directory", "station_catalogue", "observations"
     )
-    folder = run_folder(spark, "reconciliation")
-    return reconcile(readings, directory, catalogue_entries(catalogue), observations, folder).days
+    return readings, directory, catalogue_entries(catalogue), observations
+
+
+def station_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day, the catalogued readings that never reached the archive, and their hazards."""
+    return reconcile(*_audit_inputs(spark, data_dir), run_folder(spark, "reconciliation")).days
+
+
+def station_missed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of a station's readings that missed the archive, as a period to request again."""
+    return missed_periods(*_audit_inputs(spark, data_dir))
+
+
+def station_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived temperatures and winds that differ from the export, and whether that hides or overstates a hazard."""
+    return audit_values(*_audit_inputs(spark, data_dir), run_folder(spark, "value_audit")).mismatches
 
 
 def station_screened_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

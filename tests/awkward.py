@@ -10,7 +10,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.builders import at, station, text
+from tests.builders import at, message, station, text
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -202,11 +202,34 @@ def _city_responses(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _archived_readings(readings: list[dict]) -> list[dict]:
+    """Some loads of the busy station as the archive holds them, now and then with other measures."""
+    rng, rows = random.Random(5), []
+    for obs_id, one in enumerate(readings, 10_000):
+        if one["station_id"] == "A1" and rng.random() < 0.4:
+            temperature, wind = (
+                next((value for value in values if str(value) == one[name]), rng.choice(values))
+                for name, values in (("temperature", TEMPERATURES), ("vent_moyen", WINDS))
+            )
+            fields = {"location": "Twin", "timestamp": one["dh_utc"], "temperature": temperature, "vent": wind}
+            rows.append({"obs_id": obs_id, "arrived_at": one["loaded_at"], **fields})
+    return rows
+
+
+def _raw_messages(readings: list[dict]) -> list[dict]:
+    """Some readings as they are sent while their station is unknown."""
+    fields = ("dh_utc", "temperature", "vent_moyen", "humidite")
+    return [
+        message(one["loaded_at"], id_station=one["station_id"], **{name: one[name] for name in fields})
+        for one in readings[::40]
+    ]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     lines = ["stations[]=A1&", "\tstations[]=A1\r\n", "stations[]=01&", "stations[]=B&", "stations[]=X9&"]
     lines += ["stations[]=Z&", "# stations[]=C&", "stations[]=&", "stations[]=a1&&", "stations[]=é&", "", None]
-    return {
+    tables = {
         "observations": _observations(rng),
         "topic_messages": _messages(rng),
         "station_readings": _readings(rng),
@@ -217,3 +240,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "city_watchlist": [{"city": city} for city in [BUSY, BUSY, None, "", "Île", "Never polled"]],
         "risk_bands": BANDS,
     }
+    tables["observations"] += _archived_readings(tables["station_readings"])
+    tables["topic_messages"] += _raw_messages(tables["station_readings"])
+    return tables

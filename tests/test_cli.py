@@ -141,9 +141,13 @@ def test_quarantined_and_missing_readings_are_published_once(spark, run, tmp_pat
     counts = []
     for _ in range(2):
         run("replay --quarantine ~checked --directory @station_directory --topic ~topic --output ~replay")
-        run(f"reconcile {stations} --observations @observations --topic ~topic --output ~audit")
+        run(f"reconcile {stations} --observations @observations --periods --values --topic ~topic --output ~audit")
         counts.append(FolderTopic(str(tmp_path / "topic")).read(spark).count())
     assert 0 < counts[0] == counts[1]
+    published = set(tuples(FolderTopic(str(tmp_path / "topic")).read(spark), "source_id"))
+    for table in ("reload", "corrections"):
+        assert set() < set(tuples(spark.read.parquet(str(tmp_path / "audit" / table)), "reading_id")) < published
+    assert not spark.read.parquet(str(tmp_path / "audit/periods")).isEmpty()
 
 
 def test_an_archive_is_maintained_by_its_job_or_from_outside(spark, run, tmp_path):
@@ -154,6 +158,14 @@ def test_an_archive_is_maintained_by_its_job_or_from_outside(spark, run, tmp_pat
     next((tmp_path / "kept/archive").rglob("*.parquet")).unlink()
     with pytest.raises(SystemExit, match="in damaged files"):
         run("verify-archive --archive ~kept --first-day 9000-01-01")
+    (tmp_path / "expired").mkdir()
+    with pytest.raises(SystemExit, match="in damaged files"):
+        run("restore-archive --archive ~kept --topic ~expired")
+    run("restore-archive --archive ~kept --topic @topic_messages")
+    run("verify-archive --archive ~kept")
+    next((tmp_path / "kept/archive").rglob("*.parquet")).unlink()
+    run("restore-archive --archive ~kept --topic ~expired --write-off")
+    run("verify-archive --archive ~kept")
     with pytest.raises(SystemExit):
         run("maintain-archive --archive ~elsewhere --retain-from 2024-01-01")
 

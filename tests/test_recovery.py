@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from datetime import date
 
@@ -10,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from galewatch.jobs import backfills, feeds, reconciliation
-from galewatch.jobs.replay import repair_messages, replay_quarantine
+from galewatch.jobs.corrections import audit_values
+from galewatch.jobs.replay import recovered_risks, repair_messages, replay_quarantine
 from galewatch.jobs.response_index import ResponseIndex
 from galewatch.jobs.screening import screen_temperatures
 from galewatch.operators.messages import parse_messages, to_messages
@@ -82,6 +84,20 @@ def test_a_repeated_replay_publishes_only_what_is_new(spark, topic, tmp_path):
     assert tuples(topic.read(spark), "source_id") == [(1,), (2,), (4,)]
 
 
+def test_replayed_hazards_count_only_where_they_raise_a_day(spark, topic, tmp_path):
+    sound, next_day = {**SOUND, "location": "Col", "temperature": -1, "vent": 90}, text(at(36))
+    mild = {**RAW, "temperature": "-1", "vent_moyen": "0", "humidite": "10"}
+    payloads = [sound, RAW, mild, {**mild, "dh_utc": next_day}, {**RAW, "temperature": "99"}]
+    messages = frame(spark, "topic_messages", [message(**payload) for payload in payloads])
+    stored = backfills.validate_messages(messages, str(tmp_path))
+    replay_quarantine(stored.set_aside, directory_of(spark, ("A", "Col")), topic, str(tmp_path / "replay"))
+    assert tuples(recovered_risks(stored.accepted, parse_messages(topic.read(spark)))) == [
+        ("Col", date(2024, 3, 1), "gel", "léger", "sévère", 2),
+        ("Col", date(2024, 3, 1), "humidite", "modéré", "élevé", 1),
+        ("Col", date(2024, 3, 2), "gel", None, "léger", 1),
+    ]
+
+
 @pytest.mark.parametrize("delivered", [False, True])
 def test_a_replay_that_dies_around_its_delivery_is_finished_once(spark, topic, tmp_path, delivered):
     class Dying:
@@ -137,13 +153,61 @@ def test_reconciliation_finds_what_a_reload_then_makes_good(spark, topic, tmp_pa
     assert tuples(audit.reload) == tuples(inputs[0].where("reading_id in (2, 3, 5)"))
 
     for _ in range(2):
-        reconciliation.publish_missing(audit, directory, topic, str(tmp_path))
+        reconciliation.publish_readings(audit.reload, directory, topic, str(tmp_path))
     reloaded = parse_messages(topic.read(spark)).select("location", "timestamp")
     assert reloaded.count() == 3
     again = reconciliation.reconcile(*inputs, observations.select(reloaded.columns).union(reloaded), str(tmp_path))
     assert tuples(again.days, "missing") == [(0,), (0,)] and again.reload.isEmpty()
 
 
+def test_missed_periods_cross_days_and_end_at_an_archived_reading(spark):
+    series = {"A": {1: 5, 2: 5, 3: -9, 22: 5, 23: -1, 24: 5, 90: 5, 91: 5, 92: None}, "B": {2: 5, 3: 5, 4: 41}}
+    rows = [reading(name, at(hour), temperature=t) for name, hours in series.items() for hour, t in hours.items()]
+    rows.append({**reading("B", at(4), temperature=5), "loaded_at": at(9)})
+    observations = frame(spark, "observations", [{"location": "Twin", "timestamp": text(at(h))} for h in (3, 50, 91)])
+    directory, wanted = directory_of(spark, ("A", "Twin"), ("B", "Twin")), listed(spark, "station_id", ["A", "B"])
+    periods = reconciliation.missed_periods(frame(spark, "station_readings", rows), directory, wanted, observations)
+    assert sorted(tuples(periods)) == [
+        ("A", at(1), at(2), 2, False),
+        ("A", at(22), at(90), 4, True),
+        ("A", at(92), at(92), 1, False),
+        ("B", at(2), at(2), 1, False),
+        ("B", at(4), at(4), 1, False),
+    ]
+
+
+def test_only_superseded_values_are_corrected_and_each_once(spark, topic, tmp_path):
+    loads = [
+        ("A", 1, 5, None), ("A", 1, -6, None),
+        ("A", 2, 41, 10), ("A", 2, 14, 55),
+        ("A", 3, 7, 10),
+        ("A", 4, 1, 10), ("A", 4, 2.1, "n/a"),
+        ("A", 5, 8, 10), ("B", 5, 9, 10),
+        ("A", 6, "-0.0", 10),
+    ]
+    rows = [reading(name, at(hour), temperature=t, vent_moyen=wind) for name, hour, t, wind in loads]
+    held = [(1, 5, None), (2, 41, 10), (3, 8, 10), (4, 1, 10), (4, 2.1, math.nan), (5, 8, 10), (6, 0, 10), (7, 1, 1)]
+    archived = [{"timestamp": text(at(hour)), "temperature": t, "vent": wind} for hour, t, wind in held]
+    archived.append({"timestamp": text(at(6)), "temperature": 30, "description": "clear sky"})
+    observations = frame(spark, "observations", [{"location": "Twin", "arrived_at": START, **row} for row in archived])
+    directory = directory_of(spark, ("A", "Twin"), ("B", "Twin"))
+    inputs = frame(spark, "station_readings", rows), directory, listed(spark, "station_id", ["A", "B"])
+
+    audit = audit_values(*inputs, observations, str(tmp_path))
+    assert sorted(tuples(audit.mismatches.drop("location"))) == [
+        (at(1), 0, 1, -6, None, 5, None, True, True, False),
+        (at(2), 1, 3, 14, 55, 41, 10, True, True, True),
+        (at(3), 2, 4, 7, 10, 8, 10, False, False, False),
+    ]
+    for _ in range(2):
+        reconciliation.publish_readings(audit.corrections, directory, topic, str(tmp_path))
+    assert tuples(topic.read(spark), "source_id") == [(1,), (3,)]
+
+    corrected = parse_messages(topic.read(spark)).withColumnRenamed("message_id", "obs_id")
+    again = audit_values(*inputs, observations.union(corrected.select(observations.columns)), str(tmp_path))
+    assert tuples(again.mismatches, "reading_id") == [(4,)] and again.corrections.isEmpty()
+
+
 def test_screening_lowers_or_removes_alerts_and_accounts_for_every_reading(spark, tmp_path):
     series = {
         "spiky": {0: 28, 1: 45, 2: 28, 3: 99.9, 4: 20},
