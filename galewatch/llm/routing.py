@@ -2,11 +2,12 @@
 
 With a list for every sender and receiver, lists would shrink to single values as the groups multiply. So a
 sender addresses a bounded number of ranges of receivers, and relays narrow the ranges. A relay takes one range
-from that many senders, which is about as much as one of them sends.
+from as many senders as there are ranges, which is about as much as one of them sends.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,11 +29,22 @@ class Routes:
     groups: int
     fan_out: int = 1024
 
+    @property
+    def branches(self) -> int:
+        """Into how many ranges every step splits: the fewest that reach all groups in the fewest steps.
+
+        With ``fan_out`` itself, the first step could have just two ranges, and a few relays would get everything.
+        """
+        steps = 1
+        while self.fan_out**steps < self.groups:
+            steps += 1
+        return bisect_left(range(self.fan_out + 1), self.groups, key=lambda branches: branches**steps)
+
     @property
     def first_width(self) -> int:
-        width = 1
-        while width * self.fan_out < self.groups:
-            width *= self.fan_out
+        width, branches = 1, self.branches
+        while width * branches < self.groups:
+            width *= branches
         return width
 
     def addressed(self, origin: int, receivers: np.ndarray, **values: np.ndarray) -> pa.Table:
@@ -43,8 +55,8 @@ class Routes:
         """The `addressed` rows, grouped by the receiver, which is then their ``target``."""
         width = self.first_width
         while width > 1:
-            width //= self.fan_out
-            relays = rows.withColumn("origin", F.call_function("div", F.col("origin"), F.lit(self.fan_out)))
+            width //= self.branches
+            relays = rows.withColumn("origin", F.call_function("div", F.col("origin"), F.lit(self.branches)))
             rows = self.grouped(relays, "target", "origin").applyInArrow(_relay(width), rows.schema)
         return self.grouped(rows.drop("origin", "receivers"), "target")
 

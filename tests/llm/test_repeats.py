@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from galewatch.llm import anchors, bwt, queries, repeats
+from galewatch.llm import anchors, bwt, queries, repeats, routing
 from galewatch.llm.arrays import Texts
 from galewatch.llm.routing import Routes
 from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
@@ -92,6 +93,26 @@ def test_lists_per_sender_do_not_grow_with_the_receivers():
     assert len(Routes(25_000_000).addressed(0, receivers, keys=receivers)) <= Routes.fan_out
 
 
+@pytest.mark.parametrize(("groups", "fan_out"), [(36, 32), (70, 8)])
+def test_a_relay_gets_about_as_much_as_one_sender_sends(spark, monkeypatch, groups, fan_out):
+    relay = routing._relay
+
+    def watched(width):
+        narrowed = relay(width)
+
+        def within_its_share(rows):
+            assert len(rows["receivers"].combine_chunks().flatten()) <= 2 * groups
+            return narrowed(rows)
+
+        return within_its_share
+
+    monkeypatch.setattr(routing, "_relay", watched)
+    routes, everyone = Routes(groups, fan_out), np.arange(groups)
+    sent = pa.concat_tables(routes.addressed(one, everyone, keys=one * groups + everyone) for one in range(groups))
+    got = routes.delivered(spark.createDataFrame(sent)).agg(F.sort_array(F.flatten(F.collect_list("keys"))))
+    assert dict(got.collect()) == {one: (everyone * groups + one).tolist() for one in range(groups)}
+
+
 def test_a_very_long_run_of_one_letter_stays_within_its_memory_bound():
     size = 8 << 20
     block = pa.table({"block": [0], "doc_id": [1], "text": [b"a" * size], "rest": [0]})
