@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.analytics.neighbours import nearest_neighbours
-from galewatch.functions.times import HOUR, utc_day
+from galewatch.functions.times import HOUR
 from galewatch.operators import series
+from galewatch.operators.columns import computed_once
 from galewatch.operators.dedup import station_temperatures
-from galewatch.operators.joins import lookup
+from galewatch.operators.joins import lookup, shuffled
 from galewatch.operators.spatial import Places, placed_stations
 from galewatch.operators.stations import of_stations
-from galewatch.session import materialize
+from galewatch.session import staged
 
 MIN_SHARED_HOURS = 3
 MIN_WITNESSES = 2
@@ -21,26 +22,36 @@ LONGEST_GAP = 6 * HOUR
 OFFSET_OVER_NOISE = 6
 
 
+def _middle(ordered: Column) -> Column:
+    """The median of a sorted list."""
+    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - back, 1)) for back in (1, 0))
+    return (lower + upper) / 2
+
+
 def daily_departures(readings: DataFrame, directory: DataFrame, neighbours: int, learning_days: int) -> DataFrame:
     """By how much each station reads warmer than its neighbours lead one to expect, per day.
 
     The normal difference to each of the nearest reporting stations, which absorbs elevation and
     siting, is learnt from the pair's first days. Readings at any minute are put on an hourly grid.
     The median over a day keeps out spikes, and that over neighbours their own faults. Two neighbours
-    count only as far as they agree.
+    count only as far as they agree. Neighbours meet a day at a time, not hour by hour.
     """
-    grid = series.on_hourly_grid(station_temperatures(readings), "station_id", "temperature", LONGEST_GAP)
-    hourly = materialize(grid.select("station_id", F.col("hour").alias("observed_at"), "temperature"))
-    reporting = hourly.groupBy("station_id").count().where(F.col("count") >= MIN_SHARED_HOURS * learning_days)
+    days = staged(series.hourly_days(station_temperatures(readings), "station_id", "temperature", LONGEST_GAP))
+    counted = days.groupBy("station_id").agg(F.sum(F.size(F.array_compact("temperature"))).alias("count"))
+    reporting = counted.where(F.col("count") >= MIN_SHARED_HOURS * learning_days)
     pairs = nearest_neighbours(Places.of_stations(of_stations(directory, reporting)), neighbours)
-    theirs = hourly.withColumnsRenamed({"station_id": "neighbour_id", "temperature": "theirs"})
-    asked = lookup(hourly, pairs.select("station_id", "neighbour_id"), "station_id")
-    gap = F.col("temperature") - F.col("theirs")
+    theirs = days.withColumnsRenamed({"station_id": "neighbour_id", "temperature": "theirs"})
+    asked = lookup(shuffled(days), pairs.select("station_id", "neighbour_id"), "station_id")
+    gaps = F.sort_array(F.array_compact(F.zip_with("temperature", "theirs", lambda own, other: own - other)))
     differences = (
-        lookup(asked, theirs, ["neighbour_id", "observed_at"])
-        .groupBy("station_id", "neighbour_id", utc_day("observed_at").alias("day"))
-        .agg(F.median(gap).alias("difference"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= MIN_SHARED_HOURS)
+        computed_once(lookup(asked, shuffled(theirs), ["neighbour_id", "day"]), gaps=gaps)
+        .where(F.size("gaps") >= MIN_SHARED_HOURS)
+        .select(
+            "station_id",
+            "neighbour_id",
+            F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+            _middle(F.col("gaps")).alias("difference"),
+        )
     )
     pair = Window.partitionBy("station_id", "neighbour_id")
     learning = F.row_number().over(pair.orderBy("day")) <= learning_days

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from galewatch.jobs.feeds import sorted_lists
 from galewatch.jobs.merges import on_days
+from galewatch.models import drift
 from galewatch.operators import stations
 from galewatch.operators.messages import parse_messages, placed_in_time
 from galewatch.operators.stations import Period
@@ -17,6 +18,7 @@ from galewatch.operators.summary import alerts, summarize
 from galewatch.plans import named_queries
 from galewatch.schemas import RISK_FIELDS
 from galewatch.sources.inputs import read_table, table_path
+from tests.builders import at, frame, reading, station
 
 QUERIES = named_queries()
 
@@ -31,6 +33,27 @@ def unbroadcast(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def unadaptive(spark):
+    """Like `unbroadcast`, with plans that stay as they are while they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
+def largest_shuffle(rows) -> int:
+    """The most rows that one shuffle carries when ``rows`` are computed in an `unadaptive` session."""
+
+    def most(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = (most(children.apply(place)) for place in range(children.size()))
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -115,3 +138,18 @@ def test_a_busy_station_is_split_when_the_directory_is_too_large_to_broadcast(un
     totals = stations.with_station_name(readings, directory).groupBy("station_id").agg(F.max("name"), F.max("noise"))
     totals.collect()
     assert "SortMergeJoin(skew=true)" in plan(totals)
+
+
+def test_thermometers_are_compared_a_day_at_a_time(unadaptive):
+    """Seven made-up stations. From its second day, the first reads too warm by a tenth of the hour of the day."""
+    names, days = [f"S{number}" for number in range(7)], 10
+    readings = [
+        reading(name, at(hour), temperature=10 + place + (hour % 24 / 10 if place == 0 and hour >= 24 else 0))
+        for place, name in enumerate(names)
+        for hour in range(days * 24 - 1)
+    ]
+    directory = frame(unadaptive, "station_directory", [station(name, 0, n / 10) for n, name in enumerate(names)])
+    departures = drift.daily_departures(frame(unadaptive, "station_readings", readings), directory, 6, 1)
+    assert 0 < largest_shuffle(departures) <= len(names) * 6 * days
+    first = sorted((row.day, row.departure) for row in departures.collect() if row.station_id == "S0")
+    assert [departure for _, departure in first] == pytest.approx([0, *[1.15] * 8, 1.1])
