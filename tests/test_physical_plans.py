@@ -8,15 +8,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from galewatch.analytics import neighbours
 from galewatch.jobs.feeds import sorted_lists
 from galewatch.jobs.merges import on_days
 from galewatch.models import drift
 from galewatch.operators import stations
 from galewatch.operators.messages import parse_messages, placed_in_time
+from galewatch.operators.spatial import Neighbourhoods, Places
 from galewatch.operators.stations import Period
 from galewatch.operators.summary import alerts, summarize
 from galewatch.plans import named_queries
 from galewatch.schemas import RISK_FIELDS
+from galewatch.session import materialize
 from galewatch.sources.inputs import read_table, table_path
 from tests.builders import at, frame, reading, station
 
@@ -153,3 +156,22 @@ def test_thermometers_are_compared_a_day_at_a_time(unadaptive):
     assert 0 < largest_shuffle(departures) <= len(names) * 6 * days
     first = sorted((row.day, row.departure) for row in departures.collect() if row.station_id == "S0")
     assert [departure for _, departure in first] == pytest.approx([0, *[1.15] * 8, 1.1])
+
+
+def test_no_hop_of_a_spread_broadcasts(spark, monkeypatch):
+    """Three made-up stations stand 22 km apart in a row, and only the first reports."""
+    plans = []
+
+    def recorded(rows):
+        ring = materialize(rows)
+        plans.append(plan(rows))
+        return ring
+
+    monkeypatch.setattr(neighbours, "materialize", recorded)
+    directory = frame(spark, "station_directory", [station(f"S{number}", 0, number / 5) for number in range(3)])
+    readings = frame(spark, "station_readings", [reading("S0", at(), temperature=-2)])
+    lows = neighbours.spread_daily_lows(readings, Neighbourhoods.within(Places.of_stations(directory), 30))
+    assert sorted(row[1:] for row in lows.select("day", "station_id", "temperature_low", "round").collect()) == [
+        (f"S{hop}", -2, hop) for hop in range(3)
+    ]
+    assert len(plans) == 4 and not any("Broadcast" in hop for hop in plans[1:])
