@@ -68,7 +68,8 @@ class Routes:
 
 def _listed(width: int, origin: int, **values: np.ndarray) -> pa.Table:
     targets = values["receivers"].astype(np.int64) // width
-    order = np.argsort(targets, kind="stable")
+    # In order, the receivers that travel to a relay compress to almost nothing.
+    order = np.argsort(values["receivers"], kind="stable")
     bounds = arrays.run_bounds(targets[order])
     lists = {name: arrays.list_column(column[order], bounds) for name, column in values.items()}
     return pa.table({"target": targets[order][bounds[:-1]], "origin": np.full(len(bounds) - 1, origin), **lists})

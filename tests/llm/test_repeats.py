@@ -113,6 +113,14 @@ def test_a_relay_gets_about_as_much_as_one_sender_sends(spark, monkeypatch, grou
     assert dict(got.collect()) == {one: (everyone * groups + one).tolist() for one in range(groups)}
 
 
+@pytest.mark.parametrize("groups", [1025, 2400, 2**20 + 1])
+def test_lists_for_relays_are_small_shares_in_the_order_of_their_receivers(groups):
+    receivers = np.random.default_rng(0).integers(0, groups, 100_000)
+    lists = Routes(groups).addressed(0, receivers, keys=receivers)["receivers"].to_pylist()
+    assert max(map(len, lists)) < len(receivers) / 25
+    assert np.array_equal(np.concatenate(lists), np.sort(receivers))
+
+
 def test_a_very_long_run_of_one_letter_stays_within_its_memory_bound():
     size = 8 << 20
     block = pa.table({"block": [0], "doc_id": [1], "text": [b"a" * size], "rest": [0]})
