@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.functions.geo import bearing, destination, distance_km, unit_vector, vector_position
 from galewatch.functions.hazards import GUST
 from galewatch.functions.measures import WIND
-from galewatch.functions.times import HOUR, period_number, utc_text
+from galewatch.functions.times import HOUR, utc_text
 from galewatch.operators import series, spatial
+from galewatch.operators.columns import computed_once
 from galewatch.operators.dedup import latest_readings
-from galewatch.operators.joins import lookup
+from galewatch.operators.joins import lookup, shuffled
+from galewatch.operators.series import HOURS_PER_DAY
 from galewatch.operators.spatial import Places
 from galewatch.operators.zones import with_tracks
 from galewatch.session import materialize, staged
@@ -51,9 +55,10 @@ def storm_tracks(
     ``lead_hours``, among those that are in no storm at that hour.
     """
     latest = latest_readings(readings, "vent_moyen").where(WIND.holds("vent_moyen"))
-    hourly = series.on_hourly_grid(latest, "station_id", "vent_moyen", 6 * HOUR)
-    winds = materialize(hourly.select("station_id", period_number("hour", HOUR).alias("step"), "vent_moyen"))
-    windy = winds.where(F.col("vent_moyen") >= wind)
+    winds = staged(series.hourly_days(latest, "station_id", "vent_moyen", 6 * HOUR))
+    hourly = winds.select("station_id", "day", F.posexplode("vent_moyen").alias("hour", "vent_moyen"))
+    step = (F.col("day") * HOURS_PER_DAY + F.col("hour")).alias("step")
+    windy = hourly.where(F.col("vent_moyen") >= wind).select("station_id", step, "vent_moyen")
     placed = lookup(windy, stations.points.select("station_id", "position"), "station_id")
     members = staged(with_tracks(placed, "step", cell_km))
 
@@ -111,6 +116,24 @@ def _is_broad() -> Column:
     return (F.col("stations") >= 3) & (F.col("stations") * 2 >= F.col("crossed"))
 
 
+def _with_recent_winds(watched: DataFrame, winds: DataFrame) -> DataFrame:
+    """Add ``recent``: the station's winds from `FRONT_HOURS` before ``now`` up to it, out of its `hourly_days`."""
+    days_back = math.ceil(FRONT_HOURS / HOURS_PER_DAY)
+    later = winds.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
+    later = later.withColumn("day", F.col("day") + F.col("back"))
+    watched = watched.withColumn("day", F.floor(F.col("now") / HOURS_PER_DAY))
+    silent = F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY)
+    days = (F.any_value(F.when(F.col("back") == back, F.col("vent_moyen")), True) for back in range(days_back, -1, -1))
+    spans = (
+        later.join(shuffled(watched), ["station_id", "day"], "left_semi")
+        .groupBy("station_id", "day")
+        .agg(F.concat(*(F.coalesce(day, silent) for day in days)).alias("span"))
+    )
+    first = (F.col("now") - FRONT_HOURS - (F.col("day") - days_back) * HOURS_PER_DAY).cast("int")
+    recent = F.slice("span", first + 1, FRONT_HOURS + 1)
+    return watched.join(shuffled(spans), ["station_id", "day"]).withColumn("recent", recent).drop("day", "span")
+
+
 def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
     """Per storm and hour, by how many hours per km the wind's changes lag towards the east and the north.
 
@@ -127,13 +150,16 @@ def _front_motion(members: DataFrame, winds: DataFrame) -> DataFrame:
         (away * F.sin(direction)).alias("e"),
         (away * F.cos(direction)).alias("n"),
     )
-    watched = watched.withColumn("step", F.explode(F.sequence(F.col("now") - FRONT_HOURS, "now")))
-    strength = F.log1p("vent_moyen")
-    relative = strength - F.avg(strength).over(Window.partitionBy("track", "now", "station_id"))
+    # The stations of a storm's hour meet before their lists are opened, so no shuffle carries single hours.
+    watched = _with_recent_winds(watched, winds).drop("station_id").repartition("track", "now")
+    known = F.array_compact("recent")
+    level = F.aggregate(known, F.lit(0.0), lambda total, wind: total + F.log1p(wind)) / F.size(known)
     products = ("ee", "en", "nn", "ew", "nw")
     hours = (
-        watched.join(winds, ["station_id", "step"])
-        .withColumn("w", relative)
+        computed_once(watched, level=level)
+        .select("track", "now", "e", "n", "level", F.posexplode("recent").alias("place", "vent_moyen"))
+        .where(F.col("vent_moyen").isNotNull())
+        .withColumns({"step": F.col("now") - FRONT_HOURS + F.col("place"), "w": F.log1p("vent_moyen") - F.col("level")})
         .groupBy("track", "now", "step")
         .agg(F.count("*").alias("count"), F.avg("w").alias("w"), *(F.covar_pop(*pair).alias(pair) for pair in products))
     )

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from galewatch.analytics import neighbours
+from galewatch.analytics import neighbours, storms
 from galewatch.jobs.feeds import sorted_lists
 from galewatch.jobs.merges import on_days
 from galewatch.models import drift
@@ -19,7 +19,7 @@ from galewatch.operators.stations import Period
 from galewatch.operators.summary import alerts, summarize
 from galewatch.plans import named_queries
 from galewatch.schemas import RISK_FIELDS
-from galewatch.session import materialize
+from galewatch.session import materialize, staged
 from galewatch.sources.inputs import read_table, table_path
 from tests.builders import at, frame, reading, station
 
@@ -175,3 +175,19 @@ def test_no_hop_of_a_spread_broadcasts(spark, monkeypatch):
         (f"S{hop}", -2, hop) for hop in range(3)
     ]
     assert len(plans) == 4 and not any("Broadcast" in hop for hop in plans[1:])
+
+
+def test_fronts_are_timed_without_shuffling_each_past_hour(unadaptive, monkeypatch):
+    """A made-up gale covers four stations for two days, so that each of its hours looks back on many others."""
+    sizes = []
+
+    def measured(rows):
+        sizes.append(largest_shuffle(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(storms, "staged", measured)
+    stations = [station(f"S{number}", number % 2 / 10, number // 2 / 10) for number in range(4)]
+    readings = [reading(one["station_id"], at(hour), vent_moyen=90 + hour) for one in stations for hour in range(48)]
+    places = Places.of_stations(frame(unadaptive, "station_directory", stations))
+    assert storms.storm_tracks(frame(unadaptive, "station_readings", readings), places).count() == 48
+    assert 0 < max(sizes) <= 2 * len(readings)
