station_screened_alerts: shuffle only what each check needs

Symptom: Screening 24 MB of readings wrote 637 MB of shuffle and read 638 MB.
Evidence: About 410 MB came from the neighbour check, where every site asked every patch for every hour and each aggregate was shuffled again for its join; 38 MB more moved all readings to meet 1,436 stuck days.
Fix: Sites ask once a day, one-station patches skip aggregation, sites with too few neighbours drop out first, and the stuck days are stored so that Spark picks the join from their size. No broadcast is forced.
Effect: at 1 GB of input CPU 1505 -> 1306 s, shuffle 7.33 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 9449 -> 6837 s, shuffle 60.02 -> 42.56 GB, spill 5.97 -> 1.65 GB, read 8.17 -> 8.29 GB, longest task 67 -> 33 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1264 -> 1310 s, shuffle 6.13 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.28 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -34,10 +34,13 @@ class Screening(NamedTuple):
 
 
 def _inside_runs(temperatures: DataFrame, runs: DataFrame) -> DataFrame:
-    """The readings in the runs. They meet by day, so a reading is tried against its own day's runs alone."""
+    """The readings in the runs. They meet by day, so a reading is tried against its own day's runs alone.
+
+    The runs' days are stored first: knowing their size, Spark shuffles the readings only if there are many.
+    """
     dated = temperatures.withColumn("day", utc_day("observed_at"))
     days = lookup(dated.select("station_id", "day").distinct(), runs.drop("temperature"), "station_id")
-    days = days.where(F.col("day").between(utc_day("started_at"), utc_day("ended_at")))
+    days = staged(days.where(F.col("day").between(utc_day("started_at"), utc_day("ended_at"))))
     inside = F.col("observed_at").between(F.col("started_at"), F.col("ended_at"))
     return dated.join(days, ["station_id", "day"]).where(inside)
 

@@ -8,7 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from galewatch.analytics import neighbours, storms
+from galewatch.analytics import neighbours, sensors, storms
+from galewatch.jobs import screening
 from galewatch.jobs.feeds import sorted_lists
 from galewatch.jobs.merges import on_days
 from galewatch.models import drift
@@ -57,6 +58,18 @@ def largest_shuffle(rows) -> int:
     return most(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(rows) -> int:
+    """The rows that all shuffles carry together when ``rows`` are computed in an `unadaptive` session."""
+
+    def total(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() and node.nodeName() == "Exchange" else 0
+        return own + sum(total(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -191,3 +204,33 @@ def test_fronts_are_timed_without_shuffling_each_past_hour(unadaptive, monkeypat
     places = Places.of_stations(frame(unadaptive, "station_directory", stations))
     assert storms.storm_tracks(frame(unadaptive, "station_readings", readings), places).count() == 48
     assert 0 < max(sizes) <= 2 * len(readings)
+
+
+def test_a_site_asks_its_neighbours_once_a_day(unadaptive):
+    """Three made-up stations, each a patch of its own, report hourly for four days. One reading is too warm."""
+    numbers = unadaptive.range(3).select(F.col("id").alias("site"), F.col("id").cast("string").alias("station_id"))
+    members = numbers.select("station_id", F.col("site").alias("patch"))
+    near = Neighbourhoods(numbers, staged(numbers.select("site").crossJoin(members.select("patch"))), members)
+    rows = [
+        {"site": site, "station_id": str(site), "observed_at": at(hour), "temperature": 17 if hour == site + 30 else 10}
+        for site in range(3)
+        for hour in range(96)
+        if hour not in (31, 32)
+    ]
+    hourly = frame(unadaptive, "site bigint, station_id string, observed_at timestamp, temperature double", rows)
+    suspects = neighbours._suspects(hourly, near, 5)
+    assert 0 < shuffled_rows(suspects) < 7 * len(rows)
+    assert "0" in {row.station_id for row in suspects.collect()} and suspects.count() <= 3
+
+
+def test_a_few_stuck_runs_are_found_without_shuffling_the_readings(spark):
+    """Made-up stations report for two days, and only the first never changes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    readings = [
+        reading(f"S{number}", at(hour), temperature=number * hour % 53) for number in range(50) for hour in range(48)
+    ]
+    temperatures = staged(sensors.reported_temperatures(frame(session, "station_readings", readings)).repartition(8))
+    inside = screening._inside_runs(temperatures, sensors.stuck_runs(temperatures))
+    assert "Exchange hashpartitioning" not in plan(inside)
+    assert [row.station_id for row in inside.collect()] == ["S0"] * 48

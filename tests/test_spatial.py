@@ -208,3 +208,22 @@ def test_only_suspect_readings_need_their_neighbours_median(spark):
     assert found == [("hot", 200, statistics.median(list(temperatures.values())[:-1]))]
     hourly = station_temperatures(readings).join(near.stations.select("station_id", "site"), "station_id")
     assert neighbours._suspects(hourly, near, 5).count() == 1
+
+
+def test_a_station_with_one_neighbour_is_not_judged_but_still_counts(spark):
+    """Made-up stations stand 22 km apart in a row, with twins in the middle. Others are remote or misplaced."""
+    places = {"west": 0, "middle": 0.2, "twin": 0.2, "east": 0.4, "far east": 0.6, "remote": 9, "unplaced": None}
+    entries = [*(station(name, 0, longitude) for name, longitude in places.items()), station(None, 0, 0.4)]
+    near = Neighbourhoods.within(Places.of_stations(frame(spark, "station_directory", entries)), 30)
+    hours = {
+        23: {"west": 1, "middle": 2, "twin": None, "east": 20, "far east": 4, "remote": 40, "unplaced": 40},
+        24: {"west": 20, "middle": 2, "twin": 2, "east": 3, "far east": 30, "unlisted": 40},
+        25: {"west": 20, "middle": 2},
+    }
+    rows = [reading(name, at(hour), temperature=t) for hour, values in hours.items() for name, t in values.items()]
+    found = neighbours.disagreeing_readings(frame(spark, "station_readings", rows * 2), near)
+    assert tuples(found, "station_id", "observed_at", "neighbours", "neighbour_median") == [
+        ("east", at(23), 2, 3),
+        ("middle", at(23), 2, 10.5),
+        ("west", at(24), 2, 2),
+    ]
