hazard_count_rollup: count each location once instead of holding distinct sets

Symptom: The distinct count held every location once per hazard, level, day and subtotal, in hash tables that grow with the archive and have to spill once they outgrow a task's memory.
Evidence: On 2.4 million observations that stage expanded 1.6 million rows twentyfold, took 120 MB in one task and shuffled 7.4 million rows (256 MB). Nothing spills yet at that size.
Fix: Reduce each location to one row of counts per day and one for all days, and only then fan out to hazards and levels, where a plain count gives the locations.
Effect: at 1 GB of input CPU 934 -> 381 s, shuffle 3.51 -> 1.88 GB, spill 1.55 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 48 -> 17 s, peak JVM execution memory of a task 721 -> 302 MB; at 6 GB of input CPU 5681 -> 1372 s, shuffle 24.95 -> 11.46 GB, spill 12.36 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 72 -> 24 s, peak JVM execution memory of a task 1778 -> 537 MB; with hot keys, at 1 GB of input CPU 1048 -> 434 s, shuffle 3.21 -> 1.68 GB, spill 1.47 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 721 -> 302 MB.

@@ -16,6 +16,7 @@ from galewatch.functions.hazards import (
     HAZARDS,
     HEAT,
     BandedHazard,
+    Hazard,
     Order,
 )
 from galewatch.functions.measures import TEMPERATURE, WIND, Range, plain_decimal
@@ -223,16 +224,36 @@ def top_locations(observations: DataFrame, count: int = 10) -> DataFrame:
 
 
 def count_rollup(observations: DataFrame) -> DataFrame:
-    """Observations and distinct locations per hazard, by level and day and with both subtotals."""
-    counted = (
+    """Observations and distinct locations per hazard, by level and day and with both subtotals.
+
+    Each location is first reduced to a row of counts per day, and one for all days. It then occurs
+    once in each group, so locations are counted without holding the distinct ones of every group.
+    """
+
+    def names(hazard: Hazard) -> list[str]:
+        return [f"{hazard.rank_column}_{rank}" for rank in range(len(hazard.levels))]
+
+    counts = {name: F.count_if(F.col(h.rank_column) == rank) for h in HAZARDS for rank, name in enumerate(names(h))}
+    counts["all_levels"] = F.count("*")
+    # A day's rows are scattered and at most one per second, so counting before the shuffle would only fill memory.
+    per_location = (
         ranked_history(observations)
-        .groupBy("location", utc_day("observed_at").alias("day"), *rank_columns())
-        .count()
+        .select("location", utc_day("observed_at").alias("day"), *rank_columns())
+        .repartition("location", "day")
+        .groupBy("location", "day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupingSets([["location", "day"], ["location"]], "location", "day")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    levels = per_hazard(counted, "location", "day", "count").select("location", "day", "count", "hazard", level())
-    grains = [["hazard", "level", "day"], ["hazard", "level"], ["hazard", "day"], ["hazard"]]
-    return levels.groupingSets(grains, *grains[0]).agg(
-        F.sum("count").alias("observations"), F.count_distinct("location").alias("locations")
+    # The subtotal follows the last rank, where there is no label, and so gets a null level.
+    by_rank = per_location.withColumns({h.rank_column: F.array(*names(h), "all_levels") for h in HAZARDS})
+    return (
+        per_hazard(by_rank, "day")
+        .select("hazard", "day", F.posexplode("severity").alias("severity", "count"))
+        .where("count > 0")
+        .groupBy("hazard", "severity", "day")
+        .agg(F.sum("count").alias("observations"), F.count("*").alias("locations"))
+        .select("hazard", level(), "day", "observations", "locations")
     )
 
 
