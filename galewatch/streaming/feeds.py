@@ -74,17 +74,27 @@ class StationFeedStream(StreamJob):
         return source.unionByName(entries, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark, is_reading, listed = batch.sparkSession, F.col("entry").isNull(), F.col("entry_id").isNotNull()
-        waiting = self._waiting(self.directory.read(spark, before=batch_id))
-        with cached(batch):
-            readings = batch.where(is_reading).select(*waiting.columns, F.lit("direct").alias("status"))
-            entries = batch.where(~is_reading).select("entry.*")
-            if not entries.isEmpty():
-                self.directory.write_batch(self._newest(entries), batch_id)
-                released = stations.of_stations(waiting.read(spark, before=batch_id), entries)
-                readings = readings.unionByName(released.withColumn("status", F.lit("released")))
-            named = stations.with_station_name(readings, self.directory.read(spark), "left")
-            messages = to_messages(stations.station_observations(named.where(listed)), "reading_id")
-            self.topic.publish(messages, f"{self.name}-{query_id(spark)}-{batch_id}")
-            self.published.write_batch(named.where(listed), batch_id)
-            waiting.write_batch(gathered(named.where(~listed)), batch_id)
+        """Name the readings once for all three outputs, and again only if the batch changes the directory."""
+        spark, is_reading = batch.sparkSession, F.col("entry").isNull()
+        directory = self.directory.read(spark, before=batch_id)
+        waiting = self._waiting(directory)
+        with cached(stations.with_station_name(batch, directory, "left")) as arrived:
+            direct = arrived.where(is_reading).withColumn("status", F.lit("direct"))
+            entries = arrived.where(~is_reading).select("entry.*")
+            if entries.isEmpty():
+                self._deliver(direct, waiting, batch_id)
+                return
+            self.directory.write_batch(self._newest(entries), batch_id)
+            released = stations.of_stations(waiting.read(spark, before=batch_id), entries)
+            released = released.withColumn("status", F.lit("released"))
+            readings = direct.select(released.columns).unionByName(released)
+            with cached(stations.with_station_name(readings, self.directory.read(spark), "left")) as named:
+                self._deliver(named, waiting, batch_id)
+
+    def _deliver(self, named: DataFrame, waiting: BatchLog, batch_id: int) -> None:
+        """Publish and record the readings of listed stations, and hold the others."""
+        listed = F.col("entry_id").isNotNull()
+        messages = to_messages(stations.station_observations(named.where(listed)), "reading_id")
+        self.topic.publish(messages, f"{self.name}-{query_id(named.sparkSession)}-{batch_id}")
+        self.published.write_batch(named.where(listed), batch_id)
+        waiting.write_batch(gathered(named.where(~listed)), batch_id)
